@@ -1,0 +1,78 @@
+"""Joining records to smaller tables whose size is measured, never assumed."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from molinete.scratch import checkpoint_measured
+
+Rule = Callable[[Column], Column]
+
+BROADCAST_LIMIT_SETTING = "spark.molinete.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+
+_BYTES_PER_ROW = 48
+_BYTES_PER_VALUE = 8
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table that has been computed once and whose size is known."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        stored, size = checkpoint_measured(
+            rows, n_rows=F.count("*"), n_bytes=F.sum(_row_bytes(rows))
+        )
+        return cls(stored, size["n_rows"], size["n_bytes"] or 0)
+
+    def for_join(self) -> DataFrame:
+        """The rows, broadcast if they fit. Otherwise the join shuffles, and splits hot keys."""
+        return F.broadcast(self.rows) if _fits(self.rows, self.n_bytes) else self.rows
+
+
+def respell(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """Replace each named text column with its rule applied to it.
+
+    The rules cost some twenty regular expressions per record, yet few spellings occur. So each
+    rule runs once per distinct spelling and the outcome is joined back without a shuffle. A
+    column with too many spellings to broadcast is respelt record by record, with the same result.
+    """
+    if not rules:
+        return rows
+    texts = [F.col(name).cast("string").alias(name) for name in rules]
+    distinct = rows.unpivot([], texts, "column_name", "spelling").distinct()
+    belongs = {name: F.col("column_name") == name for name in rules}
+    spellings, n_bytes = checkpoint_measured(
+        distinct, **{name: F.sum(F.when(belongs[name], _row_bytes(distinct))) for name in rules}
+    )
+    for name, rule in rules.items():
+        text = F.col(name).cast("string")
+        if _fits(rows, 2 * (n_bytes[name] or 0)):
+            pairs = spellings.where(belongs[name]).select(
+                F.col("spelling").alias("_before"), rule(F.col("spelling")).alias("_after")
+            )
+            rows = rows.join(F.broadcast(pairs), text.eqNullSafe(F.col("_before")), "left")
+            rows = rows.withColumn(name, F.col("_after")).drop("_before", "_after")
+        else:
+            rows = rows.withColumn(name, rule(text))
+    return rows
+
+
+def _fits(rows: DataFrame, n_bytes: int) -> bool:
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return n_bytes <= int(limit)
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)).cast("bigint")
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)

@@ -1,0 +1,23 @@
+"""What the parsers of delivered documents share."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+STATUS = "status"
+OK = "ok"
+
+
+def is_ok() -> Column:
+    return F.col(STATUS) == OK
+
+
+def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are evaluated exactly once per row.
+
+    The optimizer copies a plain projection into each filter and lambda that uses it, which would
+    parse a document many times over. It copies nothing out of a generator.
+    """
+    named = [column.alias(name) for name, column in columns.items()]
+    return rows.select("*", F.inline(F.array(F.struct(*named))))
