@@ -32,7 +32,24 @@ def parse_day(text: Column, other_formats: Sequence[str] = ()) -> Column:
     uses one names it in `other_formats`, as Spark datetime patterns.
     """
     day_first = F.when(text.rlike(_DAY_SHAPE), F.try_to_date(text, "d/M/yyyy"))
-    return F.coalesce(day_first, *[F.try_to_date(text, layout) for layout in other_formats])
+    others = [F.try_to_date(text, layout) for layout in other_formats]
+    return F.coalesce(_padded_day(text.cast("binary")), day_first, *others)
+
+
+def _padded_day(written: Column) -> Column:
+    """A shortcut for dd/MM/yyyy, as nearly all days are written; null for everything else.
+
+    Casting the reordered bytes takes half the time of matching a datetime pattern. The cast
+    checks the digits, except that it allows a year 0 and a blank or a 'T' after a day's first.
+    """
+    day, month, year = (F.substring(written, *span) for span in ((1, 2), (4, 2), (7, 4)))
+    slash, dash = F.lit(b"/"), F.lit(b"-")
+    fits = (
+        (written == F.concat(day, slash, month, slash, year))
+        & F.substring(written, 2, 1).between(b"0", b"9")
+        & (year != b"0000")
+    )
+    return F.when(fits, F.concat(year, dash, month, dash, day).cast("string").try_cast("date"))
 
 
 def is_day(text: Column) -> Column:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from molinete.columns import DAY, RECEIVED_AT, SITE
-from molinete.errors import NothingToLoad
+from molinete.errors import BadInput, NothingToLoad
 from molinete.functions.days import month_start
 from molinete.jobs.reporting import log_rejections
+from molinete.jobs.weather import fetch_missing
 from molinete.operators import weather
 from molinete.operators.cleaning import Cleaning, clean_trips
 from molinete.operators.enrichment import with_weather
@@ -20,8 +21,9 @@ from molinete.operators.lookups import Lookup
 from molinete.operators.weather import CENTRAL_POINT, Point
 from molinete.period import Period
 from molinete.scratch import checkpoint
-from molinete.sources import weather_responses
+from molinete.sources import weather_documents, weather_responses
 from molinete.sources.trip_files import Delivery
+from molinete.sources.weather_archive import WeatherArchive
 from molinete.warehouse import Batch, LoadMode, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -91,13 +93,46 @@ def load_deliveries(
 
     What cannot be read goes to the tables of rejects first, so it is there if the load fails.
     """
-    of_point = responses.where(F.col(SITE) == F.lit(weather.site_at(sites, point)))
-    parsed = checkpoint(weather_responses.parse(of_point))
+    parsed = checkpoint(weather_responses.parse(weather.responses_at(responses, sites, point)))
+    _set_rejects_aside(delivery, parsed, warehouse)
+    return load_fact(delivery.records, weather.site_days(parsed), warehouse.fact, options)
+
+
+def load_with_archive(
+    delivery: Delivery,
+    archive: WeatherArchive,
+    warehouse: Warehouse,
+    point: Point,
+    options: LoadOptions,
+) -> LoadReport:
+    """Like `load_deliveries`, first fetching what the warehouse lacks of the weather period."""
+    if options.weather_period is None:
+        raise BadInput("the archive can only be asked for a period")
+    site = warehouse.spark.createDataFrame([point], "latitude double, longitude double")
+    site = site.withColumn(SITE, F.xxhash64(*site.columns))
+    fetch_missing(site, options.weather_period, archive, warehouse.weather_responses)
+    responses = warehouse.weather_responses.read()
+    return load_deliveries(delivery, responses, site, warehouse, point, options)
+
+
+def load_with_documents(
+    delivery: Delivery,
+    validated: DataFrame,
+    warehouse: Warehouse,
+    options: LoadOptions = LoadOptions(),
+) -> LoadReport:
+    """Like `load_deliveries`, with the pooled hours of weather documents that have a `status`."""
+    documents = checkpoint(validated)
+    _set_rejects_aside(delivery, documents, warehouse)
+    weather_days = weather.roll_up(weather_documents.hours(documents))
+    return load_fact(delivery.records, weather_days, warehouse.fact, options)
+
+
+def _set_rejects_aside(delivery: Delivery, documents: DataFrame, warehouse: Warehouse) -> None:
     if warehouse.rejected_files.replace(delivery.rejected()):
         log_rejections("trip files", warehouse.rejected_files.read())
-    if warehouse.rejected_responses.replace(weather_responses.rejected(parsed)):
+    if warehouse.rejected_responses.replace(weather_responses.rejected(documents)):
         log_rejections("weather responses", warehouse.rejected_responses.read())
-    return load_fact(delivery.records, weather.site_days(parsed), warehouse.fact, options)
 
 
 def append_new_months(

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from molinete.sources.parsing import STATUS, is_ok
+from molinete.sources.status import STATUS, is_ok
 
 log = logging.getLogger(__name__)
 

@@ -40,9 +40,11 @@ def build_serving(warehouse: Warehouse) -> int:
     return n_rows
 
 
-def served_demand(records: DataFrame) -> DataFrame:
-    """Rows of the serving table as demand rows with their day's conditions."""
-    return demand.of_records(records).withColumnRenamed(PRECIPITATION, RAIN)
+def prepare(warehouse: Warehouse) -> None:
+    """Bring the serving table and the mart up to date with the fact table."""
+    build_serving(warehouse)
+    prepared = demand.of_records(warehouse.serving.read())
+    build_mart(prepared.withColumnRenamed(PRECIPITATION, RAIN), prepared, warehouse.mart)
 
 
 def mart_rows(prepared: DataFrame) -> DataFrame:
@@ -51,11 +53,14 @@ def mart_rows(prepared: DataFrame) -> DataFrame:
     return summed.select(*MART_KEY, PASSENGERS, N_ROWS, RAIN, TEMP_MAX)
 
 
-def build_mart(prepared: DataFrame, target: Table) -> int:
-    """Replace the mart, after checking that the written files add up to the prepared rows."""
+def build_mart(prepared: DataFrame, control: DataFrame, target: Table) -> int:
+    """Replace the mart, after checking that the written files add up to `control`.
+
+    That is the same demand as `prepared`, in whichever form is cheapest to sum.
+    """
 
     def check(written: DataFrame) -> None:
-        expected, found = demand.totals(prepared).first(), demand.totals(written).first()
+        expected, found = demand.totals(control).first(), demand.totals(written).first()
         if found != expected:
             raise LoadRefused(f"the mart adds up to {found}, its source to {expected}")
 

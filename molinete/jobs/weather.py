@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from molinete.columns import DAY, SITE
 from molinete.errors import NothingToLoad
+from molinete.frames import no_rows
 from molinete.functions.days import month_start
 from molinete.operators import enrichment, weather
 from molinete.operators.lookups import Lookup
@@ -19,7 +20,6 @@ from molinete.sources import weather_responses
 from molinete.sources.lake import SCHEMAS
 from molinete.sources.weather_archive import WeatherArchive
 from molinete.warehouse import Table
-from molinete.warehouse.table import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,8 @@ def fetch_missing(
     Answers and failures land alike, a wave at a time. A stop loses one wave at most, and the next
     run asks only for what is still missing.
     """
-    known = landed.read() if landed.exists() else no_rows(landed.spark, SCHEMAS["weather_responses"])
+    schema = SCHEMAS["weather_responses"]
+    known = landed.read() if landed.exists() else no_rows(landed.spark, schema)
     ranges = weather.uncovered_ranges(sites, weather_responses.parse(known), period)
     requests, found = checkpoint_measured(_cut(ranges, days_per_request), n=F.count("*"))
     n_waves = math.ceil(found["n"] / requests_per_wave)

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from molinete.columns import DAY, LINE_KEY, PASSENGERS
 from molinete.errors import NotConverged
 from molinete.models import presence
-from molinete.operators.lines import line_days
 from molinete.scratch import checkpoint
 
 Product = Callable[[np.ndarray], np.ndarray]
@@ -33,15 +32,14 @@ MAX_MATRIX_DAYS = 2000
 _MEAN_RESIDUAL = 1e-12
 
 
-def demand_index(demand: DataFrame, max_matrix_days: int = MAX_MATRIX_DAYS) -> DataFrame:
+def demand_index(line_days: DataFrame, max_matrix_days: int = MAX_MATRIX_DAYS) -> DataFrame:
     """Per day: `n_lines` with a positive total, and `demand_level`, 100 on an average day.
 
     Up to `max_matrix_days` days, one pass over the lines builds the whole system of equations.
     A longer calendar takes a pass for each step of the solver instead.
     """
     lines = checkpoint(
-        line_days(demand)
-        .where(F.col(PASSENGERS) > 0)
+        line_days.where(F.col(PASSENGERS) > 0)
         .select(*LINE_KEY, F.unix_date(DAY).alias("day_no"), F.log(PASSENGERS).alias("log"))
         .groupBy(*LINE_KEY)
         .agg(F.collect_list(F.struct("day_no", "log")).alias("totals"), F.avg("log").alias("mean"))
@@ -63,7 +61,7 @@ def demand_index(demand: DataFrame, max_matrix_days: int = MAX_MATRIX_DAYS) -> D
         "n_lines": n_lines,
         "demand_level": 100 * np.exp(effects),
     }
-    return demand.sparkSession.createDataFrame(pa.table(index))
+    return line_days.sparkSession.createDataFrame(pa.table(index))
 
 
 def _overlap_product(present: DataFrame, calendar: np.ndarray, max_matrix_days: int) -> Product:

@@ -24,11 +24,11 @@ MAX_ITERATIONS = 300
 _CENTRE_DECIMALS = 12
 
 
-def week_profiles(demand: DataFrame, min_days: int = 28) -> DataFrame:
+def week_profiles(line_days: DataFrame, min_days: int = 28) -> DataFrame:
     """Per line, each weekday's share of its mean week, and the `weekend_share`."""
     week = sum(F.col(name) for name in WEEKDAY_COLUMNS)
     return (
-        weekday_means(demand, LINE_KEY)
+        weekday_means(line_days, LINE_KEY)
         .where((F.col("n_days") >= min_days) & (week > 0))
         .select(*LINE_KEY, *[(F.col(name) / week).alias(name) for name in WEEKDAY_COLUMNS])
         .withColumn("weekend_share", sum(F.col(name) for name in WEEKDAY_COLUMNS[SATURDAY:]))

@@ -5,6 +5,8 @@
 A day's factor says how busy the whole network was. It is measured from the lines that reported,
 and predicted from the calendar and the weather where few or none did. Levels are medians and
 factors are capped, because the totals hold strikes and tenfold miscounts.
+
+The input is read several times, so it should come from a stored table or a checkpoint.
 """
 
 from __future__ import annotations
@@ -19,9 +21,7 @@ from pyspark.sql import functions as F
 from molinete.columns import DAY, LINE_KEY, OPERATOR, PASSENGERS, RAIN, TEMP_MAX
 from molinete.functions.days import is_weekend
 from molinete.operators.kpis import HeatRule
-from molinete.operators.lines import line_days
 from molinete.operators.lookups import Lookup
-from molinete.scratch import checkpoint, checkpoint_measured
 
 # Argentina's public holidays that fall on the same date every year, as month-day.
 FIXED_HOLIDAYS = ("01-01", "03-24", "04-02", "05-01", "05-25", "06-20", "07-09", "12-08", "12-25")
@@ -36,47 +36,50 @@ _REWEIGHTINGS = 10
 
 
 def forecast(
-    demand: DataFrame, conditions: DataFrame, horizon: int = 28, min_days: int = 56
+    line_days: DataFrame, conditions: DataFrame, horizon: int = 28, min_days: int = 56
 ) -> DataFrame:
     """Predict the `horizon` days after the last reported one, for the lines still running.
 
     A line is still running if it reported within the last `horizon` days. `conditions` may hold a
     weather forecast for the coming days.
     """
-    history, found = checkpoint_measured(line_days(demand), last_day=F.max(DAY))
-    last_day = F.lit(found["last_day"]).cast("date")
+    last_day = _last_day(line_days)
     coming = F.sequence(F.date_add(last_day, 1), F.date_add(last_day, horizon))
     wanted = (
-        history.where(F.col(DAY) > F.date_sub(last_day, horizon))
+        line_days.where(F.col(DAY) > F.date_sub(last_day, horizon))
         .select(*LINE_KEY)
         .distinct()
         .withColumn(DAY, F.explode(coming))
     )
-    return predict(history, wanted, conditions, min_days)
+    return predict(line_days, wanted, conditions, min_days)
 
 
 def backtest(
-    demand: DataFrame, conditions: DataFrame, horizon: int = 28, min_days: int = 56
+    line_days: DataFrame, conditions: DataFrame, horizon: int = 28, min_days: int = 56
 ) -> DataFrame:
     """Forecast the last `horizon` days from those before, beside the `actual` totals."""
-    days, found = checkpoint_measured(line_days(demand), last_day=F.max(DAY))
-    held_out = F.col(DAY) > F.date_sub(F.lit(found["last_day"]).cast("date"), horizon)
-    wanted = days.where(held_out).withColumnRenamed(PASSENGERS, "actual")
-    return predict(days.where(~held_out), wanted, conditions, min_days)
+    held_out = F.col(DAY) > F.date_sub(_last_day(line_days), horizon)
+    wanted = line_days.where(held_out).withColumnRenamed(PASSENGERS, "actual")
+    return predict(line_days.where(~held_out), wanted, conditions, min_days)
+
+
+def _last_day(line_days: DataFrame) -> Column:
+    return F.lit(line_days.agg(F.max(DAY)).first()[0]).cast("date")
 
 
 def estimate_lost_counts(
-    demand: DataFrame, conditions: DataFrame, hide_one_in: int = 20, min_days: int = 28
+    reports: DataFrame, conditions: DataFrame, hide_one_in: int = 20, min_days: int = 28
 ) -> DataFrame:
     """Estimate the line-days none of whose records has a count: `kind` 'lost'.
 
-    To show how good the estimates are, some known totals are withheld from the model and estimated
-    too: `kind` 'hidden', with their `actual`. Demand rows tell in `counted` if they have a count.
+    `reports` has passengers by line, day and `counted`, whether the records had a count. To show
+    how good the estimates are, some known totals are withheld from the model and estimated too:
+    `kind` 'hidden', with their `actual`.
     """
     withheld = (F.dayofyear(DAY) + F.length(OPERATOR)) % hide_one_in == 0
     kind = F.when(~F.bool_or("counted"), "lost").when(withheld, "hidden")
-    days = checkpoint(
-        demand.groupBy(*LINE_KEY, DAY).agg(F.sum(PASSENGERS).alias(PASSENGERS), kind.alias("kind"))
+    days = reports.groupBy(*LINE_KEY, DAY).agg(
+        F.sum(PASSENGERS).alias(PASSENGERS), kind.alias("kind")
     )
     wanted = days.where(F.col("kind").isNotNull()).select(
         *LINE_KEY, DAY, "kind", F.when(F.col("kind") == "hidden", F.col(PASSENGERS)).alias("actual")
@@ -96,7 +99,7 @@ def predict(
     lines = (
         history.join(factors, DAY)
         .groupBy(*LINE_KEY, F.weekday(DAY).alias("weekday"))
-        .agg(F.median(F.col(PASSENGERS) / F.col("factor")).alias("level"), F.count("*").alias("n"))
+        .agg(_median(F.col(PASSENGERS) / F.col("factor")).alias("level"), F.count("*").alias("n"))
         .groupBy(*LINE_KEY)
         .agg(
             F.map_from_entries(F.collect_list(F.struct("weekday", "level"))).alias("levels"),
@@ -115,6 +118,13 @@ def predict(
     )
 
 
+def _median(value: Column) -> Column:
+    """Aggregate over at most a row per day. For many small groups it is far faster than Spark's."""
+    ordered, n_values = F.sort_array(F.collect_list(value)), F.count(value).cast("int")
+    lower, upper = (F.get(ordered, F.shiftright(n_values - step, 1)) for step in (1, 0))
+    return (lower + upper) / 2
+
+
 def _day_factors(
     history: DataFrame, wanted: DataFrame, conditions: DataFrame, holidays: Sequence[str]
 ) -> DataFrame:
@@ -153,7 +163,7 @@ def _measured_factors(history: DataFrame) -> DataFrame:
 
 
 def _features(holidays: Sequence[str]) -> Column:
-    """What is known of a day beforehand, as a struct of 0 and 1. No weather is a kind of its own."""
+    """What is known of a day beforehand, as 0 or 1. Unknown weather is neither wet nor dry."""
     day = F.col(DAY)
     holiday = F.substring(day.cast("string"), -5, 5).isin(*holidays)
     flags = [

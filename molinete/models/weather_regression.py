@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from molinete.columns import DAY, LINE_KEY, PASSENGERS, RAIN, TEMP_MAX
 from molinete.functions.days import is_weekend
-from molinete.operators.lines import line_days
 
 PREDICTORS = ("rain", "temp", "weekend")
 
@@ -23,22 +22,18 @@ _VARIABLES = (*PREDICTORS, "total")
 _COLLINEAR = 1e-11
 
 
-def fit_lines(demand: DataFrame, conditions: DataFrame, min_days: int = 60) -> DataFrame:
+def fit_lines(line_days: DataFrame, conditions: DataFrame, min_days: int = 60) -> DataFrame:
     """Per line with `min_days` days of weather: `intercept`, `b_rain`, `b_temp`, `b_weekend`, `r2`.
 
     A predictor that never changes is left out and gets a null coefficient. If the others are
     collinear, all five values are null.
     """
-    days = (
-        line_days(demand)
-        .join(conditions.dropna(subset=[RAIN, TEMP_MAX]), DAY)
-        .select(
-            *LINE_KEY,
-            (F.col(RAIN) > 0).cast("double").alias("rain"),
-            F.col(TEMP_MAX).alias("temp"),
-            is_weekend(F.col(DAY)).cast("double").alias("weekend"),
-            F.col(PASSENGERS).cast("double").alias("total"),
-        )
+    days = line_days.join(conditions.dropna(subset=[RAIN, TEMP_MAX]), DAY).select(
+        *LINE_KEY,
+        (F.col(RAIN) > 0).cast("double").alias("rain"),
+        F.col(TEMP_MAX).alias("temp"),
+        is_weekend(F.col(DAY)).cast("double").alias("weekend"),
+        F.col(PASSENGERS).cast("double").alias("total"),
     )
     solved = _with_slopes(_moments(days).where(F.col("n_days") >= min_days))
     slopes = {name: F.col(f"slope_{name}") for name in PREDICTORS}

@@ -50,16 +50,20 @@ def weekday_profile(demand: DataFrame) -> DataFrame:
     )
 
 
-def weekday_means(demand: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key: `n_days`, and mean daily passengers in a column per weekday, 0 if it never ran."""
+def weekday_means(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From a row per key and day: `n_days`, and a column of mean passengers for each weekday.
+
+    A weekday without rows gives 0.
+    """
     weekday = F.weekday(DAY)
     means = [
         F.coalesce(F.avg(F.when(weekday == number, F.col(PASSENGERS))), F.lit(0.0)).alias(name)
         for number, name in enumerate(WEEKDAY_COLUMNS)
     ]
-    return totals(demand, *keys, DAY).groupBy(*keys).agg(F.count("*").alias("n_days"), *means)
+    return days.groupBy(*keys).agg(F.count("*").alias("n_days"), *means)
 
 
 def weekday_heatmap(demand: DataFrame) -> DataFrame:
     """The mode by weekday grid. All seven columns are always there."""
-    return weekday_means(with_known_mode(demand), [MODE]).drop("n_days").orderBy(MODE)
+    days = totals(with_known_mode(demand), MODE, DAY)
+    return weekday_means(days, [MODE]).drop("n_days").orderBy(MODE)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molinete.columns import DAY, LINE, MUNICIPALITY, N_ROWS, OPERATOR, PASSENGERS, PLACE_KEY
+from molinete.columns import LINE, MUNICIPALITY, N_ROWS, OPERATOR, PASSENGERS, PLACE_KEY
 from molinete.functions.names import UNKNOWN_MUNICIPALITY, UNNAMED
-from molinete.operators.demand import totals
+from molinete.operators import activity
+from molinete.operators.demand import sums, totals
 from molinete.operators.graph import ROOT, links_within, with_component
-from molinete.operators.ranking import heaviest
+from molinete.operators.ranking import commonest
 from molinete.scratch import checkpoint
 
 ROUTE = (*PLACE_KEY, LINE)
@@ -32,7 +33,7 @@ def name_clusters(demand: DataFrame) -> DataFrame:
     patterns = _one_edit_patterns(operators.select("shape", "skeleton").distinct())
     members = with_component(operators, "shape", links_within(patterns, ["pattern"], "shape"))
     clusters = members.groupBy(ROOT).agg(
-        heaviest(OPERATOR, N_ROWS).alias("main_name"), F.count("*").alias("cluster_size")
+        commonest(OPERATOR).alias("main_name"), F.count("*").alias("cluster_size")
     )
     return members.join(clusters, ROOT).select(OPERATOR, N_ROWS, "main_name", "cluster_size")
 
@@ -65,16 +66,14 @@ def business_groups(demand: DataFrame, min_days: int = 20) -> DataFrame:
     A route is a named line in a known municipality. It takes `min_days` days to count as run,
     so that a few mislabelled records do not join two companies.
     """
-    demand = _named(demand)
-    on_route = (F.col(LINE) != UNNAMED) & ~F.col(MUNICIPALITY).isin(UNKNOWN_MUNICIPALITY, "")
-    runs = checkpoint(
-        demand.where(on_route)
+    served = checkpoint(
+        activity.by_month(_named(demand), *ROUTE, OPERATOR)
         .groupBy(*ROUTE, OPERATOR)
-        .agg(F.count_distinct(DAY).alias("n_days"))
-        .where(F.col("n_days") >= min_days)
+        .agg(activity.n_days(), *sums())
     )
-    links = links_within(runs, ROUTE, OPERATOR)
-    members = with_component(checkpoint(totals(demand, OPERATOR)), OPERATOR, links)
+    on_route = (F.col(LINE) != UNNAMED) & ~F.col(MUNICIPALITY).isin(UNKNOWN_MUNICIPALITY, "")
+    links = links_within(served.where(on_route & (F.col("n_days") >= min_days)), ROUTE, OPERATOR)
+    members = with_component(totals(served, OPERATOR), OPERATOR, links)
     groups = members.groupBy(ROOT).agg(
         F.count("*").alias("group_size"), F.sum(PASSENGERS).alias("group_passengers")
     )

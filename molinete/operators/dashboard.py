@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from molinete.columns import (
     DAY,
     MODE,
-    N_ROWS,
     OPERATOR,
     PASSENGERS,
     QUANTITY,
@@ -22,6 +21,7 @@ from molinete.columns import (
 )
 from molinete.functions.days import WEEKDAY_COLUMNS
 from molinete.operators import charts, kpis, market
+from molinete.operators.demand import grouped_by_each, sums
 from molinete.operators.kpis import HeatRule
 from molinete.operators.ranking import RANKING
 from molinete.operators.selection import Selection
@@ -47,18 +47,16 @@ class Dashboard:
         The input is read once, into sums by day and mode and sums by operator. All panels come
         from that copy, so they agree with each other whatever happens to the input meanwhile.
         """
-        day_key = [DAY, RAIN, TEMP_MAX, MODE]
-        sums = checkpoint(
-            selection.apply(demand)
-            .groupingSets([day_key, [OPERATOR]], *day_key, OPERATOR)
-            .agg(F.sum(PASSENGERS).alias(PASSENGERS), F.sum(N_ROWS).alias(N_ROWS))
+        grouped = grouped_by_each(
+            selection.apply(demand), [], [DAY, RAIN, TEMP_MAX, MODE], [OPERATOR]
         )
-        by_day, by_operator = sums.where(F.col(DAY).isNotNull()), sums.where(F.col(DAY).isNull())
+        both = checkpoint(grouped.agg(*sums()))
+        by_day, by_operator = both.where(F.col(DAY).isNotNull()), both.where(F.col(DAY).isNull())
         conditions = by_day.groupBy(DAY).agg(
             F.max(RAIN).alias(RAIN), F.max(TEMP_MAX).alias(TEMP_MAX)
         )
         return cls(
-            kpi=kpis.headline(by_day, by_operator, conditions, heat=heat),
+            kpi=kpis.headline(both, conditions, heat=heat),
             trend=charts.demand_trend(by_day).orderBy(DAY, MODE),
             rain=charts.rain_by_mode(by_day, conditions),
             week=charts.weekday_heatmap(by_day),

@@ -7,14 +7,16 @@ the daily mart and a stream's running totals are all demand rows, and give the s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from molinete.columns import DAY, MODE, MONTH, N_ROWS, PASSENGERS, QUANTITY
-from molinete.functions.days import month_start, parse_day
+from molinete.columns import DAY, MODE, MONTH, N_ROWS, OPERATOR, PASSENGERS, QUANTITY
+from molinete.functions.days import is_day, month_start, parse_day
 from molinete.functions.measures import whole_passengers
 from molinete.operators.lookups import respell
-from molinete.operators.serving import final_rules, served_only, with_final_names
+from molinete.operators.serving import by_land, final_rules, with_final_names
 
 
 def of_records(records: DataFrame) -> DataFrame:
@@ -23,26 +25,40 @@ def of_records(records: DataFrame) -> DataFrame:
     return records.withColumns(measures)
 
 
-def coarse(trips: DataFrame, *dimensions: str | Column) -> DataFrame:
+def of_raw(trips: DataFrame) -> DataFrame:
+    """The raw trips that reach the dashboard, with both measures but still in raw spellings."""
+    return of_records(by_land(trips).where(is_day(F.col(DAY))))
+
+
+def coarse(trips: DataFrame, *dimensions: str) -> DataFrame:
     """Demand rows of raw trips, for dimensions that many records share.
 
-    Records are summed by their raw spellings first, so only the sums are shuffled and respelt.
+    Records are summed by their raw spellings first, so only the sums are shuffled and respelt. If
+    the day is a dimension, even the undated records are dropped only as sums.
     """
-    return with_final_names(totals(of_records(served_only(trips)), *dimensions))
+    if DAY not in dimensions:
+        return with_final_names(totals(of_raw(trips), *dimensions))
+    respelt = with_final_names(totals(of_records(by_land(trips)), *dimensions))
+    return respelt.where(F.col(DAY).isNotNull())
 
 
-def fine(trips: DataFrame, *dimensions: str | Column) -> DataFrame:
-    """Demand rows of raw trips, for dimensions that few records share, such as line and day.
+def fine(trips: DataFrame, *dimensions: str) -> DataFrame:
+    """A demand row per raw trip, for dimensions whose raw spellings few records share.
 
     Summing by raw spellings would be a wasted shuffle here, so the spellings are looked up.
     """
-    rows = of_records(served_only(trips)).select(*dimensions, PASSENGERS, N_ROWS)
-    return respell(rows, final_rules(rows.columns))
+    columns = dict.fromkeys([*dimensions, DAY, PASSENGERS, N_ROWS])
+    rows = of_records(by_land(trips)).select(*columns)
+    return respell(rows, final_rules(columns)).where(F.col(DAY).isNotNull())
+
 
+def with_travel_month(trips: DataFrame) -> DataFrame:
+    """Give raw trips `month_start` as a further dimension."""
+    return trips.withColumn(MONTH, month_start(parse_day(F.col(DAY))))
 
-def travel_month() -> Column:
-    """`month_start` as a dimension of raw trips."""
-    return month_start(parse_day(F.col(DAY))).alias(MONTH)
+
+def sums() -> list[Column]:
+    return [F.sum(PASSENGERS).alias(PASSENGERS), F.sum(N_ROWS).alias(N_ROWS)]
 
 
 def totals(demand: DataFrame, *dimensions: str | Column) -> DataFrame:
@@ -50,9 +66,27 @@ def totals(demand: DataFrame, *dimensions: str | Column) -> DataFrame:
 
     Each task sums its own rows before the shuffle, so a hot key costs one row per task.
     """
-    return demand.groupBy(*dimensions).agg(
-        F.sum(PASSENGERS).alias(PASSENGERS), F.sum(N_ROWS).alias(N_ROWS)
-    )
+    return demand.groupBy(*dimensions).agg(*sums())
+
+
+def grouped_by_each(rows: DataFrame, keys: Sequence[str], *subsets: Sequence[str]) -> GroupedData:
+    """Group by the keys with each subset in turn, in one pass. The other columns are null."""
+    grouping_sets = [[*keys, *subset] for subset in subsets]
+    columns = dict.fromkeys(name for names in grouping_sets for name in names)
+    return rows.groupingSets(grouping_sets, *columns)
+
+
+def margins(demand: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per key, the totals of each day and the totals of each operator, whose day is null.
+
+    The headline numbers need no more, and it is far less than totals by day and operator.
+    """
+    return grouped_by_each(demand, keys, [DAY], [OPERATOR]).agg(*sums())
+
+
+def coarse_margins(trips: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The `margins` of raw trips, respelt after summing as in `coarse`."""
+    return with_final_names(margins(of_raw(trips), keys))
 
 
 def with_known_mode(demand: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molinete.columns import DAY, PLACE_KEY, SITE, WEATHER_COLUMNS
+from molinete.columns import DAY, PLACE_KEY, SITE, TRIP_COLUMNS, WEATHER_COLUMNS
 from molinete.operators.lookups import Lookup
 
 
@@ -29,7 +29,7 @@ def with_weather(trips: DataFrame, weather_days: Lookup) -> DataFrame:
 def with_local_weather(
     records: DataFrame, place_sites: Lookup, site_days: Lookup, central_days: Lookup
 ) -> DataFrame:
-    """Add each served record's `site_id`, its `weather_source` and the four weather values.
+    """Served records' trip columns with `site_id`, `weather_source` and four weather values.
 
     All four come from one source: the place's own site if it has the day ('local'), else the
     central point ('central'), else they are null ('none').
@@ -41,7 +41,7 @@ def with_local_weather(
         .join(site_days.for_join().select(SITE, DAY, values.alias("local")), [SITE, DAY], "left")
         .join(central_days.for_join().select(DAY, values.alias("central")), DAY, "left")
         .select(
-            *records.columns,
+            *TRIP_COLUMNS,
             SITE,
             source.otherwise("none").alias("weather_source"),
             *[F.coalesce(local, central)[name].alias(name) for name in WEATHER_COLUMNS],

@@ -91,7 +91,8 @@ def sampled_rain_by_mode(
     records: DataFrame, conditions: DataFrame, size: int = 5000, seed: int = SEED
 ) -> DataFrame:
     """The rain chart from `size` records of each mode and kind of day, or all if fewer."""
-    samples = sample_values(with_rain_label(records, conditions), RAIN_GROUP, PASSENGERS, size, seed)
+    labelled = with_rain_label(records, conditions)
+    samples = sample_values(labelled, RAIN_GROUP, PASSENGERS, size, seed)
     n_sampled = F.size("sample").cast("bigint")
     mean = _sum(F.col("sample")) / n_sampled
     return samples.select(*RAIN_GROUP, N_ROWS, n_sampled.alias("n_sampled"), mean.alias(QUANTITY))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from molinete.columns import (
     DAY,
     LINE,
+    LINE_KEY,
     MODE,
     MONTH,
     N_ROWS,
@@ -19,25 +20,25 @@ from molinete.columns import (
 )
 from molinete.functions.days import month_start
 from molinete.functions.measures import percent_of
+from molinete.operators import activity
 from molinete.operators.demand import totals
 from molinete.operators.ranking import GROUP_TOTAL, with_group_total
 
 
 def municipalities(demand: DataFrame) -> DataFrame:
     """Per municipality: its demand, the size of its network and its share of the province."""
-    volume = (
-        totals(demand, *PLACE_KEY, DAY)
+    months = activity.by_month(demand, *PLACE_KEY, *LINE_KEY)
+    places = (
+        activity.by_each(months, PLACE_KEY, [OPERATOR], LINE_KEY)
         .groupBy(*PLACE_KEY)
-        .agg(F.sum(PASSENGERS).alias(PASSENGERS), F.count("*").alias("n_days"))
-    )
-    network = (
-        demand.groupBy(*PLACE_KEY, OPERATOR)
-        .agg(F.count_distinct(LINE).alias("n_lines"))
-        .groupBy(*PLACE_KEY)
-        .agg(F.count("*").alias("n_operators"), F.sum("n_lines").alias("n_lines"))
+        .agg(
+            activity.over_months(F.col(PASSENGERS)).alias(PASSENGERS),
+            activity.n_days(),
+            F.count_if(F.col(OPERATOR).isNotNull() & F.col(LINE).isNull()).alias("n_operators"),
+            F.count(LINE).alias("n_lines"),
+        )
     )
-    places = with_group_total(volume.join(network, list(PLACE_KEY)), PASSENGERS, [PROVINCE])
-    return places.select(
+    return with_group_total(places, PASSENGERS, [PROVINCE]).select(
         *PLACE_KEY,
         PASSENGERS,
         "n_days",

@@ -13,7 +13,7 @@ from molinete.functions import display
 from molinete.functions.days import is_weekend
 from molinete.functions.measures import percent_change, percent_of
 from molinete.operators import selection
-from molinete.operators.demand import totals
+from molinete.operators.demand import grouped_by_each, sums, totals
 from molinete.operators.ranking import heaviest
 
 NO_LEADER = "Sin Datos"
@@ -74,19 +74,49 @@ def rain_measures() -> list[Column]:
 
 
 def effects(days: DataFrame, keys: Sequence[str] = (), heat: HeatRule = HeatRule()) -> DataFrame:
-    """Per key of `daily_totals`: the `EFFECT_COLUMNS`, and `wet_days`.
+    """Per key of `daily_totals`: the `EFFECT_COLUMNS`, and `wet_days`."""
+    summary = days.groupBy(*keys).agg(*_day_measures(heat))
+    return _with_impacts(summary).select(*keys, *EFFECT_COLUMNS, "wet_days")
+
+
+def headline(
+    margins: DataFrame, conditions: DataFrame, keys: Sequence[str] = (), heat: HeatRule = HeatRule()
+) -> DataFrame:
+    """The `KPI_COLUMNS` per key of `demand.margins`. Without keys there is always one row."""
+    rows = totals(margins, *keys, DAY, OPERATOR).join(conditions, DAY, "left")
+    summary = rows.groupBy(*keys).agg(*_day_measures(heat), *_leader_measures())
+    return _with_impacts(summary).select(*keys, *KPI_COLUMNS).fillna(_WITHOUT_ROWS)
+
+
+def _day_measures(heat: HeatRule) -> list[Column]:
+    """Aggregates over one row per day. Rows without a day enter none of them.
 
     Which days are hot is known only once all are seen. Each key's days, at most one per date, are
     therefore kept in a list beside the threshold, which saves a second pass and a join.
     """
-    weekend, passengers, threshold = is_weekend(F.col(DAY)), F.col(PASSENGERS), F.col("umbral")
-    summary = days.groupBy(*keys).agg(
+    weekend, passengers = is_weekend(F.col(DAY)), F.col(PASSENGERS)
+    measured = F.when(F.col(TEMP_MAX).isNotNull(), F.struct(TEMP_MAX, PASSENGERS))
+    return [
         *rain_measures(),
         heat.threshold().alias("umbral"),
         F.avg(F.when(weekend, passengers)).alias("p_fin"),
         F.avg(F.when(~weekend, passengers)).alias("p_lab"),
-        F.collect_list(F.struct(TEMP_MAX, PASSENGERS)).alias("days"),
-    )
+        F.collect_list(measured).alias("days"),
+    ]
+
+
+def _leader_measures() -> list[Column]:
+    """Aggregates over one row per operator. Rows with a day enter none of them."""
+    name, total = (F.when(F.col(DAY).isNull(), F.col(column)) for column in (OPERATOR, PASSENGERS))
+    return [
+        heaviest(name, total).alias("top_empresa"),
+        F.max(total).alias("pasajeros_top"),
+        percent_of(F.max(total), F.sum(total)).alias(SHARE),
+    ]
+
+
+def _with_impacts(summary: DataFrame) -> DataFrame:
+    threshold = F.col("umbral")
     means = {
         "d_calor": _mean_passengers(F.filter("days", lambda day: day[TEMP_MAX] >= threshold)),
         "d_fresco": _mean_passengers(F.filter("days", lambda day: day[TEMP_MAX] < threshold)),
@@ -95,7 +125,7 @@ def effects(days: DataFrame, keys: Sequence[str] = (), heat: HeatRule = HeatRule
         "imp_calor": percent_change(F.col("d_calor"), F.col("d_fresco")),
         "imp_finde": percent_change(F.col("p_fin"), F.col("p_lab")),
     }
-    return summary.withColumns(means).withColumns(impacts).select(*keys, *EFFECT_COLUMNS, "wet_days")
+    return summary.withColumns(means).withColumns(impacts)
 
 
 def _mean_passengers(days: Column) -> Column:
@@ -103,57 +133,28 @@ def _mean_passengers(days: Column) -> Column:
     return F.try_divide(total, F.size(days))
 
 
-def leaders(demand: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per key, the operator with most passengers, its total and its share."""
-    return (
-        totals(demand, *keys, OPERATOR)
-        .groupBy(*keys)
-        .agg(
-            heaviest(OPERATOR, PASSENGERS).alias("top_empresa"),
-            F.max(PASSENGERS).alias("pasajeros_top"),
-            percent_of(F.max(PASSENGERS), F.sum(PASSENGERS)).alias(SHARE),
-        )
-    )
+def area_headlines(margins: DataFrame, conditions: DataFrame) -> DataFrame:
+    """The headline of each province, and of each jurisdiction of Buenos Aires.
 
-
-def headline(
-    by_day: DataFrame,
-    by_operator: DataFrame,
-    conditions: DataFrame,
-    keys: Sequence[str] = (),
-    heat: HeatRule = HeatRule(),
-) -> DataFrame:
-    """The `KPI_COLUMNS` per key. Without keys there is always one row.
-
-    The same demand comes in twice, with days and with operators: two small sums are much cheaper
-    than one by both. Keys may be null.
+    The input is the `demand.margins` of each province and jurisdiction.
     """
-    halves = effects(daily_totals(by_day, conditions, keys), keys, heat).unionByName(
-        leaders(by_operator, keys), allowMissingColumns=True
-    )
-    merged = halves.groupBy(*keys).agg(*[F.max(name).alias(name) for name in KPI_COLUMNS])
-    return merged.fillna(_WITHOUT_ROWS)
-
-
-def area_headlines(demand: DataFrame, conditions: DataFrame) -> DataFrame:
-    """The headline of each province, and of each jurisdiction of Buenos Aires."""
-    in_areas = selection.in_each_area(demand)
-    return headline(in_areas, in_areas, conditions, selection.AREA)
+    return headline(selection.in_each_area(margins), conditions, selection.AREA)
 
 
 def view_headlines(demand: DataFrame, conditions: DataFrame, views: DataFrame) -> DataFrame:
-    """The headline of every saved view. Views that select the same are computed once."""
+    """The headline of every saved view. Views that select the same are computed once.
+
+    An operator's totals keep their days until it is known which periods they fall in.
+    """
     chosen = selection.view_selections(views)
     distinct = chosen.groupBy("selection").agg(F.min("view_id").alias("selection_id"))
-    numbers = headline(
-        selection.in_each_selection(totals(demand, DAY, *selection.AREA), distinct),
-        selection.in_each_selection(totals(demand, DAY, *selection.AREA, OPERATOR), distinct),
-        conditions,
-        ["selection_id"],
+    cells = grouped_by_each(demand, [DAY, *selection.AREA], [], [OPERATOR]).agg(*sums())
+    margins = selection.in_each_selection(cells, distinct).withColumn(
+        DAY, F.when(F.col(OPERATOR).isNull(), F.col(DAY))
     )
     return (
         chosen.join(distinct, "selection")
-        .join(numbers, "selection_id", "left")
+        .join(headline(margins, conditions, ["selection_id"]), "selection_id", "left")
         .select("view_id", *KPI_COLUMNS)
         .fillna(_WITHOUT_ROWS)
     )

@@ -1,7 +1,8 @@
-"""Analyses of every operator's lines, from demand rows by line and day.
+"""Analyses of every operator's lines.
 
-Each sums to one row per line and day before it opens a window, so that a window holds a calendar
-of rows however many records a line has.
+Most take `line_days`: one row per line and day with its `pasajeros`, as `fortnights.daily` and the
+stored table of that name give them. A window then holds a calendar of rows, however many records a
+line has.
 """
 
 from __future__ import annotations
@@ -9,39 +10,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from molinete.columns import DAY, LINE_KEY, MODE, N_ROWS, PASSENGERS, PROVINCE, QUANTITY
-from molinete.operators import series
+from molinete.columns import DAY, LINE_KEY, MODE, PASSENGERS, PROVINCE, QUANTITY
+from molinete.frames import spread
+from molinete.operators import activity, series
 from molinete.operators.charts import TREND
-from molinete.operators.demand import totals
-from molinete.operators.ranking import heaviest
-
-
-def line_days(demand: DataFrame) -> DataFrame:
-    return totals(demand, *LINE_KEY, DAY).drop(N_ROWS)
+from molinete.operators.ranking import commonest
 
 
 def directory(demand: DataFrame) -> DataFrame:
     """Per line: when it ran, how much it carried, and the mode and province of most records."""
-    entries = (
-        line_days(demand)
+    months = activity.by_month(demand, *LINE_KEY, MODE, PROVINCE)
+    return (
+        activity.by_each(months, LINE_KEY, [MODE], [PROVINCE])
         .groupBy(*LINE_KEY)
         .agg(
-            F.min(DAY).alias("first_day"),
-            F.max(DAY).alias("last_day"),
-            F.count("*").alias("n_days"),
-            F.sum(PASSENGERS).alias(PASSENGERS),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            activity.n_days(),
+            activity.over_months(F.col(PASSENGERS)).alias(PASSENGERS),
+            *[commonest(name).alias(name) for name in (MODE, PROVINCE)],
         )
     )
-    for name in (MODE, PROVINCE):
-        votes = totals(demand, *LINE_KEY, name)
-        usual = votes.groupBy(*LINE_KEY).agg(heaviest(name, N_ROWS).alias(name))
-        entries = entries.join(usual, list(LINE_KEY))
-    return entries
 
 
-def trends(demand: DataFrame) -> DataFrame:
+def trends(line_days: DataFrame) -> DataFrame:
     """Each line's daily passengers, with means over seven reported and seven calendar days."""
-    return line_days(demand).select(
+    return line_days.select(
         *LINE_KEY,
         DAY,
         F.col(PASSENGERS).alias(QUANTITY),
@@ -50,7 +44,7 @@ def trends(demand: DataFrame) -> DataFrame:
     )
 
 
-def anomalies(demand: DataFrame, spreads: float = 5.0, min_days: int = 8) -> DataFrame:
+def anomalies(line_days: DataFrame, spreads: float = 5.0, min_days: int = 8) -> DataFrame:
     """Days that lie more than `spreads` median distances from the line's median of that weekday.
 
     Medians are used because the strikes and miscounts to be found would distort a mean.
@@ -59,8 +53,7 @@ def anomalies(demand: DataFrame, spreads: float = 5.0, min_days: int = 8) -> Dat
     passengers, typical, spread = F.col(PASSENGERS), F.col("typical"), F.col("spread")
     distance = F.abs(passengers - typical)
     return (
-        line_days(demand)
-        .withColumn("weekday", F.weekday(DAY))
+        line_days.withColumn("weekday", F.weekday(DAY))
         .withColumns(
             {"n_days": F.count("*").over(alike), "typical": F.median(passengers).over(alike)}
         )
@@ -72,6 +65,6 @@ def anomalies(demand: DataFrame, spreads: float = 5.0, min_days: int = 8) -> Dat
     )
 
 
-def outages(demand: DataFrame, min_days: int = 3) -> DataFrame:
+def outages(line_days: DataFrame, min_days: int = 3) -> DataFrame:
     """Stretches on which a line reported nothing, between two days on which it did."""
-    return series.gaps(demand, LINE_KEY, min_days)
+    return series.gaps(line_days, LINE_KEY, min_days)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from molinete.columns import DAY, JURISDICTION, MUNICIPALITY, OPERATOR, PROVINCE
 from molinete.scratch import checkpoint_measured
 
 Rule = Callable[[Column], Column]
@@ -17,6 +18,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _BYTES_PER_ROW = 48
 _BYTES_PER_VALUE = 8
+_COSTLY = (DAY, OPERATOR, JURISDICTION, PROVINCE, MUNICIPALITY)
+_SPELLING = "_spelling"
 
 
 @dataclass(frozen=True)
@@ -42,31 +45,39 @@ class Lookup:
 def respell(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """Replace each named text column with its rule applied to it.
 
-    The rules cost some twenty regular expressions per record, yet few spellings occur. So each
-    rule runs once per distinct spelling and the outcome is joined back without a shuffle. A
-    column with too many spellings to broadcast is respelt record by record, with the same result.
+    The rules for days, operators and places cost some twenty regular expressions per record, yet
+    few spellings occur. So they run once per distinct spelling, and the outcome is joined back
+    without a shuffle. A column with too many spellings to broadcast is respelt record by record.
     """
-    if not rules:
-        return rows
-    texts = [F.col(name).cast("string").alias(name) for name in rules]
-    distinct = rows.unpivot([], texts, "column_name", "spelling").distinct()
-    belongs = {name: F.col("column_name") == name for name in rules}
-    spellings, n_bytes = checkpoint_measured(
-        distinct, **{name: F.sum(F.when(belongs[name], _row_bytes(distinct))) for name in rules}
+    texts = {name: F.col(name).cast("string") for name in rules}
+    spellings = _few_spellings(rows, {name: texts[name] for name in rules if name in _COSTLY})
+    rows = rows.withColumns(
+        {name: rule(texts[name]) for name, rule in rules.items() if name not in spellings}
     )
-    for name, rule in rules.items():
-        text = F.col(name).cast("string")
-        if _fits(rows, 2 * (n_bytes[name] or 0)):
-            pairs = spellings.where(belongs[name]).select(
-                F.col("spelling").alias("_before"), rule(F.col("spelling")).alias("_after")
-            )
-            rows = rows.join(F.broadcast(pairs), text.eqNullSafe(F.col("_before")), "left")
-            rows = rows.withColumn(name, F.col("_after")).drop("_before", "_after")
-        else:
-            rows = rows.withColumn(name, rule(text))
+    for name, distinct in spellings.items():
+        pairs = F.broadcast(distinct.withColumn("_respelt", rules[name](F.col(_SPELLING))))
+        rows = rows.join(pairs, texts[name].eqNullSafe(F.col(_SPELLING)), "left")
+        rows = rows.withColumn(name, F.col("_respelt")).drop(_SPELLING, "_respelt")
     return rows
 
 
+def _few_spellings(rows: DataFrame, texts: Mapping[str, Column]) -> dict[str, DataFrame]:
+    """The distinct values of each text, if they fit a broadcast with their respellings beside."""
+    if not texts:
+        return {}
+    named = [text.alias(name) for name, text in texts.items()]
+    distinct = rows.unpivot([], named, "column_name", _SPELLING).distinct()
+    belongs, size = {name: F.col("column_name") == name for name in texts}, _row_bytes(distinct)
+    spellings, n_bytes = checkpoint_measured(
+        distinct, **{name: F.sum(F.when(belongs[name], size)) for name in texts}
+    )
+    return {
+        name: spellings.where(belongs[name]).select(_SPELLING)
+        for name in texts
+        if _fits(rows, 2 * (n_bytes[name] or 0))
+    }
+
+
 def _fits(rows: DataFrame, n_bytes: int) -> bool:
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     return n_bytes <= int(limit)

@@ -26,7 +26,7 @@ from molinete.functions.measures import percent_of
 from molinete.functions.text import strip
 from molinete.operators import demand
 from molinete.operators.cleaning import CLEANING_RULES
-from molinete.operators.ranking import GROUP_TOTAL, heaviest, with_group_total
+from molinete.operators.ranking import GROUP_TOTAL, commonest, with_group_total
 from molinete.operators.serving import final_rule, with_final_names
 from molinete.scratch import checkpoint
 
@@ -174,11 +174,11 @@ def inferred_modes(trips: DataFrame) -> DataFrame:
     named = with_final_names(demand.totals(dated, *LINE_KEY, MODE))
     votes = checkpoint(demand.totals(named, *LINE_KEY, MODE))
     informed = demand.with_known_mode(votes).where(F.col(OPERATOR) != names.UNNAMED)
-    of_line = informed.groupBy(*LINE_KEY).agg(heaviest(MODE, N_ROWS).alias("line_mode"))
+    of_line = informed.groupBy(*LINE_KEY).agg(commonest(MODE).alias("line_mode"))
     of_operator = (
         demand.totals(informed, OPERATOR, MODE)
         .groupBy(OPERATOR)
-        .agg(heaviest(MODE, N_ROWS).alias("operator_mode"))
+        .agg(commonest(MODE).alias("operator_mode"))
     )
     line_mode, operator_mode = F.col("line_mode"), F.col("operator_mode")
     basis = F.when(line_mode.isNotNull(), "line").when(operator_mode.isNotNull(), "operator")
@@ -196,17 +196,14 @@ def inferred_modes(trips: DataFrame) -> DataFrame:
     )
 
 
-def delay_in_days() -> Column:
-    """How many days after its day of travel a raw record was received."""
-    return F.datediff(F.col(RECEIVED_AT).cast("date"), parse_day(F.col(DAY))).alias("delay")
-
-
 def arrival_delays(trips: DataFrame, on_time_days: int = 1) -> DataFrame:
-    """How late each operator's records come.
+    """How many days after the day of travel each operator's records come.
 
     The exact 99th percentile is read off a histogram with a row per day of delay.
     """
-    histogram = demand.totals(demand.coarse(trips, OPERATOR, delay_in_days()), OPERATOR, "delay")
+    delay = F.datediff(F.col(RECEIVED_AT).cast("date"), parse_day(F.col(DAY)))
+    delayed = demand.coarse(trips.withColumn("delay", delay), OPERATOR, "delay")
+    histogram = demand.totals(delayed, OPERATOR, "delay")
     operator = Window.partitionBy(OPERATOR)
     arrived, expected = F.sum(N_ROWS).over(operator.orderBy("delay")), F.sum(N_ROWS).over(operator)
     late = F.col("delay") > on_time_days

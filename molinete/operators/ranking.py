@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from molinete.columns import N_ROWS
 from molinete.scratch import checkpoint
 
 RANKING = "ranking"
@@ -81,7 +82,12 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return winners.select(*keys, "winner.*").select(*rows.columns)
 
 
-def heaviest(value: str, weight: str) -> Column:
+def heaviest(value: Column, weight: Column) -> Column:
     """Aggregate: the non-null `value` of greatest `weight`; on a tie, the first by code point."""
-    candidate = F.struct((-F.col(weight)).alias("lightness"), F.col(value).alias("value"))
-    return F.min(F.when(F.col(value).isNotNull(), candidate))["value"]
+    candidate = F.struct((-weight).alias("lightness"), value.alias("value"))
+    return F.min(F.when(value.isNotNull(), candidate))["value"]
+
+
+def commonest(name: str) -> Column:
+    """Aggregate over one demand row per value of a column: the `heaviest` by number of records."""
+    return heaviest(F.col(name), F.col(N_ROWS))

@@ -13,7 +13,7 @@ WEEK = 7
 
 
 def by_day(series: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*series).orderBy(F.col(DAY))
+    return Window.partitionBy(*series).orderBy(F.unix_date(DAY))
 
 
 def mean_of_last_rows(value: str, series: Sequence[str], length: int = WEEK) -> Column:
@@ -23,21 +23,15 @@ def mean_of_last_rows(value: str, series: Sequence[str], length: int = WEEK) ->
 
 def mean_of_last_days(value: str, series: Sequence[str], length: int = WEEK) -> Column:
     """The mean over the rows of the `length` calendar days that end with the row's own."""
-    calendar = Window.partitionBy(*series).orderBy(F.unix_date(DAY))
-    return F.avg(value).over(calendar.rangeBetween(1 - length, 0))
+    return F.avg(value).over(by_day(series).rangeBetween(1 - length, 0))
 
 
 def gaps(days: DataFrame, series: Sequence[str], min_days: int = 1) -> DataFrame:
     """The runs of at least `min_days` absent days between two present days of a series."""
     previous = F.lag(DAY).over(by_day(series))
-    return (
-        days.select(*series, DAY)
-        .distinct()
-        .select(
-            *series,
-            F.date_add(previous, 1).alias("first_day"),
-            F.date_sub(DAY, 1).alias("last_day"),
-            (F.datediff(DAY, previous) - 1).alias("n_days"),
-        )
-        .where(F.col("n_days") >= min_days)
-    )
+    return days.select(
+        *series,
+        F.date_add(previous, 1).alias("first_day"),
+        F.date_sub(DAY, 1).alias("last_day"),
+        (F.datediff(DAY, previous) - 1).alias("n_days"),
+    ).where(F.col("n_days") >= min_days)

@@ -12,7 +12,6 @@ from molinete.columns import (
     JURISDICTION,
     LINE,
     MODE,
-    MUNICIPALITY,
     OPERATOR,
     PROVINCE,
     QUANTITY,
@@ -20,9 +19,9 @@ from molinete.columns import (
     TRIP_DIMENSIONS,
     WEEKEND,
 )
+from molinete.frames import with_computed
 from molinete.functions import days, names
 from molinete.functions.measures import whole_passengers
-from molinete.functions.text import title_case
 from molinete.operators.cleaning import CLEANING_RULES
 from molinete.operators.lookups import Rule, respell
 
@@ -32,24 +31,24 @@ SERVING_RULES: dict[str, Rule] = {
     MODE: names.serve_mode,
     JURISDICTION: names.serve_jurisdiction,
     PROVINCE: names.serve_province,
-    MUNICIPALITY: title_case,
 }
 
 
 def serve_fact(fact: DataFrame) -> DataFrame:
     """Drop boats, unify names and places, and add the weekday labels."""
-    return with_weekdays(respell(fact.where(~names.is_boat(F.col(MODE))), SERVING_RULES))
+    return with_weekdays(respell(by_land(fact), SERVING_RULES))
 
 
 def serve_raw(trips: DataFrame) -> DataFrame:
     """The eight trip columns as `serve_fact` gives them, straight from raw records."""
-    rows = respell(served_only(trips).select(*TRIP_COLUMNS), final_rules(TRIP_DIMENSIONS))
-    return rows.withColumn(QUANTITY, whole_passengers(F.col(QUANTITY)))
+    rows = respell(by_land(trips).select(*TRIP_COLUMNS), final_rules(TRIP_DIMENSIONS))
+    dated = rows.where(F.col(DAY).isNotNull())
+    return dated.withColumn(QUANTITY, whole_passengers(F.col(QUANTITY)))
 
 
-def served_only(trips: DataFrame) -> DataFrame:
-    """The raw records that reach the dashboard: those with a real day, other than boats."""
-    return trips.where(days.is_day(F.col(DAY)) & ~names.is_boat(F.col(MODE)))
+def by_land(rows: DataFrame) -> DataFrame:
+    """Leave out boats, which the dashboard does not cover."""
+    return rows.where(~names.is_boat(F.col(MODE)))
 
 
 def final_rule(name: str) -> Rule:
@@ -71,7 +70,8 @@ def final_rules(columns: Iterable[str]) -> dict[str, Rule]:
 def with_final_names(rows: DataFrame) -> DataFrame:
     """Apply the final rules row by row. For records, `respell` is the cheaper way."""
     rules = final_rules(rows.columns)
-    return rows.withColumns({name: rule(F.col(name)) for name, rule in rules.items()})
+    respelt = {name: rule(F.col(name)) for name, rule in rules.items()}
+    return with_computed(rows, **respelt) if respelt else rows
 
 
 def with_weekdays(rows: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from molinete.operators.series import gaps
 from molinete.operators.serving import with_final_names
 from molinete.period import Period
 from molinete.sources import weather_documents
-from molinete.sources.parsing import is_ok
+from molinete.sources.status import is_ok
 from molinete.sources.weather_documents import RAINFALL, TEMPERATURE, TIME
 
 FETCH_ORDER = ("fetched_at", "response_id")
@@ -86,10 +86,14 @@ def site_days(parsed_responses: DataFrame) -> DataFrame:
     return newest_fetch(fetched_days(parsed_responses))
 
 
-def site_at(sites: DataFrame, point: Point) -> int | None:
-    """The lowest id of a site with exactly these coordinates."""
+def responses_at(responses: DataFrame, sites: DataFrame, point: Point) -> DataFrame:
+    """The responses for the site with exactly these coordinates; of several, the lowest id.
+
+    The id is looked up first, so that the scan can skip the other sites' responses.
+    """
     here = (F.col("latitude") == point.latitude) & (F.col("longitude") == point.longitude)
-    return sites.where(here).agg(F.min(SITE)).first()[0]
+    (site,) = sites.where(here).agg(F.min(SITE)).first()
+    return responses.where(F.col(SITE) == F.lit(site))
 
 
 def place_sites(sites: DataFrame) -> DataFrame:
@@ -117,7 +121,7 @@ def uncovered_ranges(sites: DataFrame, parsed_responses: DataFrame, period: Peri
         SITE, F.explode(outside).alias(DAY)
     )
     return (
-        gaps(covered.unionByName(fences), [SITE])
+        gaps(covered.unionByName(fences).distinct(), [SITE])
         .withColumnsRenamed({"first_day": "start_date", "last_day": "end_date"})
         .join(sites.select(SITE, "latitude", "longitude"), SITE)
     )

@@ -30,9 +30,9 @@ SERIES = (PROVINCE, MODE)
 MIN_CORRELATED_DAYS = 3
 
 
-def operator_resilience(demand: DataFrame, conditions: DataFrame) -> DataFrame:
+def operator_resilience(operator_days: DataFrame, conditions: DataFrame) -> DataFrame:
     """Each operator's rain, heat and weekend effects, and the passengers that rain costs it."""
-    effects = kpis.effects(kpis.daily_totals(demand, conditions, [OPERATOR]), [OPERATOR])
+    effects = kpis.effects(operator_days.join(conditions, DAY, "left"), [OPERATOR])
     lost = (F.col("d_seco") - F.col("d_lluvia")) * F.col("wet_days")
     return effects.withColumn("lost_passengers", lost)
 

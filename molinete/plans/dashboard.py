@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from molinete.columns import (
     DAY,
@@ -19,12 +18,11 @@ from molinete.columns import (
     TEMP_MAX,
     WEEKEND,
 )
-from molinete.functions.days import month_start
 from molinete.functions.names import BUENOS_AIRES, CAPITAL
 from molinete.jobs.serving import MART_KEY
 from molinete.operators import charts, kpis, market, selection
 from molinete.operators.dashboard import Dashboard
-from molinete.operators.demand import travel_month
+from molinete.operators.demand import coarse_margins, fine, margins, with_travel_month
 from molinete.operators.enrichment import with_weather
 from molinete.operators.lookups import Lookup
 from molinete.operators.selection import AREA, Selection
@@ -37,8 +35,7 @@ WINTER_IN_THE_CAPITAL = Selection(date(2025, 6, 1), date(2025, 8, 31), BUENOS_AI
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rain, heat and weekends change daily ridership, and the leading operator's share."""
     inputs = Inputs(spark, data_dir)
-    by_day, by_operator = inputs.coarse_demand(DAY), inputs.coarse_demand(OPERATOR)
-    return kpis.headline(by_day, by_operator, inputs.conditions())
+    return kpis.headline(coarse_margins(inputs.trips()), inputs.conditions())
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,15 +47,14 @@ def province_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline numbers of each province, and of each jurisdiction of Buenos Aires."""
     inputs = Inputs(spark, data_dir)
     demand = inputs.fine_demand(DAY, *AREA, OPERATOR)
-    return kpis.area_headlines(demand, inputs.conditions())
+    return kpis.area_headlines(margins(demand, AREA), inputs.conditions())
 
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline numbers of each month, each with its own heat threshold."""
     inputs = Inputs(spark, data_dir)
-    by_day = inputs.coarse_demand(DAY).withColumn(MONTH, month_start(F.col(DAY)))
-    by_operator = inputs.coarse_demand(travel_month(), OPERATOR)
-    return kpis.headline(by_day, by_operator, inputs.conditions(), [MONTH])
+    of_months = coarse_margins(with_travel_month(inputs.trips()), [MONTH])
+    return kpis.headline(of_months, inputs.conditions(), [MONTH])
 
 
 def saved_view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +106,7 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared records of the capital's winter."""
     inputs = Inputs(spark, data_dir)
-    records = WINTER_IN_THE_CAPITAL.apply(serve_raw(inputs.trips()))
+    records = WINTER_IN_THE_CAPITAL.apply(serve_raw(inputs.trips_in(WINTER_IN_THE_CAPITAL.period)))
     with_days = with_weekdays(with_weather(records, Lookup.of(inputs.central_days())))
     return with_days.select(*SERVING_COLUMNS)
 
@@ -118,6 +114,7 @@ def dashboard_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number on the dashboard for the capital's winter."""
     inputs = Inputs(spark, data_dir)
-    demand = with_weather(inputs.fine_demand(*MART_KEY), Lookup.of(inputs.central_days()))
+    trips = inputs.trips_in(WINTER_IN_THE_CAPITAL.period)
+    demand = with_weather(fine(trips, *MART_KEY), Lookup.of(inputs.central_days()))
     panels = Dashboard.of(demand.withColumnRenamed(PRECIPITATION, RAIN), WINTER_IN_THE_CAPITAL)
     return panels.as_one_table()

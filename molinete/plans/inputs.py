@@ -7,17 +7,18 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molinete.columns import SITE
+from molinete.columns import DAY, LINE_KEY
 from molinete.errors import MissingTable, NothingToLoad
-from molinete.operators import demand, weather
+from molinete.frames import no_rows
+from molinete.functions.days import parse_day
+from molinete.operators import demand, fortnights, weather
 from molinete.period import Period
 from molinete.sources import weather_responses
 from molinete.sources.lake import Lake
 from molinete.warehouse import Table
-from molinete.warehouse.table import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -27,12 +28,18 @@ WEATHER_YEAR = Period(date(2025, 1, 1), date(2025, 12, 31))
 class Inputs(Lake):
     """The input tables, and the first steps on them."""
 
-    def coarse_demand(self, *dimensions: str | Column) -> DataFrame:
+    def trips_in(self, period: Period) -> DataFrame:
+        return self.trips().where(period.contains(parse_day(F.col(DAY))))
+
+    def coarse_demand(self, *dimensions: str) -> DataFrame:
         return demand.coarse(self.trips(), *dimensions)
 
-    def fine_demand(self, *dimensions: str | Column) -> DataFrame:
+    def fine_demand(self, *dimensions: str) -> DataFrame:
         return demand.fine(self.trips(), *dimensions)
 
+    def line_days(self) -> DataFrame:
+        return fortnights.daily(self.trips(), LINE_KEY)
+
     def central_days(self) -> DataFrame:
         return weather.central_days(self.weather_docs())
 
@@ -46,8 +53,9 @@ class Inputs(Lake):
         return weather.site_days(self.parsed_responses())
 
     def central_site_days(self) -> DataFrame:
-        central_site = weather.site_at(self.weather_sites(), weather.CENTRAL_POINT)
-        return self.site_days().where(F.col(SITE) == F.lit(central_site))
+        responses, sites = self.weather_responses(), self.weather_sites()
+        central = weather.responses_at(responses, sites, weather.CENTRAL_POINT)
+        return weather.site_days(weather_responses.parse(central))
 
 
 @contextmanager

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molinete.columns import LINE_DAY_KEY, MODE, PROVINCE, QUANTITY
+from molinete.columns import LINE_DAY_KEY, LINE_KEY, MODE, PROVINCE, QUANTITY
 from molinete.functions.measures import finite
 from molinete.models import day_effects, line_profiles, ridership, weather_regression
-from molinete.operators import lines
+from molinete.operators import fortnights, lines
 from molinete.operators.lookups import Lookup
 from molinete.plans.inputs import Inputs
+from molinete.scratch import checkpoint
 
 
 def line_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,52 +21,56 @@ def line_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's daily passengers, with means over seven reported and seven calendar days."""
-    return lines.trends(Inputs(spark, data_dir).fine_demand(*LINE_DAY_KEY))
+    return lines.trends(Inputs(spark, data_dir).line_days())
 
 
 def line_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a line was far from its usual level: strikes, outages and miscounts."""
-    return lines.anomalies(Inputs(spark, data_dir).fine_demand(*LINE_DAY_KEY))
+    return lines.anomalies(Inputs(spark, data_dir).line_days())
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of three days or more on which a line reported nothing."""
-    return lines.outages(Inputs(spark, data_dir).fine_demand(*LINE_DAY_KEY))
+    return lines.outages(Inputs(spark, data_dir).line_days())
 
 
 def demand_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily index of demand that does not move when lines start, stop or fail to report."""
-    return day_effects.demand_index(Inputs(spark, data_dir).fine_demand(*LINE_DAY_KEY))
+    return day_effects.demand_index(Inputs(spark, data_dir).line_days())
 
 
 def line_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines in four kinds by the shape of their week."""
-    demand = Inputs(spark, data_dir).fine_demand(*LINE_DAY_KEY)
-    return line_profiles.cluster_profiles(line_profiles.week_profiles(demand))
+    profiles = line_profiles.week_profiles(Inputs(spark, data_dir).line_days())
+    return line_profiles.cluster_profiles(profiles)
 
 
 def line_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate effects of rain, temperature and weekends on each line."""
     inputs = Inputs(spark, data_dir)
     conditions = Lookup.of(inputs.conditions()).for_join()
-    return weather_regression.fit_lines(inputs.fine_demand(*LINE_DAY_KEY), conditions)
+    return weather_regression.fit_lines(inputs.line_days(), conditions)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's last four weeks as forecast from the time before, beside what happened."""
     inputs = Inputs(spark, data_dir)
-    return ridership.backtest(inputs.fine_demand(*LINE_DAY_KEY), inputs.conditions())
+    return ridership.backtest(_kept_line_days(inputs.trips()), inputs.conditions())
 
 
 def demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each running line's expected passengers in the four weeks after the last reported day."""
     inputs = Inputs(spark, data_dir)
-    return ridership.forecast(inputs.fine_demand(*LINE_DAY_KEY), inputs.conditions())
+    return ridership.forecast(_kept_line_days(inputs.trips()), inputs.conditions())
 
 
 def missing_passenger_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the line-days whose count was lost, and for withheld ones as a control."""
     inputs = Inputs(spark, data_dir)
-    counted = finite(F.col(QUANTITY)).isNotNull().alias("counted")
-    demand = inputs.fine_demand(*LINE_DAY_KEY, counted)
-    return ridership.estimate_lost_counts(demand, inputs.conditions())
+    trips = inputs.trips().withColumn("counted", finite(F.col(QUANTITY)).isNotNull())
+    return ridership.estimate_lost_counts(_kept_line_days(trips, "counted"), inputs.conditions())
+
+
+def _kept_line_days(trips: DataFrame, *details: str) -> DataFrame:
+    """Line-days for a model that makes several passes. They are kept in their packed form."""
+    return fortnights.unpack(checkpoint(fortnights.pack(trips, [*LINE_KEY, *details])), LINE_KEY)

@@ -130,7 +130,7 @@ def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     conditions = Lookup.of(inputs.conditions()).for_join()
     prepared = inputs.fine_demand(*serving.MART_KEY).join(conditions, DAY, "left")
     with empty_input_allowed():
-        serving.build_mart(prepared, target)
+        serving.build_mart(prepared, inputs.coarse_demand(DAY), target)
     return stored(target, schemas.MART)
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from molinete.columns import DAY, LINE_KEY, MODE, OPERATOR, PLACE_KEY, PROVINCE
+from molinete.columns import DAY, LINE_KEY, MODE, MONTH, OPERATOR, PLACE_KEY, PROVINCE
 from molinete.operators import companies, geography, market
-from molinete.operators.demand import travel_month
+from molinete.operators.demand import coarse, with_travel_month
 from molinete.plans.inputs import Inputs
 
 
@@ -17,7 +17,8 @@ def operator_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every operator's monthly passengers, share and rank, beside its share a month earlier."""
-    return market.monthly_market(Inputs(spark, data_dir).coarse_demand(travel_month(), OPERATOR))
+    trips = with_travel_month(Inputs(spark, data_dir).trips())
+    return market.monthly_market(coarse(trips, MONTH, OPERATOR))
 
 
 def top_operators_by_province(spark: SparkSession, data_dir: str) -> DataFrame:

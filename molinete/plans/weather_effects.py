@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from molinete.columns import DAY, MODE, OPERATOR, PLACE_KEY, PROVINCE
-from molinete.operators import estimates, weather, weather_effects
+from molinete.operators import estimates, fortnights, weather, weather_effects
 from molinete.operators.lookups import Lookup
 from molinete.plans.inputs import Inputs
 
@@ -14,7 +14,8 @@ def operator_weather_resilience(spark: SparkSession, data_dir: str) -> DataFrame
     """How rain, heat and weekends change each operator's ridership, and what rain costs it."""
     inputs = Inputs(spark, data_dir)
     conditions = Lookup.of(inputs.conditions()).for_join()
-    return weather_effects.operator_resilience(inputs.fine_demand(DAY, OPERATOR), conditions)
+    operator_days = fortnights.daily(inputs.trips(), [OPERATOR])
+    return weather_effects.operator_resilience(operator_days, conditions)
 
 
 def weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matched_rain_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rain impact free of season and weekday: wet days against dry days that are otherwise alike."""
+    """Rain impact free of season and weekday: wet days against otherwise similar dry ones."""
     inputs = Inputs(spark, data_dir)
     demand = inputs.coarse_demand(DAY, PROVINCE, MODE)
     return weather_effects.matched_rain_impact(demand, inputs.conditions())

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from molinete.columns import DAY, QUANTITY, RAW_TRIP_COLUMNS
-from molinete.sources.parsing import OK
+from molinete.sources.status import OK
 
 UTF8 = "utf-8"
 LATIN1 = "latin1"

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from molinete.frames import spread
+
 _RAW_TRIP = (
     "dia_transporte string, nombre_empresa string, linea string, tipo_transporte string, "
     "jurisdiccion string, provincia string, municipio string, cantidad double, "
@@ -32,6 +34,9 @@ SCHEMAS = {
     ),
 }
 
+# By default a stream skips files dated a week before its newest, as a copied archive would be.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -46,6 +51,13 @@ class Lake:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
 
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """A table that is a folder, as a stream of its files in the order in which they land."""
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.option("maxFileAge", _ANY_AGE).parquet(self.location(name))
+
     def trips(self) -> DataFrame:
         return self.read("trips")
 
@@ -70,13 +82,3 @@ class Lake:
 
     def saved_views(self) -> DataFrame:
         return self.read("saved_views")
-
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan of documents out to all cores, if its splits would leave most of them idle.
-
-    Documents compress well and are slow to parse, so a few splits can hold a lot of work. A scan
-    that is wide enough already is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan

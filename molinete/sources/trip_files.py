@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from molinete.columns import QUANTITY, RAW_TRIP_COLUMNS
 from molinete.errors import BadInput
+from molinete.frames import with_computed
 from molinete.scratch import checkpoint_measured, stage
 from molinete.sources import csv_dialect as dialect
 from molinete.sources.csv_dialect import EXTRAS
-from molinete.sources.parsing import STATUS, is_ok, with_parsed
+from molinete.sources.status import STATUS, is_ok
 
 VERDICT_COLUMNS = ("encoding", STATUS, "n_records")
 MAX_EXTRA_COLUMNS = 1000
@@ -81,17 +82,17 @@ def _identity(files: DataFrame) -> list[str]:
 def _parse(files: DataFrame) -> DataFrame:
     """Add the verdict, the `header` and `body`, a list of each data line's fields."""
     content, lines, header, body = map(F.col, ("content", "lines", "header", "body"))
-    parsed = with_parsed(files, is_utf8=F.is_valid_utf8(content.cast("string")))
+    parsed = with_computed(files, is_utf8=F.is_valid_utf8(content.cast("string")))
     parsed = parsed.withColumn("encoding", dialect.encoding_of(F.col("is_utf8")))
     text = dialect.decode(dialect.without_byte_order_mark(content), F.col("encoding"))
-    parsed = with_parsed(parsed, text=text)
-    parsed = with_parsed(parsed, lines=dialect.split_lines(F.col("text")))
-    parsed = with_parsed(
+    parsed = with_computed(parsed, text=text)
+    parsed = with_computed(parsed, lines=dialect.split_lines(F.col("text")))
+    parsed = with_computed(
         parsed,
         header=dialect.header_names(F.get(lines, 0)),
         body=F.transform(F.slice(lines, 2, F.size(lines)), dialect.split_fields),
     )
-    parsed = with_parsed(parsed, quantity_at=dialect.position_of(header, QUANTITY))
+    parsed = with_computed(parsed, quantity_at=dialect.position_of(header, QUANTITY))
     verdict = dialect.verdict(
         header,
         n_lines=F.size(body),
@@ -102,13 +103,13 @@ def _parse(files: DataFrame) -> DataFrame:
             lambda fields: dialect.is_bad_quantity(dialect.value_at(fields, F.col("quantity_at"))),
         ),
     )
-    parsed = with_parsed(parsed, status=F.when(content.isNull(), "missing").otherwise(verdict))
+    parsed = with_computed(parsed, status=F.when(content.isNull(), "missing").otherwise(verdict))
     return parsed.withColumn("n_records", F.when(is_ok(), F.size(body)).otherwise(0).cast("bigint"))
 
 
 def _lines(parsed: DataFrame, kept: list[str]) -> DataFrame:
     """A row per data line. A rejected file gets one row, with a null `record_no`."""
-    placed = with_parsed(parsed, layout=F.when(is_ok(), dialect.layout_of(F.col("header"))))
+    placed = with_computed(parsed, layout=F.when(is_ok(), dialect.layout_of(F.col("header"))))
     accepted = F.posexplode_outer(F.when(is_ok(), F.col("body"))).alias("line_no", "fields")
     return placed.select(*kept, "layout", accepted).select(
         *kept,

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from molinete.columns import QUANTITY
 from molinete.errors import BadInput
+from molinete.frames import with_computed
 from molinete.operators.lookups import Lookup
 from molinete.scratch import checkpoint, stage
-from molinete.sources import csv_dialect as dialect
-from molinete.sources import trip_files
-from molinete.sources.parsing import STATUS, is_ok, with_parsed
+from molinete.sources import csv_dialect as dialect, trip_files
+from molinete.sources.status import STATUS, is_ok
 from molinete.sources.trip_files import Delivery
 
 WHOLE_FILE_BYTES = 8 * 2**20
@@ -72,7 +72,7 @@ def _heads(lines: DataFrame) -> DataFrame:
         .withColumn("encoding", dialect.encoding_of(F.col("is_utf8")))
         .withColumn("header_text", dialect.decode(F.col("first_line"), F.col("encoding")))
     )
-    heads = with_parsed(heads, header=dialect.header_names(F.col("header_text")))
+    heads = with_computed(heads, header=dialect.header_names(F.col("header_text")))
     return heads.withColumn("layout", dialect.layout_of(F.col("header")))
 
 
@@ -80,9 +80,9 @@ def _read_by_line(lines: DataFrame) -> Delivery:
     heads = Lookup.of(_heads(lines))
     text, fields, layout = F.col("text"), F.col("fields"), F.col("layout")
     split = lines.join(heads.for_join(), "file_name")
-    split = with_parsed(split, text=dialect.decode(F.col("line"), F.col("encoding")))
+    split = with_computed(split, text=dialect.decode(F.col("line"), F.col("encoding")))
     staged = stage(
-        with_parsed(split, fields=dialect.split_fields(text)).select(
+        with_computed(split, fields=dialect.split_fields(text)).select(
             "file_name",
             (F.col("line") == F.col("first_line")).alias("is_header"),
             dialect.leaves_quote_open(text).alias("open_quote"),

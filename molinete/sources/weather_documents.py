@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molinete.columns import DAY
+from molinete.frames import with_computed
 from molinete.functions.days import day_of_hour, is_hour
 from molinete.functions.measures import finite
-from molinete.sources.parsing import OK, is_ok, with_parsed
+from molinete.sources.status import OK, is_ok
 
 TIME = "time"
 TEMPERATURE = "temperature_2m"
@@ -32,7 +33,7 @@ def hourly_status(hourly: Column) -> Column:
 
 def validate(documents: DataFrame) -> DataFrame:
     """Add each document's `status`."""
-    return with_parsed(documents, status=hourly_status(F.col("hourly")))
+    return with_computed(documents, status=hourly_status(F.col("hourly")))
 
 
 def hours(validated: DataFrame, *kept: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molinete.columns import SITE
+from molinete.frames import with_computed
 from molinete.functions.days import day_of_hour
 from molinete.sources.lake import HOURLY
-from molinete.sources.parsing import STATUS, is_ok, with_parsed
+from molinete.sources.status import STATUS, is_ok
 from molinete.sources.weather_documents import TIME, hourly_status, shape_fault
 
 FIRST_ERROR_STATUS = 400
@@ -39,9 +40,9 @@ def parse(responses: DataFrame) -> DataFrame:
         .when(~_is_one_object(F.col("untyped"), body), "bad_json")
         .otherwise(F.coalesce(shape_fault(as_text), F.lit("bad_value")))
     )
-    parsed = with_parsed(responses, typed=_read_sealed(body, f"hourly: {HOURLY}"))
-    parsed = with_parsed(parsed, untyped=F.when(~_is_one_object(typed, body), _read_sealed(body)))
-    return with_parsed(parsed, hourly=hourly, status=status).drop("body", "typed", "untyped")
+    parsed = with_computed(responses, typed=_read_sealed(body, f"hourly: {HOURLY}"))
+    parsed = with_computed(parsed, untyped=F.when(~_is_one_object(typed, body), _read_sealed(body)))
+    return with_computed(parsed, hourly=hourly, status=status).drop("body", "typed", "untyped")
 
 
 def summarize(parsed: DataFrame) -> DataFrame:

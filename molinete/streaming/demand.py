@@ -87,14 +87,12 @@ class LiveKpis(LiveTable):
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
         """Sums by day and sums by operator share a table, so that they move in one step."""
-        changes = demand.coarse(rows, DAY).unionByName(
-            demand.coarse(rows, OPERATOR), allowMissingColumns=True
-        )
+        changes = demand.coarse_margins(rows)
         self._sums.merge(changes, lambda both: demand.totals(both, DAY, OPERATOR), batch)
         sums = self._sums.read()
-        by_day, by_operator = sums.where(F.col(DAY).isNotNull()), sums.where(F.col(DAY).isNull())
+        by_day = sums.where(F.col(DAY).isNotNull())
         n_rows = F.coalesce(by_day.agg(F.sum(N_ROWS)).scalar(), F.lit(0))
-        numbers = kpis.headline(by_day, by_operator, self._conditions.for_join())
+        numbers = kpis.headline(sums, self._conditions.for_join())
         self.table.replace(numbers.withColumn(N_ROWS, n_rows))
 
 

@@ -16,11 +16,11 @@ from molinete.columns import (
     TEMP_MAX,
     WEATHER_COLUMNS,
 )
+from molinete.frames import spread
 from molinete.operators import demand, weather
 from molinete.operators.lookups import Lookup
 from molinete.scratch import checkpoint
 from molinete.sources import weather_responses
-from molinete.sources.lake import spread
 from molinete.streaming.live_table import LiveTable
 from molinete.warehouse import Batch, Warehouse
 
@@ -29,6 +29,7 @@ class LiveSiteWeather(LiveTable):
     """Every site's daily weather. An older fetch that lands late never replaces a newer one."""
 
     name = "live_site_weather"
+    sources = ("weather_responses",)
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
@@ -51,13 +52,13 @@ class LiveLocalDemand(LiveTable):
     """
 
     name = "live_local_demand"
+    sources = ("trips", "weather_responses")
 
     def __init__(self, warehouse: Warehouse, sites: DataFrame) -> None:
         super().__init__(warehouse)
         self._place_sites = Lookup.of(weather.place_sites(sites))
 
-    @staticmethod
-    def both(trips: DataFrame, responses: DataFrame) -> DataFrame:
+    def prepare(self, trips: DataFrame, responses: DataFrame) -> DataFrame:
         """The two streams as one, so that a single query and checkpoint cover them."""
         needed = trips.select(DAY, MODE, *PLACE_KEY, QUANTITY)
         return needed.unionByName(responses, allowMissingColumns=True)
@@ -71,12 +72,12 @@ class LiveLocalDemand(LiveTable):
         fetches = weather.fetched_days(parsed).select(
             SITE, DAY, F.struct(*weather.FETCH_ORDER, PRECIPITATION, TEMP_MAX).alias("fetch")
         )
-        changes = demand.totals(passengers, SITE, DAY).unionByName(fetches, allowMissingColumns=True)
-        self.table.merge(changes, self._pair_up, batch)
+        sums = demand.totals(passengers, SITE, DAY)
+        self.table.merge(sums.unionByName(fetches, allowMissingColumns=True), self._pair_up, batch)
 
     def read(self) -> DataFrame:
         with_trips = self.table.read().where(F.col(PASSENGERS).isNotNull())
-        return with_trips.select(SITE, DAY, PASSENGERS, f"fetch.{PRECIPITATION}", f"fetch.{TEMP_MAX}")
+        return with_trips.select(SITE, DAY, PASSENGERS, "fetch.*").drop(*weather.FETCH_ORDER)
 
     @staticmethod
     def _pair_up(rows: DataFrame) -> DataFrame:

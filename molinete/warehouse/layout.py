@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 from molinete.columns import DAY
 from molinete.scratch import new_folder
-from molinete.warehouse.table import Table
+from molinete.warehouse.folder import Folder
+from molinete.warehouse.table import VERSIONS, Table
 
 FACT_TABLE = "usos_vs_clima"
 
@@ -33,6 +34,14 @@ class Warehouse:
         """A table with a row per trip record. These are written without a shuffle."""
         return self.table(name, DAY, regroup=False)
 
+    def create_views(self) -> list[str]:
+        """Offer the current version of every table to `spark.sql`, and return their names."""
+        stored = Folder(self.spark, self.path).matching(f"*/{VERSIONS}")
+        names = [name.partition("/")[0] for name in stored]
+        for name in names:
+            self.table(name).read().createOrReplaceTempView(f"`{name}`")
+        return names
+
     def stream_folder(self, name: str) -> str:
         """Where a stream keeps its progress: with its tables, which must stay in step with it."""
         return f"{self.path}/streams/{name}"

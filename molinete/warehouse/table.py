@@ -26,11 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from molinete.errors import LoadRefused, MissingTable, NothingToLoad
+from molinete.frames import no_rows
 from molinete.functions.days import month_start
 from molinete.period import Period
 from molinete.scratch import checkpoint_measured
 from molinete.warehouse.folder import Folder
 
+VERSIONS = "versions"
+
 _MONTH = "_month"
 _SOURCE = "_source"
 
@@ -85,7 +88,7 @@ class Table:
         return self._folder.path
 
     def version(self) -> Version:
-        name = self._folder.last_matching("versions/*.json")
+        name = self._folder.last_matching(f"{VERSIONS}/*.json")
         if name is None:
             return Version()
         stored = json.loads(self._folder.read_text(name))
@@ -247,16 +250,11 @@ class Table:
         batches = {**base.batches, batch.source: batch.number} if batch else base.batches
         version = Version(base.number + 1, schema, folders, batches)
         text = json.dumps({**vars(version), "schema": schema.jsonValue()}, indent=1)
-        if not self._folder.create_text(f"versions/{version.number:010d}.json", text):
+        if not self._folder.create_text(f"{VERSIONS}/{version.number:010d}.json", text):
             raise LoadRefused(f"another job changed {self.path} in the meantime")
         return version
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).where(F.lit(False))
-
-
 def _month_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition(f"{_MONTH}=")[2])
 
