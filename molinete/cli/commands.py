@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from argparse import Namespace
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,28 +22,13 @@ from molinete.operators.weather import Point
 from molinete.period import Period
 from molinete.plans import catalog
 from molinete.plans.inputs import Inputs
+from molinete.plans.live import LIVE_TABLES
 from molinete.sources import trip_files, trip_folder, weather_responses
 from molinete.sources.weather_archive import WeatherArchive
-from molinete.streaming.demand import LiveDailyMart, LiveDemandTrend, LiveKpis, LiveLeaderboard
-from molinete.streaming.live_table import LiveTable
-from molinete.streaming.records import DistinctRecords, FileIngest, LiveRevisions
-from molinete.streaming.weather import LiveLocalDemand, LiveSiteWeather
 from molinete.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-LIVE_TABLES: dict[str, Callable[[Warehouse, Inputs], LiveTable]] = {
-    "fact": lambda warehouse, inputs: FileIngest(warehouse, inputs.central_days()),
-    "daily-mart": lambda warehouse, inputs: LiveDailyMart(warehouse, inputs.central_days()),
-    "kpis": lambda warehouse, inputs: LiveKpis(warehouse, inputs.central_days()),
-    "local-demand": lambda warehouse, inputs: LiveLocalDemand(warehouse, inputs.weather_sites()),
-    "demand-trend": lambda warehouse, _: LiveDemandTrend(warehouse),
-    "top-operators": lambda warehouse, _: LiveLeaderboard(warehouse),
-    "distinct-records": lambda warehouse, _: DistinctRecords(warehouse),
-    "revisions": lambda warehouse, _: LiveRevisions(warehouse),
-    "site-weather": lambda warehouse, _: LiveSiteWeather(warehouse),
-}
-
 
 def load_files(spark: SparkSession, options: Namespace) -> None:
     """Load CSV files into the fact table, with weather from saved answers or from the archive."""

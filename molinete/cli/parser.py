@@ -16,6 +16,7 @@ from molinete.operators.selection import ALL
 from molinete.operators.weather import CENTRAL_POINT
 from molinete.plans import catalog
 from molinete.plans.inputs import WEATHER_YEAR
+from molinete.plans.live import LIVE_TABLES
 from molinete.session import build_session
 from molinete.warehouse import LoadMode
 from molinete.warehouse.layout import FACT_TABLE
@@ -135,7 +136,7 @@ def _selection(command: ArgumentParser) -> None:
 
 
 def _streaming(command: ArgumentParser) -> None:
-    command.add_argument("name", choices=commands.LIVE_TABLES)
+    command.add_argument("name", choices=LIVE_TABLES)
     command.add_argument("--every", help="an interval such as '5 minutes'; else catch up and stop")
     command.add_argument("--files-per-batch", type=int)
 

@@ -30,14 +30,13 @@ def read_folder(
         files = spark.read.format("binaryFile").load(path)
     except AnalysisException as error:
         raise BadInput(f"cannot read trip files at {path}: {error.getCondition()}") from error
-    small = trip_files.read_delivery(
-        files.where(F.col("length") <= whole_file_bytes).select(
-            F.col("_metadata.file_path").alias("file_name"), "content"
-        )
-    )
-    if files.where(F.col("length") > whole_file_bytes).select("path").isEmpty():
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    is_large = F.col("length") > whole_file_bytes
+    small = trip_files.read_delivery(files.where(~is_large).select(file_name, "content"))
+    large_files = files.where(is_large).select(file_name)
+    if large_files.isEmpty():
         return small
-    large = _read_by_line(_lines(spark, path, whole_file_bytes))
+    large = _read_by_line(_lines(spark, path, whole_file_bytes), large_files)
     return Delivery(
         small.verdicts.unionByName(large.verdicts),
         small.records.unionByName(large.records, allowMissingColumns=True),
@@ -45,15 +44,16 @@ def read_folder(
 
 
 def _lines(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
-    """The bytes of every non-empty line, with the offset of the split it was read in."""
+    """The bytes of every non-empty line, with a `position` that orders a file's lines."""
     raw = F.col("value").cast("binary")
     line = F.when(F.substring(raw, -1, 1) == F.lit(b"\r"), F.substring(raw, 1, F.length(raw) - 1))
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("id"))
     return (
         spark.read.text(path, lineSep="\n")
         .where(F.col("_metadata.file_size") > larger_than)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
+            position.alias("position"),
             line.otherwise(raw).alias("line"),
         )
         .where(F.length("line") > 0)
@@ -63,20 +63,20 @@ def _lines(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
 def _heads(lines: DataFrame) -> DataFrame:
     """What must be known of a file before any of its lines is read: encoding and header."""
     heads = (
-        lines.withColumn("position", F.struct("split_start", F.monotonically_increasing_id()))
-        .groupBy("file_name")
+        lines.groupBy("file_name")
         .agg(
             F.bool_and(F.is_valid_utf8(F.col("line").cast("string"))).alias("is_utf8"),
             F.min_by("line", "position").alias("first_line"),
         )
         .withColumn("encoding", dialect.encoding_of(F.col("is_utf8")))
-        .withColumn("header_text", dialect.decode(F.col("first_line"), F.col("encoding")))
     )
-    heads = with_computed(heads, header=dialect.header_names(F.col("header_text")))
-    return heads.withColumn("layout", dialect.layout_of(F.col("header")))
+    header = dialect.header_names(dialect.decode(F.col("first_line"), F.col("encoding")))
+    return with_computed(heads, header=header).select(
+        "file_name", "encoding", "header", dialect.layout_of(F.col("header")).alias("layout")
+    )
 
 
-def _read_by_line(lines: DataFrame) -> Delivery:
+def _read_by_line(lines: DataFrame, files: DataFrame) -> Delivery:
     heads = Lookup.of(_heads(lines))
     text, fields, layout = F.col("text"), F.col("fields"), F.col("layout")
     split = lines.join(heads.for_join(), "file_name")
@@ -84,27 +84,27 @@ def _read_by_line(lines: DataFrame) -> Delivery:
     staged = stage(
         with_computed(split, fields=dialect.split_fields(text)).select(
             "file_name",
-            (F.col("line") == F.col("first_line")).alias("is_header"),
+            "position",
             dialect.leaves_quote_open(text).alias("open_quote"),
             (F.size(fields) > F.size("header")).alias("long_row"),
             dialect.is_bad_quantity(dialect.value_at(fields, layout[QUANTITY])).alias("wordy"),
             *dialect.record_columns(fields, layout),
         )
     )
-    verdicts = checkpoint(_verdicts(staged, heads.rows))
+    verdicts = checkpoint(_verdicts(files, staged, heads.rows))
     accepted = verdicts.where(is_ok())
     names = trip_files.extra_names(accepted.select(F.explode(layout[dialect.EXTRAS]["name"])))
-    records = staged.where(~F.col("is_header")).join(
-        Lookup.of(accepted.select("file_name")).for_join(), "file_name", "left_semi"
-    )
+    headers = Lookup.of(accepted.select("file_name", "header_position")).for_join()
+    records = staged.join(headers, "file_name").where(F.col("position") > F.col("header_position"))
     return Delivery(
         verdicts.select("file_name", *trip_files.VERDICT_COLUMNS),
         trip_files.with_extras(records, names),
     )
 
 
-def _verdicts(staged: DataFrame, heads: DataFrame) -> DataFrame:
+def _verdicts(files: DataFrame, staged: DataFrame, heads: DataFrame) -> DataFrame:
     faults = staged.groupBy("file_name").agg(
+        F.min("position").alias("header_position"),
         (F.count("*") - 1).alias("n_lines"),
         F.bool_or("open_quote").alias("open_quote"),
         F.bool_or("long_row").alias("long_row"),
@@ -113,7 +113,8 @@ def _verdicts(staged: DataFrame, heads: DataFrame) -> DataFrame:
     )
     facts = map(F.col, ("header", "n_lines", "open_quote", "long_row", "bad_quantity"))
     return (
-        faults.join(heads, "file_name")
+        files.join(faults.join(heads, "file_name"), "file_name", "left")
+        .fillna({"encoding": dialect.UTF8, "n_lines": 0})
         .withColumn(STATUS, dialect.verdict(*facts))
         .withColumn("n_records", F.when(is_ok(), F.col("n_lines")).otherwise(0))
     )
