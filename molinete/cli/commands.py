@@ -117,8 +117,7 @@ def dashboard(spark: SparkSession, options: Namespace) -> None:
     choices = selection.options(warehouse.mart.read(), chosen)
     panels = serving.refresh_dashboard(warehouse, chosen)
     for name, rows in {"choices": choices, "cards": panels.cards, **vars(panels)}.items():
-        print(name)
-        _deliver(rows, options.output and f"{options.output}/{name}", options.rows)
+        _deliver(rows, options, name)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -129,27 +128,21 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the fact table into few large files, and print the folders it no longer uses."""
-    fact = _warehouse(spark, options).fact
-    fact.compact()
-    print(*fact.unused_folders(), sep="\n")
+    """Rewrite a table into few large files, and print the folders that it no longer uses."""
+    table = _warehouse(spark, options).table(options.table)
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """Run a named report over the input tables."""
-    _deliver(catalog.reports()[options.name](spark, options.data), options.output, options.rows)
-
-
-def reports(spark: SparkSession, options: Namespace) -> None:
-    """List the named reports."""
-    for name, function in catalog.reports().items():
-        print(f"{name:28} {function.__doc__}")
+    _deliver(catalog.reports()[options.name](spark, options.data), options)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Run a query over the stored tables, each under the name of its folder."""
     _warehouse(spark, options).create_views()
-    _deliver(spark.sql(options.query), options.output, options.rows)
+    _deliver(spark.sql(options.query), options)
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
@@ -175,9 +168,11 @@ def _all_responses(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return delivered.unionByName(fetched.read()) if fetched.exists() else delivered
 
 
-def _deliver(rows: DataFrame, folder: str | None, n_printed: int) -> None:
-    if folder:
-        rows.write.parquet(folder)
+def _deliver(rows: DataFrame, options: Namespace, part: str = "") -> None:
+    if options.output:
+        folder = f"{options.output}/{part}"
+        rows.write.save(folder, options.format, header=True)
         log.info("wrote %s", folder)
     else:
-        rows.show(n_printed, truncate=60)
+        print(part)
+        rows.show(options.rows, truncate=60)

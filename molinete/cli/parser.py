@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -32,8 +32,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(molinete.__name__).setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(options.master, dict(options.conf))
     try:
-        options.run(SparkSession.getActiveSession() or build_session(options.master), options)
+        options.run(spark, options)
     except MolineteError as error:
         log.error("%s", error)
         return 1
@@ -43,6 +44,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="molinete", description=molinete.__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    parser.add_argument(
+        "--conf",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="a Spark setting, which overrides the library's own",
+    )
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def add(run: Command, *groups: Arguments) -> ArgumentParser:
@@ -74,10 +83,7 @@ def build_parser() -> ArgumentParser:
     add(commands.dashboard, _warehouse, _selection, _output)
     add(commands.stream, _streaming, _data, _warehouse)
     add(commands.compact, _warehouse)
-    add(commands.report, _data, _output).add_argument(
-        "name", choices=catalog.reports(), metavar="name", help="a name that `reports` lists"
-    )
-    add(commands.reports)
+    add(commands.report, _report_name, _data, _output)
     add(commands.sql, _warehouse, _output).add_argument("query", help="a Spark SQL query")
     return parser
 
@@ -88,7 +94,7 @@ def _data(command: ArgumentParser) -> None:
 
 def _warehouse(command: ArgumentParser) -> None:
     command.add_argument("--warehouse", required=True, help="the folder of stored tables")
-    command.add_argument("--table", default=FACT_TABLE, help="the name of the fact table")
+    command.add_argument("--table", default=FACT_TABLE, help=f"in place of {FACT_TABLE}")
 
 
 def _files(command: ArgumentParser) -> None:
@@ -141,6 +147,14 @@ def _streaming(command: ArgumentParser) -> None:
     command.add_argument("--files-per-batch", type=int)
 
 
+def _report_name(command: ArgumentParser) -> None:
+    reports = catalog.reports()
+    command.add_argument("name", choices=reports, metavar="name", help="one of those below")
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {report.__doc__}" for name, report in reports.items())
+
+
 def _output(command: ArgumentParser) -> None:
-    command.add_argument("--output", help="write Parquet to this new folder instead of printing")
+    command.add_argument("--output", help="write to this new folder instead of printing")
+    command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     command.add_argument("--rows", type=int, default=20, help="how many rows to print")

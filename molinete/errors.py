@@ -1,5 +1,10 @@
 """Failures that a caller can act on. None of them leaves a table changed."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
+
 
 class MolineteError(Exception):
     """Base class of the library's own errors."""
@@ -27,3 +32,12 @@ class NotConverged(MolineteError):
 
 class NoSharedFolder(MolineteError):
     """A cluster session names no folder that all executors can reach."""
+
+
+@contextmanager
+def opening(path: str) -> Iterator[None]:
+    """Turn Spark's refusal to open an input into `BadInput`."""
+    try:
+        yield
+    except AnalysisException as error:
+        raise BadInput(f"cannot read {path}: {error.getCondition()}") from error

@@ -20,14 +20,22 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return generated.withColumns(unpacked).drop("_computed")
 
 
+def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to multiply. Spark would see few bytes and use few tasks."""
+    return rows.repartition(_cores(rows), *keys)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan of documents out to all cores, if its splits would leave most of them idle.
 
     Documents compress well and are slow to parse, so a few splits can hold a lot of work. A scan
     that is wide enough already is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return on_all_cores(scan, key) if 2 * scan.rdd.getNumPartitions() <= _cores(scan) else scan
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -21,6 +21,12 @@ def whole_passengers(quantity: Column) -> Column:
     return F.coalesce(finite(quantity.cast("double")).try_cast("bigint"), F.lit(0))
 
 
+def mean_of(numbers: Column) -> Column:
+    """The mean of a list; null if it is empty."""
+    total = F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+    return F.try_divide(total, F.size(numbers))
+
+
 def percent_of(part: Column, total: Column) -> Column:
     """`part` as a percentage of `total`; 0 unless the total is positive."""
     return F.when(total > 0, 100.0 * part / total).otherwise(0.0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from molinete.sources.status import STATUS, is_ok
 
@@ -12,8 +13,12 @@ log = logging.getLogger(__name__)
 
 
 def log_rejections(what: str, validated: DataFrame) -> dict[str, int]:
-    """Log and return how many rows have each `status` other than 'ok'."""
-    reasons = dict(sorted(validated.where(~is_ok()).groupBy(STATUS).count().collect()))
-    if reasons:
-        log.warning("%d %s rejected: %s", sum(reasons.values()), what, reasons)
-    return reasons
+    """Log and return how many rows have each `status` other than 'ok'.
+
+    The log names one row for each, by its first column.
+    """
+    key, rejected = validated.columns[0], validated.where(~is_ok())
+    reasons = sorted(rejected.groupBy(STATUS).agg(F.count("*"), F.min(key)).collect())
+    for status, n_rows, example in reasons:
+        log.warning("%s rejected as %s: %d, such as %s %s", what, status, n_rows, key, example)
+    return {status: n_rows for status, n_rows, _ in reasons}

@@ -22,6 +22,7 @@ from molinete.columns import DAY, LINE_KEY, OPERATOR, PASSENGERS, RAIN, TEMP_MAX
 from molinete.functions.days import is_weekend
 from molinete.operators.kpis import HeatRule
 from molinete.operators.lookups import Lookup
+from molinete.scratch import checkpoint
 
 # Argentina's public holidays that fall on the same date every year, as month-day.
 FIXED_HOLIDAYS = ("01-01", "03-24", "04-02", "05-01", "05-25", "06-20", "07-09", "12-08", "12-25")
@@ -77,14 +78,17 @@ def estimate_lost_counts(
     `kind` 'hidden', with their `actual`.
     """
     withheld = (F.dayofyear(DAY) + F.length(OPERATOR)) % hide_one_in == 0
-    kind = F.when(~F.bool_or("counted"), "lost").when(withheld, "hidden")
-    days = reports.groupBy(*LINE_KEY, DAY).agg(
-        F.sum(PASSENGERS).alias(PASSENGERS), kind.alias("kind")
-    )
-    wanted = days.where(F.col("kind").isNotNull()).select(
-        *LINE_KEY, DAY, "kind", F.when(F.col("kind") == "hidden", F.col(PASSENGERS)).alias("actual")
+    counted = F.bool_or("counted")
+    unknown = (
+        reports.groupBy(*LINE_KEY, DAY)
+        .agg(
+            F.when(~counted, "lost").when(withheld, "hidden").alias("kind"),
+            F.when(counted, F.sum(PASSENGERS)).alias("actual"),
+        )
+        .where(F.col("kind").isNotNull())
     )
-    return predict(days.where(F.col("kind").isNull()), wanted, conditions, min_days)
+    known = reports.where(F.col("counted") & ~withheld)
+    return predict(known, checkpoint(unknown), conditions, min_days)
 
 
 def predict(

@@ -19,6 +19,7 @@ from molinete.columns import (
     TRIP_COLUMNS,
 )
 from molinete.errors import BadInput
+from molinete.frames import with_computed
 from molinete.functions import names
 from molinete.functions.days import parse_day
 from molinete.functions.measures import whole_passengers
@@ -73,6 +74,16 @@ def count_outcomes(raw: DataFrame, cleaning: Cleaning = Cleaning()) -> dict[str,
     return cleaned.agg(*_outcomes(cleaning, F.col("count"))).first().asDict()
 
 
+def of_earliest_days(raw: DataFrame, n_days: int) -> DataFrame:
+    """The raw records of the first real days, picked by their spellings so that a scan can skip.
+
+    A day has at most four spellings.
+    """
+    spellings = with_computed(raw.select(DAY).distinct(), day=parse_day(F.col(DAY))).dropna()
+    days = spellings.groupBy("day").agg(F.collect_list(DAY)).orderBy("day").take(n_days)
+    return raw.where(F.col(DAY).isin([text for _, texts in days for text in texts]))
+
+
 def standard_columns(raw: DataFrame) -> DataFrame:
     """Put column names in lower case, and add as null any trip column but the day that lacks."""
     lowered = [name.lower() for name in raw.columns]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molinete.columns import LINE, MUNICIPALITY, N_ROWS, OPERATOR, PASSENGERS, PLACE_KEY
+from molinete.frames import on_all_cores
 from molinete.functions.names import UNKNOWN_MUNICIPALITY, UNNAMED
 from molinete.operators import activity
 from molinete.operators.demand import sums, totals
@@ -49,7 +50,8 @@ def _one_edit_patterns(skeletons: DataFrame) -> DataFrame:
     replaced = F.when(cut < F.length(text), F.lit([0, 1])).otherwise(F.lit([0]))
     pattern = F.concat(F.left(text, cut), F.lit("*"), F.substr(text, cut + F.col("replaced") + 1))
     return (
-        skeletons.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
+        on_all_cores(skeletons, "shape")
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("replaced", F.explode(replaced))
         .select("shape", _digest(pattern).alias("pattern"))
     )

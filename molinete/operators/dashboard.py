@@ -21,6 +21,7 @@ from molinete.columns import (
 )
 from molinete.functions.days import WEEKDAY_COLUMNS
 from molinete.operators import charts, kpis, market
+from molinete.operators.cards import headline_cards
 from molinete.operators.demand import grouped_by_each, sums
 from molinete.operators.kpis import HeatRule
 from molinete.operators.ranking import RANKING
@@ -65,7 +66,7 @@ class Dashboard:
 
     @property
     def cards(self) -> DataFrame:
-        return kpis.cards(self.kpi)
+        return headline_cards(self.kpi)
 
     def as_one_table(self) -> DataFrame:
         """Every number as a row of `panel`, `series`, `point` and `amount`."""

@@ -24,7 +24,8 @@ from molinete.columns import (
     RAIN,
     RAIN_LABEL,
 )
-from molinete.functions.measures import percent_change
+from molinete.frames import on_all_cores
+from molinete.functions.measures import mean_of, percent_change
 from molinete.operators import kpis
 from molinete.operators.charts import with_rain_label
 from molinete.operators.demand import totals
@@ -39,6 +40,7 @@ _SKETCH_BITS = 14
 # A quantile's rank is off by at most the inverse of this.
 _QUANTILE_ACCURACY = 1000
 _COPIES_PER_CHUNK = 1_000_000
+_RESAMPLES_PER_CHUNK = 250
 
 
 def active_lines(demand: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def sampled_rain_by_mode(
     labelled = with_rain_label(records, conditions)
     samples = sample_values(labelled, RAIN_GROUP, PASSENGERS, size, seed)
     n_sampled = F.size("sample").cast("bigint")
-    mean = _sum(F.col("sample")) / n_sampled
+    mean = mean_of(F.col("sample"))
     return samples.select(*RAIN_GROUP, N_ROWS, n_sampled.alias("n_sampled"), mean.alias(QUANTITY))
 
 
@@ -110,9 +112,8 @@ def sample_values(
     """
     copies, first = F.col("count"), F.col("first_copy")
     histogram = with_group_total(rows.groupBy(*groups, value).count(), "count", groups)
-    chunks = histogram.withColumn(
-        "first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK)))
-    ).repartition(_cores(rows), *groups, value, first)
+    starts = F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK)))
+    chunks = on_all_cores(histogram.withColumn("first_copy", starts), *groups, value, "first_copy")
     numbers = F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, copies))
     ticket = F.xxhash64(F.lit(seed), *groups, value, "copy_no") / 2.0**64 + 0.5
     bound = (size + 50 + math.sqrt(2500 + 100 * size)) / F.col(GROUP_TOTAL)
@@ -129,13 +130,14 @@ def sample_values(
 def rain_impact_intervals(
     demand: DataFrame,
     conditions: DataFrame,
-    resamples: int = 1000,
+    resamples: int = 10_000,
     min_days: int = 20,
     seed: int = SEED,
 ) -> DataFrame:
     """Each province's rain impact with a 95 percent bootstrap interval.
 
-    Wet and dry days are resampled separately. Each resample is a row, so they run on all cores.
+    Wet and dry days are resampled separately. A single extreme day makes the impacts fall into
+    a few lumps, and it takes thousands of resamples to tell which lump a percentile lies in.
     """
     passengers, rain = F.col(PASSENGERS), F.col(RAIN)
     provinces = (
@@ -148,31 +150,29 @@ def rain_impact_intervals(
         )
         .where(F.least("wet_days", "dry_days") >= min_days)
     )
-    means = (
-        provinces.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("resample", F.xxhash64(F.lit(seed), PROVINCE, "resample"))
-        .repartition(_cores(demand), "resample")
-        .withColumns({kind: _resampled_mean(kind) for kind in ("wet", "dry")})
-    )
-    interval = F.percentile(percent_change(F.col("wet"), F.col("dry")), [0.025, 0.975])
-    return means.groupBy(PROVINCE, "imp_lluvia").agg(
-        interval[0].alias("imp_low"), interval[1].alias("imp_high")
+    interval = F.percentile("impact", [0.025, 0.975])
+    return (
+        _resampled_impacts(provinces, resamples, seed)
+        .groupBy(PROVINCE, "imp_lluvia")
+        .agg(interval[0].alias("imp_low"), interval[1].alias("imp_high"))
     )
 
 
-def _resampled_mean(kind: str) -> Column:
-    days = F.col(kind)
-
-    def draw(_: Column, draw_no: Column) -> Column:
-        position = F.pmod(F.xxhash64("resample", F.lit(kind), draw_no), F.size(days))
-        return days[position.cast("int")]
-
-    return _sum(F.transform(days, draw)) / F.size(days)
+def _resampled_impacts(provinces: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """The `impact` of each resample. Its draws are rows, summed in the task that makes them."""
+    starts = F.explode(F.sequence(F.lit(1), F.lit(resamples), F.lit(_RESAMPLES_PER_CHUNK)))
+    last = F.least(F.col("start") + _RESAMPLES_PER_CHUNK - 1, F.lit(resamples))
 
+    def mean_drawn(kind: str) -> Column:
+        days, draw_no = F.col(kind), F.col("draw_no")
+        position = F.pmod(F.xxhash64("resample", draw_no, F.lit(kind)), F.size(days))
+        return F.avg(F.when(draw_no <= F.size(days), days[position.cast("int")]))
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+    return (
+        on_all_cores(provinces.withColumn("start", starts), PROVINCE, "start")
+        .withColumn("resample", F.explode(F.sequence("start", last)))
+        .withColumn("resample", F.xxhash64(F.lit(seed), PROVINCE, "resample"))
+        .withColumn("draw_no", F.explode(F.sequence(F.lit(1), F.greatest("wet_days", "dry_days"))))
+        .groupBy(PROVINCE, "imp_lluvia", "resample")
+        .agg(percent_change(mean_drawn("wet"), mean_drawn("dry")).alias("impact"))
+    )

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molinete.columns import DAY, OPERATOR, PASSENGERS, RAIN, SHARE, TEMP_MAX
-from molinete.functions import display
 from molinete.functions.days import is_weekend
-from molinete.functions.measures import percent_change, percent_of
+from molinete.functions.measures import mean_of, percent_change, percent_of
 from molinete.operators import selection
 from molinete.operators.demand import grouped_by_each, sums, totals
+from molinete.operators.lookups import Lookup
 from molinete.operators.ranking import heaviest
 
+# The leader that is shown for a selection without records.
 NO_LEADER = "Sin Datos"
 
 EFFECT_COLUMNS = (
@@ -117,10 +118,9 @@ def _leader_measures() -> list[Column]:
 
 def _with_impacts(summary: DataFrame) -> DataFrame:
     threshold = F.col("umbral")
-    means = {
-        "d_calor": _mean_passengers(F.filter("days", lambda day: day[TEMP_MAX] >= threshold)),
-        "d_fresco": _mean_passengers(F.filter("days", lambda day: day[TEMP_MAX] < threshold)),
-    }
+    hot = F.filter("days", lambda day: day[TEMP_MAX] >= threshold)
+    mild = F.filter("days", lambda day: day[TEMP_MAX] < threshold)
+    means = {"d_calor": mean_of(hot[PASSENGERS]), "d_fresco": mean_of(mild[PASSENGERS])}
     impacts = {
         "imp_calor": percent_change(F.col("d_calor"), F.col("d_fresco")),
         "imp_finde": percent_change(F.col("p_fin"), F.col("p_lab")),
@@ -128,11 +128,6 @@ def _with_impacts(summary: DataFrame) -> DataFrame:
     return summary.withColumns(means).withColumns(impacts)
 
 
-def _mean_passengers(days: Column) -> Column:
-    total = F.aggregate(days[PASSENGERS], F.lit(0.0), lambda so_far, more: so_far + more)
-    return F.try_divide(total, F.size(days))
-
-
 def area_headlines(margins: DataFrame, conditions: DataFrame) -> DataFrame:
     """The headline of each province, and of each jurisdiction of Buenos Aires.
 
@@ -147,45 +142,14 @@ def view_headlines(demand: DataFrame, conditions: DataFrame, views: DataFrame) -
     An operator's totals keep their days until it is known which periods they fall in.
     """
     chosen = selection.view_selections(views)
-    distinct = chosen.groupBy("selection").agg(F.min("view_id").alias("selection_id"))
+    distinct = Lookup.of(chosen.groupBy("selection").agg(F.min("view_id").alias("selection_id")))
     cells = grouped_by_each(demand, [DAY, *selection.AREA], [], [OPERATOR]).agg(*sums())
-    margins = selection.in_each_selection(cells, distinct).withColumn(
+    margins = selection.in_each_selection(cells, distinct.for_join()).withColumn(
         DAY, F.when(F.col(OPERATOR).isNull(), F.col(DAY))
     )
     return (
-        chosen.join(distinct, "selection")
+        chosen.join(distinct.rows, "selection")
         .join(headline(margins, conditions, ["selection_id"]), "selection_id", "left")
         .select("view_id", *KPI_COLUMNS)
         .fillna(_WITHOUT_ROWS)
     )
-
-
-def cards(numbers: DataFrame) -> DataFrame:
-    """The four cards of a `headline` row, as display text."""
-    degrees = F.coalesce(display.plain_number(F.col("umbral"), 0), F.lit("nan"))
-    heat_title = F.format_string("Impacto calor (≥%s°C)", degrees)
-    share = F.concat(display.plain_number(F.col(SHARE), 1), F.lit("% cuota de mercado"))
-    four = F.array(
-        _impact_card(F.lit("Impacto lluvias"), "d_lluvia", "imp_lluvia", "secos"),
-        _impact_card(heat_title, "d_calor", "imp_calor", "templados"),
-        _impact_card(F.lit("Fin de semana"), "p_fin", "imp_finde", "laborales"),
-        _card(F.lit("Empresa líder"), F.col("top_empresa"), share, F.lit("neutral")),
-    )
-    numbered = numbers.select(F.posexplode(four).alias("position", "card"))
-    return numbered.select((F.col("position") + 1).alias("card_no"), "card.*")
-
-
-def _impact_card(title: Column, mean: str, impact: str, compared_with: str) -> Column:
-    passengers = display.grouped_number(F.coalesce(mean, F.lit(0.0)))
-    return _card(
-        title,
-        F.concat(passengers, F.lit(" pas/día")),
-        F.concat(display.signed_number(F.col(impact), 1), F.lit(f"% vs {compared_with}")),
-        F.when(F.col(impact) < 0, "neg").otherwise("pos"),
-    )
-
-
-def _card(title: Column, value: Column, detail: Column, tone: Column) -> Column:
-    return F.struct(
-        title.alias("title"), value.alias("headline"), detail.alias("detail"), tone.alias("tone")
-    )

@@ -1,8 +1,8 @@
 """Analyses of every operator's lines.
 
-Most take `line_days`: one row per line and day with its `pasajeros`, as `fortnights.daily` and the
-stored table of that name give them. A window then holds a calendar of rows, however many records a
-line has.
+Most take `line_days`: one row per line and day with its `pasajeros`, as `fortnights.daily` and
+`revisions.current_figures` give them. A window then holds a calendar of rows, however many records
+a line has.
 """
 
 from __future__ import annotations

@@ -125,6 +125,21 @@ def column_profile(trips: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_days(trips: DataFrame) -> DataFrame:
+    """The records that cleaning drops, by the `shape` of their day, such as '9999-99-99'.
+
+    A frequent shape shows which further day format would recover them.
+    """
+    text = F.col(DAY)
+    shape = F.regexp_replace(F.regexp_replace(text, r"\p{L}+", "a"), r"\d", "9")
+    return (
+        demand.of_records(trips.where(~is_day(text)))
+        .groupBy(shape.alias("shape"))
+        .agg(*demand.sums(), F.min(text).alias("example"))
+        .select("shape", N_ROWS, PASSENGERS, "example")
+    )
+
+
 def repeated_reports(records: DataFrame) -> DataFrame:
     """Line-days with several records, and the `surplus` that equal counts add to their totals.
 

@@ -12,6 +12,7 @@ from molinete.columns import (
     MONTH,
     OPERATOR,
     PASSENGERS,
+    PLACE_KEY,
     PRECIPITATION,
     RAIN,
     SERVING_COLUMNS,
@@ -21,8 +22,9 @@ from molinete.columns import (
 from molinete.functions.names import BUENOS_AIRES, CAPITAL
 from molinete.jobs.serving import MART_KEY
 from molinete.operators import charts, kpis, market, selection
+from molinete.operators.cards import headline_cards
 from molinete.operators.dashboard import Dashboard
-from molinete.operators.demand import coarse_margins, fine, margins, with_travel_month
+from molinete.operators.demand import coarse_margins, margins, with_travel_month
 from molinete.operators.enrichment import with_weather
 from molinete.operators.lookups import Lookup
 from molinete.operators.selection import AREA, Selection
@@ -40,7 +42,7 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline cards as display text."""
-    return kpis.cards(dashboard_kpis(spark, data_dir))
+    return headline_cards(dashboard_kpis(spark, data_dir))
 
 
 def province_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +52,13 @@ def province_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.area_headlines(margins(demand, AREA), inputs.conditions())
 
 
+def municipality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline numbers of each municipality."""
+    inputs = Inputs(spark, data_dir)
+    of_places = margins(inputs.fine_demand(DAY, *PLACE_KEY, OPERATOR), PLACE_KEY)
+    return kpis.headline(of_places, Lookup.of(inputs.conditions()).for_join(), PLACE_KEY)
+
+
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline numbers of each month, each with its own heat threshold."""
     inputs = Inputs(spark, data_dir)
@@ -106,7 +115,7 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared records of the capital's winter."""
     inputs = Inputs(spark, data_dir)
-    records = WINTER_IN_THE_CAPITAL.apply(serve_raw(inputs.trips_in(WINTER_IN_THE_CAPITAL.period)))
+    records = WINTER_IN_THE_CAPITAL.apply(serve_raw(inputs.trips()))
     with_days = with_weekdays(with_weather(records, Lookup.of(inputs.central_days())))
     return with_days.select(*SERVING_COLUMNS)
 
@@ -114,7 +123,6 @@ def dashboard_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number on the dashboard for the capital's winter."""
     inputs = Inputs(spark, data_dir)
-    trips = inputs.trips_in(WINTER_IN_THE_CAPITAL.period)
-    demand = with_weather(fine(trips, *MART_KEY), Lookup.of(inputs.central_days()))
+    demand = with_weather(inputs.fine_demand(*MART_KEY), Lookup.of(inputs.central_days()))
     panels = Dashboard.of(demand.withColumnRenamed(PRECIPITATION, RAIN), WINTER_IN_THE_CAPITAL)
     return panels.as_one_table()

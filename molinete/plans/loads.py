@@ -24,7 +24,7 @@ from molinete.jobs.fact_load import BATCH_MONTH, LoadOptions
 from molinete.jobs.revisions import build_line_days, merge_revisions
 from molinete.jobs.weather import backfill, build_local_weather_fact
 from molinete.operators import demand, quality, revisions
-from molinete.operators.cleaning import Cleaning, count_outcomes
+from molinete.operators.cleaning import Cleaning, count_outcomes, of_earliest_days
 from molinete.operators.lookups import Lookup
 from molinete.operators.ranking import RANKING, top_k
 from molinete.operators.serving import serve_raw
@@ -111,7 +111,8 @@ def etl_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five fact rows, in an order that does not depend on how they are stored."""
     inputs = Inputs(spark, data_dir)
-    rows = fact_load.fact_rows(inputs.trips(), inputs.central_days())
+    candidates = of_earliest_days(inputs.trips(), PREVIEW_ROWS)
+    rows = fact_load.fact_rows(candidates, inputs.central_days())
     first = top_k(rows, [F.asc_nulls_last(name) for name in TRIP_COLUMNS], PREVIEW_ROWS)
     return first.select(F.col(RANKING).alias("row_no"), *FACT_COLUMNS)
 

@@ -29,6 +29,11 @@ def column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_profile(Inputs(spark, data_dir).trips())
 
 
+def unreadable_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records and passengers that are lost to each way of writing a day wrongly."""
+    return quality.unreadable_days(Inputs(spark, data_dir).trips())
+
+
 def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines reported more than once for a day, which inflate every total."""
     return quality.repeated_reports(Inputs(spark, data_dir).fine_demand(*LINE_DAY_KEY))

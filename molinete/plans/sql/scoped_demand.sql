@@ -1,5 +1,5 @@
 -- uses: daily_mart
--- The mart, once for every scope for which headline numbers are reported.
+-- The demand, once for every scope for which headline numbers are reported.
 SELECT 'country' AS kind, NULL::VARCHAR AS name, NULL::VARCHAR AS part, * FROM daily_mart
 UNION ALL
 SELECT 'month', date_trunc('month', dia_transporte)::DATE::VARCHAR, NULL, * FROM daily_mart
@@ -18,3 +18,7 @@ SELECT 'view', v.view_id::VARCHAR, NULL, m.* FROM daily_mart m JOIN saved_views
     AND coalesce(v.provincia, 'Todas') IN ('Todas', m.provincia)
     AND (v.provincia IS DISTINCT FROM 'Buenos Aires'
         OR coalesce(v.jurisdiccion, 'Todas') IN ('Todas', m.jurisdiccion))
+UNION ALL BY NAME
+SELECT 'place' AS kind, provincia AS name, municipio AS part, dia_transporte, nombre_empresa,
+    cantidad AS pasajeros, precipitacion_total AS lluvia, temp_max
+FROM served_trips LEFT JOIN weather_daily USING (dia_transporte)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from molinete.errors import opening
 from molinete.frames import spread
 
 _RAW_TRIP = (
@@ -49,21 +50,24 @@ class Lake:
         return f"{self.path}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+        with opening(self.location(name)):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table that is a folder, as a stream of its files in the order in which they land."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.option("maxFileAge", _ANY_AGE).parquet(self.location(name))
+        with opening(self.location(name)):
+            return reader.option("maxFileAge", _ANY_AGE).parquet(self.location(name))
 
     def trips(self) -> DataFrame:
         return self.read("trips")
 
     def trips_as_stored(self) -> DataFrame:
         """Trips with whatever columns the files have, for loads that pass further ones on."""
-        return self.spark.read.parquet(self.location("trips"))
+        with opening(self.location("trips")):
+            return self.spark.read.parquet(self.location("trips"))
 
     def trip_files(self) -> DataFrame:
         return spread(self.read("trip_files"), "file_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from molinete.columns import QUANTITY, RAW_TRIP_COLUMNS
 from molinete.errors import BadInput
 from molinete.frames import with_computed
-from molinete.scratch import checkpoint_measured, stage
+from molinete.scratch import stage
 from molinete.sources import csv_dialect as dialect
 from molinete.sources.csv_dialect import EXTRAS
 from molinete.sources.status import STATUS, is_ok
@@ -63,10 +63,10 @@ def read_delivery(files: DataFrame) -> Delivery:
 
 def extra_names(names: DataFrame) -> list[str]:
     """The distinct values of a one-column frame of unknown header names, in order."""
-    distinct, found = checkpoint_measured(names.distinct(), n_names=F.count("*"))
-    if found["n_names"] > MAX_EXTRA_COLUMNS:
-        raise BadInput(f"{found['n_names']} unknown columns are too many for one table")
-    return sorted(name for (name,) in distinct.collect())
+    found = names.distinct().take(MAX_EXTRA_COLUMNS + 1)
+    if len(found) > MAX_EXTRA_COLUMNS:
+        raise BadInput(f"over {MAX_EXTRA_COLUMNS} unknown columns are too many for one table")
+    return sorted(name for (name,) in found)
 
 
 def with_extras(records: DataFrame, names: list[str]) -> DataFrame:

@@ -6,12 +6,11 @@ but one: a quoted field cannot span lines there, and such a file is rejected as
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molinete.columns import QUANTITY
-from molinete.errors import BadInput
+from molinete.errors import opening
 from molinete.frames import with_computed
 from molinete.operators.lookups import Lookup
 from molinete.scratch import checkpoint, stage
@@ -26,10 +25,8 @@ def read_folder(
     spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> Delivery:
     """Read a file, a folder or a glob. Spark does not list files of zero bytes."""
-    try:
+    with opening(path):
         files = spark.read.format("binaryFile").load(path)
-    except AnalysisException as error:
-        raise BadInput(f"cannot read trip files at {path}: {error.getCondition()}") from error
     file_name = F.col("_metadata.file_path").alias("file_name")
     is_large = F.col("length") > whole_file_bytes
     small = trip_files.read_delivery(files.where(~is_large).select(file_name, "content"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molinete.columns import SITE
+from molinete.errors import opening
 from molinete.frames import with_computed
 from molinete.functions.days import day_of_hour
 from molinete.sources.lake import HOURLY
@@ -65,7 +66,9 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     """Read saved answers, one JSON document per file, as validated weather documents."""
-    files = spark.read.text(path, wholetext=True).select(
+    with opening(path):
+        texts = spark.read.text(path, wholetext=True)
+    files = texts.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(200).alias("http_status"),
         F.col("value").alias("body"),

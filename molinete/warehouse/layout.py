@@ -34,13 +34,15 @@ class Warehouse:
         """A table with a row per trip record. These are written without a shuffle."""
         return self.table(name, DAY, regroup=False)
 
-    def create_views(self) -> list[str]:
-        """Offer the current version of every table to `spark.sql`, and return their names."""
-        stored = Folder(self.spark, self.path).matching(f"*/{VERSIONS}")
-        names = [name.partition("/")[0] for name in stored]
-        for name in names:
-            self.table(name).read().createOrReplaceTempView(f"`{name}`")
-        return names
+    def stored_tables(self) -> dict[str, Table]:
+        """Every table that has been loaded, by name."""
+        found = Folder(self.spark, self.path).matching(f"*/{VERSIONS}")
+        return {name: self.table(name) for name in (path.partition("/")[0] for path in found)}
+
+    def create_views(self) -> None:
+        """Offer the current version of every table to `spark.sql`."""
+        for name, table in self.stored_tables().items():
+            table.read().createOrReplaceTempView(f"`{name}`")
 
     def stream_folder(self, name: str) -> str:
         """Where a stream keeps its progress: with its tables, which must stay in step with it."""

@@ -61,6 +61,7 @@ class Version:
     schema: StructType = field(default_factory=StructType)
     folders: Sequence[str] = ()
     batches: dict[str, int] = field(default_factory=dict)
+    day_column: str | None = None
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.source, -1) >= batch.number
@@ -70,9 +71,9 @@ class Table:
     """A stored table, with one writer at a time and any number of readers.
 
     With a `day_column` the rows are kept by month, so that reads of a period and updates touch
-    only their months. `regroup` shuffles the rows by month before they are written. It suits rows
-    that come out of an aggregation, where every task would write a small file for every month;
-    records that arrive roughly by date are better written as they are.
+    only their months; an existing table remembers it. `regroup` shuffles the rows by month before
+    they are written. It suits rows that come out of an aggregation, where every task would write a
+    small file for every month. Records that arrive roughly by date are better written as they are.
     """
 
     def __init__(
@@ -80,7 +81,7 @@ class Table:
     ) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._day_column = day_column
+        self._day_column = day_column or self.version().day_column
         self._regroup = regroup
 
     @property
@@ -248,7 +249,7 @@ class Table:
         self, base: Version, schema: StructType, folders: list[str], batch: Batch | None = None
     ) -> Version:
         batches = {**base.batches, batch.source: batch.number} if batch else base.batches
-        version = Version(base.number + 1, schema, folders, batches)
+        version = Version(base.number + 1, schema, folders, batches, self._day_column)
         text = json.dumps({**vars(version), "schema": schema.jsonValue()}, indent=1)
         if not self._folder.create_text(f"{VERSIONS}/{version.number:010d}.json", text):
             raise LoadRefused(f"another job changed {self.path} in the meantime")

@@ -114,7 +114,7 @@ def run_sql(lake: Path | str, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
-def assert_agrees_with_sql(actual: DataFrame, lake: Path | str, query: str) -> None:
+def assert_agrees_with_sql(actual: DataFrame | pa.Table, lake: Path | str, query: str) -> None:
     expected = run_sql(lake, query)
-    assert actual.columns == expected.column_names
+    assert actual.schema.names == expected.schema.names
     assert_same_rows(actual, expected)

@@ -91,13 +91,19 @@ def test_fetched_weather_reaches_the_stored_tables(run, lake, warehouse, monkeyp
 def test_revisions_as_a_batch_and_as_a_stream(run, lake, warehouse):
     run("merge-revisions", "--data", lake)
     run("stream", "revisions", "--data", lake)
-    assert warehouse.create_views() == ["line_days", "live_revisions"]
-    assert tuples(warehouse.spark.table("live_revisions").select("pasajeros")) == [(4,)]
+    assert list(warehouse.stored_tables()) == ["line_days", "live_revisions"]
+    assert tuples(warehouse.table("live_revisions").read().select("pasajeros")) == [(4,)]
 
 
 def test_reports_are_listed_and_written(spark, lake, tmp_path, capsys):
-    assert main(["reports"]) == 0
+    with pytest.raises(SystemExit):
+        main(["report", "--help"])
     assert "top_operators" in capsys.readouterr().out
     output = str(tmp_path / "top")
     assert main(["report", "top_operators", "--data", lake, "--output", output]) == 0
     assert tuples(spark.read.parquet(output)) == [(1, "El Sol S.A.", 20, 100.0)]
+
+
+def test_an_absent_input_ends_with_a_message(tmp_path, caplog):
+    assert main(["report", "top_operators", "--data", str(tmp_path)]) == 1
+    assert "trips.parquet: PATH_NOT_FOUND" in caplog.text

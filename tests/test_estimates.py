@@ -1,14 +1,16 @@
 """Sketches, samples and resamples stay within their stated errors."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from molinete.operators.estimates import QUANTILES, sample_values
+from molinete.operators.estimates import QUANTILES, rain_impact_intervals, sample_values
 from molinete.plans import catalog, estimates, weather_effects
 from tests.support.lakes import run_sql
-from tests.support.rows import tuples
+from tests.support.rows import frame, tuples
 
 
 @pytest.fixture(scope="module", params=["odd_lake", "medium_lake"])
@@ -83,3 +85,15 @@ def test_intervals_agree_with_a_much_larger_bootstrap(spark, lake):
         low, high = np.percentile(100 * (means[0] / means[1] - 1), [2.5, 97.5])
         assert impact == pytest.approx(100 * (wet.mean() / dry.mean() - 1))
         assert interval == pytest.approx([low, high], abs=0.15 * (high - low))
+
+
+def test_one_extreme_day_does_not_unsettle_the_interval():
+    """It is drawn four times or more in 1.7 percent of resamples, and three times in 6 percent."""
+    days = [date(2025, 1, 1) + timedelta(offset) for offset in range(80)]
+    demand = frame(
+        "provincia string, dia_transporte date, pasajeros bigint, n_rows bigint",
+        [(str(at), day, 4100 if day == days[0] else 100, 1) for at in range(60) for day in days],
+    )
+    rain = frame("dia_transporte date, lluvia double", zip(days, [1.0] * 40 + [0.0] * 40))
+    intervals = rain_impact_intervals(demand, rain).drop("provincia")
+    assert tuples(intervals) == [(100, 0, 300)] * 60

@@ -1,5 +1,7 @@
 """Every named report, against its SQL and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from molinete.plans import catalog
@@ -22,21 +24,35 @@ def lake_without_weather(tmp_path_factory):
     return write_lake(tmp_path_factory.mktemp("dry"), trips=trips)
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, odd_lake, empty_lake):
+    """The plan and rows of each selected report. Small jobs mostly wait, so several run at once."""
+
+    def run(name, lake):
+        result = REPORTS[name](spark, lake)
+        return plan_of(result), result.toArrow()
+
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    names = {item.callspec.params["name"] for item in selected}
+    runs = [(name, odd_lake) for name in STATED] + [(name, empty_lake) for name in REPORTS]
+    with ThreadPoolExecutor(4) as pool:
+        return {(name, lake): pool.submit(run, name, lake) for name, lake in runs if name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_report_agrees_with_its_sql(spark, odd_lake, name):
-    result = REPORTS[name](spark, odd_lake)
-    plan = plan_of(result)
+def test_report_agrees_with_its_sql(outcomes, odd_lake, name):
+    plan, rows = outcomes[name, odd_lake].result()
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
-    assert_agrees_with_sql(result, odd_lake, catalog.sql(name))
+    assert_agrees_with_sql(rows, odd_lake, catalog.sql(name))
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_copes_with_empty_tables(spark, empty_lake, name):
-    result = REPORTS[name](spark, empty_lake)
+def test_report_copes_with_empty_tables(outcomes, empty_lake, name):
+    _, rows = outcomes[name, empty_lake].result()
     if name in STATED:
-        assert_agrees_with_sql(result, empty_lake, catalog.sql(name))
+        assert_agrees_with_sql(rows, empty_lake, catalog.sql(name))
     else:
-        assert result.collect() == []
+        assert rows.num_rows == 0
 
 
 @pytest.mark.parametrize(

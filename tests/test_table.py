@@ -95,9 +95,9 @@ def test_merges_and_reads_touch_only_their_months(table):
     assert table.read(january).inputFiles() == files
 
 
-def test_compacting_keeps_the_rows_and_frees_the_old_folders(table):
+def test_compacting_keeps_rows_and_months_and_frees_the_old_folders(warehouse, table):
     table.append(counts(OLD))
     assert table.unused_folders() == []
-    table.compact()
+    warehouse.stored_tables()["counts"].compact()
     assert_same_rows(table.read(), OLD * 2)
     assert (len(table.read().inputFiles()), len(table.unused_folders())) == (2, 2)
