@@ -114,7 +114,7 @@ def dashboard(spark: SparkSession, options: Namespace) -> None:
     """Give the sidebar's choices, the cards and the data of all charts for one selection."""
     warehouse = _warehouse(spark, options)
     chosen = Selection(options.first_day, options.last_day, options.province, options.jurisdiction)
-    choices = selection.options(warehouse.mart.read(), chosen)
+    choices = selection.options(warehouse.mart.read(), chosen).orderBy("selector", "option_no")
     panels = serving.refresh_dashboard(warehouse, chosen)
     for name, rows in {"choices": choices, "cards": panels.cards, **vars(panels)}.items():
         _deliver(rows, options, name)

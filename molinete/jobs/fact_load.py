@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from molinete.columns import DAY, RECEIVED_AT, SITE
-from molinete.errors import BadInput, NothingToLoad
+from molinete.errors import BadInput, LoadRefused, NothingToLoad
 from molinete.functions.days import month_start
 from molinete.jobs.reporting import log_rejections
 from molinete.jobs.weather import fetch_missing
@@ -148,6 +148,9 @@ def append_new_months(
     often the job is stopped. It is never looked at again: pass today as `before` to leave out the
     month in which records are still arriving. Returns the months that were loaded.
     """
+    loaded = target.version()
+    if loaded.number and BATCH_MONTH not in loaded.schema.names:
+        raise LoadRefused(f"{target.path} was not loaded by month, so months might come twice")
     usable = Lookup.of(weather_days)
     if not usable.n_rows:
         raise NothingToLoad(f"no weather for {target.path}")
@@ -155,7 +158,6 @@ def append_new_months(
     if before:
         arrivals = arrivals.where(F.col(BATCH_MONTH) < before.replace(day=1))
     offered = sorted(month for (month,) in arrivals.select(BATCH_MONTH).distinct().collect())
-    loaded = target.version()
     months = [month for month in offered if not loaded.holds(_batch_of(month))][:max_batches]
     log.info("loading %d of %d offered months into %s", len(months), len(offered), target.path)
     if months:

@@ -18,4 +18,4 @@ def build_line_days(trips: DataFrame, target: Table) -> int:
 def merge_revisions(raw_revisions: DataFrame, target: Table) -> None:
     """Fold corrections into the months they concern. Merging them again changes nothing."""
     entries = revisions.revision_entries(revisions.served_revisions(raw_revisions))
-    target.merge(entries, revisions.reconcile)
+    target.merge(entries, LINE_DAY_KEY, revisions.reconcile)

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molinete.columns import DAY, SITE
+from molinete.columns import DAY, SITE, WEATHER_COLUMNS
 from molinete.errors import NothingToLoad
 from molinete.frames import no_rows
 from molinete.functions.days import month_start
@@ -85,7 +85,8 @@ def build_local_weather_fact(
     central = Lookup.of(central_days)
     if not central.n_rows:
         raise NothingToLoad(f"no central weather for {target.path} to fall back on")
-    places, local = Lookup.of(weather.place_sites(sites)), Lookup.of(site_days)
+    places = Lookup.of(weather.place_sites(sites))
+    local = Lookup.of(site_days.select(SITE, DAY, *WEATHER_COLUMNS))
     return target.load(enrichment.with_local_weather(records, places, local, central))
 
 

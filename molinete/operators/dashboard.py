@@ -59,7 +59,7 @@ class Dashboard:
         return cls(
             kpi=kpis.headline(both, conditions, heat=heat),
             trend=charts.demand_trend(by_day).orderBy(DAY, MODE),
-            rain=charts.rain_by_mode(by_day, conditions),
+            rain=charts.rain_by_mode(by_day, conditions).orderBy(MODE, RAIN_LABEL),
             week=charts.weekday_heatmap(by_day),
             top=market.top_operators(by_operator),
         )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +42,21 @@ class Lookup:
         return F.broadcast(self.rows) if _fits(self.rows, self.n_bytes) else self.rows
 
 
+def split_by_keys(
+    rows: DataFrame, others: DataFrame, n_others: int, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with one of `n_others` rows, and those that cannot.
+
+    A small change to a large table then needs to shuffle only the first part. Only hashes of the
+    keys are broadcast; if even these do not fit, all rows are in the first part.
+    """
+    if not _fits(rows, n_others * (_BYTES_PER_ROW + _BYTES_PER_VALUE)):
+        return rows, rows.where(F.lit(False))
+    hashes = F.broadcast(others.select(F.xxhash64(*keys).alias("_hash")))
+    same_hash = F.xxhash64(*keys) == F.col("_hash")
+    return rows.join(hashes, same_hash, "left_semi"), rows.join(hashes, same_hash, "left_anti")
+
+
 def respell(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """Replace each named text column with its rule applied to it.
 

@@ -16,7 +16,7 @@ TOP = 10
 
 
 def largest_first() -> list[Column]:
-    return [F.desc(PASSENGERS), F.asc(OPERATOR)]
+    return [-F.col(PASSENGERS), F.col(OPERATOR)]
 
 
 def leaderboard(demand: DataFrame, groups: Sequence[str] = (), k: int = TOP) -> DataFrame:

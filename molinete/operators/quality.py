@@ -175,8 +175,8 @@ def defaulted_places(trips: DataFrame) -> DataFrame:
 
 
 def _is_placeholder(column: str) -> Column:
-    lowered = [placeholder.lower() for placeholder in PLACEHOLDERS[column]]
-    return F.col(column).isNull() | F.lower(strip(F.col(column))).isin(lowered)
+    any_of_them = "|".join(PLACEHOLDERS[column])
+    return F.col(column).isNull() | F.col(column).rlike(rf"(?iU)^\s*+(?:{any_of_them})\s*+\z")
 
 
 def inferred_modes(trips: DataFrame) -> DataFrame:

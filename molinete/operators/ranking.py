@@ -18,7 +18,7 @@ GROUP_TOTAL = "group_total"
 def top_k(
     rows: DataFrame, order: Sequence[Column], k: int, groups: Sequence[str] = ()
 ) -> DataFrame:
-    """The first `k` rows of each group, numbered in `ranking`.
+    """The first `k` rows of each group by the ascending `order` values, numbered in `ranking`.
 
     Spark lets every task keep only its own best `k` per group before the shuffle, as long as `k`
     is within `spark.sql.optimizer.windowGroupLimitThreshold`. Beyond it all rows are ranked.
@@ -27,8 +27,13 @@ def top_k(
     if k > threshold:
         ranked = rank_all(rows, order, groups).drop(RUNNING, GROUP_TOTAL)
         return ranked.where(F.col(RANKING) <= k).withColumn(RANKING, F.col(RANKING).cast("int"))
-    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn(RANKING, place).where(F.col(RANKING) <= k)
+    if groups:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn(RANKING, place).where(F.col(RANKING) <= k)
+    entry = F.struct(*order, F.struct("*").alias("row"))
+    best = rows.orderBy(*order).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("best"))
+    numbered = best.select(F.posexplode("best.row").alias("position", "row"))
+    return numbered.select("row.*", (F.col("position") + 1).alias(RANKING))
 
 
 def rank_all(

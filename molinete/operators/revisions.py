@@ -9,6 +9,7 @@ from molinete.columns import DAY, LINE_DAY_KEY, MONTH, N_ROWS, OPERATOR, PASSENG
 from molinete.functions.days import month_start
 from molinete.functions.measures import percent_change
 from molinete.operators import demand
+from molinete.operators.lookups import Lookup, split_by_keys
 from molinete.operators.ranking import latest
 
 REVISION_ORDER = ("published_at", "revision_id")
@@ -66,11 +67,20 @@ def current_figures(reconciled: DataFrame) -> DataFrame:
     )
 
 
-def monthly_impact(reconciled: DataFrame) -> DataFrame:
-    """How far the revisions move each operator's passengers of each month."""
+def monthly_impact(line_demand: DataFrame, revisions: DataFrame) -> DataFrame:
+    """How far served revisions move each operator's passengers of each month.
+
+    Records of a line and day that was never revised go straight into their month's sum.
+    """
+    changes = Lookup.of(revision_entries(revisions))
+    concerned, others = split_by_keys(
+        reported_entries(line_demand), changes.rows, changes.n_rows, LINE_DAY_KEY
+    )
     revised, reported = F.col("revision")[PASSENGERS], F.col("reported")
     return (
-        reconciled.groupBy(month_start(F.col(DAY)).alias(MONTH), OPERATOR)
+        reconcile(concerned.unionByName(changes.rows))
+        .unionByName(others)
+        .groupBy(month_start(F.col(DAY)).alias(MONTH), OPERATOR)
         .agg(
             F.sum(F.coalesce(reported, F.lit(0))).alias("total_before"),
             F.sum(F.coalesce(revised, reported)).alias("total_after"),

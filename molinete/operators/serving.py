@@ -68,10 +68,13 @@ def final_rules(columns: Iterable[str]) -> dict[str, Rule]:
 
 
 def with_final_names(rows: DataFrame) -> DataFrame:
-    """Apply the final rules row by row. For records, `respell` is the cheaper way."""
-    rules = final_rules(rows.columns)
-    respelt = {name: rule(F.col(name)) for name, rule in rules.items()}
-    return with_computed(rows, **respelt) if respelt else rows
+    """Apply the final rules row by row. For records, `respell` is the cheaper way.
+
+    Each rule is a step of its own: together they would compile to a method too long for the JIT.
+    """
+    for name, rule in final_rules(rows.columns).items():
+        rows = with_computed(rows, **{name: rule(F.col(name))})
+    return rows
 
 
 def with_weekdays(rows: DataFrame) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from molinete.columns import (
     DAY,
@@ -117,12 +116,13 @@ def ridership_in_spells(demand: DataFrame, spells: DataFrame) -> DataFrame:
     )
 
 
-def local_rain_impact(demand: DataFrame, place_sites: DataFrame, site_days: DataFrame) -> DataFrame:
+def local_rain_impact(
+    place_days: DataFrame, place_sites: DataFrame, site_days: DataFrame
+) -> DataFrame:
     """Rain impact per municipality, over the days for which its own site has weather."""
     rain = site_days.select(SITE, DAY, F.col(PRECIPITATION).alias(RAIN))
     return (
-        totals(demand, *PLACE_KEY, DAY)
-        .join(place_sites.join(rain, SITE), [*PLACE_KEY, DAY])
+        place_days.join(place_sites.join(rain, SITE), [*PLACE_KEY, DAY])
         .groupBy(*PLACE_KEY, SITE)
         .agg(*kpis.rain_measures())
     )

@@ -48,8 +48,7 @@ def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def province_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline numbers of each province, and of each jurisdiction of Buenos Aires."""
     inputs = Inputs(spark, data_dir)
-    demand = inputs.fine_demand(DAY, *AREA, OPERATOR)
-    return kpis.area_headlines(margins(demand, AREA), inputs.conditions())
+    return kpis.area_headlines(coarse_margins(inputs.trips(), AREA), inputs.conditions())
 
 
 def municipality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +107,7 @@ def top_operators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sidebar's choices once the winter and Buenos Aires are selected."""
-    demand = Inputs(spark, data_dir).fine_demand(DAY, *AREA)
+    demand = Inputs(spark, data_dir).coarse_demand(DAY, *AREA)
     return selection.options(demand, WINTER_IN_THE_CAPITAL)
 
 

@@ -113,7 +113,8 @@ def fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     candidates = of_earliest_days(inputs.trips(), PREVIEW_ROWS)
     rows = fact_load.fact_rows(candidates, inputs.central_days())
-    first = top_k(rows, [F.asc_nulls_last(name) for name in TRIP_COLUMNS], PREVIEW_ROWS)
+    nulls_last = [key for name in TRIP_COLUMNS for key in (F.isnull(name), F.col(name))]
+    first = top_k(rows, nulls_last, PREVIEW_ROWS)
     return first.select(F.col(RANKING).alias("row_no"), *FACT_COLUMNS)
 
 

@@ -57,6 +57,5 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the published corrections move each operator's monthly passengers."""
     inputs = Inputs(spark, data_dir)
-    reported = revisions.reported_entries(inputs.fine_demand(*LINE_DAY_KEY))
-    revised = revisions.revision_entries(revisions.served_revisions(inputs.trip_revisions()))
-    return revisions.monthly_impact(revisions.reconcile(reported.unionByName(revised)))
+    published = revisions.served_revisions(inputs.trip_revisions())
+    return revisions.monthly_impact(inputs.fine_demand(*LINE_DAY_KEY), published)

@@ -43,7 +43,7 @@ def local_rain_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain impact in each municipality, measured with the rain that fell there."""
     inputs = Inputs(spark, data_dir)
     return weather_effects.local_rain_impact(
-        inputs.fine_demand(DAY, *PLACE_KEY),
+        fortnights.daily(inputs.trips(), PLACE_KEY),
         weather.place_sites(inputs.weather_sites()),
         inputs.site_days(),
     )

@@ -15,8 +15,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches per province and month stay in a hash table instead of being sorted.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # A task keeps a file open for each month it meets, instead of sorting its rows by month.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Late records leave small files in many months, which must not count as much work as full ones.
     "spark.sql.files.openCostInBytes": "256k",
     # Every batch and every refresh runs the same plans, so their compiled code is kept and shared.

@@ -17,7 +17,8 @@ from molinete.warehouse import Batch, Table, Warehouse
 
 WEEK_START = "week_start"
 
-_DAY_KEY = (DAY, PROVINCE, MODE)
+_SERIES = (PROVINCE, MODE)
+_DAY_KEY = (DAY, *_SERIES)
 
 
 class LiveDailyMart(LiveTable):
@@ -33,7 +34,7 @@ class LiveDailyMart(LiveTable):
         return stream.select(*_DAY_KEY, QUANTITY)
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.merge(demand.coarse(rows, *_DAY_KEY), self._add_up, batch)
+        self.table.merge(demand.coarse(rows, *_DAY_KEY), _DAY_KEY, self._add_up, batch)
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         return demand.totals(rows, *_DAY_KEY).join(self._rain.for_join(), DAY, "left")
@@ -43,7 +44,7 @@ class LiveDemandTrend(LiveTable):
     """Each province's daily passengers per mode, with their moving mean.
 
     A late record moves the means after it, across months. The table holds only a calendar per
-    province and mode, so it is kept in one piece and recomputed whole.
+    province and mode, so it is kept in one piece, and a changed series is recomputed whole.
     """
 
     name = "live_demand_trend"
@@ -56,7 +57,7 @@ class LiveDemandTrend(LiveTable):
         return demand.with_known_mode(stream).select(*_DAY_KEY, QUANTITY)
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.merge(demand.coarse(rows, *_DAY_KEY), self._add_up, batch)
+        self.table.merge(demand.coarse(rows, *_DAY_KEY), _SERIES, self._add_up, batch)
 
     def read(self) -> DataFrame:
         total = F.col(PASSENGERS).alias(QUANTITY)
@@ -64,7 +65,7 @@ class LiveDemandTrend(LiveTable):
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
-        trend = mean_of_last_rows(PASSENGERS, [PROVINCE, MODE])
+        trend = mean_of_last_rows(PASSENGERS, _SERIES)
         return demand.totals(rows, *_DAY_KEY).withColumn(charts.TREND, trend)
 
 
@@ -87,8 +88,8 @@ class LiveKpis(LiveTable):
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
         """Sums by day and sums by operator share a table, so that they move in one step."""
-        changes = demand.coarse_margins(rows)
-        self._sums.merge(changes, lambda both: demand.totals(both, DAY, OPERATOR), batch)
+        changes, keys = demand.coarse_margins(rows), (DAY, OPERATOR)
+        self._sums.merge(changes, keys, lambda both: demand.totals(both, *keys), batch)
         sums = self._sums.read()
         by_day = sums.where(F.col(DAY).isNotNull())
         n_rows = F.coalesce(by_day.agg(F.sum(N_ROWS)).scalar(), F.lit(0))
@@ -115,7 +116,7 @@ class LiveLeaderboard(LiveTable):
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
         weekly = demand.fine(rows, DAY, OPERATOR).withColumn(WEEK_START, week_start(F.col(DAY)))
         changes, found = checkpoint_measured(self._add_up(weekly), weeks=F.collect_set(WEEK_START))
-        self._sums.merge(changes, self._add_up, batch)
+        self._sums.merge(changes, (WEEK_START, OPERATOR), self._add_up, batch)
         weeks = found["weeks"]
         changed = F.col(WEEK_START).isin(weeks)
         sums = self._sums.read(Period(min(weeks), max(weeks)) if weeks else None)

@@ -38,7 +38,7 @@ class LiveSiteWeather(LiveTable):
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
         parsed = checkpoint(weather_responses.parse(spread(rows, "response_id")))
         self.rejects.append(weather_responses.rejected(parsed), batch)
-        self.table.merge(weather.fetched_days(parsed), weather.newest_fetch, batch)
+        self.table.merge(weather.fetched_days(parsed), (SITE, DAY), weather.newest_fetch, batch)
 
     def read(self) -> DataFrame:
         return self.table.read().select(SITE, DAY, "response_id", *WEATHER_COLUMNS)
@@ -73,7 +73,8 @@ class LiveLocalDemand(LiveTable):
             SITE, DAY, F.struct(*weather.FETCH_ORDER, PRECIPITATION, TEMP_MAX).alias("fetch")
         )
         sums = demand.totals(passengers, SITE, DAY)
-        self.table.merge(sums.unionByName(fetches, allowMissingColumns=True), self._pair_up, batch)
+        changes = sums.unionByName(fetches, allowMissingColumns=True)
+        self.table.merge(changes, (SITE, DAY), self._pair_up, batch)
 
     def read(self) -> DataFrame:
         with_trips = self.table.read().where(F.col(PASSENGERS).isNotNull())

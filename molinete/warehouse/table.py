@@ -28,10 +28,13 @@ from pyspark.sql.types import StructType
 from molinete.errors import LoadRefused, MissingTable, NothingToLoad
 from molinete.frames import no_rows
 from molinete.functions.days import month_start
+from molinete.operators.lookups import split_by_keys
 from molinete.period import Period
 from molinete.scratch import checkpoint_measured
 from molinete.warehouse.folder import Folder
 
+Change = Callable[[DataFrame], DataFrame]
+
 VERSIONS = "versions"
 
 _MONTH = "_month"
@@ -122,7 +125,7 @@ class Table:
             raise LoadRefused(f"{self.path} exists already")
         kept = base if mode is LoadMode.APPEND else Version()
         schema = _widened(kept.schema, rows.schema)
-        folders, n_rows = self._write(rows)
+        folders, n_rows = self._write(self._arranged(rows))
         if not n_rows:
             raise NothingToLoad(f"no rows to load into {self.path}")
         if check:
@@ -133,7 +136,7 @@ class Table:
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole table, even if there are none, and return their number."""
         base = self.version()
-        folders, n_rows = self._write(rows)
+        folders, n_rows = self._write(self._arranged(rows))
         self._publish(base, rows.schema, folders)
         return n_rows
 
@@ -143,7 +146,7 @@ class Table:
         if base.holds(batch):
             return 0
         schema = _widened(base.schema, rows.schema)
-        folders, n_rows = self._write(rows)
+        folders, n_rows = self._write(self._arranged(rows))
         self._publish(base, schema, [*base.folders, *folders], batch)
         return n_rows
 
@@ -154,46 +157,44 @@ class Table:
         """
         version = self.version()
         schema = _widened(version.schema, rows.schema)
-        folders, _ = self._write(rows, source)
+        folders, _ = self._write(self._arranged(rows), source)
         for batch in batches:
             if not version.holds(batch):
                 own = [name for name in folders if f"{_SOURCE}={batch.source}" in name.split("/")]
                 version = self._publish(version, schema, [*version.folders, *own], batch)
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
+        self, changes: DataFrame, keys: Sequence[str], combine: Change, batch: Batch | None = None
     ) -> None:
         """Fold `changes` into the months they concern, unless the table holds `batch` already.
 
-        `combine` gets the stored rows of those months together with the changes, null in the
-        columns that either lacks, and returns the new rows of the months.
+        `combine` gets the changes together with the stored rows of the same `keys`, null in the
+        columns that either lacks, and returns the new rows of those keys. It may get the rows of
+        further keys, and must leave them as they are. The rest are copied without a shuffle.
         """
         base = self.version()
         if base.holds(batch):
             return
-        months = None
-        if self._day_column and base.number:
-            month = month_start(F.col(self._day_column))
-            changes, found = checkpoint_measured(changes, months=F.collect_set(month))
-            months = set(found["months"])
+        if not base.folders:
+            self.append(combine(changes), batch)
+            return
+        month = self._levels().get(_MONTH, F.lit(None))
+        changes, found = checkpoint_measured(changes, n=F.count("*"), months=F.collect_set(month))
 
         def fold(stored: DataFrame) -> DataFrame:
-            return combine(stored.unionByName(changes, allowMissingColumns=True))
+            concerned, others = split_by_keys(stored, changes, found["n"], keys)
+            combined = combine(concerned.unionByName(changes, allowMissingColumns=True))
+            return self._arranged(combined).unionByName(others, allowMissingColumns=True)
 
-        self._rewrite(base, months, fold, batch)
+        self._rewrite(base, found["months"] if self._day_column else None, fold, batch)
 
-    def update(self, months: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
+    def update(self, months: Collection[date], change: Change) -> None:
         """Replace the rows of some months, given by their first days, with `change` of them."""
         self._rewrite(self._existing_version(), months, change)
 
     def compact(self) -> None:
         """Rewrite the table into few large files, as is due after many small appends."""
-        base = self._existing_version()
-        regrouped = Table(self.spark, self.path, self._day_column, regroup=True)
-        regrouped._rewrite(base, None, lambda stored: stored)
+        self._rewrite(self._existing_version(), None, self._regrouped)
 
     def unused_folders(self) -> list[str]:
         """Paths of the writes that the current version has no part of, for a retention policy.
@@ -219,7 +220,7 @@ class Table:
         self,
         base: Version,
         months: Collection[date] | None,
-        change: Callable[[DataFrame], DataFrame],
+        change: Change,
         batch: Batch | None = None,
     ) -> None:
         touched = {name for name in base.folders if months is None or _month_of(name) in months}
@@ -229,17 +230,26 @@ class Table:
         folders, _ = self._write(rows)
         self._publish(base, schema, [*kept, *folders], batch)
 
+    def _levels(self) -> dict[str, Column]:
+        """The values that decide a row's folder."""
+        if not self._day_column:
+            return {}
+        undated = F.raise_error(f"a row has no {self._day_column}")
+        return {_MONTH: F.coalesce(month_start(F.col(self._day_column)), undated)}
+
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows by folder. Spark splits a large month over many tasks."""
+        levels = self._levels()
+        return rows.withColumns(levels).hint("rebalance", *levels).drop(*levels)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return self._regrouped(rows) if self._regroup else rows
+
     def _write(self, rows: DataFrame, source: Column | None = None) -> tuple[list[str], int]:
         """Write rows where no reader looks yet; return their folders and their number."""
-        levels = {} if source is None else {_SOURCE: source}
-        if self._day_column:
-            undated = F.raise_error(f"a row has no {self._day_column}")
-            levels[_MONTH] = F.coalesce(month_start(F.col(self._day_column)), undated)
-        rows = rows.withColumns(levels)
-        if self._regroup:
-            rows = rows.hint("rebalance", *levels)
+        levels = ({} if source is None else {_SOURCE: source}) | self._levels()
         name, written = f"data/{uuid.uuid4().hex}", Observation()
-        counted = rows.observe(written, F.count("*").alias("n_rows"))
+        counted = rows.withColumns(levels).observe(written, F.count("*").alias("n_rows"))
         counted.write.partitionBy(*levels).parquet(f"{self.path}/{name}")
         n_rows = written.get["n_rows"]
         leaves = name + "".join(f"/{level}=*" for level in levels)

@@ -113,6 +113,13 @@ def test_each_month_of_arrivals_is_appended_once(warehouse):
     assert stored_months() == [1, 3, 3, 4]
 
 
+def test_months_are_not_appended_to_a_full_load(warehouse):
+    trips = table("trips", trip())
+    fact_load.load_fact(trips, weather_of(MONDAY), warehouse.fact)
+    with pytest.raises(LoadRefused, match="not loaded by month"):
+        fact_load.append_new_months(trips, weather_of(MONDAY), warehouse.fact)
+
+
 def test_a_backfill_fills_only_days_without_weather(warehouse):
     later = date(2025, 2, 7)
     trips = table("trips", trip(), trip("7/2/2025"), trip("8/2/2025"))

@@ -26,7 +26,7 @@ def several_slices(spark):
 
 
 def best_first():
-    return [F.desc("points"), F.asc("name")]
+    return [-F.col("points"), F.col("name")]
 
 
 def ranked(rows):
@@ -53,6 +53,8 @@ def test_top_k_is_the_same_on_both_sides_of_the_threshold(spark, players, k):
     with overridden(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "100"}):
         top = ranking.top_k(frame(SCHEMA, players), best_first(), k, ["league"])
         assert_same_rows(top, [row[:4] for row in ranked_by_league(players) if row[3] <= k])
+        overall = ranking.top_k(frame(SCHEMA, players), best_first(), k)
+        assert_same_rows(overall, [row[:4] for row in ranked(players)[:k]])
 
 
 def test_the_latest_row_wins_whole_with_its_nulls():

@@ -5,19 +5,32 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from molinete import scratch
 from molinete.errors import NoSharedFolder
 from molinete.jobs.fact_load import fact_rows
-from molinete.operators.lookups import BROADCAST_LIMIT_SETTING, Lookup
+from molinete.operators.enrichment import with_local_weather
+from molinete.operators.lookups import BROADCAST_LIMIT_SETTING, Lookup, split_by_keys
+from molinete.operators.serving import serve_raw
+from molinete.operators.weather import place_sites
 from molinete.plans import catalog
 from molinete.plans.inputs import Inputs
 from molinete.session import overridden
-from tests.support.lakes import assert_agrees_with_sql, document, hourly, trip, write_lake
-from tests.support.rows import frame, plan_of
+from tests.support.lakes import (
+    assert_agrees_with_sql,
+    document,
+    hourly,
+    site,
+    table,
+    trip,
+    write_lake,
+)
+from tests.support.rows import frame, plan_of, tuples
 
 REPORTS = catalog.reports()
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {**NO_AUTOMATIC_BROADCAST, BROADCAST_LIMIT_SETTING: "0"}
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +96,32 @@ def test_fact_rows_are_made_without_a_shuffle(spark, hot_lake):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_hot_place_is_split_when_its_weather_is_too_large_to_broadcast(spark, hot_lake):
+    inputs = Inputs(spark, hot_lake)
+    central = Lookup.of(inputs.central_days())
+    places = Lookup.of(place_sites(table("weather_sites", site(1))))
+    local = Lookup.of(central.rows.withColumn("site_id", F.lit(1).cast("bigint")))
+    records = scratch.checkpoint(serve_raw(inputs.trips()).repartition(4))
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with overridden(spark, {**NO_BROADCAST, **small_partitions}):
+        rows = with_local_weather(records, places, local, central)
+        assert rows.toArrow().num_rows == 50_001
+    assert len(re.findall(r"\) SortMergeJoin\(skew=true\)", plan_of(rows))) == 3
+
+
+def test_only_rows_with_changed_keys_are_set_apart_for_a_shuffle(spark):
+    stored = frame("key string, n int", [("a", 1), ("a", 2), ("b", 3), (None, 4)])
+    changes = frame("key string", [("a",), ("a",), (None,), ("c",)])
+    concerned, others = split_by_keys(stored, changes, 4, ["key"])
+    assert (concerned.count(), tuples(others)) == (3, [("b", 3)])
+    with overridden(spark, NO_BROADCAST):
+        concerned, others = split_by_keys(stored, changes, 4, ["key"])
+    assert (concerned.count(), tuples(others)) == (4, [])
+
+
 def test_a_lookup_is_broadcast_only_if_its_text_fits(spark):
     keys = frame("name string", [("a",)])
     short, long = (Lookup.of(frame("name string", [("a" * length,)])) for length in (1, 2000))
@@ -92,8 +131,8 @@ def test_a_lookup_is_broadcast_only_if_its_text_fits(spark):
 
 
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, odd_lake):
-    with overridden(spark, {**NO_AUTOMATIC_BROADCAST, BROADCAST_LIMIT_SETTING: "0"}):
-        for name in ("dashboard_slice", "fact_local_weather"):
+    with overridden(spark, NO_BROADCAST):
+        for name in ("dashboard_slice", "fact_local_weather", "line_days_upsert"):
             result = REPORTS[name](spark, odd_lake)
             assert "Broadcast" not in plan_of(result)
             assert_agrees_with_sql(result, odd_lake, catalog.sql(name))

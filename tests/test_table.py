@@ -82,15 +82,15 @@ def test_appending_may_add_columns(table):
 def test_a_batch_is_applied_once(table):
     for _ in range(2):
         table.append(counts(NEW), Batch("files", 0))
-        table.merge(counts(NEW), add_up, Batch("stream", 0))
-    table.merge(counts(NEW), add_up, Batch("stream", 1))
+        table.merge(counts(NEW), ["day"], add_up, Batch("stream", 0))
+    table.merge(counts(NEW), ["day"], add_up, Batch("stream", 1))
     assert_same_rows(table.read(), [OLD[0], (date(2025, 2, 1), 32)])
 
 
 def test_merges_and_reads_touch_only_their_months(table):
     january = Period(date(2025, 1, 15), date(2025, 1, 31))
     files = table.read(january).inputFiles()
-    table.merge(counts(NEW), add_up)
+    table.merge(counts(NEW), ["day"], add_up)
     assert len(files) == 1
     assert table.read(january).inputFiles() == files
 
