@@ -14,10 +14,10 @@ from molinete.errors import BadInput, LoadRefused, NothingToLoad
 from molinete.functions.days import month_start
 from molinete.jobs.reporting import log_rejections
 from molinete.jobs.weather import fetch_missing
+from molinete.lookups import Lookup
 from molinete.operators import weather
 from molinete.operators.cleaning import Cleaning, clean_trips
 from molinete.operators.enrichment import with_weather
-from molinete.operators.lookups import Lookup
 from molinete.operators.weather import CENTRAL_POINT, Point
 from molinete.period import Period
 from molinete.scratch import checkpoint

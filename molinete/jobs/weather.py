@@ -12,8 +12,8 @@ from molinete.columns import DAY, SITE, WEATHER_COLUMNS
 from molinete.errors import NothingToLoad
 from molinete.frames import no_rows
 from molinete.functions.days import month_start
+from molinete.lookups import Lookup
 from molinete.operators import enrichment, weather
-from molinete.operators.lookups import Lookup
 from molinete.period import Period
 from molinete.scratch import checkpoint_measured
 from molinete.sources import weather_responses

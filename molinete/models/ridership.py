@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from molinete.columns import DAY, LINE_KEY, OPERATOR, PASSENGERS, RAIN, TEMP_MAX
 from molinete.functions.days import is_weekend
+from molinete.lookups import Lookup
 from molinete.operators.kpis import HeatRule
-from molinete.operators.lookups import Lookup
 from molinete.scratch import checkpoint
 
 # Argentina's public holidays that fall on the same date every year, as month-day.

@@ -23,7 +23,7 @@ from molinete.frames import with_computed
 from molinete.functions import names
 from molinete.functions.days import parse_day
 from molinete.functions.measures import whole_passengers
-from molinete.operators.lookups import Rule, respell
+from molinete.operators.respelling import Rule, respell
 
 CLEANING_RULES: dict[str, Rule] = {
     DAY: parse_day,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from molinete.columns import DAY, MODE, MONTH, N_ROWS, OPERATOR, PASSENGERS, QUANTITY
 from molinete.functions.days import is_day, month_start, parse_day
 from molinete.functions.measures import whole_passengers
-from molinete.operators.lookups import respell
+from molinete.operators.respelling import respell
 from molinete.operators.serving import by_land, final_rules, with_final_names
 
 

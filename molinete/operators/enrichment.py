@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molinete.columns import DAY, PLACE_KEY, SITE, TRIP_COLUMNS, WEATHER_COLUMNS
-from molinete.operators.lookups import Lookup
+from molinete.lookups import Lookup
 
 
 def with_any_weather(trips: DataFrame, weather_days: Lookup) -> DataFrame:

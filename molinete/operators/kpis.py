@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from molinete.columns import DAY, OPERATOR, PASSENGERS, RAIN, SHARE, TEMP_MAX
 from molinete.functions.days import is_weekend
 from molinete.functions.measures import mean_of, percent_change, percent_of
+from molinete.lookups import Lookup
 from molinete.operators import selection
 from molinete.operators.demand import grouped_by_each, sums, totals
-from molinete.operators.lookups import Lookup
 from molinete.operators.ranking import heaviest
 
 # The leader that is shown for a selection without records.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from molinete.columns import DAY, LINE_DAY_KEY, MONTH, N_ROWS, OPERATOR, PASSENGERS, PROVISIONAL
 from molinete.functions.days import month_start
 from molinete.functions.measures import percent_change
+from molinete.lookups import Lookup, split_by_keys
 from molinete.operators import demand
-from molinete.operators.lookups import Lookup, split_by_keys
 from molinete.operators.ranking import latest
 
 REVISION_ORDER = ("published_at", "revision_id")

@@ -23,7 +23,7 @@ from molinete.frames import with_computed
 from molinete.functions import days, names
 from molinete.functions.measures import whole_passengers
 from molinete.operators.cleaning import CLEANING_RULES
-from molinete.operators.lookups import Rule, respell
+from molinete.operators.respelling import Rule, respell
 
 SERVING_RULES: dict[str, Rule] = {
     OPERATOR: names.serve_operator,

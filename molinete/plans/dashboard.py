@@ -21,12 +21,12 @@ from molinete.columns import (
 )
 from molinete.functions.names import BUENOS_AIRES, CAPITAL
 from molinete.jobs.serving import MART_KEY
+from molinete.lookups import Lookup
 from molinete.operators import charts, kpis, market, selection
 from molinete.operators.cards import headline_cards
 from molinete.operators.dashboard import Dashboard
 from molinete.operators.demand import coarse_margins, margins, with_travel_month
 from molinete.operators.enrichment import with_weather
-from molinete.operators.lookups import Lookup
 from molinete.operators.selection import AREA, Selection
 from molinete.operators.serving import serve_raw, with_weekdays
 from molinete.plans.inputs import Inputs

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from molinete.columns import DAY, LINE_DAY_KEY, MODE, MONTH, OPERATOR, PROVINCE, QUANTITY
 from molinete.functions.days import month_start
+from molinete.lookups import Lookup
 from molinete.operators import demand, estimates
-from molinete.operators.lookups import Lookup
 from molinete.plans.inputs import Inputs
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from molinete.columns import LINE_DAY_KEY, LINE_KEY, MODE, PROVINCE, QUANTITY
 from molinete.functions.measures import finite
+from molinete.lookups import Lookup
 from molinete.models import day_effects, line_profiles, ridership, weather_regression
 from molinete.operators import fortnights, lines
-from molinete.operators.lookups import Lookup
 from molinete.plans.inputs import Inputs
 from molinete.scratch import checkpoint
 

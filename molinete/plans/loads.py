@@ -23,9 +23,9 @@ from molinete.jobs import fact_load, serving
 from molinete.jobs.fact_load import BATCH_MONTH, LoadOptions
 from molinete.jobs.revisions import build_line_days, merge_revisions
 from molinete.jobs.weather import backfill, build_local_weather_fact
+from molinete.lookups import Lookup
 from molinete.operators import demand, quality, revisions
 from molinete.operators.cleaning import Cleaning, count_outcomes, of_earliest_days
-from molinete.operators.lookups import Lookup
 from molinete.operators.ranking import RANKING, top_k
 from molinete.operators.serving import serve_raw
 from molinete.period import Period

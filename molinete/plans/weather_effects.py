@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from molinete.columns import DAY, MODE, OPERATOR, PLACE_KEY, PROVINCE
+from molinete.lookups import Lookup
 from molinete.operators import estimates, fortnights, weather, weather_effects
-from molinete.operators.lookups import Lookup
 from molinete.plans.inputs import Inputs
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from molinete.columns import QUANTITY
 from molinete.errors import opening
 from molinete.frames import with_computed
-from molinete.operators.lookups import Lookup
+from molinete.lookups import Lookup
 from molinete.scratch import checkpoint, stage
 from molinete.sources import csv_dialect as dialect, trip_files
 from molinete.sources.status import STATUS, is_ok

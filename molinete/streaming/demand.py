@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molinete.columns import DAY, MODE, N_ROWS, OPERATOR, PASSENGERS, PROVINCE, QUANTITY, RAIN
-from molinete.functions.days import week_start
+from molinete.functions.days import parse_day, week_start
+from molinete.lookups import Lookup
 from molinete.operators import charts, demand, kpis, market, weather
-from molinete.operators.lookups import Lookup
 from molinete.operators.series import mean_of_last_rows
 from molinete.period import Period
 from molinete.scratch import checkpoint_measured
 from molinete.streaming.live_table import LiveTable
-from molinete.warehouse import Batch, Table, Warehouse
+from molinete.warehouse import Batch, Warehouse
 
 WEEK_START = "week_start"
 
 _SERIES = (PROVINCE, MODE)
 _DAY_KEY = (DAY, *_SERIES)
+_WEEK_KEY = (WEEK_START, OPERATOR)
 
 
 class LiveDailyMart(LiveTable):
@@ -48,10 +49,7 @@ class LiveDemandTrend(LiveTable):
     """
 
     name = "live_demand_trend"
-
-    @property
-    def table(self) -> Table:
-        return self.warehouse.table(self.name)
+    day_column = None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return demand.with_known_mode(stream).select(*_DAY_KEY, QUANTITY)
@@ -73,16 +71,14 @@ class LiveKpis(LiveTable):
     """The headline row over everything received, and `n_rows`, the number of records in it."""
 
     name = "live_kpis"
+    day_column = None
+    regroup = False
 
     def __init__(self, warehouse: Warehouse, weather_days: DataFrame) -> None:
         super().__init__(warehouse)
         self._conditions = Lookup.of(weather.conditions(weather_days))
         self._sums = warehouse.table(f"{self.name}_sums")
 
-    @property
-    def table(self) -> Table:
-        return self.warehouse.table(self.name, regroup=False)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(DAY, OPERATOR, MODE, QUANTITY)
 
@@ -101,22 +97,20 @@ class LiveLeaderboard(LiveTable):
     """The ten largest operators of every week. A batch ranks only the weeks it touches anew."""
 
     name = "live_top_operators"
+    day_column = None
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self._sums = warehouse.table(f"{self.name}_sums", WEEK_START)
 
-    @property
-    def table(self) -> Table:
-        return self.warehouse.table(self.name)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(DAY, OPERATOR, MODE, QUANTITY)
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        weekly = demand.fine(rows, DAY, OPERATOR).withColumn(WEEK_START, week_start(F.col(DAY)))
-        changes, found = checkpoint_measured(self._add_up(weekly), weeks=F.collect_set(WEEK_START))
-        self._sums.merge(changes, (WEEK_START, OPERATOR), self._add_up, batch)
+        in_weeks = rows.withColumn(WEEK_START, week_start(parse_day(F.col(DAY))))
+        weekly = demand.coarse(in_weeks, *_WEEK_KEY)
+        changes, found = checkpoint_measured(weekly, weeks=F.collect_set(WEEK_START))
+        self._sums.merge(changes, _WEEK_KEY, self._add_up, batch)
         weeks = found["weeks"]
         changed = F.col(WEEK_START).isin(weeks)
         sums = self._sums.read(Period(min(weeks), max(weeks)) if weeks else None)
@@ -127,4 +121,4 @@ class LiveLeaderboard(LiveTable):
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
-        return demand.totals(rows, WEEK_START, OPERATOR)
+        return demand.totals(rows, *_WEEK_KEY)

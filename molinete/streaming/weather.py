@@ -17,8 +17,8 @@ from molinete.columns import (
     WEATHER_COLUMNS,
 )
 from molinete.frames import spread
+from molinete.lookups import Lookup
 from molinete.operators import demand, weather
-from molinete.operators.lookups import Lookup
 from molinete.scratch import checkpoint
 from molinete.sources import weather_responses
 from molinete.streaming.live_table import LiveTable

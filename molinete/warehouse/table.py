@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from molinete.errors import LoadRefused, MissingTable, NothingToLoad
 from molinete.frames import no_rows
 from molinete.functions.days import month_start
-from molinete.operators.lookups import split_by_keys
+from molinete.lookups import split_by_keys
 from molinete.period import Period
 from molinete.scratch import checkpoint_measured
 from molinete.warehouse.folder import Folder

@@ -8,10 +8,10 @@ from pyspark.sql import Observation
 
 from molinete.columns import DAY, LINE_KEY, PASSENGERS, TRIP_COLUMNS, TRIP_DIMENSIONS
 from molinete.errors import BadInput
+from molinete.lookups import Lookup
 from molinete.operators import demand, fortnights
 from molinete.operators.cleaning import Cleaning, clean_trips, count_outcomes
 from molinete.operators.enrichment import with_weather
-from molinete.operators.lookups import Lookup
 from molinete.operators.serving import serve_fact, serve_raw
 from molinete.sources.lake import Lake
 from molinete.warehouse import schemas

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from molinete import scratch
 from molinete.errors import NoSharedFolder
 from molinete.jobs.fact_load import fact_rows
+from molinete.lookups import BROADCAST_LIMIT_SETTING, Lookup, split_by_keys
 from molinete.operators.enrichment import with_local_weather
-from molinete.operators.lookups import BROADCAST_LIMIT_SETTING, Lookup, split_by_keys
 from molinete.operators.serving import serve_raw
 from molinete.operators.weather import place_sites
 from molinete.plans import catalog
