@@ -22,7 +22,12 @@ SATURDAY = 5
 
 _DAY_SHAPE = r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
 _DAY_OF_ANY_MONTH = r"^(?:0?[1-9]|1\d|2[0-8])/(?:0?[1-9]|1[0-2])/[1-9]\d{3}\z"
-_HOUR_SHAPE = r"^(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d\z"
+_CLOCK = r"T(?:[01]\d|2[0-3]):[0-5]\d"
+_HOUR_SHAPE = rf"^(?!0000)\d{{4}}-\d\d-\d\d{_CLOCK}\z"
+_DATE_OF_ANY_YEAR = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_USUAL_HOURS = rf"^(?:[1-9]\d{{3}}-(?:{_DATE_OF_ANY_YEAR}){_CLOCK},)*+\z"
 
 
 def parse_day(text: Column, other_formats: Sequence[str] = ()) -> Column:
@@ -62,6 +67,17 @@ def is_hour(text: Column) -> Column:
     return text.rlike(_HOUR_SHAPE) & day_of_hour(text).isNotNull()
 
 
+def are_hours(texts: Column) -> Column:
+    """Whether `is_hour` holds for every text of a list that is not null.
+
+    A list without nulls and leap days is accepted by a single match, which is much faster.
+    """
+    joined = F.concat(F.array_join(texts, ",", "null"), F.lit(","))
+    one_each = F.octet_length(joined) == F.size(texts) * len("2025-03-09T14:00,")
+    one_by_one = F.forall(texts, lambda text: text.isNull() | is_hour(text))
+    return (one_each & joined.rlike(_USUAL_HOURS)) | one_by_one
+
+
 def day_of_hour(text: Column) -> Column:
     """The date of a local time as written, so that no time zone can move it."""
     return text.try_cast("date")

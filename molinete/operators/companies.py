@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from molinete.columns import LINE, MUNICIPALITY, N_ROWS, OPERATOR, PASSENGERS, PLACE_KEY
@@ -10,7 +10,7 @@ from molinete.frames import on_all_cores
 from molinete.functions.names import UNKNOWN_MUNICIPALITY, UNNAMED
 from molinete.operators import activity
 from molinete.operators.demand import sums, totals
-from molinete.operators.graph import ROOT, links_within, with_component
+from molinete.operators.graph import NODE, ROOT, links_within, with_component
 from molinete.operators.ranking import commonest
 from molinete.scratch import checkpoint
 
@@ -31,29 +31,31 @@ def name_clusters(demand: DataFrame) -> DataFrame:
     operators = checkpoint(
         _named(totals(demand, OPERATOR)).withColumns({"skeleton": text, "shape": _digest(text)})
     )
-    patterns = _one_edit_patterns(operators.select("shape", "skeleton").distinct())
-    members = with_component(operators, "shape", links_within(patterns, ["pattern"], "shape"))
+    links = _one_edit_links(operators.select("shape", "skeleton").distinct())
+    members = with_component(operators, "shape", links)
     clusters = members.groupBy(ROOT).agg(
         commonest(OPERATOR).alias("main_name"), F.count("*").alias("cluster_size")
     )
     return members.join(clusters, ROOT).select(OPERATOR, N_ROWS, "main_name", "cluster_size")
 
 
-def _one_edit_patterns(skeletons: DataFrame) -> DataFrame:
-    """Every way to put a wildcard into a skeleton, in place of a character or between two.
+def _one_edit_links(skeletons: DataFrame) -> DataFrame:
+    """Link the skeletons that are one edit apart, without comparing any pair.
 
-    'sur' and 'sor' share 's*r'; 'sur' and 'sr' do too. Two skeletons share a pattern exactly if
-    they are one edit apart, so no pair needs to be compared. Patterns and skeletons travel as
-    digests, which keeps the shuffle linear in the length of the names.
+    A wildcard is put into each in every way, in place of a character or between two: 'sur', 'sor'
+    and 'sr' all give 's*r'. Skeletons share a pattern exactly if they are one edit apart, and at
+    most 37 can share one, which bounds the window. Patterns and skeletons travel as digests, so
+    the shuffle is linear in the length of the names.
     """
     text, cut = F.col("skeleton"), F.col("cut")
     replaced = F.when(cut < F.length(text), F.lit([0, 1])).otherwise(F.lit([0]))
     pattern = F.concat(F.left(text, cut), F.lit("*"), F.substr(text, cut + F.col("replaced") + 1))
+    smallest = F.min("shape").over(Window.partitionBy(_digest(pattern)))
     return (
         on_all_cores(skeletons, "shape")
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("replaced", F.explode(replaced))
-        .select("shape", _digest(pattern).alias("pattern"))
+        .select(F.col("shape").alias(NODE), smallest.alias(ROOT))
     )
 
 

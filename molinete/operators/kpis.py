@@ -1,4 +1,14 @@
-"""The headline numbers: how rain, heat and weekends change ridership, and who leads the market."""
+"""The headline numbers: how rain, heat and weekends change ridership, and who leads the market.
+
+The columns have the dashboard's names. Each pair is mean passengers per day, followed by how far
+the first lies above the second, in percent::
+
+    d_lluvia, d_seco, imp_lluvia        wet and dry days
+    d_calor, d_fresco, imp_calor        days that reach `umbral` degrees, and cooler ones
+    p_fin, p_lab, imp_finde             weekends and working days
+
+`top_empresa` is the leading operator, with its passengers in `pasajeros_top` and share in `cuota`.
+"""
 
 from __future__ import annotations
 

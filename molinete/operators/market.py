@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from molinete.columns import MONTH, OPERATOR, PASSENGERS, SHARE
+from molinete.columns import MONTH, N_ROWS, OPERATOR, PASSENGERS, SHARE
 from molinete.functions.measures import percent_of
 from molinete.operators.demand import totals
 from molinete.operators.ranking import GROUP_TOTAL, RANKING, RUNNING, rank_all, top_k
@@ -21,7 +21,7 @@ def largest_first() -> list[Column]:
 
 def leaderboard(demand: DataFrame, groups: Sequence[str] = (), k: int = TOP) -> DataFrame:
     """The `k` largest operators of each group."""
-    best = top_k(totals(demand, *groups, OPERATOR), largest_first(), k, groups)
+    best = top_k(totals(demand, *groups, OPERATOR).drop(N_ROWS), largest_first(), k, groups)
     return best.select(*groups, RANKING, OPERATOR, PASSENGERS)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -29,8 +28,7 @@ from molinete.sources.weather_documents import RAINFALL, TEMPERATURE, TIME
 
 FETCH_ORDER = ("fetched_at", "response_id")
 
-_DECIMAL = "decimal(28, 18)"
-_DECIMAL_RANGE = 1e9
+_MILLION = 1e6
 
 
 class Point(NamedTuple):
@@ -47,23 +45,24 @@ def roll_up(hours: DataFrame, *keys: str) -> DataFrame:
 
     Missing readings are skipped. A day without any has null temperatures, but 0 rain.
     """
-    temperature, rainfall = F.col(TEMPERATURE), F.nullif(RAINFALL, F.lit(0.0))
+    tenths = F.try_divide(_sum_in_millionths(TEMPERATURE), F.count(TEMPERATURE) * _MILLION / 10)
     return hours.groupBy(*keys, DAY).agg(
-        _in_decimals(lambda reading: F.bround(F.avg(reading), 1), temperature).alias(TEMP_MEAN),
-        F.bround(F.max(temperature), 1).alias(TEMP_MAX),
-        F.bround(F.min(temperature), 1).alias(TEMP_MIN),
-        F.coalesce(_in_decimals(F.sum, rainfall), F.lit(0.0)).alias(PRECIPITATION),
+        (F.bround(tenths) / 10).alias(TEMP_MEAN),
+        F.bround(F.max(TEMPERATURE), 1).alias(TEMP_MAX),
+        F.bround(F.min(TEMPERATURE), 1).alias(TEMP_MIN),
+        F.coalesce(_sum_in_millionths(RAINFALL) / _MILLION, F.lit(0.0)).alias(PRECIPITATION),
     )
 
 
-def _in_decimals(aggregate: Callable[[Column], Column], reading: Column) -> Column:
-    """Aggregate readings as the decimal numbers they were written as.
+def _sum_in_millionths(name: str) -> Column:
+    """Sum readings as the decimal numbers they were written as.
 
-    A sum of doubles depends on the order of the rows, which can tip a mean of 22.25 either way.
-    Only readings too large for the decimal type are left to floating point.
+    A sum of fractions depends on the order of the rows, which can tip a mean of 22.25 either way.
+    Readings of up to six decimals become whole numbers here, and those add up exactly.
     """
-    exact = aggregate(reading.try_cast(_DECIMAL)).cast("double")
-    return F.when(F.max(F.abs(reading)) < _DECIMAL_RANGE, exact).otherwise(aggregate(reading))
+    scaled = F.col(name) * _MILLION
+    whole = F.rint(scaled)
+    return F.sum(F.when(whole / _MILLION == F.col(name), whole).otherwise(scaled))
 
 
 def central_days(documents: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Late records leave small files in many months, which must not count as much work as full ones.
     "spark.sql.files.openCostInBytes": "256k",
+    # A row can hold a whole file or a year of weather, and a batch of rows must fit in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Every batch and every refresh runs the same plans, so their compiled code is kept and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from molinete.columns import DAY
 from molinete.frames import with_computed
-from molinete.functions.days import day_of_hour, is_hour
+from molinete.functions.days import are_hours, day_of_hour
 from molinete.functions.measures import finite
 from molinete.sources.status import OK, is_ok
 
@@ -27,7 +27,7 @@ def shape_fault(hourly: Column) -> Column:
 
 def hourly_status(hourly: Column) -> Column:
     """'ok', a `shape_fault`, or 'bad_value' if a time is malformed. Null times are no fault."""
-    malformed = F.exists(hourly[TIME], lambda time: time.isNotNull() & ~is_hour(time))
+    malformed = ~are_hours(hourly[TIME])
     return F.coalesce(shape_fault(hourly), F.when(malformed, "bad_value"), F.lit(OK))
 
 

@@ -119,6 +119,21 @@ def test_only_real_hours_in_one_layout_are_hours():
     assert_maps(days.is_hour, {"2024-02-29T23:59": True} | dict.fromkeys(wrong, False))
 
 
+def test_a_list_of_hours_is_judged_like_its_items():
+    good = "2025-03-09T14:00"
+    texts = [
+        f"{year:04d}-{month:02d}-{day:02d}T{clock}"
+        for year in (0, 1, 1900, 2024)
+        for month in range(14)
+        for day in range(33)
+        for clock in ("23:59", "24:00")
+    ]
+    verdicts = evaluate(days.are_hours, [[good, other] for other in texts], "array<string>")
+    assert verdicts == evaluate(days.is_hour, texts)
+    lists = [[], [good, None], [f"{good},{good}"], [f"{good},{good}", None], [good, ""]]
+    assert evaluate(days.are_hours, lists, "array<string>") == [True, True, False, False, False]
+
+
 def test_the_calendar_of_a_week_in_which_the_clocks_change():
     week = [date(2025, 9, 1) + timedelta(offset) for offset in range(7)]
     labels = evaluate(days.weekday_label, week, "date")

@@ -42,6 +42,7 @@ def outcomes(request, spark, odd_lake, empty_lake):
 @pytest.mark.parametrize("name", STATED)
 def test_report_agrees_with_its_sql(outcomes, odd_lake, name):
     plan, rows = outcomes[name, odd_lake].result()
+    assert rows.num_rows
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
     assert_agrees_with_sql(rows, odd_lake, catalog.sql(name))
 

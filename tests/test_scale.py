@@ -89,6 +89,15 @@ def test_trips_are_scanned_once_for_the_columns_needed(spark, hot_lake, name, co
     assert re.findall(r"(\w+):", schema) == columns.split()
 
 
+@pytest.mark.parametrize(
+    "name", ["top_operators", "top_operators_by_province", "approx_heavy_operators"]
+)
+def test_totals_for_shares_come_from_the_same_shuffle(spark, hot_lake, name):
+    result = REPORTS[name](spark, hot_lake)
+    result.collect()
+    assert "ReusedExchange" in plan_of(result)
+
+
 def test_fact_rows_are_made_without_a_shuffle(spark, hot_lake):
     inputs = Inputs(spark, hot_lake)
     with overridden(spark, NO_AUTOMATIC_BROADCAST):

@@ -2,7 +2,9 @@
 
 import io
 import json
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from math import nan
 from urllib import error, request
 from urllib.parse import parse_qsl, urlparse
@@ -48,6 +50,20 @@ def test_days_are_rounded_half_even_as_decimals():
     ]
 
 
+def test_days_agree_with_decimal_arithmetic():
+    chance, documents, expected = random.Random(12), [], []
+    for number in range(2000):
+        day, decimals = date(2020, 1, 1) + timedelta(number), chance.choice([1, 1, 2, 9])
+        exact = [
+            round(Decimal(chance.uniform(-5, 40)), decimals) for _ in range(chance.choice([2, 24]))
+        ]
+        readings = list(map(float, exact))
+        documents.append(document(number, hourly(str(day), readings, readings)))
+        rounded = [round(it, 1) for it in (sum(exact) / len(exact), max(exact), min(exact))]
+        expected.append((day, *map(float, [*rounded, sum(exact)])))
+    assert_same_rows(weather.central_days(table("weather_docs", *documents)), expected, 1e-12)
+
+
 def test_unusable_documents_give_no_hours_and_are_reported():
     skipped_hour = {**hourly("2025-09-07", [1, 2]), "time": [None, "2025-09-07T00:30"]}
     unusable = [None, hourly("2025-01-01", []), {**GOOD, "precipitation": [0]}, hourly("x", [1])]
