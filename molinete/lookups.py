@@ -15,6 +15,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _BYTES_PER_ROW = 48
 _BYTES_PER_VALUE = 8
+_UNSIZED = ("string", "binary", "array", "map", "struct")
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """What a row of texts and fixed-width values takes in a join's hash table."""
+    """About what a row takes in a join's hash table. Lists and structs count as their text."""
     fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)).cast("bigint")
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    texts = [F.col(name).cast("string") for name, kind in rows.dtypes if kind.startswith(_UNSIZED)]
+    return sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), fixed)

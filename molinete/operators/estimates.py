@@ -173,6 +173,6 @@ def _resampled_impacts(provinces: DataFrame, resamples: int, seed: int) -> DataF
         .withColumn("resample", F.explode(F.sequence("start", last)))
         .withColumn("resample", F.xxhash64(F.lit(seed), PROVINCE, "resample"))
         .withColumn("draw_no", F.explode(F.sequence(F.lit(1), F.greatest("wet_days", "dry_days"))))
-        .groupBy(PROVINCE, "imp_lluvia", "resample")
+        .groupBy(PROVINCE, "imp_lluvia", "start", "resample")
         .agg(percent_change(mean_drawn("wet"), mean_drawn("dry")).alias("impact"))
     )

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from molinete.columns import DAY, LINE_DAY_KEY, MONTH, N_ROWS, OPERATOR, PASSENGERS, PROVISIONAL
 from molinete.functions.days import month_start
 from molinete.functions.measures import percent_change
-from molinete.lookups import Lookup, split_by_keys
+from molinete.lookups import split_by_keys
 from molinete.operators import demand
 from molinete.operators.ranking import latest
+from molinete.scratch import checkpoint_measured
 
 REVISION_ORDER = ("published_at", "revision_id")
 
@@ -72,13 +73,12 @@ def monthly_impact(line_demand: DataFrame, revisions: DataFrame) -> DataFrame:
 
     Records of a line and day that was never revised go straight into their month's sum.
     """
-    changes = Lookup.of(revision_entries(revisions))
-    concerned, others = split_by_keys(
-        reported_entries(line_demand), changes.rows, changes.n_rows, LINE_DAY_KEY
-    )
+    changes, found = checkpoint_measured(revision_entries(revisions), n=F.count("*"))
+    entries = reported_entries(line_demand)
+    concerned, others = split_by_keys(entries, changes, found["n"], LINE_DAY_KEY)
     revised, reported = F.col("revision")[PASSENGERS], F.col("reported")
     return (
-        reconcile(concerned.unionByName(changes.rows))
+        reconcile(concerned.unionByName(changes))
         .unionByName(others)
         .groupBy(month_start(F.col(DAY)).alias(MONTH), OPERATOR)
         .agg(

@@ -105,23 +105,27 @@ def top_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.top_operators(Inputs(spark, data_dir).coarse_demand(OPERATOR))
 
 
-def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sidebar's choices once the winter and Buenos Aires are selected."""
-    demand = Inputs(spark, data_dir).coarse_demand(DAY, *AREA)
-    return selection.options(demand, WINTER_IN_THE_CAPITAL)
+def filter_options(
+    spark: SparkSession, data_dir: str, chosen: Selection = WINTER_IN_THE_CAPITAL
+) -> DataFrame:
+    """The sidebar's choices after a selection, by default the winter in Buenos Aires."""
+    return selection.options(Inputs(spark, data_dir).coarse_demand(DAY, *AREA), chosen)
 
 
-def dashboard_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared records of the capital's winter."""
+def dashboard_slice(
+    spark: SparkSession, data_dir: str, chosen: Selection = WINTER_IN_THE_CAPITAL
+) -> DataFrame:
+    """The prepared records behind a selection, by default the capital's winter."""
     inputs = Inputs(spark, data_dir)
-    records = WINTER_IN_THE_CAPITAL.apply(serve_raw(inputs.trips()))
+    records = chosen.apply(serve_raw(inputs.trips()))
     with_days = with_weekdays(with_weather(records, Lookup.of(inputs.central_days())))
     return with_days.select(*SERVING_COLUMNS)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every number on the dashboard for the capital's winter."""
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, chosen: Selection = WINTER_IN_THE_CAPITAL
+) -> DataFrame:
+    """Every number on the dashboard for a selection, by default the capital's winter."""
     inputs = Inputs(spark, data_dir)
     demand = with_weather(inputs.fine_demand(*MART_KEY), Lookup.of(inputs.central_days()))
-    panels = Dashboard.of(demand.withColumnRenamed(PRECIPITATION, RAIN), WINTER_IN_THE_CAPITAL)
-    return panels.as_one_table()
+    return Dashboard.of(demand.withColumnRenamed(PRECIPITATION, RAIN), chosen).as_one_table()

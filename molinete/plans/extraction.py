@@ -11,6 +11,7 @@ from molinete.jobs.reporting import log_rejections
 from molinete.jobs.weather import build_site_weather
 from molinete.operators import cleaning, weather
 from molinete.plans.inputs import WEATHER_YEAR, Inputs, empty_input_allowed, stored
+from molinete.scratch import checkpoint
 from molinete.sources import trip_files, weather_documents, weather_responses
 from molinete.warehouse import Warehouse, schemas
 
@@ -19,7 +20,10 @@ log = logging.getLogger(__name__)
 
 def trip_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered CSV file's encoding, and whether it can be loaded or why not."""
-    return trip_files.validate(Inputs(spark, data_dir).trip_files().select("file_id", "content"))
+    files = Inputs(spark, data_dir).trip_files()
+    verdicts = checkpoint(trip_files.validate(files.select("file_id", "content")))
+    log_rejections("trip files", verdicts)
+    return verdicts
 
 
 def trip_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +53,9 @@ def weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each answer of the weather archive is usable, and which days it covers."""
-    return weather_responses.summarize(Inputs(spark, data_dir).parsed_responses())
+    verdicts = checkpoint(weather_responses.summarize(Inputs(spark, data_dir).parsed_responses()))
+    log_rejections("weather responses", verdicts)
+    return verdicts
 
 
 def site_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:

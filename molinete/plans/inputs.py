@@ -20,6 +20,7 @@ from molinete.warehouse import Table
 
 log = logging.getLogger(__name__)
 
+# The days for which weather is fetched and loaded, unless a job is given others.
 WEATHER_YEAR = Period(date(2025, 1, 1), date(2025, 12, 31))
 
 

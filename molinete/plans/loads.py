@@ -35,7 +35,7 @@ from molinete.warehouse import LoadMode, Table, Warehouse, schemas
 
 log = logging.getLogger(__name__)
 
-PROVINCE_RUN = LoadOptions(Period(date(2025, 1, 1), date(2025, 1, 7)), Cleaning("BUENOS AIRES"))
+FIRST_WEEK = Period(date(2025, 1, 1), date(2025, 1, 7))
 SECOND_HALF = date(2025, 7, 1)
 MONTHS_BEFORE_RESTART = 3
 PREVIEW_ROWS = 5
@@ -60,12 +60,16 @@ def fact_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(_with_fact_table(Inputs(spark, data_dir)).fact, schemas.FACT)
 
 
-def etl_province_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows of Buenos Aires alone, with the weather of the year's first week."""
-    inputs = Inputs(spark, data_dir)
-    log.info("province run: %s", count_outcomes(inputs.trips(), PROVINCE_RUN.cleaning))
-    rows = fact_load.fact_rows(inputs.trips(), inputs.central_days(), PROVINCE_RUN)
-    return rows.select(*FACT_COLUMNS)
+def etl_province_load(
+    spark: SparkSession,
+    data_dir: str,
+    province: str | None = "BUENOS AIRES",
+    weather_period: Period = FIRST_WEEK,
+) -> DataFrame:
+    """The fact rows of one province, by default Buenos Aires with the first week's weather."""
+    inputs, options = Inputs(spark, data_dir), LoadOptions(weather_period, Cleaning(province))
+    log.info("province run: %s", count_outcomes(inputs.trips(), options.cleaning))
+    return fact_load.fact_rows(inputs.trips(), inputs.central_days(), options).select(*FACT_COLUMNS)
 
 
 def fact_load_modes(spark: SparkSession, data_dir: str) -> DataFrame:

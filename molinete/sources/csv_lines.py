@@ -1,0 +1,98 @@
+"""The lines of CSV files that are read by many tasks.
+
+A row has the `file_name`, a `position` that orders the file's lines, the bytes of the `line`, and
+`is_utf8`, whether they are valid in that encoding.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from molinete.operators.ranking import GROUP_TOTAL, RUNNING, latest, rank_all
+from molinete.scratch import stage
+from molinete.sources.csv_dialect import leaves_quote_open
+
+_SPLIT = ["file_name", "split"]
+
+
+def read(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
+    """What lies between the line feeds of the files above a size."""
+    split = F.col("_metadata.file_block_start").alias("split")
+    return (
+        spark.read.text(path, lineSep="\n")
+        .where(F.col("_metadata.file_size") > larger_than)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.struct(split, F.monotonically_increasing_id().alias("id")).alias("position"),
+            F.col("value").cast("binary").alias("line"),
+            F.is_valid_utf8("value").alias("is_utf8"),
+        )
+    )
+
+
+def non_empty(lines: DataFrame) -> DataFrame:
+    """The lines that hold something, without their carriage returns."""
+    line = F.col("line")
+    cut = F.when(F.substring(line, -1, 1) == b"\r", F.substring(line, 1, F.length(line) - 1))
+    return lines.withColumn("line", cut.otherwise(line)).where(F.length(line) > 0)
+
+
+def ends_in_quotes(line: Column) -> Column:
+    return F.contains(line, F.lit(b'"')) & leaves_quote_open(F.decode(line, "ISO-8859-1"))
+
+
+def join_quoted(lines: DataFrame) -> DataFrame:
+    """Join the lines that a quoted field spans. If it never closes, only its first line stays."""
+    numbered = rank_all(_with_record_ends(lines), [F.col("position")], ["file_name"], "ends")
+    record_no = F.col(RUNNING) - F.col("ends")
+    part = F.struct("position", F.col("line").cast("string").alias("text"))
+    parts = F.sort_array(F.collect_list(F.when(record_no < F.col(GROUP_TOTAL), part)))
+    joined = F.when(F.size(parts) > 0, F.array_join(parts["text"], "\n").cast("binary"))
+    return (
+        numbered.groupBy("file_name", record_no)
+        .agg(
+            F.min("position").alias("position"),
+            joined.otherwise(F.min_by("line", "position")).alias("line"),
+            F.bool_and("is_utf8").alias("is_utf8"),
+        )
+        .select(*lines.columns)
+    )
+
+
+def _with_record_ends(lines: DataFrame) -> DataFrame:
+    """Add `ends`: 1 if no quote is open after a line, else 0.
+
+    A task cannot know whether its split starts inside quotes, so it follows both cases. A table
+    with a row per split then decides between them.
+    """
+    line = F.col("line")
+    cases = {
+        "split": F.col("position.split"),
+        "if_closed": ends_in_quotes(line),
+        "if_open": ends_in_quotes(F.concat(F.lit(b'"'), line)),
+    }
+    followed = stage(_chained(lines.withColumns(cases), _SPLIT))
+    splits = _chained(latest(followed.drop("line"), _SPLIT, ["position"]), ["file_name"])
+    before = F.lag("if_closed").over(Window.partitionBy("file_name").orderBy("position"))
+    still_open = F.when(F.col("starts_open"), F.col("if_open")).otherwise(F.col("if_closed"))
+    return followed.join(splits.select(*_SPLIT, before.alias("starts_open")), _SPLIT).select(
+        *lines.columns, (~still_open).cast("int").alias("ends")
+    )
+
+
+def _chained(steps: DataFrame, keys: list[str]) -> DataFrame:
+    """Make `if_closed` and `if_open` count from the first step of each key.
+
+    They say whether a quote is open after a step, if one was closed or open before it. Where they
+    agree the past is irrelevant; from the last such step on, only the reversals need counting.
+    """
+    so_far = Window.partitionBy(*keys).orderBy("position")
+    if_closed, if_open, odd = F.col("if_closed"), F.col("if_open"), F.col("odd")
+    settled = F.last(F.when(if_closed == if_open, if_closed != odd), ignorenulls=True).over(so_far)
+    outcomes = {
+        name: F.coalesce(settled, F.lit(open_at_first)) != odd
+        for name, open_at_first in (("if_closed", False), ("if_open", True))
+    }
+    reversals = F.count_if(if_closed & ~if_open).over(so_far)
+    return steps.withColumn("odd", reversals % 2 == 1).withColumns(outcomes).drop("odd")

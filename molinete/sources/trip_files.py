@@ -36,6 +36,12 @@ class Delivery:
     def rejected(self) -> DataFrame:
         return self.verdicts.where(~is_ok())
 
+    def union(self, other: Delivery) -> Delivery:
+        return Delivery(
+            self.verdicts.unionByName(other.verdicts),
+            self.records.unionByName(other.records, allowMissingColumns=True),
+        )
+
 
 def validate(files: DataFrame) -> DataFrame:
     """A row per file with its `encoding`, `status` and `n_records`.

@@ -1,20 +1,22 @@
 """Trip deliveries as CSV files on a file system, of any size.
 
-Small files are read whole. Large ones are split over many tasks line by line, under the same rules
-but one: a quoted field cannot span lines there, and such a file is rejected as 'bad_quote'.
+Small files are read whole. Large ones are split over many tasks line by line, under the same rules.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molinete.columns import QUANTITY
 from molinete.errors import opening
 from molinete.frames import with_computed
-from molinete.lookups import Lookup
+from molinete.lookups import Lookup, split_by_keys
 from molinete.scratch import checkpoint, stage
-from molinete.sources import csv_dialect as dialect, trip_files
+from molinete.sources import csv_dialect as dialect
+from molinete.sources import csv_lines, trip_files
 from molinete.sources.status import STATUS, is_ok
 from molinete.sources.trip_files import Delivery
 
@@ -29,32 +31,14 @@ def read_folder(
         files = spark.read.format("binaryFile").load(path)
     file_name = F.col("_metadata.file_path").alias("file_name")
     is_large = F.col("length") > whole_file_bytes
-    small = trip_files.read_delivery(files.where(~is_large).select(file_name, "content"))
-    large_files = files.where(is_large).select(file_name)
-    if large_files.isEmpty():
-        return small
-    large = _read_by_line(_lines(spark, path, whole_file_bytes), large_files)
-    return Delivery(
-        small.verdicts.unionByName(large.verdicts),
-        small.records.unionByName(large.records, allowMissingColumns=True),
-    )
-
-
-def _lines(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
-    """The bytes of every non-empty line, with a `position` that orders a file's lines."""
-    raw = F.col("value").cast("binary")
-    line = F.when(F.substring(raw, -1, 1) == F.lit(b"\r"), F.substring(raw, 1, F.length(raw) - 1))
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("id"))
-    return (
-        spark.read.text(path, lineSep="\n")
-        .where(F.col("_metadata.file_size") > larger_than)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            position.alias("position"),
-            line.otherwise(raw).alias("line"),
-        )
-        .where(F.length("line") > 0)
-    )
+    n_files, n_large = files.agg(F.count("*"), F.count_if(is_large)).first()
+    parts = []
+    if n_large:
+        lines = csv_lines.read(spark, path, whole_file_bytes)
+        parts.append(_read_by_line(lines, files.where(is_large).select(file_name)))
+    if n_large < n_files or not parts:
+        parts.append(trip_files.read_delivery(files.where(~is_large).select(file_name, "content")))
+    return reduce(Delivery.union, parts)
 
 
 def _heads(lines: DataFrame) -> DataFrame:
@@ -62,19 +46,31 @@ def _heads(lines: DataFrame) -> DataFrame:
     heads = (
         lines.groupBy("file_name")
         .agg(
-            F.bool_and(F.is_valid_utf8(F.col("line").cast("string"))).alias("is_utf8"),
+            F.bool_and("is_utf8").alias("is_utf8"),
             F.min_by("line", "position").alias("first_line"),
+            F.bool_or(csv_lines.ends_in_quotes(F.col("line"))).alias("open_quote"),
         )
         .withColumn("encoding", dialect.encoding_of(F.col("is_utf8")))
     )
     header = dialect.header_names(dialect.decode(F.col("first_line"), F.col("encoding")))
-    return with_computed(heads, header=header).select(
-        "file_name", "encoding", "header", dialect.layout_of(F.col("header")).alias("layout")
-    )
+    described = with_computed(heads, header=header).drop("first_line", "is_utf8")
+    return described.withColumn("layout", dialect.layout_of(F.col("header")))
 
 
-def _read_by_line(lines: DataFrame, files: DataFrame) -> Delivery:
+def _whole_lines(pieces: DataFrame) -> tuple[DataFrame, Lookup]:
+    """The lines and their `_heads`. Only files with a line break inside quotes are shuffled."""
+    lines = csv_lines.non_empty(pieces)
     heads = Lookup.of(_heads(lines))
+    quoted = heads.rows.where(F.col("open_quote"))
+    if quoted.isEmpty():
+        return lines, heads
+    broken, intact = split_by_keys(pieces, quoted, quoted.count(), ["file_name"])
+    lines = csv_lines.non_empty(stage(csv_lines.join_quoted(broken)).unionByName(intact))
+    return lines, Lookup.of(_heads(lines))
+
+
+def _read_by_line(pieces: DataFrame, files: DataFrame) -> Delivery:
+    lines, heads = _whole_lines(pieces)
     text, fields, layout = F.col("text"), F.col("fields"), F.col("layout")
     split = lines.join(heads.for_join(), "file_name")
     split = with_computed(split, text=dialect.decode(F.col("line"), F.col("encoding")))
@@ -82,7 +78,6 @@ def _read_by_line(lines: DataFrame, files: DataFrame) -> Delivery:
         with_computed(split, fields=dialect.split_fields(text)).select(
             "file_name",
             "position",
-            dialect.leaves_quote_open(text).alias("open_quote"),
             (F.size(fields) > F.size("header")).alias("long_row"),
             dialect.is_bad_quantity(dialect.value_at(fields, layout[QUANTITY])).alias("wordy"),
             *dialect.record_columns(fields, layout),
@@ -103,7 +98,6 @@ def _verdicts(files: DataFrame, staged: DataFrame, heads: DataFrame) -> DataFram
     faults = staged.groupBy("file_name").agg(
         F.min("position").alias("header_position"),
         (F.count("*") - 1).alias("n_lines"),
-        F.bool_or("open_quote").alias("open_quote"),
         F.bool_or("long_row").alias("long_row"),
         # The header has a word where the quantity belongs; no other line may.
         (F.count_if("wordy") > 1).alias("bad_quantity"),

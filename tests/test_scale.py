@@ -134,7 +134,9 @@ def test_only_rows_with_changed_keys_are_set_apart_for_a_shuffle(spark):
 def test_a_lookup_is_broadcast_only_if_its_text_fits(spark):
     keys = frame("name string", [("a",)])
     short, long = (Lookup.of(frame("name string", [("a" * length,)])) for length in (1, 2000))
+    listed = Lookup.of(frame("name string, notes array<string>", [("a", ["b"] * 2000)]))
     with overridden(spark, {**NO_AUTOMATIC_BROADCAST, BROADCAST_LIMIT_SETTING: "1000"}):
+        assert "Broadcast" not in plan_of(keys.join(listed.for_join(), "name"))
         assert "Broadcast" in plan_of(keys.join(short.for_join(), "name"))
         assert "Broadcast" not in plan_of(keys.join(long.for_join(), "name"))
 

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from molinete.columns import RAW_TRIP_COLUMNS
 from molinete.errors import BadInput
 from molinete.plans import extraction
 from molinete.session import overridden
@@ -45,6 +46,17 @@ RECORDS = [
 ]
 
 
+def in_splits_of(n_bytes):
+    return {
+        "spark.sql.files.maxPartitionBytes": str(n_bytes),
+        "spark.sql.files.maxPartitionNum": "8",
+    }
+
+
+def with_short_names(verdicts):
+    return verdicts.withColumn("file_name", F.substring_index("file_name", "/", -1))
+
+
 def assert_read_like_python(spark, lake):
     read = {
         file["file_id"]: plain.read_trip_file(file["content"])
@@ -70,18 +82,37 @@ def test_deliveries_are_read_like_python_reads_them(spark, request, lake):
     assert_read_like_python(spark, request.getfixturevalue(lake))
 
 
-def test_random_files_are_read_like_python_reads_them(spark, tmp_path):
+def random_contents(n_files, max_pieces):
     chance = random.Random(3)
     headers = [f"{SHORT}\n", f"{HEADER}\r\n", '"dia_transporte";"li\nnea";linea\n', ""]
     pieces = ['"', '""', ";", ";", "\n", "\r\n", "7", "1.5", "NA", "ñ", " "]
     texts = [
-        chance.choice(headers) + "".join(chance.choices(pieces, k=chance.randrange(14)))
-        for _ in range(3000)
-    ]
-    files = [
-        trip_file(number, text.encode(chance.choice(["utf-8", "utf-8-sig", "latin1"])))
-        for number, text in enumerate(texts)
+        chance.choice(headers) + "".join(chance.choices(pieces, k=chance.randrange(max_pieces)))
+        for _ in range(n_files)
     ]
+    return [text.encode(chance.choice(["utf-8", "utf-8-sig", "latin1"])) for text in texts]
+
+
+def test_random_files_are_read_alike_in_splits_of_a_few_bytes(spark, tmp_path):
+    contents = [content for content in random_contents(300, max_pieces=50) if content]
+    for number, content in enumerate(contents):
+        (tmp_path / str(number)).write_bytes(content)
+    with overridden(spark, in_splits_of(12)):
+        delivery = read_folder(spark, str(tmp_path), whole_file_bytes=0)
+    read = [plain.read_trip_file(content) for content in contents]
+    assert_same_rows(
+        with_short_names(delivery.verdicts),
+        [(str(key), it.encoding, it.status, len(it.records)) for key, it in enumerate(read)],
+    )
+    assert delivery.records.columns == [*RAW_TRIP_COLUMNS, "li\nnea"]
+    assert_same_rows(
+        delivery.records.select(*RAW_TRIP_COLUMNS),
+        [record.values() for file in read for record in file.records],
+    )
+
+
+def test_random_files_are_read_like_python_reads_them(spark, tmp_path):
+    files = [trip_file(*numbered) for numbered in enumerate(random_contents(3000, max_pieces=14))]
     assert len(assert_read_like_python(spark, write_lake(tmp_path, trip_files=files))) == 6
 
 
@@ -98,9 +129,9 @@ def test_files_on_disk_get_the_same_verdicts_however_they_are_split(
 ):
     for name, (content, *_) in FILES.items():
         (tmp_path / name).write_bytes(content)
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+    with overridden(spark, in_splits_of(40)):
         delivery = read_folder(spark, str(tmp_path), whole_file_bytes)
-    verdicts = delivery.verdicts.withColumn("file_name", F.substring_index("file_name", "/", -1))
+    verdicts = with_short_names(delivery.verdicts)
     assert_same_rows(verdicts, [(name, *verdict) for name, (_, *verdict) in FILES.items()])
     assert_same_rows(delivery.records.select("dia_transporte", "provincia", "cantidad"), RECORDS)
 
