@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from molinete.columns import DAY, LINE_KEY, PASSENGERS
 from molinete.errors import NotConverged
 from molinete.models import presence
+from molinete.operators.graph import NODE, ROOT, with_component
 from molinete.scratch import checkpoint
 
 Product = Callable[[np.ndarray], np.ndarray]
@@ -45,17 +46,12 @@ def demand_index(line_days: DataFrame, max_matrix_days: int = MAX_MATRIX_DAYS) -
         .agg(F.collect_list(F.struct("day_no", "log")).alias("totals"), F.avg("log").alias("mean"))
         .drop(*LINE_KEY)
     )
-    days = (
-        lines.select("mean", F.inline("totals"))
-        .groupBy("day_no")
-        .agg(F.count("*").alias("n_lines"), F.sum(F.col("log") - F.col("mean")).alias("centred"))
-        .toArrow()
-        .sort_by("day_no")
-    )
-    calendar, n_lines, centred = (column.to_numpy() for column in days.columns)
+    days = _days(lines).toArrow().sort_by("day_no")
+    calendar, n_lines, centred, roots = (column.to_numpy() for column in days.columns)
     present = lines.select(F.col("totals.day_no").alias("days"))
     overlap = _overlap_product(present, calendar, max_matrix_days)
-    effects = _solve(lambda vector: n_lines * vector - overlap(vector), centred, n_lines)
+    sets = np.unique(roots, return_inverse=True)[1]
+    effects = _solve(lambda vector: n_lines * vector - overlap(vector), centred, n_lines, sets)
     index = {
         DAY: days["day_no"].cast(pa.date32()),
         "n_lines": n_lines,
@@ -64,6 +60,21 @@ def demand_index(line_days: DataFrame, max_matrix_days: int = MAX_MATRIX_DAYS) -
     return line_days.sparkSession.createDataFrame(pa.table(index))
 
 
+def _days(lines: DataFrame) -> DataFrame:
+    """Per day: `n_lines`, the sum of `centred` logarithms, and the `root` of its connected set."""
+    totals = lines.select("mean", F.array_min("totals.day_no").alias(ROOT), "totals")
+    totals = totals.select("mean", ROOT, F.inline("totals"))
+    by_first_day = checkpoint(
+        totals.groupBy("day_no", ROOT).agg(
+            F.count("*").alias("n_lines"), F.sum(F.col("log") - F.col("mean")).alias("centred")
+        )
+    )
+    days = by_first_day.groupBy("day_no").agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("centred").alias("centred")
+    )
+    return with_component(days, "day_no", by_first_day.withColumnRenamed("day_no", NODE))
+
+
 def _overlap_product(present: DataFrame, calendar: np.ndarray, max_matrix_days: int) -> Product:
     if len(calendar) <= max_matrix_days:
         return _sum_over_tasks(present, partial(presence.overlap_matrix, calendar=calendar)).dot
@@ -86,18 +97,27 @@ def _sum_over_tasks(present: DataFrame, task: Callable) -> np.ndarray:
     return np.array([values.toArray() for _, values in sorted(rows)])
 
 
-def _solve(multiply: Product, target: np.ndarray, n_lines: np.ndarray) -> np.ndarray:
-    """Conjugate gradients.
+def _solve(
+    multiply: Product, target: np.ndarray, n_lines: np.ndarray, sets: np.ndarray
+) -> np.ndarray:
+    """Conjugate gradients, with each day's equation scaled by its number of lines.
 
-    The equations leave a constant free in each connected set of days. Starting from zero, no step
-    ever has a part in those directions, so the effects average zero in every set by themselves.
+    The equations leave a constant free in each connected set of days, so a set's residuals must
+    add up to zero. What rounding adds is taken out at every step, since no solution could remove
+    it. In the end the constant is chosen so that the set's effects average zero.
     """
-    solution, residual, direction = np.zeros(len(target)), target, target
+
+    def without_set_totals(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return values - weights * (np.bincount(sets, values) / np.bincount(sets, weights))[sets]
+
+    solution, residual = np.zeros(len(target)), without_set_totals(target, n_lines)
+    direction = residual / n_lines
     for _ in range(10 * len(target) + 1):
         if np.all(np.abs(residual) <= _MEAN_RESIDUAL * n_lines):
-            return solution
-        response, squared = multiply(direction), residual @ residual
-        step = squared / (direction @ response)
-        solution, residual = solution + step * direction, residual - step * response
-        direction = residual + (residual @ residual / squared) * direction
+            return without_set_totals(solution, np.ones(len(target)))
+        response, size = multiply(direction), residual @ (residual / n_lines)
+        step = size / (direction @ response)
+        solution = solution + step * direction
+        residual = without_set_totals(residual - step * response, n_lines)
+        direction = residual / n_lines + residual @ (residual / n_lines) / size * direction
     raise NotConverged("the day effects did not settle")

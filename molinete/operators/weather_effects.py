@@ -23,7 +23,7 @@ from molinete.functions.measures import percent_change
 from molinete.operators import kpis
 from molinete.operators.demand import totals, with_known_mode
 from molinete.operators.kpis import HeatRule
-from molinete.operators.series import WEEK, by_day
+from molinete.operators.series import WEEK
 
 SERIES = (PROVINCE, MODE)
 MIN_CORRELATED_DAYS = 3
@@ -77,16 +77,11 @@ def matched_rain_impact(demand: DataFrame, conditions: DataFrame) -> DataFrame:
 
 
 def heat_spells(conditions: DataFrame, degrees: float = HeatRule.degrees) -> DataFrame:
-    """The runs of consecutive days that reach `degrees`, each with its `peak`.
-
-    Along a run, the date and the count of hot days rise together. The window that counts them
-    sees only the weather calendar, which does not grow with the trips.
-    """
-    run = F.date_sub(DAY, F.row_number().over(by_day([])))
+    """The runs of consecutive days that reach `degrees`, each with its `peak`."""
+    run = F.session_window(F.col(DAY).cast("timestamp_ntz"), "25 hours").alias("run")
     return (
         conditions.where(F.col(TEMP_MAX) >= degrees)
-        .withColumn("run", run)
-        .groupBy("run")
+        .groupBy(run)
         .agg(
             F.min(DAY).alias("first_day"),
             F.max(DAY).alias("last_day"),

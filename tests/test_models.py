@@ -60,6 +60,21 @@ def test_the_demand_index_of_steady_lines_is_flat():
     assert list(levels) == pytest.approx([100] * 68)
 
 
+def test_a_day_with_one_line_is_fitted_beside_days_with_very_many(spark):
+    many = spark.range(600_000).selectExpr(
+        "'El Sol'",
+        "string(id div 3)",
+        f"date_add(date'{DAYS[0]}', int(id % 3))",
+        "(id div 3 + 1) * (id % 3 + 1)",
+    )
+    rows = frame(LINE_DAYS, line("0", [4], DAYS[3:])).union(many)
+    expected = [
+        (day, n_lines, 100 * factor / 24**0.25)
+        for day, n_lines, factor in zip(DAYS, [200_000] * 3 + [1], [1, 2, 3, 4])
+    ]
+    assert_same_rows(day_effects.demand_index(rows), expected)
+
+
 def test_the_demand_index_leaves_no_residual_on_any_day(spark, medium_lake, totals):
     index = lines.demand_index(spark, medium_lake).toPandas()
     kept = totals[totals.pasajeros > 0].merge(index, on=DAY, how="outer")
