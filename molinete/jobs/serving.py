@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from molinete.columns import (
     DAY,
+    FACT_COLUMNS,
     JURISDICTION,
     MODE,
     N_ROWS,
@@ -43,7 +44,7 @@ def build_serving(warehouse: Warehouse) -> int:
 def prepare(warehouse: Warehouse) -> None:
     """Bring the serving table and the mart up to date with the fact table."""
     build_serving(warehouse)
-    prepared = demand.of_records(warehouse.serving.read())
+    prepared = demand.of_records(warehouse.serving.read().select(*FACT_COLUMNS))
     build_mart(prepared.withColumnRenamed(PRECIPITATION, RAIN), prepared, warehouse.mart)
 
 

@@ -65,7 +65,7 @@ def backtest(
 
 
 def _last_day(line_days: DataFrame) -> Column:
-    return F.lit(line_days.agg(F.max(DAY)).first()[0]).cast("date")
+    return F.lit(line_days.agg(F.max(DAY).cast("string")).first()[0]).cast("date")
 
 
 def estimate_lost_counts(

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -16,7 +17,8 @@ class Period:
     last: date
 
     def contains(self, day: Column) -> Column:
-        return day.between(self.first, self.last)
+        """The ends go as text, because PySpark cannot pass a mistyped year such as 25."""
+        return day.between(*[F.lit(str(end)).cast("date") for end in (self.first, self.last)])
 
     def touches_month(self, month_start: date) -> bool:
         return self.first.replace(day=1) <= month_start <= self.last

@@ -128,7 +128,10 @@ def layout_of(header: Column) -> Column:
 
     def entry(name: Column, position: Column) -> Column:
         unnamed = F.concat(F.lit("unnamed: "), position.cast("string"))
-        label = F.when(name == "", unnamed).otherwise(name)
+        # Should another column be called that, a label longer than all names is still free.
+        longer = F.rpad(unnamed, F.array_max(F.transform(header, F.length)) + 1, "_")
+        free = F.when(F.array_contains(header, unnamed), longer).otherwise(unnamed)
+        label = F.when(name == "", free).otherwise(name)
         return F.struct(label.alias("name"), position.alias("position"))
 
     others = F.filter(F.transform(header, entry), lambda it: ~it["name"].isin(*RAW_TRIP_COLUMNS))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molinete.columns import QUANTITY, RAW_TRIP_COLUMNS
-from molinete.errors import BadInput
 from molinete.frames import with_computed
 from molinete.scratch import stage
 from molinete.sources import csv_dialect as dialect
@@ -20,7 +19,8 @@ from molinete.sources.csv_dialect import EXTRAS
 from molinete.sources.status import STATUS, is_ok
 
 VERDICT_COLUMNS = ("encoding", STATUS, "n_records")
-MAX_EXTRA_COLUMNS = 1000
+MAX_EXTRA_COLUMNS = 200
+FURTHER_COLUMNS = "further_columns"
 
 
 @dataclass(frozen=True)
@@ -63,22 +63,24 @@ def read_delivery(files: DataFrame) -> Delivery:
     described = [*_identity(files), *VERDICT_COLUMNS]
     staged = stage(_lines(_parse(files), described))
     first_lines = staged.where(F.col("record_no").isNull() | (F.col("record_no") == 1))
-    names = extra_names(first_lines.select(F.explode(f"{EXTRAS}.name")))
+    names = first_lines.select(F.explode(f"{EXTRAS}.name").alias("name"))
     return Delivery(first_lines.select(*described), with_extras(staged.where(is_ok()), names))
 
 
-def extra_names(names: DataFrame) -> list[str]:
-    """The distinct values of a one-column frame of unknown header names, in order."""
-    found = names.distinct().take(MAX_EXTRA_COLUMNS + 1)
-    if len(found) > MAX_EXTRA_COLUMNS:
-        raise BadInput(f"over {MAX_EXTRA_COLUMNS} unknown columns are too many for one table")
-    return sorted(name for (name,) in found)
-
+def with_extras(records: DataFrame, names: DataFrame) -> DataFrame:
+    """The nine trip columns, then a text column for each unknown `name`.
 
-def with_extras(records: DataFrame, names: list[str]) -> DataFrame:
-    """The nine trip columns, then a text column for each unknown name."""
+    No file can make the table arbitrarily wide: beyond `MAX_EXTRA_COLUMNS`, the names that sort
+    last share the map `further_columns`.
+    """
+    found = names.distinct().orderBy("name").take(MAX_EXTRA_COLUMNS + 1)
     by_name = F.map_from_entries(EXTRAS)
-    return records.select(*RAW_TRIP_COLUMNS, *[by_name[name].alias(name) for name in names])
+    columns = {name: by_name[name] for (name,) in found[:MAX_EXTRA_COLUMNS]}
+    if len(found) > MAX_EXTRA_COLUMNS:
+        own = [name for name in columns if name != FURTHER_COLUMNS]
+        columns[FURTHER_COLUMNS] = F.map_filter(by_name, lambda name, _: ~name.isin(own))
+    named = [column.alias(name) for name, column in columns.items()]
+    return records.select(*RAW_TRIP_COLUMNS, *named)
 
 
 def _identity(files: DataFrame) -> list[str]:

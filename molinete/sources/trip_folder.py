@@ -85,7 +85,7 @@ def _read_by_line(pieces: DataFrame, files: DataFrame) -> Delivery:
     )
     verdicts = checkpoint(_verdicts(files, staged, heads.rows))
     accepted = verdicts.where(is_ok())
-    names = trip_files.extra_names(accepted.select(F.explode(layout[dialect.EXTRAS]["name"])))
+    names = accepted.select(F.explode(layout[dialect.EXTRAS]["name"]).alias("name"))
     headers = Lookup.of(accepted.select("file_name", "header_position")).for_join()
     records = staged.join(headers, "file_name").where(F.col("position") > F.col("header_position"))
     return Delivery(

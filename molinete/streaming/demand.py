@@ -112,7 +112,7 @@ class LiveLeaderboard(LiveTable):
         changes, found = checkpoint_measured(weekly, weeks=F.collect_set(WEEK_START))
         self._sums.merge(changes, _WEEK_KEY, self._add_up, batch)
         weeks = found["weeks"]
-        changed = F.col(WEEK_START).isin(weeks)
+        changed = F.col(WEEK_START).cast("string").isin([str(week) for week in weeks])
         sums = self._sums.read(Period(min(weeks), max(weeks)) if weeks else None)
         board = market.leaderboard(sums.where(changed), [WEEK_START])
         if self.table.exists():

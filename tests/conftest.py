@@ -42,7 +42,7 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def medium_lake(data_dir: Path) -> str:
-    """Some two hundred lines: enough to judge a model or an estimate by."""
+    """Some two hundred lines: enough to measure the error of a model or an estimate."""
     return str(data_dir / "sf0.01")
 
 

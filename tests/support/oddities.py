@@ -24,13 +24,13 @@ _NAMES = (
 )
 _COLUMNS = ("nombre_empresa", "linea", "tipo_transporte", "jurisdiccion", "provincia", "municipio")
 _NO_DAYS = (None, "", "31/02/2025", "2025-01-06", " 6/1/2025", "6/1/25", "6 /01/2025", "ayer")
-_FAR_DAYS = ("29/2/2024", "31/12/1969", "1/1/1970", "31/12/2999")
+_FAR_DAYS = ("29/2/2024", "31/12/1969", "1/1/1970", "1/1/0025", "10/10/1582", "31/12/9999")
 
 ODD_ROWS = {
     "trips": [
         *[trip("15/07/2025", **{column: name}) for column in _COLUMNS for name in _NAMES],
         trip("16/07/2025", None, **dict.fromkeys(_COLUMNS)),
-        *[trip(day) for day in (*_NO_DAYS, *_FAR_DAYS)],
+        *[trip(day) for day in (*_NO_DAYS, *_FAR_DAYS * 3)],
         *[trip("7/1/2025", count) for count in (None, nan, inf, -inf, 0.9, -1.9, -500.0, 3e9)],
         *[trip("08/01/2025", 7.0)] * 500,
         *[trip(nombre_empresa=name, provincia="EMPATE") for name in ("b", "a", "Á", "Z")],
@@ -46,6 +46,7 @@ ODD_ROWS = {
         revision(_ID + 4, datetime(2025, 12, 1), tipo_transporte="LANCHA"),
         revision(_ID + 5, _NOON, day="5/5/2023", **dict.fromkeys(_COLUMNS)),
         revision(_ID + 6, _NOON, day="30/02/2025"),
+        *[revision(_ID + number, _NOON, day=day) for number, day in enumerate(_FAR_DAYS * 3, 10)],
     ],
     "trip_files": [
         trip_file(_ID, None),
@@ -53,6 +54,7 @@ ODD_ROWS = {
         trip_file(_ID + 2, f'{HEADER}\n6/1/2025;"abierta'),
         *[trip_file(_ID + n, f"{HEADER};Nota.1\n6/1/2025;ÑU;;;;;;1.5;;x") for n in (3, 4)],
         trip_file(_ID + 5, "cantidad;dia_transporte;provincia\r\n2;7/1/2025;Río".encode("latin1")),
+        trip_file(_ID + 6, ";Unnamed: 0;DIA_TRANSPORTE\n0;0;8/1/2025"),
     ],
     "weather_docs": [
         document(_ID, None),

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import math
 import re
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 from itertools import groupby
 from typing import NamedTuple
 
 from molinete.columns import RAW_TRIP_COLUMNS
 from molinete.sources.csv_dialect import MISSING_TOKENS
+from molinete.sources.weather_documents import LISTS
 
 _NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?", re.ASCII | re.IGNORECASE)
 _LAST_LINE = "the end"
@@ -93,6 +95,31 @@ def _record(fields: dict[str, str]) -> dict:
     return {name: present.get(name) for name in RAW_TRIP_COLUMNS}
 
 
+def body_status(body: str) -> str:
+    try:
+        document = json.loads(body, parse_constant=int)
+    except ValueError:
+        return "bad_json"
+    if not isinstance(document, dict):
+        return "bad_json"
+    hourly = document.get("hourly")
+    lists = [hourly.get(name) for name in LISTS] if isinstance(hourly, dict) else [None]
+    if not all(isinstance(values, list) for values in lists) or not any(lists):
+        return "no_hourly"
+    if len(set(map(len, lists))) > 1:
+        return "unequal_lists"
+    numeric = all(type(value) in (int, float, type(None)) for value in lists[1] + lists[2])
+    timed = all(time is None or _is_hour(time) for time in lists[0])
+    return "ok" if numeric and timed else "bad_value"
+
+
+def _is_hour(time: object) -> bool:
+    try:
+        return len(time) == 16 and datetime.fromisoformat(time).isoformat("T", "minutes") == time
+    except (TypeError, ValueError):
+        return False
+
+
 def components(nodes: Iterable, links: Iterable[tuple]) -> dict[object, frozenset]:
     """Each node with all that it is connected to."""
     group_of = {node: frozenset([node]) for node in nodes}

@@ -93,6 +93,17 @@ def test_a_load_fetches_its_own_weather_once(warehouse):
     assert tuples(warehouse.fact.read().select("ramal", "temp_max")) == [("norte", 20.0)]
 
 
+def test_unknown_columns_reach_the_serving_table_whatever_their_names(warehouse):
+    names = ["a`b", "*", "x.y z", "status", "count", "site_id", "pasajeros", "lluvia", "temp_max"]
+    content = f"dia_transporte;cantidad;{';'.join(names)}\n6/1/2025;5;{';'.join(names)}"
+    delivery = read_delivery(table("trip_files", trip_file(1, content)))
+    fact_load.load_fact(delivery.records, weather_of(MONDAY), warehouse.fact)
+    serving.prepare(warehouse)
+    stored = warehouse.serving.read().first().asDict()
+    assert [stored[name] for name in (*names[:-1], "temp_max_input")] == names
+    assert tuples(warehouse.mart.read().select("pasajeros", "lluvia", "temp_max")) == [(5, 0, 20)]
+
+
 def test_each_month_of_arrivals_is_appended_once(warehouse):
     arrivals = [(1, "6/1/2025"), (2, "ayer"), (3, "6/1/2025"), (3, "1/3/2025"), (4, "1/4/2025")]
     trips = table("trips", *[trip(day, received_at=datetime(2025, at, 9)) for at, day in arrivals])

@@ -155,3 +155,11 @@ def test_unknown_columns_of_accepted_files_are_kept():
         [(1.0, "norte", None), (2.0, None, "nota")],
     )
     assert_same_rows(delivery.rejected().select("file_id", "status"), [(2, "bad_quantity")])
+
+
+def test_a_file_with_very_many_columns_loses_none():
+    names = [f"c{number:04d}" for number in range(1500)]
+    content = f"dia_transporte;{';'.join(names)}\n1/1/2025;{';'.join(names)}"
+    record = trip_files.read_delivery(table("trip_files", trip_file(1, content))).records.first()
+    assert list(record[9:-1]) == names[: trip_files.MAX_EXTRA_COLUMNS]
+    assert record.further_columns == {name: name for name in names[trip_files.MAX_EXTRA_COLUMNS :]}

@@ -3,6 +3,7 @@
 import io
 import json
 import random
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from math import nan
@@ -17,6 +18,7 @@ from molinete.operators import weather
 from molinete.period import Period
 from molinete.sources import weather_documents, weather_responses, web
 from molinete.sources.weather_archive import WeatherArchive
+from tests.support import plain
 from tests.support.archive import ADDRESS, archive_that_fails_at
 from tests.support.lakes import document, hourly, response, site, table
 from tests.support.rows import assert_same_rows, tuples
@@ -111,6 +113,25 @@ def test_a_body_gets_the_first_fault_that_applies():
     assert [(expected[number][0], status) for number, status in found] == expected
 
 
+def test_randomly_damaged_bodies_get_the_status_that_python_gives_them():
+    chance = random.Random(13)
+    tokens = re.findall(r'"[^"]*"|[\w.]+|\S', json.dumps({"x": [1, {}], "hourly": GOOD, "y": "z"}))
+    others = [*'{}[]:,"\\ \n-', "", "null", "true", "1e3", "01", "[]", "{}", '"a"', '""', "[[1]]"]
+
+    def damaged():
+        changed = list(tokens)
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randrange(len(changed) + 1)
+            changed[at : at + chance.choice([0, 1, 1, 2, 5])] = [chance.choice(others)]
+        return "".join(changed)
+
+    bodies = [damaged() for _ in range(10_000)]
+    parsed = parse(*[response(number, body=body) for number, body in enumerate(bodies)])
+    found = {bodies[at]: status for at, status in tuples(parsed.select("response_id", "status"))}
+    assert found == {body: plain.body_status(body) for body in bodies}
+    assert len(set(found.values())) == 5
+
+
 def test_failed_requests_are_judged_before_their_bodies():
     parsed = parse(
         response(1, GOOD, http_status=None),
