@@ -17,6 +17,7 @@ WEEKDAY_LABELS = (
     "6-Sábado",
     "7-Domingo",
 )
+WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 WEEKDAY_COLUMNS = ("lunes", "martes", "miercoles", "jueves", "viernes", "sabado", "domingo")
 SATURDAY = 5
 
@@ -94,7 +95,7 @@ def week_start(day: Column) -> Column:
 
 def weekday_name(day: Column) -> Column:
     """The English name, such as 'Monday'."""
-    return F.date_format(day.cast("timestamp_ntz"), "EEEE")
+    return F.lit(list(WEEKDAY_NAMES))[F.weekday(day)]
 
 
 def weekday_label(day: Column) -> Column:
