@@ -61,13 +61,15 @@ def demand_index(line_days: DataFrame, max_matrix_days: int = MAX_MATRIX_DAYS) -
 
 
 def _days(lines: DataFrame) -> DataFrame:
-    """Per day: `n_lines`, the sum of `centred` logarithms, and the `root` of its connected set."""
-    totals = lines.select("mean", F.array_min("totals.day_no").alias(ROOT), "totals")
-    totals = totals.select("mean", ROOT, F.inline("totals"))
+    """Per day: `n_lines`, the sum of `centred` logarithms, and the `root` of its connected set.
+
+    A line connects each of its days to its first.
+    """
     by_first_day = checkpoint(
-        totals.groupBy("day_no", ROOT).agg(
-            F.count("*").alias("n_lines"), F.sum(F.col("log") - F.col("mean")).alias("centred")
-        )
+        lines.withColumn(ROOT, F.array_min("totals.day_no"))
+        .select("mean", ROOT, F.inline("totals"))
+        .groupBy("day_no", ROOT)
+        .agg(F.count("*").alias("n_lines"), F.sum(F.col("log") - F.col("mean")).alias("centred"))
     )
     days = by_first_day.groupBy("day_no").agg(
         F.sum("n_lines").alias("n_lines"), F.sum("centred").alias("centred")

@@ -35,7 +35,8 @@ class LiveDailyMart(LiveTable):
         return stream.select(*_DAY_KEY, QUANTITY)
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.merge(demand.coarse(rows, *_DAY_KEY), _DAY_KEY, self._add_up, batch)
+        """Whole days are merged, so their rows agree even if a restart brought newer weather."""
+        self.table.merge(demand.coarse(rows, *_DAY_KEY), [DAY], self._add_up, batch)
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         return demand.totals(rows, *_DAY_KEY).join(self._rain.for_join(), DAY, "left")

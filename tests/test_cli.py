@@ -1,5 +1,6 @@
 """The command line, from made-up files on disk to what it prints."""
 
+import inspect
 import json
 from datetime import datetime
 
@@ -95,6 +96,22 @@ def test_revisions_as_a_batch_and_as_a_stream(run, lake, warehouse):
     assert tuples(warehouse.table("live_revisions").read().select("pasajeros")) == [(4,)]
 
 
+def test_a_stored_table_can_be_handed_to_the_catalog_or_written_as_csv(run, warehouse, tmp_path):
+    warehouse.table("numbers").load(warehouse.spark.range(1))
+    run("sql", "CREATE TABLE shared_numbers AS SELECT * FROM numbers")
+    assert tuples(warehouse.spark.table("default.shared_numbers")) == [(0,)]
+    run("sql", "SELECT * FROM numbers", "--output", tmp_path / "out", "--format", "csv")
+    assert [part.read_text() for part in tmp_path.glob("out/*.csv")] == ["id\n0\n"]
+
+
+def test_every_command_explains_itself(capsys):
+    for name, command in inspect.getmembers(commands, inspect.isfunction):
+        if command.__module__ == commands.__name__ and not name.startswith("_"):
+            with pytest.raises(SystemExit, match="0"):
+                main([name.replace("_", "-"), "--help"])
+            assert command.__doc__ in " ".join(capsys.readouterr().out.split())
+
+
 def test_reports_are_listed_and_written(spark, lake, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["report", "--help"])

@@ -6,14 +6,24 @@ from pathlib import Path
 import pytest
 
 from molinete.columns import FACT_COLUMNS
+from molinete.operators.weather import central_days
 from molinete.plans import catalog
 from molinete.plans.inputs import Inputs
 from molinete.plans.live import LIVE_TABLES
 from molinete.sources.lake import Lake
-from molinete.streaming.demand import LiveDemandTrend
+from molinete.streaming.demand import LiveDailyMart, LiveDemandTrend
 from molinete.streaming.records import DistinctRecords
 from tests.support import plain
-from tests.support.lakes import assert_agrees_with_sql, land, read_rows, run_sql, trip
+from tests.support.lakes import (
+    assert_agrees_with_sql,
+    document,
+    hourly,
+    land,
+    read_rows,
+    run_sql,
+    table,
+    trip,
+)
 from tests.support.rows import assert_same_rows, tuples
 from tests.support.stops import stopped
 
@@ -95,10 +105,11 @@ def test_each_content_is_ingested_once(replay, odd_lake):
     assert_same_rows(job.rejected().select("status"), reasons)
 
 
-def test_records_of_a_replayed_batch_are_remembered(warehouse, landing):
+@pytest.mark.parametrize("after_changes", [0, 1])
+def test_records_of_a_replayed_batch_are_remembered(warehouse, landing, after_changes):
     job = DistinctRecords(warehouse)
     land(Path(landing.path), "trips", [trip(passengers=None), trip(passengers=None)])
-    with stopped(after_changes=1):
+    with stopped(after_changes):
         job.catch_up(landing)
     land(Path(landing.path), "trips", [trip(passengers=float("nan")), trip(passengers=0.0)])
     land(Path(landing.path), "trips", [trip(passengers=-0.0), trip(passengers=1.0)])
@@ -106,6 +117,15 @@ def test_records_of_a_replayed_batch_are_remembered(warehouse, landing):
     assert_same_rows(job.read().select("cantidad"), [(None,), (0.0,), (1.0,)])
 
 
+def test_the_rows_of_a_day_agree_after_a_restart_with_newer_weather(warehouse, landing):
+    wet = document(1, hourly("2025-01-06", [20.0], [3.0]))
+    for province, documents in (("SALTA", []), ("JUJUY", [wet])):
+        land(Path(landing.path), "trips", [trip(provincia=province)])
+        job = LiveDailyMart(warehouse, central_days(table("weather_docs", *documents)))
+        job.catch_up(landing)
+    assert_same_rows(job.read().select("provincia", "lluvia"), [("Salta", 3.0), ("Jujuy", 3.0)])
+
+
 def test_a_running_stream_corrects_later_means_when_a_record_comes_late(warehouse, landing):
     job = LiveDemandTrend(warehouse)
     land(Path(landing.path), "trips", [trip("ayer")])

@@ -9,6 +9,7 @@ from decimal import Decimal
 from math import nan
 from urllib import error, request
 from urllib.parse import parse_qsl, urlparse
+from urllib.response import addinfourl
 
 import pytest
 
@@ -202,6 +203,14 @@ def test_a_second_fetch_asks_only_for_what_failed(warehouse):
     ]
 
 
+def test_a_request_returns_the_status_and_the_decoded_body(monkeypatch):
+    def succeed(url, timeout):
+        return addinfourl(io.BytesIO(f"°C within {timeout}".encode()), {}, url, 200)
+
+    monkeypatch.setattr(request, "urlopen", succeed)
+    assert web.get(ADDRESS, 10) == (200, "°C within 10")
+
+
 @pytest.mark.parametrize(
     "failure, answer",
     [
