@@ -123,7 +123,7 @@ def predict(
 
 
 def _median(value: Column) -> Column:
-    """Aggregate over at most a row per day. For many small groups it is far faster than Spark's."""
+    """Aggregate over at most a row per day. For many small groups it is faster than Spark's."""
     ordered, n_values = F.sort_array(F.collect_list(value)), F.count(value).cast("int")
     lower, upper = (F.get(ordered, F.shiftright(n_values - step, 1)) for step in (1, 0))
     return (lower + upper) / 2

@@ -9,7 +9,8 @@ import pytest
 from molinete.columns import DAY, LINE_KEY, PASSENGERS
 from molinete.models import day_effects, line_profiles, ridership, weather_regression
 from molinete.plans import catalog, lines
-from tests.support.lakes import run_sql
+from tests.support import plain
+from tests.support.lakes import read_rows, run_sql
 from tests.support.rows import assert_same_rows, frame, tuples
 
 LINE = list(LINE_KEY)
@@ -200,3 +201,11 @@ def test_the_outlook_continues_the_weeks_of_running_lines():
     coming = [DAYS[-1] + timedelta(offset) for offset in range(1, 29)]
     expected = [("El Sol", "running", day, float(total)) for day, total in zip(coming, week * 4)]
     assert_same_rows(outlook, expected, tolerance=0.02)
+
+
+def test_a_mistyped_year_does_not_move_the_outlook(spark, odd_lake):
+    trips = read_rows(odd_lake, "trips")
+    *_, last_real_day, mistyped = sorted({plain.day(record[DAY]) for record in trips} - {None})
+    days = {day for (day,) in tuples(lines.demand_outlook(spark, odd_lake).select(DAY))}
+    assert mistyped.year == 9999
+    assert days == {last_real_day + timedelta(offset) for offset in range(1, 29)}
