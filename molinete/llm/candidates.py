@@ -1,0 +1,128 @@
+"""Candidate pairs from an inverted index of prefix tokens, without listing a group's pairs.
+
+A posting is a `token` of a document's prefix, with the `doc_id` and `size` of its set, its
+`position` in the prefix and its `reach`: the largest set that could link through it. Where a
+posting has a `root`, that names the class of documents which its own is known to be linked with.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from molinete.llm.tasks import DOC_ID
+from molinete.lookups import Lookup
+from molinete.operators.graph import ROOT
+from molinete.scratch import checkpoint, checkpoint_measured
+
+LEFT = "left_id"
+RIGHT = "right_id"
+SIZE = "size"
+
+# Long lists are compared in tiles with about this many postings on each side.
+_TILE_SIDE = 256
+# A document in more pairs than this is dealt to several tasks.
+_PAIRS_PER_COPY = 64
+
+
+class OpenPostings(NamedTuple):
+    rows: DataFrame
+    n_pairs: float
+
+
+def pairs_with_leading_hubs(postings: DataFrame) -> DataFrame:
+    """Pair each document with the one that has the token earliest: the least edited of a group."""
+    lateness = F.floor(64 * F.col("position") / F.col(SIZE))
+    return _pairs_with_hubs(postings, F.shiftleft(lateness, 32) + F.hash(DOC_ID))
+
+
+def pairs_with_random_hubs(postings: DataFrame, seed: int) -> DataFrame:
+    """Pair each open posting with one document outside the largest class of its token."""
+    ticket = F.when(F.col("outside"), F.xxhash64(DOC_ID, F.lit(seed)))
+    return _pairs_with_hubs(postings, ticket)
+
+
+def open_postings(postings: DataFrame) -> OpenPostings:
+    """The postings whose token could still link two classes, and a bound on their pairs."""
+    classes = postings.groupBy("token", ROOT).agg(
+        F.count("*").alias("n"), F.min(SIZE).alias("smallest")
+    )
+    lists = classes.groupBy("token").agg(
+        F.sum("n").alias("n_all"),
+        (F.sum("n") - F.max("n")).alias("n_outside"),
+        F.max_by(ROOT, "n").alias("largest_class"),
+        F.min("smallest").alias("smallest"),
+    )
+    mixed = Lookup.of(lists.where(F.col("n_outside") > 0)).for_join()
+    rows, measured = checkpoint_measured(
+        postings.join(mixed, "token")
+        .where(F.col("reach") >= F.col("smallest"))
+        .withColumn("outside", F.col(ROOT) != F.col("largest_class"))
+        .drop("position", "smallest", "largest_class"),
+        n_pairs=F.sum(F.when(F.col("outside"), F.col("n_all").cast("double"))),
+    )
+    return OpenPostings(rows, measured["n_pairs"] or 0)
+
+
+def pairs_across_classes(postings: DataFrame) -> DataFrame:
+    """All pairs of open postings that share a token, differ in class and can reach each other.
+
+    One side of a pair lies outside the token's largest class, whose own pairs are never formed.
+    """
+    n_rows, n_columns = (F.ceil(F.col(count) / _TILE_SIDE) for count in ("n_outside", "n_all"))
+    one = postings.where("outside").withColumns({"row": _lane(DOC_ID, n_rows)})
+    other = postings.withColumns({"column": _lane(DOC_ID, n_columns)})
+    met = (
+        one.withColumn("column", _every_lane(n_columns))
+        .alias("a")
+        .join(other.withColumn("row", _every_lane(n_rows)).alias("b"), ["token", "row", "column"])
+        .where("a.root != b.root AND a.size <= b.reach AND b.size <= a.reach")
+        .where("NOT b.outside OR a.doc_id < b.doc_id")
+    )
+    return _distinct_pairs(met, "a.doc_id", "b.doc_id")
+
+
+def with_both_sides(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Add a column of both documents to each pair, as `left` and `right`.
+
+    Only documents in some pair are shuffled. One in many pairs is salted by its partner.
+    """
+    pairs = checkpoint(pairs)
+    ends = pairs.select(F.explode(F.array(LEFT, RIGHT)).alias(DOC_ID))
+    n_lanes = F.ceil(F.count("*") / _PAIRS_PER_COPY).alias("n_lanes")
+    lanes = Lookup.of(ends.groupBy(DOC_ID).agg(n_lanes)).for_join()
+    copies = sets.join(lanes, DOC_ID).select(DOC_ID, _every_lane(F.col("n_lanes")), column)
+    for own, partner, side in ((LEFT, RIGHT, "left"), (RIGHT, LEFT, "right")):
+        counted = pairs.join(lanes.withColumnRenamed(DOC_ID, own), own)
+        pairs = counted.withColumn(f"{side}_lane", _lane(partner, F.col("n_lanes"))).drop("n_lanes")
+    for own, side in ((LEFT, "left"), (RIGHT, "right")):
+        keys = [own, f"{side}_lane"]
+        pairs = pairs.join(copies.toDF(*keys, side).hint("merge"), keys)
+    return pairs.select(LEFT, RIGHT, "left", "right")
+
+
+def _pairs_with_hubs(postings: DataFrame, ticket: Column) -> DataFrame:
+    hubs = postings.groupBy("token").agg(
+        F.min_by(DOC_ID, ticket).alias("hub"),
+        F.min_by(SIZE, ticket).alias("hub_size"),
+        F.min_by("reach", ticket).alias("hub_reach"),
+        F.count("*").alias("n_postings"),
+    )
+    shared = Lookup.of(hubs.where(F.col("n_postings") > 1).drop("n_postings")).for_join()
+    met = postings.join(shared, "token").where("size <= hub_reach AND hub_size <= reach")
+    return _distinct_pairs(met.where(F.col(DOC_ID) != F.col("hub")), DOC_ID, "hub")
+
+
+def _distinct_pairs(met: DataFrame, one: str, other: str) -> DataFrame:
+    ordered = met.select(F.least(one, other).alias(LEFT), F.greatest(one, other).alias(RIGHT))
+    return ordered.distinct()
+
+
+def _lane(key: str, n_lanes: Column) -> Column:
+    return F.pmod(F.xxhash64(key), n_lanes)
+
+
+def _every_lane(n_lanes: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), n_lanes - 1))
