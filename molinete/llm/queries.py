@@ -2,12 +2,107 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from molinete.llm import credentials, pii, spans, stages
+from molinete.llm.decontamination import Decontaminator
+from molinete.llm.extraction import MainTextExtractor
 from molinete.llm.jaccard import JaccardJoin
+from molinete.llm.pivot_search import VEC_ID, VECTOR, PivotIndex, quantized
+from molinete.llm.sharding import ShardTable
+from molinete.llm.spans import SPANS
 from molinete.llm.tables import Corpus
+from molinete.llm.tasks import DOC_ID, TEXT
+
+N_SHARDS = 256
+QUANTIZATION = 256
+N_NEIGHBOURS = 5
+QUERY_EVERY = 50
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of five-word shingles and its group of near copies."""
     return JaccardJoin().components(Corpus(spark, folder).documents())
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out."""
+    corpus = Corpus(spark, folder)
+    predicted = (F.col("score") >= stages.QUALITY_THRESHOLD).cast("int").alias("predicted")
+    scores = stages.quality_model(corpus).scores(corpus.documents())
+    return scores.select(DOC_ID, stages.is_held_out().alias("held_out"), "score", predicted)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one of 256 shards that its id places it on."""
+    return ShardTable.of(range(N_SHARDS)).assign(Corpus(spark, folder).documents(), [DOC_ID])
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those found by rule."""
+    docs = Corpus(spark, folder).documents()
+    return _span_report(pii.PiiFinder.fit(docs).scan(docs), pii.RULE_KINDS, lambda s: s.by_rule)
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets and linked parts, with counts and a digest of the strong ones."""
+    found = credentials.SecretScanner().scan(Corpus(spark, folder).documents())
+    kinds = credentials.STRONG_KINDS
+    return _span_report(found, kinds, lambda span: span.kind.isin(*kinds))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document are benchmark text, of which items, and its longest run."""
+    corpus = Corpus(spark, folder)
+    item_ids = F.sort_array(F.array_distinct(F.col("matches.item_id").cast("array<string>")))
+    return (
+        Decontaminator()
+        .scan(corpus.documents(), corpus.benchmark())
+        .select(
+            DOC_ID,
+            "n_words",
+            "n_hit",
+            F.size(item_ids).cast("bigint").alias("n_items"),
+            F.sha2(F.array_join(item_ids, ","), 256).alias("items_sha256"),
+            (F.col("n_hit") > 0).alias("contaminated"),
+            F.coalesce(F.array_max("matches.length"), F.lit(0)).alias("longest_match"),
+        )
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article, without what its host repeats and its markup sets aside."""
+    texts = MainTextExtractor().extract(Corpus(spark, folder).pages())
+    return texts.withColumn("n_chars", F.char_length(TEXT).cast("bigint"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest integer inner product."""
+    vector = quantized(F.col("embedding"), QUANTIZATION).alias(VECTOR)
+    vectors = Corpus(spark, folder).embeddings().select(VEC_ID, vector)
+    queries = vectors.where(F.col(VEC_ID) % QUERY_EVERY == 0)
+    return PivotIndex.build(vectors).search(queries, N_NEIGHBOURS)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document with its place in a sequence of 2,048 tokens."""
+    return stages.pack_sequences(spark, Corpus(spark, folder).documents(), folder)
+
+
+def _span_report(
+    found: DataFrame, kinds: Sequence[str], is_certain: Callable[[Column], Column]
+) -> DataFrame:
+    certain = F.filter(SPANS, is_certain)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("bigint")
+
+    return found.select(
+        DOC_ID,
+        *(count(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(spans.listed(certain), 256).alias("base_sha256"),
+        spans.listed(F.col(SPANS)).alias(SPANS),
+    )
