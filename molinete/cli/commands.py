@@ -7,13 +7,16 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from molinete.jobs import fact_load, revisions, serving
+from molinete.jobs import fact_load, folder_load, revisions, serving
 from molinete.jobs.fact_load import LoadOptions
 from molinete.jobs.weather import (
+    archive_days,
     backfill,
+    build_completed_weather,
     build_local_weather_fact,
     build_site_weather,
     fetch_missing,
+    saved_days,
 )
 from molinete.operators import selection, weather
 from molinete.operators.cleaning import Cleaning
@@ -23,7 +26,7 @@ from molinete.period import Period
 from molinete.plans import catalog
 from molinete.plans.inputs import Inputs
 from molinete.plans.live import LIVE_TABLES
-from molinete.sources import trip_files, trip_folder, weather_responses
+from molinete.sources import trip_files, weather_responses
 from molinete.sources.weather_archive import WeatherArchive
 from molinete.warehouse import Warehouse
 
@@ -32,14 +35,18 @@ log = logging.getLogger(__name__)
 
 def load_files(spark: SparkSession, options: Namespace) -> None:
     """Load CSV files into the fact table, with weather from saved answers or from the archive."""
-    warehouse, loading = _warehouse(spark, options), _load_options(options)
-    delivery = trip_folder.read_folder(spark, options.trips)
+    warehouse = _warehouse(spark, options)
     if options.archive:
         archive = WeatherArchive(options.archive)
-        fact_load.load_with_archive(delivery, archive, warehouse, _point(options), loading)
+        weather_days = archive_days(archive, _point(options), _period(options), warehouse)
     else:
-        documents = weather_responses.read_json_files(spark, options.weather)
-        fact_load.load_with_documents(delivery, documents, warehouse, loading)
+        weather_days = saved_days(options.weather, warehouse)
+    folder_load.load_folder(options.trips, weather_days, warehouse, _load_options(options))
+
+
+def account_files(spark: SparkSession, options: Namespace) -> None:
+    """List each file of the last folder with its verdict and what the fact table holds of it."""
+    _deliver(folder_load.file_accounts(_warehouse(spark, options)), options)
 
 
 def load_deliveries(spark: SparkSession, options: Namespace) -> None:
@@ -97,6 +104,14 @@ def localize_weather(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def complete_weather(spark: SparkSession, options: Namespace) -> None:
+    """Store every site's daily weather, with the days it lacks taken from the nearest site."""
+    inputs, warehouse = Inputs(spark, options.data), _warehouse(spark, options)
+    site_days = weather.site_days(weather_responses.parse(_all_responses(inputs, warehouse)))
+    target = warehouse.completed_weather
+    build_completed_weather(inputs.weather_sites(), site_days, _period(options), target)
+
+
 def merge_revisions(spark: SparkSession, options: Namespace) -> None:
     """Merge the published corrections into the table of passengers per line and day."""
     inputs, target = Inputs(spark, options.data), _warehouse(spark, options).line_days
@@ -106,7 +121,7 @@ def merge_revisions(spark: SparkSession, options: Namespace) -> None:
 
 
 def prepare(spark: SparkSession, options: Namespace) -> None:
-    """Build the serving table and the daily mart from the fact table."""
+    """Bring the serving table and the daily mart up to date with the fact table."""
     serving.prepare(_warehouse(spark, options))
 
 
@@ -115,11 +130,17 @@ def dashboard(spark: SparkSession, options: Namespace) -> None:
     warehouse = _warehouse(spark, options)
     chosen = Selection(options.first_day, options.last_day, options.province, options.jurisdiction)
     choices = selection.options(warehouse.mart.read(), chosen).orderBy("selector", "option_no")
-    panels = serving.refresh_dashboard(warehouse, chosen)
-    for name, rows in {"choices": choices, "cards": panels.cards, **vars(panels)}.items():
+    panels = serving.refresh_dashboard(warehouse.serving, chosen)
+    for name, rows in {"choices": choices, "cards": panels.cards, **panels.panels}.items():
         _deliver(rows, options, name)
 
 
+def serve_views(spark: SparkSession, options: Namespace) -> None:
+    """Give the sidebar's lists and all panels of every saved view, from the prepared table."""
+    views = Inputs(spark, options.data).saved_views()
+    _deliver(serving.serve_views(_warehouse(spark, options).serving, views), options)
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a live table current as files land in the folders of its input tables."""
     inputs = Inputs(spark, options.data)

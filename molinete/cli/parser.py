@@ -63,6 +63,7 @@ def build_parser() -> ArgumentParser:
         return command
 
     add(commands.load_files, _files, _warehouse, _point, _weather_period, _loading)
+    add(commands.account_files, _warehouse, _output)
     add(commands.load_deliveries, _data, _warehouse, _point, _weather_period, _loading)
     add(commands.load_trips, _data, _warehouse, _weather_period, _loading)
     add(commands.append_months, _data, _warehouse).add_argument(
@@ -76,11 +77,13 @@ def build_parser() -> ArgumentParser:
     )
     add(commands.backfill_weather, _data, _warehouse, _point)
     add(commands.localize_weather, _data, _warehouse)
+    add(commands.complete_weather, _data, _warehouse, _weather_period)
     add(commands.merge_revisions, _data, _warehouse).add_argument(
         "--rebuild", action="store_true", help="sum the trips anew, even if the table exists"
     )
     add(commands.prepare, _warehouse)
     add(commands.dashboard, _warehouse, _selection, _output)
+    add(commands.serve_views, _data, _warehouse, _output)
     add(commands.stream, _streaming, _data, _warehouse)
     add(commands.compact, _warehouse)
     add(commands.report, _report_name, _data, _output)
@@ -98,7 +101,7 @@ def _warehouse(command: ArgumentParser) -> None:
 
 
 def _files(command: ArgumentParser) -> None:
-    command.add_argument("trips", help="a CSV file, a folder of them or a glob")
+    command.add_argument("trips", help="a CSV file, a folder of them or a glob; may be compressed")
     weather = command.add_mutually_exclusive_group(required=True)
     weather.add_argument("--weather", help="saved JSON answers: a file, a folder or a glob")
     weather.add_argument("--archive", help="the address of the weather archive")

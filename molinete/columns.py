@@ -13,6 +13,7 @@ MUNICIPALITY = "municipio"
 QUANTITY = "cantidad"
 PROVISIONAL = "dato_preliminar"
 RECEIVED_AT = "received_at"
+SOURCE_FILE = "source_file"
 
 TEMP_MEAN = "temp_promedio"
 TEMP_MAX = "temp_max"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,9 +17,32 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     for a few sums would run on every record. It copies nothing out of a generator.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    generated = rows.withColumn("_computed", F.explode(F.array(values)))
-    unpacked = {name: F.col(f"_computed.{name}") for name in columns}
-    return generated.withColumns(unpacked).drop("_computed")
+    computed = unused_name(rows, "_computed")
+    generated = rows.withColumn(computed, F.explode(F.array(values)))
+    return generated.withColumns({name: F.col(computed)[name] for name in columns}).drop(computed)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the rows' own columns has, in any case."""
+    taken = {column.upper() for column in rows.columns}
+    while name.upper() in taken:
+        name += "_"
+    return name
+
+
+def make_room(rows: DataFrame, *ours: str) -> DataFrame:
+    """Free some names for columns of ours, keeping the input's under their `yielded` names."""
+    return rows.toDF(*[yielded(name, *ours) for name in rows.columns])
+
+
+def yielded(name: str, *ours: str) -> str:
+    """The name of an input column beside ours: `<name>_input` if it is called like one of them.
+
+    One that has this ending already gets it once more. So the new name of a column never depends
+    on which others there are, and every batch of a stream gives the same.
+    """
+    clashes = re.fullmatch(f"(?:{'|'.join(ours)})(?:_input)*", name, re.IGNORECASE)
+    return f"{name}_input" if clashes else name
 
 
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:

@@ -3,27 +3,26 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molinete.columns import DAY, RECEIVED_AT, SITE
-from molinete.errors import BadInput, LoadRefused, NothingToLoad
+from molinete.columns import DAY, RECEIVED_AT
+from molinete.errors import LoadRefused, NothingToLoad
+from molinete.frames import make_room
 from molinete.functions.days import month_start
-from molinete.jobs.reporting import log_rejections
-from molinete.jobs.weather import fetch_missing
+from molinete.jobs.reporting import set_aside
+from molinete.jobs.weather import usable_days
 from molinete.lookups import Lookup
 from molinete.operators import weather
-from molinete.operators.cleaning import Cleaning, clean_trips
+from molinete.operators.cleaning import Cleaning, clean_and_count, clean_trips
 from molinete.operators.enrichment import with_weather
 from molinete.operators.weather import CENTRAL_POINT, Point
 from molinete.period import Period
-from molinete.scratch import checkpoint
-from molinete.sources import weather_documents, weather_responses
 from molinete.sources.trip_files import Delivery
-from molinete.sources.weather_archive import WeatherArchive
 from molinete.warehouse import Batch, LoadMode, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -71,12 +70,13 @@ def load_fact(
 
     Raises `NothingToLoad`, and leaves the table alone, if no trip or no weather day remains.
     """
-    usable, counts = options.usable_weather(weather_days), Observation()
+    usable = options.usable_weather(weather_days)
     if not usable.n_rows:
         raise NothingToLoad(f"no weather for {target.path}")
-    rows = with_weather(clean_trips(trips, options.cleaning, counts), usable)
-    written = target.load(rows, options.mode)
-    report = LoadReport(**counts.get, weather_days=usable.n_rows, written=written)
+    cleaned, (read, other_province, _) = clean_and_count(trips, options.cleaning)
+    written = target.load(with_weather(cleaned, usable), options.mode)
+    bad_day = read - other_province - written
+    report = LoadReport(read, other_province, bad_day, written, usable.n_rows, written)
     log.info("loaded %s: %s", target.path, report)
     return report
 
@@ -93,60 +93,23 @@ def load_deliveries(
 
     What cannot be read goes to the tables of rejects first, so it is there if the load fails.
     """
-    parsed = checkpoint(weather_responses.parse(weather.responses_at(responses, sites, point)))
-    _set_rejects_aside(delivery, parsed, warehouse)
-    return load_fact(delivery.records, weather.site_days(parsed), warehouse.fact, options)
-
-
-def load_with_archive(
-    delivery: Delivery,
-    archive: WeatherArchive,
-    warehouse: Warehouse,
-    point: Point,
-    options: LoadOptions,
-) -> LoadReport:
-    """Like `load_deliveries`, first fetching what the warehouse lacks of the weather period."""
-    if options.weather_period is None:
-        raise BadInput("the archive can only be asked for a period")
-    site = warehouse.spark.createDataFrame([point], "latitude double, longitude double")
-    site = site.withColumn(SITE, F.xxhash64(*site.columns))
-    fetch_missing(site, options.weather_period, archive, warehouse.weather_responses)
-    responses = warehouse.weather_responses.read()
-    return load_deliveries(delivery, responses, site, warehouse, point, options)
-
-
-def load_with_documents(
-    delivery: Delivery,
-    validated: DataFrame,
-    warehouse: Warehouse,
-    options: LoadOptions = LoadOptions(),
-) -> LoadReport:
-    """Like `load_deliveries`, with the pooled hours of weather documents that have a `status`."""
-    documents = checkpoint(validated)
-    _set_rejects_aside(delivery, documents, warehouse)
-    weather_days = weather.roll_up(weather_documents.hours(documents))
+    set_aside("trip files", delivery.rejected(), warehouse.rejected_files)
+    weather_days = usable_days(weather.responses_at(responses, sites, point), warehouse)
     return load_fact(delivery.records, weather_days, warehouse.fact, options)
 
 
-def _set_rejects_aside(delivery: Delivery, documents: DataFrame, warehouse: Warehouse) -> None:
-    if warehouse.rejected_files.replace(delivery.rejected()):
-        log_rejections("trip files", warehouse.rejected_files.read())
-    if warehouse.rejected_responses.replace(weather_responses.rejected(documents)):
-        log_rejections("weather responses", warehouse.rejected_responses.read())
-
-
 def append_new_months(
     trips: DataFrame,
     weather_days: DataFrame,
     target: Table,
-    before: date | None = None,
+    before: date,
     max_batches: int | None = None,
 ) -> list[date]:
     """Append, oldest first, each month of arrivals that the table does not hold yet.
 
     A month is recorded in the same step that shows its rows, so it is loaded exactly once however
-    often the job is stopped. It is never looked at again: pass today as `before` to leave out the
-    month in which records are still arriving. Returns the months that were loaded.
+    often the job is stopped. It is never looked at again, so only months that ended `before` a day,
+    usually today, are loaded. Scans skip all other months. Returns the months that were loaded.
     """
     loaded = target.version()
     if loaded.number and BATCH_MONTH not in loaded.schema.names:
@@ -154,17 +117,32 @@ def append_new_months(
     usable = Lookup.of(weather_days)
     if not usable.n_rows:
         raise NothingToLoad(f"no weather for {target.path}")
-    arrivals = trips.withColumn(BATCH_MONTH, month_start(F.col(RECEIVED_AT)))
-    if before:
-        arrivals = arrivals.where(F.col(BATCH_MONTH) < before.replace(day=1))
-    offered = sorted(month for (month,) in arrivals.select(BATCH_MONTH).distinct().collect())
-    months = [month for month in offered if not loaded.holds(_batch_of(month))][:max_batches]
-    log.info("loading %d of %d offered months into %s", len(months), len(offered), target.path)
+    due = make_room(trips, BATCH_MONTH).where(_received_before(trips, before.replace(day=1)))
+    for first, after in _spans(date.fromisoformat(it) for it in loaded.batches if it[0].isdigit()):
+        due = due.where(_received_before(trips, first) | ~_received_before(trips, after))
+    due = due.withColumn(BATCH_MONTH, month_start(F.col(RECEIVED_AT)))
+    offered = sorted(month for (month,) in due.select(BATCH_MONTH).distinct().collect())
+    months = offered[:max_batches]
+    log.info("loading %d of %d new months into %s", len(months), len(offered), target.path)
     if months:
-        rows = with_weather(clean_trips(arrivals.where(F.col(BATCH_MONTH).isin(months))), usable)
-        target.append_each(rows, F.col(BATCH_MONTH).cast("string"), [*map(_batch_of, months)])
+        chosen = due.where(_received_before(trips, _month_after(months[-1])))
+        rows, batches = with_weather(clean_trips(chosen), usable), [Batch(str(it)) for it in months]
+        target.append_each(rows, F.col(BATCH_MONTH).cast("string"), batches)
     return months
 
 
-def _batch_of(month: date) -> Batch:
-    return Batch(month.isoformat())
+def _received_before(trips: DataFrame, day: date) -> Column:
+    """A comparison in the column's own type, which Spark can hand to the scan."""
+    ((_, kind),) = trips.select(RECEIVED_AT).dtypes
+    return F.col(RECEIVED_AT) < F.lit(str(day)).cast(kind)
+
+
+def _spans(months: Iterable[date]) -> Iterable[tuple[date, date]]:
+    """Each run of consecutive months, as its first day and the day after its last."""
+    starts = set(months)
+    ends = set(map(_month_after, starts))
+    return zip(sorted(starts - ends), sorted(ends - starts))
+
+
+def _month_after(month: date) -> date:
+    return (month + timedelta(31)).replace(day=1)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molinete.sources.status import STATUS, is_ok
+from molinete.warehouse import Table
 
 log = logging.getLogger(__name__)
 
@@ -22,3 +23,9 @@ def log_rejections(what: str, validated: DataFrame) -> dict[str, int]:
     for status, n_rows, example in reasons:
         log.warning("%s rejected as %s: %d, such as %s %s", what, status, n_rows, key, example)
     return {status: n_rows for status, n_rows, _ in reasons}
+
+
+def set_aside(what: str, rejected: DataFrame, target: Table) -> None:
+    """Replace a table of rejects, and log what it now holds."""
+    if target.replace(rejected):
+        log_rejections(what, target.read())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from molinete.columns import LINE_DAY_KEY
 from molinete.operators import demand, revisions
-from molinete.warehouse import Table
+from molinete.warehouse import Fold, Table
 
 
 def build_line_days(trips: DataFrame, target: Table) -> int:
@@ -16,6 +16,6 @@ def build_line_days(trips: DataFrame, target: Table) -> int:
 
 
 def merge_revisions(raw_revisions: DataFrame, target: Table) -> None:
-    """Fold corrections into the months they concern. Merging them again changes nothing."""
+    """Store corrections beside the totals that they replace. Merging them again changes nothing."""
     entries = revisions.revision_entries(revisions.served_revisions(raw_revisions))
-    target.merge(entries, LINE_DAY_KEY, revisions.reconcile)
+    target.merge(entries, Fold(LINE_DAY_KEY, sums=["reported"]))

@@ -20,10 +20,12 @@ from molinete.columns import (
     TEMP_MAX,
 )
 from molinete.errors import LoadRefused
+from molinete.lookups import Lookup
 from molinete.operators import demand
-from molinete.operators.dashboard import Dashboard
+from molinete.operators.dashboard import Dashboard, view_panels
+from molinete.operators.enrichment import with_weather
 from molinete.operators.selection import Selection
-from molinete.operators.serving import serve_fact
+from molinete.operators.serving import serve_fact, serve_raw, with_weekdays
 from molinete.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,11 +43,26 @@ def build_serving(warehouse: Warehouse) -> int:
     return n_rows
 
 
+def build_serving_from_trips(trips: DataFrame, weather_days: DataFrame, target: Table) -> int:
+    """Store the prepared table straight from raw trips, where no fact table is needed."""
+    return target.load(with_weekdays(with_weather(serve_raw(trips), Lookup.of(weather_days))))
+
+
+def sync_serving(fact: Table, prepared: Table) -> int:
+    """Bring the prepared table up to date, and return the number of rows prepared for that.
+
+    Appended rows are prepared alone, and a month that was changed or replaced is prepared again.
+    """
+    n_rows = prepared.follow(fact, serve_fact)
+    log.info("prepared %d rows in %s", n_rows, prepared.path)
+    return n_rows
+
+
 def prepare(warehouse: Warehouse) -> None:
     """Bring the serving table and the mart up to date with the fact table."""
-    build_serving(warehouse)
-    prepared = demand.of_records(warehouse.serving.read().select(*FACT_COLUMNS))
-    build_mart(prepared.withColumnRenamed(PRECIPITATION, RAIN), prepared, warehouse.mart)
+    sync_serving(warehouse.fact, warehouse.serving)
+    prepared = _as_demand(warehouse.serving.read())
+    build_mart(prepared, prepared, warehouse.mart)
 
 
 def mart_rows(prepared: DataFrame) -> DataFrame:
@@ -70,11 +87,20 @@ def build_mart(prepared: DataFrame, control: DataFrame, target: Table) -> int:
     return n_rows
 
 
-def selected_records(warehouse: Warehouse, selection: Selection) -> DataFrame:
+def selected_records(prepared: Table, selection: Selection) -> DataFrame:
     """The prepared records behind a selection. Only the months of its period are read."""
-    return selection.apply(warehouse.serving.read(selection.period))
+    return selection.apply(prepared.read(selection.period))
+
+
+def refresh_dashboard(prepared: Table, selection: Selection) -> Dashboard:
+    """All panels for a selection, from one scan of the prepared records behind it."""
+    return Dashboard.of(_as_demand(selected_records(prepared, selection)))
+
+
+def serve_views(prepared: Table, views: DataFrame) -> DataFrame:
+    """The sidebar's lists and all panels of any number of views, from one state of the table."""
+    return view_panels(_as_demand(prepared.read()), views)
 
 
-def refresh_dashboard(warehouse: Warehouse, selection: Selection) -> Dashboard:
-    """All panels for a selection, from one version of the mart and without touching a record."""
-    return Dashboard.of(warehouse.mart.read(selection.period), selection)
+def _as_demand(records: DataFrame) -> DataFrame:
+    return demand.of_records(records.select(*FACT_COLUMNS)).withColumnRenamed(PRECIPITATION, RAIN)

@@ -12,14 +12,16 @@ from molinete.columns import DAY, SITE, WEATHER_COLUMNS
 from molinete.errors import NothingToLoad
 from molinete.frames import no_rows
 from molinete.functions.days import month_start
+from molinete.jobs.reporting import set_aside
 from molinete.lookups import Lookup
-from molinete.operators import enrichment, weather
+from molinete.operators import enrichment, nearest, weather
+from molinete.operators.weather import Point
 from molinete.period import Period
-from molinete.scratch import checkpoint_measured
-from molinete.sources import weather_responses
+from molinete.scratch import checkpoint, checkpoint_measured
+from molinete.sources import weather_documents, weather_responses
 from molinete.sources.lake import SCHEMAS
 from molinete.sources.weather_archive import WeatherArchive
-from molinete.warehouse import Table
+from molinete.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +59,34 @@ def fetch_missing(
     return found["n"]
 
 
+def usable_days(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The newest weather per site and day in raw responses. Unusable ones are set aside."""
+    return weather.site_days(_sorted_out(weather_responses.parse(responses), warehouse))
+
+
+def saved_days(path: str, warehouse: Warehouse) -> DataFrame:
+    """The days of the pooled weather documents in JSON files. Unusable ones are set aside."""
+    documents = _sorted_out(weather_responses.read_json_files(warehouse.spark, path), warehouse)
+    return weather.roll_up(weather_documents.hours(documents))
+
+
+def archive_days(
+    archive: WeatherArchive, point: Point, period: Period, warehouse: Warehouse
+) -> DataFrame:
+    """The days of one point, after fetching what the warehouse lacks of the period."""
+    site = warehouse.spark.createDataFrame([point], "latitude double, longitude double")
+    site = site.withColumn(SITE, F.xxhash64(*site.columns))
+    landed = warehouse.weather_responses
+    fetch_missing(site, period, archive, landed)
+    return usable_days(weather.responses_at(landed.read(), site, point), warehouse)
+
+
+def _sorted_out(validated: DataFrame, warehouse: Warehouse) -> DataFrame:
+    kept = checkpoint(validated)
+    set_aside("weather responses", weather_responses.rejected(kept), warehouse.rejected_responses)
+    return kept
+
+
 def _cut(ranges: DataFrame, max_days: int) -> DataFrame:
     offset = F.explode(F.sequence(F.lit(0), F.col("n_days") - 1, F.lit(max_days)))
     start = F.date_add("start_date", "offset")
@@ -74,6 +104,13 @@ def build_site_weather(responses: DataFrame, target: Table) -> int:
     return target.load(weather.site_days(weather_responses.parse(responses)))
 
 
+def build_completed_weather(
+    sites: DataFrame, site_days: DataFrame, period: Period, target: Table
+) -> int:
+    """Replace the table of every site's days, with gaps filled from the nearest site."""
+    return target.load(nearest.complete_days(sites, site_days, period))
+
+
 def build_local_weather_fact(
     records: DataFrame,
     sites: DataFrame,

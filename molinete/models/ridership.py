@@ -22,11 +22,13 @@ from molinete.columns import DAY, LINE_KEY, OPERATOR, PASSENGERS, RAIN, TEMP_MAX
 from molinete.functions.days import is_weekend
 from molinete.lookups import Lookup
 from molinete.operators.kpis import HeatRule
+from molinete.operators.weather import expected_conditions
 from molinete.scratch import checkpoint
 
 # Argentina's public holidays that fall on the same date every year, as month-day.
 FIXED_HOLIDAYS = ("01-01", "03-24", "04-02", "05-01", "05-25", "06-20", "07-09", "12-08", "12-25")
 
+_FAIR_SHARE = 0.4
 _MIN_FACTOR = 0.05
 _MAX_FACTOR = 2.0
 # The predicted factor of a day weighs as much as this many reporting lines.
@@ -37,22 +39,38 @@ _REWEIGHTINGS = 10
 
 
 def forecast(
-    line_days: DataFrame, conditions: DataFrame, horizon: int = 28, min_days: int = 56
+    line_days: DataFrame,
+    conditions: DataFrame,
+    weather_forecasts: DataFrame | None = None,
+    horizon: int = 28,
+    min_days: int = 56,
 ) -> DataFrame:
-    """Predict the `horizon` days after the last reported one, for the lines still running.
+    """Predict the `horizon` days after the last well reported one, for the lines still running.
 
-    A line is still running if it reported within the last `horizon` days. `conditions` may hold a
-    weather forecast for the coming days.
+    Stray records of later days are ignored. A line is still running if it reported within the last
+    `horizon` days. The coming days get the weather of the forecasts that were issued by then.
     """
-    last_day = _last_day(line_days)
+    last_day = _last_well_reported_day(line_days)
+    history = line_days.where(F.col(DAY) <= last_day)
+    if weather_forecasts is not None:
+        expected = expected_conditions(weather_forecasts, last_day)
+        conditions = conditions.where(F.col(DAY) <= last_day).unionByName(expected)
     coming = F.sequence(F.date_add(last_day, 1), F.date_add(last_day, horizon))
     wanted = (
-        line_days.where(F.col(DAY) > F.date_sub(last_day, horizon))
+        history.where(F.col(DAY) > F.date_sub(last_day, horizon))
         .select(*LINE_KEY)
         .distinct()
         .withColumn(DAY, F.explode(coming))
     )
-    return predict(line_days, wanted, conditions, min_days)
+    return predict(history, wanted, conditions, min_days)
+
+
+def _last_well_reported_day(line_days: DataFrame) -> Column:
+    """The last day with a fair share of the lines that report on the day of a typical record."""
+    counts = line_days.groupBy(F.col(DAY).cast("string")).count().collect()
+    usual = sum(n * n for _, n in counts) / max(sum(n for _, n in counts), 1)
+    last = max((day for day, n in counts if n > _FAIR_SHARE * usual), default=None)
+    return F.lit(last).cast("date")
 
 
 def backtest(

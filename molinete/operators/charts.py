@@ -33,11 +33,11 @@ def with_rain_label(demand: DataFrame, conditions: DataFrame) -> DataFrame:
     return labelled.withColumn(RAIN_LABEL, rain_label(F.col(RAIN)))
 
 
-def rain_by_mode(demand: DataFrame, conditions: DataFrame) -> DataFrame:
+def rain_by_mode(demand: DataFrame, conditions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Mean passengers per record, not per day, for each mode on wet and on dry days."""
-    groups = totals(with_rain_label(demand, conditions), MODE, RAIN_LABEL)
+    groups = totals(with_rain_label(demand, conditions), *keys, MODE, RAIN_LABEL)
     mean = F.col(PASSENGERS) / F.col(N_ROWS)
-    return groups.select(MODE, RAIN_LABEL, N_ROWS, mean.alias(QUANTITY))
+    return groups.select(*keys, MODE, RAIN_LABEL, N_ROWS, mean.alias(QUANTITY))
 
 
 def weekday_profile(demand: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def weekday_means(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     return days.groupBy(*keys).agg(F.count("*").alias("n_days"), *means)
 
 
-def weekday_heatmap(demand: DataFrame) -> DataFrame:
+def weekday_heatmap(demand: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The mode by weekday grid. All seven columns are always there."""
-    days = totals(with_known_mode(demand), MODE, DAY)
-    return weekday_means(days, [MODE]).drop("n_days").orderBy(MODE)
+    days = totals(with_known_mode(demand), *keys, MODE, DAY)
+    return weekday_means(days, [*keys, MODE]).drop("n_days").orderBy(*keys, MODE)

@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molinete.columns import (
     DAY,
     JURISDICTION,
     MUNICIPALITY,
+    N_ROWS,
     PROVINCE,
     PROVISIONAL,
     QUANTITY,
@@ -23,7 +25,7 @@ from molinete.frames import with_computed
 from molinete.functions import names
 from molinete.functions.days import parse_day
 from molinete.functions.measures import whole_passengers
-from molinete.operators.respelling import Rule, respell
+from molinete.operators.respelling import COLUMN, SPELLING, Rule, Spellings
 
 CLEANING_RULES: dict[str, Rule] = {
     DAY: parse_day,
@@ -32,6 +34,8 @@ CLEANING_RULES: dict[str, Rule] = {
     MUNICIPALITY: names.clean_municipality,
 }
 
+_PUSHED_SPELLINGS = 500
+
 
 @dataclass(frozen=True)
 class Cleaning:
@@ -50,28 +54,54 @@ class Cleaning:
         return F.upper(cleaned) == F.upper(F.lit(self.province)) if self.province else F.lit(True)
 
 
-def clean_trips(
-    raw: DataFrame, cleaning: Cleaning = Cleaning(), counts: Observation | None = None
-) -> DataFrame:
+class Counts(NamedTuple):
+    """How many records were read, and how many of them each filter alone would drop."""
+
+    read: int
+    other_province: int
+    bad_day: int
+
+
+def clean_trips(raw: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """Parse days, default and tidy places, make counts whole and drop the provisional flag.
 
     Records without a real day drop out. Repeats stay, and so do columns that are not ours.
-    `counts` receives the numbers of `count_outcomes` from the first action on the result.
     """
-    rows = respell(standard_columns(raw).drop(PROVISIONAL), cleaning.rules())
-    if counts is not None:
-        rows = rows.observe(counts, *_outcomes(cleaning, F.lit(1)))
+    return _cleaned(raw, cleaning)[0]
+
+
+def clean_and_count(raw: DataFrame, cleaning: Cleaning = Cleaning()) -> tuple[DataFrame, Counts]:
+    """Like `clean_trips`. The counts come from the list of spellings, not from a further scan."""
+    rows, spellings = _cleaned(raw, cleaning)
+    is_day = F.col(COLUMN) == DAY
+    bad_day = F.when(is_day, cleaning.rules()[DAY](F.col(SPELLING)).isNull())
+    sums = [
+        F.coalesce(F.sum(F.when(applies, F.col(N_ROWS))), F.lit(0))
+        for applies in (is_day, _is_other_province(cleaning), bad_day)
+    ]
+    return rows, Counts(*spellings.counts.agg(*sums).first())
+
+
+def _cleaned(raw: DataFrame, cleaning: Cleaning) -> tuple[DataFrame, Spellings]:
+    rows, rules = standard_columns(raw).drop(PROVISIONAL), cleaning.rules()
+    spellings = Spellings.of(rows, rules)
+    if cleaning.province:
+        rows = _without_other_provinces(rows, spellings, cleaning)
+    rows = spellings.apply(rows, rules)
     kept = rows.where(F.col(DAY).isNotNull() & cleaning.keeps_province(F.col(PROVINCE)))
-    return kept.withColumn(QUANTITY, whole_passengers(F.col(QUANTITY)))
+    return kept.withColumn(QUANTITY, whole_passengers(F.col(QUANTITY))), spellings
+
+
+def _without_other_provinces(raw: DataFrame, spellings: Spellings, cleaning: Cleaning) -> DataFrame:
+    """Let the scan skip the usual raw spellings of other provinces. Rare ones drop out later."""
+    others = spellings.counts.where(_is_other_province(cleaning) & (F.length(SPELLING) < 100))
+    usual = [row[SPELLING] for row in others.orderBy(F.desc(N_ROWS)).take(_PUSHED_SPELLINGS)]
+    return raw.where(F.isnull(PROVINCE) | ~F.col(PROVINCE).cast("string").isin(usual))
 
 
-def count_outcomes(raw: DataFrame, cleaning: Cleaning = Cleaning()) -> dict[str, int]:
-    """How many records are `read`, dropped as `other_province` or `bad_day`, and left `clean`."""
-    deciding = [DAY, PROVINCE] if cleaning.province else [DAY]
-    rules = cleaning.rules()
-    spellings = standard_columns(raw).groupBy(*deciding).count()
-    cleaned = spellings.withColumns({name: rules[name](F.col(name)) for name in deciding})
-    return cleaned.agg(*_outcomes(cleaning, F.col("count"))).first().asDict()
+def _is_other_province(cleaning: Cleaning) -> Column:
+    cleaned = names.clean_province(F.col(SPELLING))
+    return (F.col(COLUMN) == PROVINCE) & ~cleaning.keeps_province(cleaned)
 
 
 def of_earliest_days(raw: DataFrame, n_days: int) -> DataFrame:
@@ -93,17 +123,3 @@ def standard_columns(raw: DataFrame) -> DataFrame:
         raise BadInput(f"no column {DAY} among {raw.columns}")
     absent = {name: F.lit(None).cast("string") for name in TRIP_COLUMNS if name not in lowered}
     return raw.toDF(*lowered).withColumns(absent)
-
-
-def _outcomes(cleaning: Cleaning, weight: Column) -> list[Column]:
-    wanted, dated = cleaning.keeps_province(F.col(PROVINCE)), F.col(DAY).isNotNull()
-    outcomes = {
-        "read": F.lit(True),
-        "other_province": ~wanted,
-        "bad_day": wanted & ~dated,
-        "clean": wanted & dated,
-    }
-    return [
-        F.coalesce(F.sum(F.when(applies, weight)), F.lit(0)).alias(outcome)
-        for outcome, applies in outcomes.items()
-    ]

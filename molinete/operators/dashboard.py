@@ -1,11 +1,12 @@
-"""The whole dashboard for one selection."""
+"""The whole dashboard for one selection, or for many at once."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molinete.columns import (
@@ -20,14 +21,23 @@ from molinete.columns import (
     TEMP_MAX,
 )
 from molinete.functions.days import WEEKDAY_COLUMNS
+from molinete.lookups import Lookup
 from molinete.operators import charts, kpis, market
 from molinete.operators.cards import headline_cards
-from molinete.operators.demand import grouped_by_each, sums
+from molinete.operators.demand import grouped_by_each, sums, totals
 from molinete.operators.kpis import HeatRule
 from molinete.operators.ranking import RANKING
-from molinete.operators.selection import Selection
+from molinete.operators.selection import (
+    AREA,
+    Selection,
+    in_each_selection,
+    view_options,
+    view_selections,
+)
 from molinete.scratch import checkpoint
 
+_DAY_AND_MODE = (DAY, RAIN, TEMP_MAX, MODE)
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -38,6 +48,8 @@ class Dashboard:
     rain: DataFrame
     week: DataFrame
     top: DataFrame
+    keys: tuple[str, ...] = ()
+    """The columns that tell apart several selections in the same panels."""
 
     @classmethod
     def of(
@@ -48,47 +60,78 @@ class Dashboard:
         The input is read once, into sums by day and mode and sums by operator. All panels come
         from that copy, so they agree with each other whatever happens to the input meanwhile.
         """
-        grouped = grouped_by_each(
-            selection.apply(demand), [], [DAY, RAIN, TEMP_MAX, MODE], [OPERATOR]
-        )
-        both = checkpoint(grouped.agg(*sums()))
+        grouped = grouped_by_each(selection.apply(demand), [], _DAY_AND_MODE, [OPERATOR])
+        return cls.of_sums(checkpoint(grouped.agg(*sums())), heat=heat)
+
+    @classmethod
+    def of_sums(
+        cls, both: DataFrame, keys: tuple[str, ...] = (), heat: HeatRule = HeatRule()
+    ) -> Dashboard:
+        """The panels of each key, from its sums by day and mode and its sums by operator."""
         by_day, by_operator = both.where(F.col(DAY).isNotNull()), both.where(F.col(DAY).isNull())
         conditions = by_day.groupBy(DAY).agg(
             F.max(RAIN).alias(RAIN), F.max(TEMP_MAX).alias(TEMP_MAX)
         )
+        leaders = partial(market.top_operators_within, groups=keys) if keys else market.top_operators
         return cls(
-            kpi=kpis.headline(both, conditions, heat=heat),
-            trend=charts.demand_trend(by_day).orderBy(DAY, MODE),
-            rain=charts.rain_by_mode(by_day, conditions).orderBy(MODE, RAIN_LABEL),
-            week=charts.weekday_heatmap(by_day),
-            top=market.top_operators(by_operator),
+            kpi=kpis.headline(both, conditions, keys, heat),
+            trend=charts.demand_trend(by_day, keys).orderBy(*keys, DAY, MODE),
+            rain=charts.rain_by_mode(by_day, conditions, keys).orderBy(*keys, MODE, RAIN_LABEL),
+            week=charts.weekday_heatmap(by_day, keys),
+            top=leaders(by_operator),
+            keys=keys,
         )
 
     @property
     def cards(self) -> DataFrame:
         return headline_cards(self.kpi)
 
+    @property
+    def panels(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in ("kpi", "trend", "rain", "week", "top")}
+
     def as_one_table(self) -> DataFrame:
-        """Every number as a row of `panel`, `series`, `point` and `amount`."""
-        series, amount = F.col("series"), F.col("amount")
+        """Every number as a row of the keys, `panel`, `series`, `point` and `amount`."""
+        series, keys = F.col("series"), self.keys
         numbers = [name for name in kpis.KPI_COLUMNS if name != "top_empresa"]
-        kpi = self.kpi.unpivot("top_empresa", numbers, "series", "amount")
+        kpi = self.kpi.unpivot([*keys, "top_empresa"], numbers, "series", "amount")
         leader = F.when(series.isin("pasajeros_top", SHARE), F.col("top_empresa")).otherwise("")
-        week = self.week.unpivot(MODE, list(WEEKDAY_COLUMNS), "point", "amount")
-        panels = [
-            _panel("kpi", kpi, series, leader, amount),
-            _panel("trend", self.trend, F.col(MODE), F.col(DAY), F.col(charts.TREND)),
-            _panel("rain", self.rain, F.col(MODE), F.col(RAIN_LABEL), F.col(QUANTITY)),
-            _panel("week", week, F.col(MODE), F.col("point"), amount),
-            _panel("top", self.top, F.col(OPERATOR), F.col(RANKING), F.col(PASSENGERS)),
-        ]
-        return reduce(DataFrame.unionByName, panels)
-
-
-def _panel(name: str, rows: DataFrame, series: Column, point: Column, amount: Column) -> DataFrame:
-    return rows.select(
+        panels = {
+            "kpi": kpi.select(*keys, series, leader, "amount"),
+            "trend": self.trend.select(*keys, MODE, DAY, charts.TREND),
+            "rain": self.rain.select(*keys, MODE, RAIN_LABEL, QUANTITY),
+            "week": self.week.unpivot([*keys, MODE], list(WEEKDAY_COLUMNS), "point", "amount"),
+            "top": self.top.select(*keys, OPERATOR, RANKING, PASSENGERS),
+        }
+        return reduce(DataFrame.union, [_panel(name, rows, keys) for name, rows in panels.items()])
+
+
+def view_panels(demand: DataFrame, views: DataFrame) -> DataFrame:
+    """`Dashboard.as_one_table` for each `view_id`, with the sidebar's lists as panel 'options'.
+
+    All views are answered together, in two scans, and views that select the same only once.
+    """
+    keys = ("selection_id",)
+    chosen = checkpoint(view_selections(views))
+    distinct = Lookup.of(chosen.groupBy("selection").agg(F.min("view_id").alias(*keys)))
+    cells = checkpoint(totals(demand, *_DAY_AND_MODE, *AREA))
+    by_day = totals(in_each_selection(cells, distinct.for_join()), *keys, *_DAY_AND_MODE)
+    by_operator = totals(in_each_selection(demand, distinct.for_join()), *keys, OPERATOR)
+    both = checkpoint(by_day.unionByName(by_operator, allowMissingColumns=True))
+    board = Dashboard.of_sums(both, keys)
+    kpi = distinct.rows.select(*keys).join(board.kpi, list(keys), "left").fillna(kpis.WITHOUT_ROWS)
+    lists = _panel("options", view_options(cells, distinct.rows, keys), keys)
+    numbers = replace(board, kpi=kpi).as_one_table().union(lists)
+    ids = chosen.join(distinct.rows, "selection").drop("selection")
+    return ids.join(numbers, list(keys)).drop(*keys)
+
+
+def _panel(name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Name and type rows that hold the keys, a series, a point and an amount."""
+    return rows.toDF(*keys, "series", "point", "amount").select(
+        *keys,
         F.lit(name).alias("panel"),
-        series.alias("series"),
-        point.cast("string").alias("point"),
-        amount.cast("double").alias("amount"),
+        "series",
+        F.col("point").cast("string"),
+        F.col("amount").cast("double"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molinete.columns import DAY, PLACE_KEY, SITE, TRIP_COLUMNS, WEATHER_COLUMNS
+from molinete.frames import make_room, unused_name
 from molinete.lookups import Lookup
 
 
@@ -14,7 +15,7 @@ def with_any_weather(trips: DataFrame, weather_days: Lookup) -> DataFrame:
 
     An input column that is named like one of them is kept as `<name>_input`.
     """
-    renamed = trips.withColumnsRenamed({name: f"{name}_input" for name in WEATHER_COLUMNS})
+    renamed = make_room(trips, *WEATHER_COLUMNS)
     return renamed.join(weather_days.for_join().select(DAY, *WEATHER_COLUMNS), DAY, "left")
 
 
@@ -57,10 +58,9 @@ def fillable_days(fact: DataFrame, new_days: DataFrame) -> DataFrame:
 
 def fill_weather(fact: DataFrame, new_days: Lookup) -> DataFrame:
     """Give records whose four weather values are all null those of their day. Others stay."""
-    bare = F.coalesce(*WEATHER_COLUMNS).isNull()
-    offered = new_days.for_join().select(DAY, F.struct(*WEATHER_COLUMNS).alias("_offered"))
+    bare, offer = F.coalesce(*WEATHER_COLUMNS).isNull(), unused_name(fact, "offer")
+    offered = new_days.for_join().select(DAY, F.struct(*WEATHER_COLUMNS).alias(offer))
     filled = {
-        name: F.when(bare, F.col("_offered")[name]).otherwise(F.col(name))
-        for name in WEATHER_COLUMNS
+        name: F.when(bare, F.col(offer)[name]).otherwise(F.col(name)) for name in WEATHER_COLUMNS
     }
-    return fact.join(offered, DAY, "left").withColumns(filled).drop("_offered")
+    return fact.join(offered, DAY, "left").withColumns(filled).drop(offer)

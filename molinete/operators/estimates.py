@@ -7,8 +7,10 @@ cluster, under any partitioning and after any retry.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most the inverse of this.
 _QUANTILE_ACCURACY = 1000
-_COPIES_PER_CHUNK = 1_000_000
+# A task picks the lowest tickets of this many rows at a time.
+_ROWS_PER_DRAW = 2**21
 _RESAMPLES_PER_CHUNK = 250
 
 
@@ -90,40 +93,57 @@ def heavy_operators(demand: DataFrame, percent: float = 1.0) -> DataFrame:
 
 
 def sampled_rain_by_mode(
-    records: DataFrame, conditions: DataFrame, size: int = 5000, seed: int = SEED
+    records: DataFrame, conditions: DataFrame, identity: str, size: int = 5000, seed: int = SEED
 ) -> DataFrame:
     """The rain chart from `size` records of each mode and kind of day, or all if fewer."""
     labelled = with_rain_label(records, conditions)
-    samples = sample_values(labelled, RAIN_GROUP, PASSENGERS, size, seed)
+    samples = sample_values(labelled, RAIN_GROUP, PASSENGERS, identity, size, seed)
     n_sampled = F.size("sample").cast("bigint")
     mean = mean_of(F.col("sample"))
     return samples.select(*RAIN_GROUP, N_ROWS, n_sampled.alias("n_sampled"), mean.alias(QUANTITY))
 
 
 def sample_values(
-    rows: DataFrame, groups: Sequence[str], value: str, size: int, seed: int = SEED
+    rows: DataFrame, groups: Sequence[str], value: str, identity: str, size: int, seed: int = SEED
 ) -> DataFrame:
     """Per group, `n_rows` and a `sample`: the values of `size` rows drawn without replacement.
 
-    Rows have no identity, so equal values are counted and each copy gets a lottery ticket by its
-    number; the lowest tickets win. As in Meng, "Scalable Simple Random Sampling and Stratified
-    Sampling" (2013), tickets too high to win are discarded where they are drawn. The bound leaves
-    fewer than `size` with a chance below e**-50.
+    Each row gets a lottery ticket by its `identity`, and the lowest tickets win. In one scan, every
+    task counts its rows and keeps its own lowest tickets. As in Meng, "Scalable Simple Random
+    Sampling and Stratified Sampling" (2013), those too high to win are then discarded before they
+    meet. That bound leaves fewer than `size` with a chance below e**-50.
     """
-    copies, first = F.col("count"), F.col("first_copy")
-    histogram = with_group_total(rows.groupBy(*groups, value).count(), "count", groups)
-    starts = F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK)))
-    chunks = on_all_cores(histogram.withColumn("first_copy", starts), *groups, value, "first_copy")
-    numbers = F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, copies))
-    ticket = F.xxhash64(F.lit(seed), *groups, value, "copy_no") / 2.0**64 + 0.5
+    keys, rows_at_once = list(groups), _ROWS_PER_DRAW
+
+    def lowest(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        ordered = pa.Table.from_batches(held).sort_by("ticket").group_by(keys, use_threads=False)
+        listed = ordered.aggregate([("ticket", "count"), ("ticket", "list"), ("value", "list")])
+        kept = [pc.list_slice(listed[f"{name}_list"], 0, size) for name in ("ticket", "value")]
+        columns = [*listed.select(keys).columns, listed["ticket_count"], *kept]
+        return pa.table(columns, [*keys, "n", "ticket", "value"]).to_batches()
+
+    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= rows_at_once:
+                yield from lowest(held)
+                held = []
+        if held:
+            yield from lowest(held)
+
+    ticket = F.xxhash64(F.lit(seed), identity) / 2.0**64 + 0.5
+    tickets = rows.select(*keys, ticket.alias("ticket"), F.col(value).alias("value"))
+    kinds = dict(tickets.dtypes)
+    fields = [f"`{name}` {kinds[name]}" for name in keys]
+    schema = f"{', '.join(fields)}, n bigint, ticket array<double>, value array<{kinds['value']}>"
     bound = (size + 50 + math.sqrt(2500 + 100 * size)) / F.col(GROUP_TOTAL)
-    drawn = F.slice(F.sort_array(F.collect_list(F.struct("ticket", value))), 1, size)
+    hopeful = F.filter(F.arrays_zip("ticket", "value"), lambda it: it["ticket"] <= bound)
+    drawn = F.slice(F.sort_array(F.flatten(F.collect_list(hopeful))), 1, size)
     return (
-        chunks.withColumn("copy_no", F.explode(numbers))
-        .withColumn("ticket", ticket)
-        .where(F.col("ticket") <= bound)
-        .groupBy(*groups, F.col(GROUP_TOTAL).alias(N_ROWS))
-        .agg(drawn[value].alias("sample"))
+        with_group_total(tickets.mapInArrow(draw, schema), "n", keys)
+        .groupBy(*keys, F.col(GROUP_TOTAL).alias(N_ROWS))
+        .agg(drawn["value"].alias("sample"))
     )
 
 

@@ -43,7 +43,7 @@ EFFECT_COLUMNS = (
 )
 KPI_COLUMNS = (*EFFECT_COLUMNS, "top_empresa", "pasajeros_top", SHARE)
 
-_WITHOUT_ROWS = {
+WITHOUT_ROWS = {
     "imp_lluvia": 0.0,
     "imp_calor": 0.0,
     "imp_finde": 0.0,
@@ -96,7 +96,7 @@ def headline(
     """The `KPI_COLUMNS` per key of `demand.margins`. Without keys there is always one row."""
     rows = totals(margins, *keys, DAY, OPERATOR).join(conditions, DAY, "left")
     summary = rows.groupBy(*keys).agg(*_day_measures(heat), *_leader_measures())
-    return _with_impacts(summary).select(*keys, *KPI_COLUMNS).fillna(_WITHOUT_ROWS)
+    return _with_impacts(summary).select(*keys, *KPI_COLUMNS).fillna(WITHOUT_ROWS)
 
 
 def _day_measures(heat: HeatRule) -> list[Column]:
@@ -161,5 +161,5 @@ def view_headlines(demand: DataFrame, conditions: DataFrame, views: DataFrame) -
         chosen.join(distinct.rows, "selection")
         .join(headline(margins, conditions, ["selection_id"]), "selection_id", "left")
         .select("view_id", *KPI_COLUMNS)
-        .fillna(_WITHOUT_ROWS)
+        .fillna(WITHOUT_ROWS)
     )

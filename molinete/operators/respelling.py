@@ -7,47 +7,69 @@ shuffle. A column with too many spellings to broadcast is respelt record by reco
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molinete.columns import DAY, JURISDICTION, MUNICIPALITY, OPERATOR, PROVINCE
+from molinete.columns import DAY, JURISDICTION, MUNICIPALITY, N_ROWS, OPERATOR, PROVINCE
+from molinete.frames import no_rows, unused_name
 from molinete.lookups import fits_broadcast, row_bytes
 from molinete.scratch import checkpoint_measured
 
 Rule = Callable[[Column], Column]
 
-# The rules of the other columns cost less than looking them up would.
-_LOOKED_UP = (DAY, OPERATOR, JURISDICTION, PROVINCE, MUNICIPALITY)
-_SPELLING = "_spelling"
+COLUMN = "column_name"
+SPELLING = "spelling"
+
+# The rules of the other columns cost less than looking them up would. The province comes first,
+# so that a filter on it runs before the other lookups.
+_LOOKED_UP = (PROVINCE, DAY, OPERATOR, JURISDICTION, MUNICIPALITY)
 
 
 def respell(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """Replace each named text column with its rule applied to it."""
-    texts = {name: F.col(name).cast("string") for name in rules}
-    spellings = _few_spellings(rows, {name: texts[name] for name in rules if name in _LOOKED_UP})
-    for name, distinct in spellings.items():
-        pairs = F.broadcast(distinct.withColumn("_respelt", rules[name](F.col(_SPELLING))))
-        rows = rows.join(pairs, texts[name].eqNullSafe(F.col(_SPELLING)), "left")
-        rows = rows.withColumn(name, F.col("_respelt")).drop(_SPELLING, "_respelt")
-    return rows.withColumns(
-        {name: rule(texts[name]) for name, rule in rules.items() if name not in spellings}
-    )
-
-
-def _few_spellings(rows: DataFrame, texts: Mapping[str, Column]) -> dict[str, DataFrame]:
-    """The distinct values of each text, if they fit a broadcast with their respellings beside."""
-    if not texts:
-        return {}
-    named = [text.alias(name) for name, text in texts.items()]
-    distinct = rows.unpivot([], named, "column_name", _SPELLING).distinct()
-    belongs, size = {name: F.col("column_name") == name for name in texts}, row_bytes(distinct)
-    spellings, n_bytes = checkpoint_measured(
-        distinct, **{name: F.sum(F.when(belongs[name], size)) for name in texts}
-    )
-    return {
-        name: spellings.where(belongs[name]).select(_SPELLING)
-        for name in texts
-        if fits_broadcast(rows.sparkSession, 2 * (n_bytes[name] or 0))
-    }
+    return Spellings.of(rows, rules).apply(rows, rules)
+
+
+@dataclass(frozen=True)
+class Spellings:
+    """The `n_rows` of each `spelling` of each `column_name`, and the columns that have `few`."""
+
+    counts: DataFrame
+    few: tuple[str, ...]
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Iterable[str]) -> Spellings:
+        """Scan the rows once. Spellings are few if they fit a broadcast with their respellings."""
+        names = [name for name in _LOOKED_UP if name in columns]
+        if not names:
+            schema = f"{COLUMN} string, {SPELLING} string, {N_ROWS} bigint"
+            return cls(no_rows(rows.sparkSession, schema), ())
+        texts = [F.col(name).cast("string").alias(name) for name in names]
+        grouped = rows.unpivot([], texts, COLUMN, SPELLING).groupBy(COLUMN, SPELLING)
+        counted = grouped.agg(F.count("*").alias(N_ROWS))
+        sizes = {name: F.sum(F.when(F.col(COLUMN) == name, row_bytes(counted))) for name in names}
+        counts, n_bytes = checkpoint_measured(counted, **sizes)
+        few = [it for it in names if fits_broadcast(rows.sparkSession, 2 * (n_bytes[it] or 0))]
+        return cls(counts, tuple(few))
+
+    def apply(self, rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+        """Respell the rows that were scanned.
+
+        If their source has gained a spelling since, the query fails. It never loses the row.
+        """
+        texts = {name: F.col(name).cast("string") for name in rules}
+        spelling, respelt, known = (unused_name(rows, it) for it in (SPELLING, "respelt", "known"))
+        for name in self.few:
+            own = self.counts.where(F.col(COLUMN) == name)
+            pairs = own.select(SPELLING, rules[name](F.col(SPELLING)), F.lit(True))
+            lookup = F.broadcast(pairs.toDF(spelling, respelt, known))
+            changed = F.raise_error(f"{name} has changed since its spellings were read; run again")
+            rows = rows.join(lookup, texts[name].eqNullSafe(F.col(spelling)), "left")
+            rows = rows.withColumn(name, F.when(F.col(known), F.col(respelt)).otherwise(changed))
+            rows = rows.drop(spelling, respelt, known)
+        return rows.withColumns(
+            {name: rule(texts[name]) for name, rule in rules.items() if name not in self.few}
+        )

@@ -10,7 +10,6 @@ from molinete.functions.days import month_start
 from molinete.functions.measures import percent_change
 from molinete.lookups import split_by_keys
 from molinete.operators import demand
-from molinete.operators.ranking import latest
 from molinete.scratch import checkpoint_measured
 
 REVISION_ORDER = ("published_at", "revision_id")
@@ -23,11 +22,6 @@ def served_revisions(raw: DataFrame) -> DataFrame:
     return demand.fine(raw, *LINE_DAY_KEY, *REVISION_ORDER, PROVISIONAL).drop(N_ROWS)
 
 
-def newest(revisions: DataFrame) -> DataFrame:
-    """The last published revision of each line and day; on a tie, that with the highest id."""
-    return latest(revisions, LINE_DAY_KEY, REVISION_ORDER)
-
-
 def reported_entries(line_demand: DataFrame) -> DataFrame:
     """Demand rows as entries for `reconcile`."""
     return line_demand.select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -123,3 +124,23 @@ def in_each_selection(demand: DataFrame, selections: DataFrame) -> DataFrame:
     return in_each_area(demand, national=True).join(
         selections, [*same_area, chosen["first_day"].isNull() | in_period]
     )
+
+
+def view_options(demand: DataFrame, selections: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each of the `view_selections`: its keys, a `selector`, a `choice` and its place from 1.
+
+    The choices are the provinces with rows in its period and, in Buenos Aires, the jurisdictions.
+    """
+    chosen, every = F.col("selection"), F.lit(None).cast("string")
+    in_province = chosen.withField(JURISDICTION, every)
+    local = selections.where(chosen[PROVINCE] == BUENOS_AIRES).withColumn("selection", in_province)
+    widened = selections.withColumn("selection", in_province.withField(PROVINCE, every)).union(local)
+    places = demand.select(DAY, *AREA, F.struct(*AREA).alias("place")).distinct()
+    national, place = chosen[PROVINCE].isNull(), F.col("place")
+    choices = in_each_selection(places, widened).select(
+        *keys,
+        F.when(national, PROVINCE).otherwise(JURISDICTION).alias("selector"),
+        F.when(national, place[PROVINCE]).otherwise(place[JURISDICTION]).alias("choice"),
+    )
+    ranked = rank_all(choices.distinct(), [F.col("choice")], [*keys, "selector"])
+    return ranked.select(*keys, "selector", "choice", RANKING)

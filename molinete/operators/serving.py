@@ -19,7 +19,7 @@ from molinete.columns import (
     TRIP_DIMENSIONS,
     WEEKEND,
 )
-from molinete.frames import with_computed
+from molinete.frames import make_room, with_computed
 from molinete.functions import days, names
 from molinete.functions.measures import whole_passengers
 from molinete.operators.cleaning import CLEANING_RULES
@@ -79,10 +79,9 @@ def with_final_names(rows: DataFrame) -> DataFrame:
 
 def with_weekdays(rows: DataFrame) -> DataFrame:
     day = F.col(DAY)
-    return rows.withColumns(
-        {
-            "dia_semana": days.weekday_name(day),
-            "dia_semana_es": days.weekday_label(day),
-            WEEKEND: days.is_weekend(day),
-        }
-    )
+    labels = {
+        "dia_semana": days.weekday_name(day),
+        "dia_semana_es": days.weekday_label(day),
+        WEEKEND: days.is_weekend(day),
+    }
+    return make_room(rows, *labels).withColumns(labels)

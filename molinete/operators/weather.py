@@ -18,6 +18,7 @@ from molinete.columns import (
     TEMP_MIN,
 )
 from molinete.functions.days import day_of_hour
+from molinete.functions.measures import finite
 from molinete.operators.ranking import latest
 from molinete.operators.series import gaps
 from molinete.operators.serving import with_final_names
@@ -106,6 +107,21 @@ def conditions(weather_days: DataFrame) -> DataFrame:
     return weather_days.select(DAY, F.col(PRECIPITATION).alias(RAIN), TEMP_MAX)
 
 
+def expected_conditions(forecasts: DataFrame, today: Column) -> DataFrame:
+    """The `conditions` of the days after `today`, by the last forecasts issued up to that day.
+
+    Rain and temperature each come from the last forecast that has them; ties go to the higher id.
+    """
+
+    def newest(name: str) -> Column:
+        value = finite(F.col(name))
+        return F.max_by(value, F.when(value.isNotNull(), F.struct("issued_at", "forecast_id")))
+
+    known = forecasts.where((F.to_date("issued_at") <= today) & (F.col("forecast_day") > today))
+    by_day = known.groupBy(F.col("forecast_day").alias(DAY))
+    return by_day.agg(newest(PRECIPITATION).alias(RAIN), newest(TEMP_MAX).alias(TEMP_MAX))
+
+
 def uncovered_ranges(sites: DataFrame, parsed_responses: DataFrame, period: Period) -> DataFrame:
     """Per site, the runs of days in the period that no usable response lists."""
     listed = F.array_distinct(F.transform(F.col("hourly")[TIME], day_of_hour))

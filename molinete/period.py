@@ -20,5 +20,7 @@ class Period:
         """The ends go as text, because PySpark cannot pass a mistyped year such as 25."""
         return day.between(*[F.lit(str(end)).cast("date") for end in (self.first, self.last)])
 
-    def touches_month(self, month_start: date) -> bool:
-        return self.first.replace(day=1) <= month_start <= self.last
+    def days(self) -> Column:
+        """All the days, as an array."""
+        first, last = (F.lit(str(end)).cast("date") for end in (self.first, self.last))
+        return F.when(first <= last, F.sequence(first, last))

@@ -13,23 +13,21 @@ from molinete.columns import (
     OPERATOR,
     PASSENGERS,
     PLACE_KEY,
-    PRECIPITATION,
     RAIN,
-    SERVING_COLUMNS,
     TEMP_MAX,
     WEEKEND,
 )
+from molinete.frames import no_rows
 from molinete.functions.names import BUENOS_AIRES, CAPITAL
-from molinete.jobs.serving import MART_KEY
+from molinete.jobs import serving
 from molinete.lookups import Lookup
 from molinete.operators import charts, kpis, market, selection
 from molinete.operators.cards import headline_cards
-from molinete.operators.dashboard import Dashboard
 from molinete.operators.demand import coarse_margins, margins, with_travel_month
-from molinete.operators.enrichment import with_weather
 from molinete.operators.selection import AREA, Selection
-from molinete.operators.serving import serve_raw, with_weekdays
-from molinete.plans.inputs import Inputs
+from molinete.operators.serving import with_weekdays
+from molinete.plans.inputs import Inputs, empty_input_allowed
+from molinete.warehouse import Table, Warehouse, schemas
 
 WINTER_IN_THE_CAPITAL = Selection(date(2025, 6, 1), date(2025, 8, 31), BUENOS_AIRES, CAPITAL)
 
@@ -116,16 +114,27 @@ def dashboard_slice(
     spark: SparkSession, data_dir: str, chosen: Selection = WINTER_IN_THE_CAPITAL
 ) -> DataFrame:
     """The prepared records behind a selection, by default the capital's winter."""
-    inputs = Inputs(spark, data_dir)
-    records = chosen.apply(serve_raw(inputs.trips()))
-    with_days = with_weekdays(with_weather(records, Lookup.of(inputs.central_days())))
-    return with_days.select(*SERVING_COLUMNS)
+    return serving.selected_records(_prepared(Inputs(spark, data_dir)), chosen)
 
 
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, chosen: Selection = WINTER_IN_THE_CAPITAL
 ) -> DataFrame:
     """Every number on the dashboard for a selection, by default the capital's winter."""
+    return serving.refresh_dashboard(_prepared(Inputs(spark, data_dir)), chosen).as_one_table()
+
+
+def dashboard_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sidebar's lists and every number on the dashboard, for each saved selection."""
     inputs = Inputs(spark, data_dir)
-    demand = with_weather(inputs.fine_demand(*MART_KEY), Lookup.of(inputs.central_days()))
-    return Dashboard.of(demand.withColumnRenamed(PRECIPITATION, RAIN), chosen).as_one_table()
+    return serving.serve_views(_prepared(inputs), inputs.saved_views())
+
+
+def _prepared(inputs: Inputs) -> Table:
+    """The prepared table, stored anew. A dashboard does that once and then serves all clicks."""
+    target = Warehouse.scratch(inputs.spark).serving
+    with empty_input_allowed():
+        serving.build_serving_from_trips(inputs.trips(), inputs.central_days(), target)
+    if not target.exists():
+        target.replace(no_rows(inputs.spark, schemas.SERVING))
+    return target

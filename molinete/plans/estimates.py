@@ -9,6 +9,7 @@ from molinete.columns import DAY, LINE_DAY_KEY, MODE, MONTH, OPERATOR, PROVINCE,
 from molinete.functions.days import month_start
 from molinete.lookups import Lookup
 from molinete.operators import demand, estimates
+from molinete.operators.serving import by_land, with_final_names
 from molinete.plans.inputs import Inputs
 
 
@@ -35,4 +36,8 @@ def sampled_rain_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain chart from a random sample of each mode and kind of day."""
     inputs = Inputs(spark, data_dir)
     conditions = Lookup.of(inputs.conditions()).for_join()
-    return estimates.sampled_rain_by_mode(inputs.fine_demand(DAY, MODE), conditions)
+    # Records have no id, and may repeat. Their place in the stored files tells them apart.
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
+    records = demand.of_records(by_land(inputs.trips().select(DAY, MODE, QUANTITY, place)))
+    dated = with_final_names(records).where(F.col(DAY).isNotNull())
+    return estimates.sampled_rain_by_mode(dated, conditions, "place")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from molinete.columns import TRIP_COLUMNS
 from molinete.jobs.reporting import log_rejections
-from molinete.jobs.weather import build_site_weather
+from molinete.jobs.weather import build_completed_weather, build_site_weather
 from molinete.operators import cleaning, weather
 from molinete.plans.inputs import WEATHER_YEAR, Inputs, empty_input_allowed, stored
 from molinete.scratch import checkpoint
@@ -34,9 +34,9 @@ def trip_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip records with parsed days, tidy places and whole passenger counts."""
-    trips = Inputs(spark, data_dir).trips()
-    log.info("cleaning trips: %s", cleaning.count_outcomes(trips))
-    return cleaning.clean_trips(trips).select(*TRIP_COLUMNS)
+    rows, counts = cleaning.clean_and_count(Inputs(spark, data_dir).trips())
+    log.info("dropped %d of %d trips for their day", counts.bad_day, counts.read)
+    return rows.select(*TRIP_COLUMNS)
 
 
 def weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,14 @@ def site_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(target, schemas.SITE_WEATHER)
 
 
+def nearest_site_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site's year of daily weather, with gaps filled from the nearest site that has them."""
+    inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark).completed_weather
+    with empty_input_allowed():
+        build_completed_weather(inputs.weather_sites(), inputs.site_days(), WEATHER_YEAR, target)
+    return stored(target, schemas.COMPLETED_WEATHER)
+
+
 def weather_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges of the year for which each site still lacks weather."""
     inputs = Inputs(spark, data_dir)

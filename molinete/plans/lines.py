@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molinete.columns import DAY, LINE_DAY_KEY, LINE_KEY, MODE, PROVINCE, QUANTITY, RECEIVED_AT
+from molinete.functions.days import parse_day
 from molinete.functions.measures import finite
 from molinete.lookups import Lookup
 from molinete.models import day_effects, line_profiles, ridership, weather_regression
@@ -61,10 +62,10 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each running line's expected passengers in the four weeks after the last reported day."""
     inputs = Inputs(spark, data_dir)
-    # A day after the last delivery is a typing error, and must not become the start of the outlook.
-    (today,) = inputs.trips().agg(F.max(RECEIVED_AT).cast("date")).first()
-    history = _kept_line_days(inputs.trips()).where(F.col(DAY) <= F.lit(today))
-    return ridership.forecast(history, inputs.conditions())
+    # A record that arrived before its own day has a mistyped date.
+    plausible = inputs.trips().where(parse_day(F.col(DAY)) <= F.to_date(RECEIVED_AT))
+    history = _kept_line_days(plausible)
+    return ridership.forecast(history, inputs.conditions(), inputs.weather_forecasts())
 
 
 def missing_passenger_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,11 @@ from molinete.columns import (
     FACT_COLUMNS,
     N_ROWS,
     PASSENGERS,
+    PRECIPITATION,
+    PROVINCE,
     QUANTITY,
+    RECEIVED_AT,
+    TEMP_MAX,
     TRIP_COLUMNS,
     WEATHER_COLUMNS,
 )
@@ -25,7 +29,8 @@ from molinete.jobs.revisions import build_line_days, merge_revisions
 from molinete.jobs.weather import backfill, build_local_weather_fact
 from molinete.lookups import Lookup
 from molinete.operators import demand, quality, revisions
-from molinete.operators.cleaning import Cleaning, count_outcomes, of_earliest_days
+from molinete.operators.cleaning import Cleaning, clean_and_count, of_earliest_days
+from molinete.operators.enrichment import with_weather
 from molinete.operators.ranking import RANKING, top_k
 from molinete.operators.serving import serve_raw
 from molinete.period import Period
@@ -37,6 +42,8 @@ log = logging.getLogger(__name__)
 
 FIRST_WEEK = Period(date(2025, 1, 1), date(2025, 1, 7))
 SECOND_HALF = date(2025, 7, 1)
+LATE_ARRIVALS_FROM = date(2025, 12, 1)
+KEPT_FROM = date(2025, 4, 15)
 MONTHS_BEFORE_RESTART = 3
 PREVIEW_ROWS = 5
 
@@ -68,8 +75,9 @@ def etl_province_load(
 ) -> DataFrame:
     """The fact rows of one province, by default Buenos Aires with the first week's weather."""
     inputs, options = Inputs(spark, data_dir), LoadOptions(weather_period, Cleaning(province))
-    log.info("province run: %s", count_outcomes(inputs.trips(), options.cleaning))
-    return fact_load.fact_rows(inputs.trips(), inputs.central_days(), options).select(*FACT_COLUMNS)
+    rows, counts = clean_and_count(inputs.trips(), options.cleaning)
+    log.info("the province filter dropped %d of %d trips", counts.other_province, counts.read)
+    return with_weather(rows, options.usable_weather(inputs.central_days())).select(*FACT_COLUMNS)
 
 
 def fact_load_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +138,33 @@ def serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(warehouse.serving, schemas.SERVING)
 
 
+def serving_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared table by day and province, after each of four changes to the fact table.
+
+    The changes are a first load, an append of late arrivals, a weather backfill and a replacement.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    fact, prepared, weather_days = warehouse.fact, warehouse.serving, inputs.central_days()
+    early = F.col(RECEIVED_AT) < F.lit(str(LATE_ARRIVALS_FROM)).cast("timestamp_ntz")
+    appending = LoadOptions(mode=LoadMode.APPEND)
+    changes = [
+        lambda: fact_load.load_fact(inputs.trips().where(early), weather_days, fact),
+        lambda: fact_load.load_fact(inputs.trips().where(~early), weather_days, fact, appending),
+        lambda: backfill(fact, inputs.central_site_days()),
+        lambda: fact.load(fact.read(Period(KEPT_FROM, date.max))),
+    ]
+    states = []
+    for number, change in enumerate(changes, start=1):
+        with empty_input_allowed():
+            change()
+            serving.sync_serving(fact, prepared)
+        rows = demand.of_records(stored(prepared, schemas.SERVING))
+        states.append(rows.withColumn("change_no", F.lit(number)))
+    keys, conditions = ("change_no", DAY, PROVINCE), (PRECIPITATION, TEMP_MAX)
+    summed = demand.totals(reduce(DataFrame.union, states), *keys, *conditions)
+    return summed.select(*keys, N_ROWS, PASSENGERS, *conditions)
+
+
 def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily table that answers every KPI, chart and selection without the records."""
     inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark).mart
@@ -159,8 +194,8 @@ def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark).fact
     trips, weather_days = inputs.trips_as_stored(), inputs.central_days()
     with empty_input_allowed():
-        fact_load.append_new_months(trips, weather_days, target, max_batches=MONTHS_BEFORE_RESTART)
-        fact_load.append_new_months(trips, weather_days, target)
+        for limit in (MONTHS_BEFORE_RESTART, None):
+            fact_load.append_new_months(trips, weather_days, target, date.max, limit)
     return stored(target, f"{schemas.FACT}, {BATCH_MONTH} date")
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,14 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def let_local_workers_import(spark: SparkSession) -> None:
+    """Show this package to the workers of a one-machine session. Clusters use `--py-files`."""
+    context, home = spark.sparkContext, str(Path(__file__).parents[1])
+    known = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if context.master.startswith("local") and home not in known:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*known, home])
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Give a session other settings for the length of a block."""

@@ -30,6 +30,10 @@ SCHEMAS = {
         "response_id bigint, site_id bigint, start_date date, end_date date, "
         "fetched_at timestamp_ntz, http_status int, body string"
     ),
+    "weather_forecasts": (
+        "forecast_id bigint, issued_at timestamp_ntz, forecast_day date, temp_max double, "
+        "precipitacion_total double"
+    ),
     "saved_views": (
         "view_id bigint, start_date date, end_date date, provincia string, jurisdiccion string"
     ),
@@ -84,5 +88,8 @@ class Lake:
     def weather_responses(self) -> DataFrame:
         return spread(self.read("weather_responses"), "response_id")
 
+    def weather_forecasts(self) -> DataFrame:
+        return self.read("weather_forecasts")
+
     def saved_views(self) -> DataFrame:
         return self.read("saved_views")

@@ -11,16 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molinete.columns import QUANTITY, RAW_TRIP_COLUMNS
-from molinete.frames import with_computed
-from molinete.scratch import stage
+from molinete.columns import QUANTITY, RAW_TRIP_COLUMNS, SOURCE_FILE
+from molinete.frames import with_computed, yielded
+from molinete.scratch import checkpoint, stage
 from molinete.sources import csv_dialect as dialect
 from molinete.sources.csv_dialect import EXTRAS
 from molinete.sources.status import STATUS, is_ok
 
 VERDICT_COLUMNS = ("encoding", STATUS, "n_records")
-MAX_EXTRA_COLUMNS = 200
-FURTHER_COLUMNS = "further_columns"
+NAMES = "extra_names"
 
 
 @dataclass(frozen=True)
@@ -36,12 +35,6 @@ class Delivery:
     def rejected(self) -> DataFrame:
         return self.verdicts.where(~is_ok())
 
-    def union(self, other: Delivery) -> Delivery:
-        return Delivery(
-            self.verdicts.unionByName(other.verdicts),
-            self.records.unionByName(other.records, allowMissingColumns=True),
-        )
-
 
 def validate(files: DataFrame) -> DataFrame:
     """A row per file with its `encoding`, `status` and `n_records`.
@@ -60,27 +53,35 @@ def read_records(files: DataFrame) -> DataFrame:
 
 def read_delivery(files: DataFrame) -> Delivery:
     """Verdicts and records, unknown columns included, from one pass over the files."""
+    lines, heads = stage_lines(files)
+    heads = checkpoint(heads)
+    return Delivery(heads.drop(NAMES), with_extras(lines, heads))
+
+
+def stage_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the data lines of the accepted files. Return them, and a row per file.
+
+    That row has the verdict and the `extra_names` of the file's unknown columns.
+    """
     described = [*_identity(files), *VERDICT_COLUMNS]
     staged = stage(_lines(_parse(files), described))
     first_lines = staged.where(F.col("record_no").isNull() | (F.col("record_no") == 1))
-    names = first_lines.select(F.explode(f"{EXTRAS}.name").alias("name"))
-    return Delivery(first_lines.select(*described), with_extras(staged.where(is_ok()), names))
+    return staged.where(is_ok()), first_lines.select(*described, F.col(EXTRAS)["name"].alias(NAMES))
 
 
-def with_extras(records: DataFrame, names: DataFrame) -> DataFrame:
-    """The nine trip columns, then a text column for each unknown `name`.
+def with_extras(lines: DataFrame, heads: DataFrame, source: str | None = None) -> DataFrame:
+    """The nine trip columns, then a text column for every unknown name of an accepted file.
 
-    No file can make the table arbitrarily wide: beyond `MAX_EXTRA_COLUMNS`, the names that sort
-    last share the map `further_columns`.
+    The column `source`, if one is named, comes last as `source_file`.
     """
-    found = names.distinct().orderBy("name").take(MAX_EXTRA_COLUMNS + 1)
-    by_name = F.map_from_entries(EXTRAS)
-    columns = {name: by_name[name] for (name,) in found[:MAX_EXTRA_COLUMNS]}
-    if len(found) > MAX_EXTRA_COLUMNS:
-        own = [name for name in columns if name != FURTHER_COLUMNS]
-        columns[FURTHER_COLUMNS] = F.map_filter(by_name, lambda name, _: ~name.isin(own))
-    named = [column.alias(name) for name, column in columns.items()]
-    return records.select(*RAW_TRIP_COLUMNS, *named)
+    found = heads.where(is_ok()).select(F.explode(NAMES)).distinct().collect()
+    names = sorted(name for (name,) in found)
+    ours = [F.col(source).alias(SOURCE_FILE)] if source else []
+    values = with_computed(lines, by_name=F.map_from_entries(EXTRAS)) if names else lines
+    extras = [
+        F.col("by_name")[name].alias(yielded(name, *RAW_TRIP_COLUMNS, SOURCE_FILE)) for name in names
+    ]
+    return values.select(*RAW_TRIP_COLUMNS, *extras, *ours)
 
 
 def _identity(files: DataFrame) -> list[str]:

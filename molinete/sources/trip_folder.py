@@ -1,111 +1,90 @@
-"""Trip deliveries as CSV files on a file system, of any size.
+"""Trip deliveries as plain or compressed CSV files on a file system.
 
-Small files are read whole. Large ones are split over many tasks line by line, under the same rules.
+Every file takes the same way, whatever its size. A task unpacks it as a stream into pieces, and
+each piece is read like a delivery of its own. A file is accepted only if all its pieces are.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molinete.columns import QUANTITY
 from molinete.errors import opening
-from molinete.frames import with_computed
-from molinete.lookups import Lookup, split_by_keys
-from molinete.scratch import checkpoint, stage
-from molinete.sources import csv_dialect as dialect
-from molinete.sources import csv_lines, trip_files
-from molinete.sources.status import STATUS, is_ok
-from molinete.sources.trip_files import Delivery
-
-WHOLE_FILE_BYTES = 8 * 2**20
-
-
-def read_folder(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> Delivery:
-    """Read a file, a folder or a glob. Spark does not list files of zero bytes."""
+from molinete.frames import on_all_cores
+from molinete.lookups import Lookup
+from molinete.scratch import checkpoint
+from molinete.session import let_local_workers_import
+from molinete.sources import trip_files, unpacking
+from molinete.sources.csv_dialect import UTF8
+from molinete.sources.status import OK, STATUS, is_ok
+from molinete.sources.trip_files import NAMES, Delivery
+from molinete.warehouse.folder import Folder
+
+PIECE_CHARACTERS = 2**20
+
+# Of the verdicts on a file's pieces, the first in this order is the file's.
+_PRECEDENCE = ("bad_archive", "bad_header", "bad_quote", "long_row", "bad_quantity", OK, "empty")
+
+
+def read_folder(spark: SparkSession, path: str, piece_size: int = PIECE_CHARACTERS) -> Delivery:
+    """Read a file, a folder or a glob. Files that end in .gz, .bz2 or .xz are unpacked.
+
+    Besides those of `trip_files.validate` there are two statuses: 'bad_archive', and 'hidden' for
+    a file of the folder whose name begins with '_' or '.', which by convention is not to be read.
+    Records end with their `source_file`. Spark reads files of up to 2 GB as stored; unpacked they
+    may be any size.
+    """
     with opening(path):
         files = spark.read.format("binaryFile").load(path)
-    file_name = F.col("_metadata.file_path").alias("file_name")
-    is_large = F.col("length") > whole_file_bytes
-    n_files, n_large = files.agg(F.count("*"), F.count_if(is_large)).first()
-    parts = []
-    if n_large:
-        lines = csv_lines.read(spark, path, whole_file_bytes)
-        parts.append(_read_by_line(lines, files.where(is_large).select(file_name)))
-    if n_large < n_files or not parts:
-        parts.append(trip_files.read_delivery(files.where(~is_large).select(file_name, "content")))
-    return reduce(Delivery.union, parts)
-
-
-def _heads(lines: DataFrame) -> DataFrame:
-    """What must be known of a file before any of its lines is read: encoding and header."""
-    heads = (
-        lines.groupBy("file_name")
+    lines, heads = trip_files.stage_lines(_pieces(files, piece_size))
+    status = F.when(F.col("file_encoding").isNull(), "bad_archive").otherwise(F.col(STATUS))
+    read = checkpoint(
+        heads.groupBy("file_name", F.col("file_encoding").alias("encoding"))
         .agg(
-            F.bool_and("is_utf8").alias("is_utf8"),
-            F.min_by("line", "position").alias("first_line"),
-            F.bool_or(csv_lines.ends_in_quotes(F.col("line"))).alias("open_quote"),
-        )
-        .withColumn("encoding", dialect.encoding_of(F.col("is_utf8")))
-    )
-    header = dialect.header_names(dialect.decode(F.col("first_line"), F.col("encoding")))
-    described = with_computed(heads, header=header).drop("first_line", "is_utf8")
-    return described.withColumn("layout", dialect.layout_of(F.col("header")))
-
-
-def _whole_lines(pieces: DataFrame) -> tuple[DataFrame, Lookup]:
-    """The lines and their `_heads`. Only files with a line break inside quotes are shuffled."""
-    lines = csv_lines.non_empty(pieces)
-    heads = Lookup.of(_heads(lines))
-    quoted = heads.rows.where(F.col("open_quote"))
-    if quoted.isEmpty():
-        return lines, heads
-    broken, intact = split_by_keys(pieces, quoted, quoted.count(), ["file_name"])
-    lines = csv_lines.non_empty(stage(csv_lines.join_quoted(broken)).unionByName(intact))
-    return lines, Lookup.of(_heads(lines))
-
-
-def _read_by_line(pieces: DataFrame, files: DataFrame) -> Delivery:
-    lines, heads = _whole_lines(pieces)
-    text, fields, layout = F.col("text"), F.col("fields"), F.col("layout")
-    split = lines.join(heads.for_join(), "file_name")
-    split = with_computed(split, text=dialect.decode(F.col("line"), F.col("encoding")))
-    staged = stage(
-        with_computed(split, fields=dialect.split_fields(text)).select(
-            "file_name",
-            "position",
-            (F.size(fields) > F.size("header")).alias("long_row"),
-            dialect.is_bad_quantity(dialect.value_at(fields, layout[QUANTITY])).alias("wordy"),
-            *dialect.record_columns(fields, layout),
+            F.min_by(status, F.array_position(F.lit(list(_PRECEDENCE)), status)).alias(STATUS),
+            F.sum("n_records").alias("n_records"),
+            F.max(NAMES).alias(NAMES),
         )
+        .withColumn("n_records", F.when(is_ok(), F.col("n_records")).otherwise(0))
     )
-    verdicts = checkpoint(_verdicts(files, staged, heads.rows))
-    accepted = verdicts.where(is_ok())
-    names = accepted.select(F.explode(layout[dialect.EXTRAS]["name"]).alias("name"))
-    headers = Lookup.of(accepted.select("file_name", "header_position")).for_join()
-    records = staged.join(headers, "file_name").where(F.col("position") > F.col("header_position"))
-    return Delivery(
-        verdicts.select("file_name", *trip_files.VERDICT_COLUMNS),
-        trip_files.with_extras(records, names),
-    )
-
-
-def _verdicts(files: DataFrame, staged: DataFrame, heads: DataFrame) -> DataFrame:
-    faults = staged.groupBy("file_name").agg(
-        F.min("position").alias("header_position"),
-        (F.count("*") - 1).alias("n_lines"),
-        F.bool_or("long_row").alias("long_row"),
-        # The header has a word where the quantity belongs; no other line may.
-        (F.count_if("wordy") > 1).alias("bad_quantity"),
-    )
-    facts = map(F.col, ("header", "n_lines", "open_quote", "long_row", "bad_quantity"))
-    return (
-        files.join(faults.join(heads, "file_name"), "file_name", "left")
-        .fillna({"encoding": dialect.UTF8, "n_lines": 0})
-        .withColumn(STATUS, dialect.verdict(*facts))
-        .withColumn("n_records", F.when(is_ok(), F.col("n_lines")).otherwise(0))
+    rejected = Lookup.of(read.where(~is_ok()).select("file_name")).for_join()
+    records = lines.join(rejected, "file_name", "left_anti")
+    unread = _listing(files, path).join(read, "file_name", "left_anti")
+    verdicts = read.drop(NAMES).union(unread)
+    return Delivery(verdicts, trip_files.with_extras(records, read, source="file_name"))
+
+
+def _pieces(files: DataFrame, size: int) -> DataFrame:
+    """The pieces of all files, dealt to all cores if a few files would leave most of them idle."""
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = {"file_name": pa.string(), "file_encoding": pa.string(), "content": pa.binary()}
+        for batch in batches:
+            for name, stored in zip(batch["path"].to_pylist(), batch["content"]):
+                for encoding, piece in unpacking.pieces(name, stored.as_py(), size):
+                    yield pa.record_batch([[name], [encoding], [piece]], pa.schema(kinds))
+
+    let_local_workers_import(files.sparkSession)
+    schema = "file_name string, file_encoding string, content binary"
+    pieces = files.select("path", "content").mapInArrow(unpack, schema)
+    few = 2 * files.rdd.getNumPartitions() <= files.sparkSession.sparkContext.defaultParallelism
+    return on_all_cores(pieces, "content") if few else pieces
+
+
+def _listing(files: DataFrame, path: str) -> DataFrame:
+    """Every file with the verdict that it has if Spark's scan passes it over."""
+    folder = Folder(files.sparkSession, path)
+    listed = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    hidden = folder.paths("[_.]*")
+    names = pa.table({"file_name": pa.array([*listed, *hidden], pa.string())})
+    is_hidden = F.col("file_name").rlike("/[_.][^/]*$")
+    return files.sparkSession.createDataFrame(names).select(
+        "file_name",
+        F.when(~is_hidden, UTF8),
+        F.when(is_hidden, "hidden").otherwise("empty"),
+        F.lit(0).cast("bigint"),
     )

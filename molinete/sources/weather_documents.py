@@ -32,8 +32,10 @@ def hourly_status(hourly: Column) -> Column:
 
 
 def validate(documents: DataFrame) -> DataFrame:
-    """Add each document's `status`."""
-    return with_computed(documents, status=hourly_status(F.col("hourly")))
+    """Add each document's `status`. Unlike a response, a document may list no hour at all."""
+    hourly = F.col("hourly")
+    is_blank = sum(F.array_size(hourly[name]) for name in LISTS) == 0
+    return with_computed(documents, status=F.when(is_blank, OK).otherwise(hourly_status(hourly)))
 
 
 def hours(validated: DataFrame, *kept: str) -> DataFrame:

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molinete.columns import DAY, MODE, N_ROWS, OPERATOR, PASSENGERS, PROVINCE, QUANTITY, RAIN
-from molinete.functions.days import parse_day, week_start
+from molinete.functions.days import month_start, parse_day, week_start
 from molinete.lookups import Lookup
 from molinete.operators import charts, demand, kpis, market, weather
 from molinete.operators.series import mean_of_last_rows
 from molinete.period import Period
 from molinete.scratch import checkpoint_measured
 from molinete.streaming.live_table import LiveTable
-from molinete.warehouse import Batch, Warehouse
+from molinete.warehouse import Batch, Fold, Warehouse
 
 WEEK_START = "week_start"
 
 _SERIES = (PROVINCE, MODE)
 _DAY_KEY = (DAY, *_SERIES)
 _WEEK_KEY = (WEEK_START, OPERATOR)
+_MEASURES = (PASSENGERS, N_ROWS)
 
 
 class LiveDailyMart(LiveTable):
@@ -35,18 +39,26 @@ class LiveDailyMart(LiveTable):
         return stream.select(*_DAY_KEY, QUANTITY)
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        """Whole days are merged, so their rows agree even if a restart brought newer weather."""
-        self.table.merge(demand.coarse(rows, *_DAY_KEY), [DAY], self._add_up, batch)
+        """Whole months are summed anew, so a day's rows agree even if its weather has changed.
+
+        A month holds only a row per day, province and mode, however many records there are.
+        """
+        sums = demand.coarse(rows, *_DAY_KEY)
+        changes, found = checkpoint_measured(sums, months=F.collect_set(month_start(F.col(DAY))))
+        if self.table.exists():
+            self.table.update(found["months"], partial(self._add_up, changes), batch)
+        else:
+            self.table.append(self._add_up(changes), batch)
 
-    def _add_up(self, rows: DataFrame) -> DataFrame:
-        return demand.totals(rows, *_DAY_KEY).join(self._rain.for_join(), DAY, "left")
+    def _add_up(self, *parts: DataFrame) -> DataFrame:
+        return _daily_sums(parts).join(self._rain.for_join(), DAY, "left")
 
 
 class LiveDemandTrend(LiveTable):
     """Each province's daily passengers per mode, with their moving mean.
 
     A late record moves the means after it, across months. The table holds only a calendar per
-    province and mode, so it is kept in one piece, and a changed series is recomputed whole.
+    province and mode, so it is kept in one piece and its means are recomputed whole.
     """
 
     name = "live_demand_trend"
@@ -56,17 +68,15 @@ class LiveDemandTrend(LiveTable):
         return demand.with_known_mode(stream).select(*_DAY_KEY, QUANTITY)
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.merge(demand.coarse(rows, *_DAY_KEY), _SERIES, self._add_up, batch)
+        stored = [self.table.read()] if self.table.exists() else []
+        sums = _daily_sums([demand.coarse(rows, *_DAY_KEY), *stored])
+        trend = mean_of_last_rows(PASSENGERS, _SERIES)
+        self.table.replace(sums.withColumn(charts.TREND, trend), batch)
 
     def read(self) -> DataFrame:
         total = F.col(PASSENGERS).alias(QUANTITY)
         return self.table.read().select(PROVINCE, MODE, DAY, total, charts.TREND)
 
-    @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        trend = mean_of_last_rows(PASSENGERS, _SERIES)
-        return demand.totals(rows, *_DAY_KEY).withColumn(charts.TREND, trend)
-
 
 class LiveKpis(LiveTable):
     """The headline row over everything received, and `n_rows`, the number of records in it."""
@@ -85,8 +95,7 @@ class LiveKpis(LiveTable):
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
         """Sums by day and sums by operator share a table, so that they move in one step."""
-        changes, keys = demand.coarse_margins(rows), (DAY, OPERATOR)
-        self._sums.merge(changes, keys, lambda both: demand.totals(both, *keys), batch)
+        self._sums.merge(demand.coarse_margins(rows), Fold((DAY, OPERATOR), _MEASURES), batch)
         sums = self._sums.read()
         by_day = sums.where(F.col(DAY).isNotNull())
         n_rows = F.coalesce(by_day.agg(F.sum(N_ROWS)).scalar(), F.lit(0))
@@ -111,7 +120,7 @@ class LiveLeaderboard(LiveTable):
         in_weeks = rows.withColumn(WEEK_START, week_start(parse_day(F.col(DAY))))
         weekly = demand.coarse(in_weeks, *_WEEK_KEY)
         changes, found = checkpoint_measured(weekly, weeks=F.collect_set(WEEK_START))
-        self._sums.merge(changes, _WEEK_KEY, self._add_up, batch)
+        self._sums.merge(changes, Fold(_WEEK_KEY, _MEASURES), batch)
         weeks = found["weeks"]
         changed = F.col(WEEK_START).cast("string").isin([str(week) for week in weeks])
         sums = self._sums.read(Period(min(weeks), max(weeks)) if weeks else None)
@@ -120,6 +129,7 @@ class LiveLeaderboard(LiveTable):
             board = board.unionByName(self.table.read().where(~changed))
         self.table.replace(board)
 
-    @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        return demand.totals(rows, *_WEEK_KEY)
+
+def _daily_sums(parts: Iterable[DataFrame]) -> DataFrame:
+    rows = reduce(DataFrame.union, [part.select(*_DAY_KEY, *_MEASURES) for part in parts])
+    return demand.totals(rows, *_DAY_KEY)

@@ -22,7 +22,7 @@ from molinete.operators import demand, weather
 from molinete.scratch import checkpoint
 from molinete.sources import weather_responses
 from molinete.streaming.live_table import LiveTable
-from molinete.warehouse import Batch, Warehouse
+from molinete.warehouse import Batch, Fold, Warehouse
 
 
 class LiveSiteWeather(LiveTable):
@@ -38,7 +38,8 @@ class LiveSiteWeather(LiveTable):
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
         parsed = checkpoint(weather_responses.parse(spread(rows, "response_id")))
         self.rejects.append(weather_responses.rejected(parsed), batch)
-        self.table.merge(weather.fetched_days(parsed), (SITE, DAY), weather.newest_fetch, batch)
+        newest = Fold((SITE, DAY), newest_by=weather.FETCH_ORDER)
+        self.table.merge(weather.fetched_days(parsed), newest, batch)
 
     def read(self) -> DataFrame:
         return self.table.read().select(SITE, DAY, "response_id", *WEATHER_COLUMNS)
@@ -72,16 +73,10 @@ class LiveLocalDemand(LiveTable):
         fetches = weather.fetched_days(parsed).select(
             SITE, DAY, F.struct(*weather.FETCH_ORDER, PRECIPITATION, TEMP_MAX).alias("fetch")
         )
-        sums = demand.totals(passengers, SITE, DAY)
-        changes = sums.unionByName(fetches, allowMissingColumns=True)
-        self.table.merge(changes, (SITE, DAY), self._pair_up, batch)
+        counts = passengers.select(SITE, DAY, PASSENGERS)
+        changes = counts.unionByName(fetches, allowMissingColumns=True)
+        self.table.merge(changes, Fold((SITE, DAY), sums=[PASSENGERS]), batch)
 
     def read(self) -> DataFrame:
         with_trips = self.table.read().where(F.col(PASSENGERS).isNotNull())
         return with_trips.select(SITE, DAY, PASSENGERS, "fetch.*").drop(*weather.FETCH_ORDER)
-
-    @staticmethod
-    def _pair_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(SITE, DAY).agg(
-            F.sum(PASSENGERS).alias(PASSENGERS), F.max("fetch").alias("fetch")
-        )

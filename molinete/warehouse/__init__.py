@@ -1,6 +1,8 @@
-"""Stored tables: Parquet folders that change all at once or not at all."""
+"""The stored tables."""
 
+from molinete.warehouse.fold import Fold
 from molinete.warehouse.layout import Warehouse
-from molinete.warehouse.table import Batch, LoadMode, Table
+from molinete.warehouse.table import LoadMode, Table
+from molinete.warehouse.versions import Batch
 
-__all__ = ["Batch", "LoadMode", "Table", "Warehouse"]
+__all__ = ["Batch", "Fold", "LoadMode", "Table", "Warehouse"]

@@ -21,11 +21,15 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
-        return [self._name(entry) for entry in self._glob(pattern)]
+        return [path.removeprefix(f"{self.path}/") for path in self.paths(pattern)]
 
-    def last_matching(self, pattern: str) -> str | None:
-        entries = self._glob(pattern)
-        return self._name(entries[len(entries) - 1]) if entries else None
+    def paths(self, pattern: str) -> list[str]:
+        """Like `matching`, but whole paths."""
+        entries = self._files.globStatus(self._resolve(pattern)) or []
+        return [entry.getPath().toString() for entry in entries]
+
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._resolve(name))
 
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._resolve(name))) as stream:
@@ -41,11 +45,5 @@ class Folder:
             stream.write(bytearray(text.encode()))
         return self._files.rename(draft, target)
 
-    def _glob(self, pattern: str) -> list[JavaObject]:
-        return self._files.globStatus(self._resolve(pattern)) or []
-
     def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
-
-    def _name(self, entry: JavaObject) -> str:
-        return entry.getPath().toString().removeprefix(f"{self.path}/")

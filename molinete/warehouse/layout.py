@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 from molinete.columns import DAY
 from molinete.scratch import new_folder
 from molinete.warehouse.folder import Folder
-from molinete.warehouse.table import VERSIONS, Table
+from molinete.warehouse.table import Table
+from molinete.warehouse.versions import VERSIONS
 
 FACT_TABLE = "usos_vs_clima"
 
@@ -42,7 +43,7 @@ class Warehouse:
     def create_views(self) -> None:
         """Offer the current version of every table to `spark.sql`."""
         for name, table in self.stored_tables().items():
-            table.read().createOrReplaceTempView(f"`{name}`")
+            table.read_for_queries().createOrReplaceTempView(f"`{name}`")
 
     def stream_folder(self, name: str) -> str:
         """Where a stream keeps its progress: with its tables, which must stay in step with it."""
@@ -78,11 +79,21 @@ class Warehouse:
         """Weather per site and day."""
         return self.table("site_weather", DAY)
 
+    @property
+    def completed_weather(self) -> Table:
+        """Weather for every site and day, borrowed from the nearest site where need be."""
+        return self.table("completed_weather", DAY)
+
     @property
     def weather_responses(self) -> Table:
         """What the weather archive answered, failures included."""
         return self.table("weather_responses", regroup=False)
 
+    @property
+    def delivered_files(self) -> Table:
+        """The verdict on every file of the last folder that was loaded."""
+        return self.table("delivered_files")
+
     @property
     def rejected_files(self) -> Table:
         """Trip files that the last full load could not read, with the reasons."""

@@ -4,41 +4,40 @@ Spark's own overwrite deletes the old files before the new ones exist, and its a
 one by one. Here every write goes to a new folder, and one small version file then names the
 folders that make up the table::
 
-    <table>/data/<write>/_month=2025-01-01/part-*.parquet
+    <table>/data/_write=<id>/_batch=all/_month=2025-01-01/part-*.parquet
     <table>/versions/0000000007.json
 
 A job that stops before that file appears has changed nothing, and a DataFrame keeps reading the
-version it was opened on. Nothing is ever deleted; `Table.unused_folders` lists what may go.
+version it was opened on. Nothing is ever deleted; `Table.unused_folders` lists what may go. In the
+files, a column that begins with an underscore has one more, so none is taken for a folder level.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, field
 from datetime import date
 from enum import StrEnum
-from typing import NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from molinete.errors import LoadRefused, MissingTable, NothingToLoad
-from molinete.frames import no_rows
+from molinete.frames import no_rows, unused_name
 from molinete.functions.days import month_start
 from molinete.lookups import split_by_keys
 from molinete.period import Period
-from molinete.scratch import checkpoint_measured
+from molinete.warehouse.fold import Fold
 from molinete.warehouse.folder import Folder
+from molinete.warehouse.versions import Batch, Version, Versions
 
 Change = Callable[[DataFrame], DataFrame]
 
-VERSIONS = "versions"
-
-_MONTH = "_month"
-_SOURCE = "_source"
+_WRITE, _BATCH, _MONTH = "_write", "_batch", "_month"
+# After this many merges, their changes are folded into one write, so that readers open few files.
+_PENDING_WRITES = 32
 
 
 class LoadMode(StrEnum):
@@ -49,27 +48,6 @@ class LoadMode(StrEnum):
     REPLACE = "replace"
 
 
-class Batch(NamedTuple):
-    """The identity of a change that must be applied only once. A source's numbers ascend."""
-
-    source: str
-    number: int = 0
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. Number 0 is the table that does not exist yet."""
-
-    number: int = 0
-    schema: StructType = field(default_factory=StructType)
-    folders: Sequence[str] = ()
-    batches: dict[str, int] = field(default_factory=dict)
-    day_column: str | None = None
-
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.source, -1) >= batch.number
-
-
 class Table:
     """A stored table, with one writer at a time and any number of readers.
 
@@ -84,6 +62,7 @@ class Table:
     ) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
+        self._versions = Versions(self._folder)
         self._day_column = day_column or self.version().day_column
         self._regroup = regroup
 
@@ -92,22 +71,23 @@ class Table:
         return self._folder.path
 
     def version(self) -> Version:
-        name = self._folder.last_matching(f"{VERSIONS}/*.json")
-        if name is None:
-            return Version()
-        stored = json.loads(self._folder.read_text(name))
-        return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        return self._versions.newest()
 
     def exists(self) -> bool:
         return self.version().number > 0
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The current rows, or those of a period. Later changes do not reach the result."""
-        version = self._existing_version()
         if period is None:
-            return self._scan(version.schema, version.folders)
-        folders = [name for name in version.folders if period.touches_month(_month_of(name))]
-        return self._scan(version.schema, folders).where(period.contains(F.col(self._day_column)))
+            return self._rows(self._existing_version())
+        in_months = Period(period.first.replace(day=1), period.last).contains(F.col(_MONTH))
+        rows = self._rows(self._existing_version(), in_months)
+        return rows.where(period.contains(F.col(self._day_column)))
+
+    def read_for_queries(self) -> DataFrame:
+        """Like `read`, but a filter on a single day also tells Spark which month to read."""
+        months = F.col(_MONTH) == month_start(F.col(self._day_column)) if self._day_column else None
+        return self._rows(self._existing_version(), months)
 
     def load(
         self,
@@ -123,32 +103,23 @@ class Table:
         mode, base = LoadMode(mode), self.version()
         if mode is LoadMode.FAIL and base.number:
             raise LoadRefused(f"{self.path} exists already")
-        kept = base if mode is LoadMode.APPEND else Version()
+        kept = base if mode is LoadMode.APPEND else base.emptied()
         schema = _widened(kept.schema, rows.schema)
         folders, n_rows = self._write(self._arranged(rows))
         if not n_rows:
             raise NothingToLoad(f"no rows to load into {self.path}")
         if check:
             check(self._scan(schema, folders))
-        self._publish(base, schema, [*kept.folders, *folders])
+        self._publish(kept, schema=schema, folders=[*kept.folders, *folders])
         return n_rows
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make `rows` the whole table, even if there are none, and return their number."""
-        base = self.version()
-        folders, n_rows = self._write(self._arranged(rows))
-        self._publish(base, rows.schema, folders)
-        return n_rows
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """Like `append`, but make `rows` the whole table, even if there are none."""
+        return self._add(self.version().emptied(), rows, batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add `rows`, unless the table holds `batch` already, and return how many were added."""
-        base = self.version()
-        if base.holds(batch):
-            return 0
-        schema = _widened(base.schema, rows.schema)
-        folders, n_rows = self._write(self._arranged(rows))
-        self._publish(base, schema, [*base.folders, *folders], batch)
-        return n_rows
+        return self._add(self.version(), rows, batch)
 
     def append_each(self, rows: DataFrame, source: Column, batches: Sequence[Batch]) -> None:
         """Append several batches, in order and one version each, from a single pass over `rows`.
@@ -160,50 +131,72 @@ class Table:
         folders, _ = self._write(self._arranged(rows), source)
         for batch in batches:
             if not version.holds(batch):
-                own = [name for name in folders if f"{_SOURCE}={batch.source}" in name.split("/")]
-                version = self._publish(version, schema, [*version.folders, *own], batch)
+                own = [name for name in folders if f"{_BATCH}={batch.source}" in name.split("/")]
+                version = self._publish(
+                    version, batch, schema=schema, folders=[*version.folders, *own]
+                )
 
-    def merge(
-        self, changes: DataFrame, keys: Sequence[str], combine: Change, batch: Batch | None = None
-    ) -> None:
-        """Fold `changes` into the months they concern, unless the table holds `batch` already.
+    def merge(self, changes: DataFrame, fold: Fold, batch: Batch | None = None) -> None:
+        """Fold `changes` into the rows of their keys, unless the table holds `batch` already.
 
-        `combine` gets the changes together with the stored rows of the same `keys`, null in the
-        columns that either lacks, and returns the new rows of those keys. It may get the rows of
-        further keys, and must leave them as they are. The rest are copied without a shuffle.
+        Only the changes are written. Readers fold them in, until `compact` does so for good.
         """
-        base = self.version()
-        if base.holds(batch):
-            return
-        if not base.folders:
-            self.append(combine(changes), batch)
+        base, folded = self.version(), fold.apply(changes)
+        if base.holds(batch) or not base.folders:
+            self._add(base, folded, batch)
             return
-        month = self._levels().get(_MONTH, F.lit(None))
-        changes, found = checkpoint_measured(changes, n=F.count("*"), months=F.collect_set(month))
-
-        def fold(stored: DataFrame) -> DataFrame:
-            concerned, others = split_by_keys(stored, changes, found["n"], keys)
-            combined = combine(concerned.unionByName(changes, allowMissingColumns=True))
-            return self._arranged(combined).unionByName(others, allowMissingColumns=True)
-
-        self._rewrite(base, found["months"] if self._day_column else None, fold, batch)
-
-    def update(self, months: Collection[date], change: Change) -> None:
+        schema, pending, n_pending = _widened(base.schema, folded.schema), base.pending, 0
+        if len(_writes(pending)) < _PENDING_WRITES:
+            n_pending = base.n_pending
+        else:
+            earlier, pending = self._scan(schema, pending), []
+            folded = fold.apply(earlier.unionByName(changes, allowMissingColumns=True))
+        folders, n_rows = self._write(self._arranged(folded))
+        merged = {"pending": [*pending, *folders], "n_pending": n_pending + n_rows}
+        self._publish(base, batch, schema=schema, fold=fold, **merged)
+
+    def update(self, months: Collection[date], change: Change, batch: Batch | None = None) -> None:
         """Replace the rows of some months, given by their first days, with `change` of them."""
-        self._rewrite(self._existing_version(), months, change)
+        base = self._settled_version()
+        if not base.holds(batch):
+            touched = [name for name in base.folders if _month_of(name) in months]
+            kept = [name for name in base.folders if _month_of(name) not in months]
+            rows = change(self._scan(base.schema, touched))
+            schema, (folders, _) = _widened(base.schema, rows.schema), self._write(rows)
+            self._publish(base, batch, schema=schema, folders=[*kept, *folders])
+
+    def follow(self, source: Table, change: Change) -> int:
+        """Make this table `change` of `source`, and return the number of rows written for that.
+
+        `change` must treat each row on its own and keep its day. It gets the rows that the source
+        has gained since the last call, and the whole months in which it has lost or changed any.
+        """
+        base, now = self.version(), source._settled_version()
+        seen = set(base.made_from)
+        if base.number and seen and seen == set(now.folders):
+            return 0
+        stale = {_month_of(name) for name in seen.difference(now.folders)}
+        due = [name for name in now.folders if name not in seen or _month_of(name) in stale]
+        kept = [name for name in base.folders if seen and _month_of(name) not in stale]
+        rows = change(source._scan(now.schema, due))
+        folders, n_rows = self._write(self._arranged(rows))
+        self._publish(base, schema=rows.schema, folders=[*kept, *folders], made_from=now.folders)
+        return n_rows
 
     def compact(self) -> None:
-        """Rewrite the table into few large files, as is due after many small appends."""
-        self._rewrite(self._existing_version(), None, self._regrouped)
+        """Rewrite the table into few large files, as is due after many appends or merges."""
+        base = self._existing_version()
+        folders, _ = self._write(self._regrouped(self._rows(base)))
+        self._publish(base, folders=folders, pending=[], n_pending=0)
 
     def unused_folders(self) -> list[str]:
         """Paths of the writes that the current version has no part of, for a retention policy.
 
         A write in progress, or a reader of an earlier version, may still be using them.
         """
-        used = {"/".join(name.split("/")[:2]) for name in self.version().folders}
-        writes = self._folder.matching("data/*")
-        return [f"{self.path}/{name}" for name in writes if name not in used]
+        version = self.version()
+        used = _writes([*version.folders, *version.pending])
+        return [f"{self.path}/{it}" for it in self._folder.matching("data/*") if it not in used]
 
     def _existing_version(self) -> Version:
         version = self.version()
@@ -211,65 +204,87 @@ class Table:
             raise MissingTable(f"{self.path} has not been loaded")
         return version
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    def _settled_version(self) -> Version:
+        version = self._existing_version()
+        if version.pending:
+            raise LoadRefused(f"{self.path} has merged changes; compact it first")
+        return version
+
+    def _rows(self, version: Version, months: Column | None = None) -> DataFrame:
+        """The rows of a version. Only those whose keys have pending changes are shuffled."""
+        settled = self._scan(version.schema, version.folders, months)
+        if not version.pending:
+            return settled
+        changes = self._scan(version.schema, version.pending, months)
+        concerned, others = split_by_keys(settled, changes, version.n_pending, version.fold.keys)
+        return version.fold.apply(concerned.union(changes)).union(others)
+
+    def _scan(
+        self, schema: StructType, folders: Sequence[str], months: Column | None = None
+    ) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in folders])
-
-    def _rewrite(
-        self,
-        base: Version,
-        months: Collection[date] | None,
-        change: Change,
-        batch: Batch | None = None,
-    ) -> None:
-        touched = {name for name in base.folders if months is None or _month_of(name) in months}
-        kept = [name for name in base.folders if name not in touched]
-        rows = change(self._scan(base.schema, sorted(touched)))
+        stored = StructType([StructField(_escaped(it.name), it.dataType) for it in schema])
+        stored.add(_WRITE, "string").add(_BATCH, "string").add(_MONTH, "date")
+        reader = self.spark.read.schema(stored).option("basePath", f"{self.path}/data")
+        rows = reader.parquet(*[f"{self.path}/{name}" for name in folders])
+        chosen = rows if months is None else rows.where(months)
+        return chosen.drop(_WRITE, _BATCH, _MONTH).toDF(*schema.names)
+
+    def _add(self, base: Version, rows: DataFrame, batch: Batch | None) -> int:
+        if base.holds(batch):
+            return 0
         schema = _widened(base.schema, rows.schema)
-        folders, _ = self._write(rows)
-        self._publish(base, schema, [*kept, *folders], batch)
+        folders, n_rows = self._write(self._arranged(rows))
+        self._publish(base, batch, schema=schema, folders=[*base.folders, *folders])
+        return n_rows
 
-    def _levels(self) -> dict[str, Column]:
-        """The values that decide a row's folder."""
-        if not self._day_column:
-            return {}
+    def _month(self) -> Column:
         undated = F.raise_error(f"a row has no {self._day_column}")
-        return {_MONTH: F.coalesce(month_start(F.col(self._day_column)), undated)}
+        return F.coalesce(month_start(F.col(self._day_column)), undated)
 
     def _regrouped(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows by folder. Spark splits a large month over many tasks."""
-        levels = self._levels()
-        return rows.withColumns(levels).hint("rebalance", *levels).drop(*levels)
+        if not self._day_column:
+            return rows.hint("rebalance")
+        month = unused_name(rows, "month")
+        return rows.withColumn(month, self._month()).hint("rebalance", month).drop(month)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return self._regrouped(rows) if self._regroup else rows
 
     def _write(self, rows: DataFrame, source: Column | None = None) -> tuple[list[str], int]:
         """Write rows where no reader looks yet; return their folders and their number."""
-        levels = ({} if source is None else {_SOURCE: source}) | self._levels()
-        name, written = f"data/{uuid.uuid4().hex}", Observation()
-        counted = rows.withColumns(levels).observe(written, F.count("*").alias("n_rows"))
+        name, levels = f"data/{_WRITE}={uuid.uuid4().hex}", {}
+        if source is None:
+            name += f"/{_BATCH}=all"
+        else:
+            levels[_BATCH] = source
+        if self._day_column:
+            levels[_MONTH] = self._month()
+        placed, written = rows.toDF(*map(_escaped, rows.columns)).withColumns(levels), Observation()
+        counted = placed.observe(written, F.count("*").alias("n_rows"))
         counted.write.partitionBy(*levels).parquet(f"{self.path}/{name}")
         n_rows = written.get["n_rows"]
         leaves = name + "".join(f"/{level}=*" for level in levels)
         return (self._folder.matching(leaves) if n_rows else []), n_rows
 
-    def _publish(
-        self, base: Version, schema: StructType, folders: list[str], batch: Batch | None = None
-    ) -> Version:
-        batches = {**base.batches, batch.source: batch.number} if batch else base.batches
-        version = Version(base.number + 1, schema, folders, batches, self._day_column)
-        text = json.dumps({**vars(version), "schema": schema.jsonValue()}, indent=1)
-        if not self._folder.create_text(f"{VERSIONS}/{version.number:010d}.json", text):
-            raise LoadRefused(f"another job changed {self.path} in the meantime")
-        return version
+    def _publish(self, base: Version, batch: Batch | None = None, **changes: Any) -> Version:
+        return self._versions.publish(base, batch, day_column=self._day_column, **changes)
+
+
+def _escaped(column: str) -> str:
+    return f"_{column}" if column.startswith("_") else column
 
 
 def _month_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition(f"{_MONTH}=")[2])
 
 
+def _writes(folders: Sequence[str]) -> set[str]:
+    return {"/".join(name.split("/")[:2]) for name in folders}
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns, then the new ones. A column never changes its type."""
     types = {column.name: column.dataType.simpleString() for column in stored}

@@ -88,3 +88,14 @@ ODD_ROWS = {
         {"view_id": _ID + 5, "start_date": date(2025, 2, 1), "end_date": date(2025, 1, 1)},
     ],
 }
+
+# A made-up file whose further columns hold their own names: those that are kept as they are, and
+# those that the tables use themselves.
+KEPT_NAMES = [
+    *("a`b", "*", "x.y z", "status", "count", "site_id", "pasajeros", "lluvia", "month", "offer"),
+    *("spelling", "_spelling", "respelt", "_respelt", "known", "_computed", "_metadata"),
+    *("_month", "__month", "_source", "_write", "_batch", "file_name"),
+]
+YIELDING_NAMES = ["temp_max", "temp_max_input", "lınea", "source_file", "dia_semana"]
+_FURTHER = ";".join([*KEPT_NAMES, *YIELDING_NAMES])
+AWKWARD_FILE = f"dia_transporte;cantidad;{_FURTHER}\n6/1/2025;5;{_FURTHER}"

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 
 import pyarrow as pa
 import pytest
@@ -59,6 +59,20 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def plans_run() -> Iterator[list[str]]:
+    """The plans of everything that is collected or checkpointed within the block."""
+    plans, kind = [], type(SparkSession.active().range(0))
+
+    def recording(action: Callable) -> Callable:
+        return lambda rows: plans.append(plan_of(rows)) or action(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("collect", "checkpoint"):
+            patch.setattr(kind, name, recording(getattr(kind, name)))
+        yield plans
+
+
 def _nearly(value: object, tolerance: float) -> object:
     return pytest.approx(value, tolerance, tolerance) if isinstance(value, float) else value
 

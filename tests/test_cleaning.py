@@ -4,13 +4,12 @@ from collections import Counter
 from datetime import date
 
 import pytest
-from pyspark.sql import Observation
 
 from molinete.columns import DAY, LINE_KEY, PASSENGERS, TRIP_COLUMNS, TRIP_DIMENSIONS
 from molinete.errors import BadInput
 from molinete.lookups import Lookup
 from molinete.operators import demand, fortnights
-from molinete.operators.cleaning import Cleaning, clean_trips, count_outcomes
+from molinete.operators.cleaning import Cleaning, Counts, clean_and_count, clean_trips
 from molinete.operators.enrichment import with_weather
 from molinete.operators.serving import serve_fact, serve_raw
 from molinete.sources.lake import Lake
@@ -65,10 +64,19 @@ def test_unusable_layouts_are_refused(spark, schema):
 def test_the_province_filter_comes_before_aliases(province, other_province, bad_day, clean):
     dated = [trip(provincia=name) for name in (" buenos aires", "C.A.B.A", None)]
     raw = table("trips", *dated, trip("ayer", provincia="BUENOS AIRES"), trip(None))
-    expected = {"read": 5, "other_province": other_province, "bad_day": bad_day, "clean": clean}
-    observed = Observation()
-    assert len(clean_trips(raw, Cleaning(province), observed).collect()) == clean
-    assert observed.get == count_outcomes(raw, Cleaning(province)) == expected
+    rows, counts = clean_and_count(raw, Cleaning(province))
+    assert len(rows.collect()) == clean == 5 - other_province - bad_day
+    assert counts == Counts(read=5, other_province=other_province, bad_day=2)
+
+
+def test_a_spelling_that_comes_after_the_plan_is_never_lost_silently(spark):
+    table("trips", trip()).write.partitionBy("linea").saveAsTable("growing")
+    cleaned = clean_trips(spark.table("growing"))
+    later = table("trips", trip("7/1/2025", linea="2"), trip(provincia="JUJUY", linea="3"))
+    later.select(*spark.table("growing").columns).write.insertInto("growing")
+    with pytest.raises(Exception, match="has changed since its spellings were read"):
+        cleaned.collect()
+    assert clean_trips(spark.table("growing")).count() == 3
 
 
 def test_weather_neither_adds_nor_removes_records():

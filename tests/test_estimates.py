@@ -61,9 +61,9 @@ def test_sampled_means_are_near_the_true_ones(spark, lake, rain_groups):
 
 def test_copies_are_drawn_like_any_rows_under_any_partitioning(spark):
     value = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    rows = spark.range(60_000).select(F.lit("all").alias("group"), value.alias("value"))
+    rows = spark.range(60_000).select("id", F.lit("all").alias("group"), value.alias("value"))
     once, again, reseeded = (
-        sample_values(given, ["group"], "value", 3000, seed).first().sample
+        sample_values(given, ["group"], "value", "id", 3000, seed).first().sample
         for given, seed in ((rows, 1), (rows.repartition(5), 1), (rows, 2))
     )
     assert once == again != reseeded

@@ -1,15 +1,16 @@
 """The batch jobs: what they store, what they refuse, and how they go on after a stop."""
 
+import gzip
 from datetime import date, datetime
 
 import pytest
 
 from molinete.columns import DAY
 from molinete.errors import LoadRefused, MissingTable, NothingToLoad
-from molinete.jobs import fact_load, serving
+from molinete.jobs import fact_load, folder_load, serving
 from molinete.jobs.fact_load import LoadOptions, LoadReport
 from molinete.jobs.revisions import build_line_days, merge_revisions
-from molinete.jobs.weather import backfill
+from molinete.jobs.weather import archive_days, backfill
 from molinete.operators.revisions import current_figures
 from molinete.operators.weather import CENTRAL_POINT, Point
 from molinete.period import Period
@@ -32,6 +33,7 @@ from tests.support.lakes import (
     trip,
     trip_file,
 )
+from tests.support.oddities import AWKWARD_FILE, KEPT_NAMES, YIELDING_NAMES
 from tests.support.rows import assert_same_rows, frame, tuples
 from tests.support.stops import stopped
 
@@ -85,31 +87,49 @@ def test_rejects_are_set_aside_even_if_the_load_fails(warehouse):
 
 
 def test_a_load_fetches_its_own_weather_once(warehouse):
-    delivery = read_delivery(table("trip_files", trip_file(1, ONE_RECORD)))
-    options = LoadOptions(Period(date(2025, 1, 1), date(2025, 1, 7)))
+    week = Period(date(2025, 1, 1), date(2025, 1, 7))
     for archive in (archive_that_fails_at({}), archive_that_fails_at({-31.4: (None, None)})):
-        fact_load.load_with_archive(delivery, archive, warehouse, Point(-31.4, -64.2), options)
+        days = archive_days(archive, Point(-31.4, -64.2), week, warehouse)
     assert warehouse.weather_responses.read().count() == 1
+    records = read_delivery(table("trip_files", trip_file(1, ONE_RECORD))).records
+    fact_load.load_fact(records, days, warehouse.fact, LoadOptions(week))
     assert tuples(warehouse.fact.read().select("ramal", "temp_max")) == [("norte", 20.0)]
 
 
 def test_unknown_columns_reach_the_serving_table_whatever_their_names(warehouse):
-    names = ["a`b", "*", "x.y z", "status", "count", "site_id", "pasajeros", "lluvia", "temp_max"]
-    content = f"dia_transporte;cantidad;{';'.join(names)}\n6/1/2025;5;{';'.join(names)}"
-    delivery = read_delivery(table("trip_files", trip_file(1, content)))
-    fact_load.load_fact(delivery.records, weather_of(MONDAY), warehouse.fact)
+    delivery = read_delivery(table("trip_files", trip_file(1, AWKWARD_FILE)))
+    fact_load.load_fact(delivery.records, weather_of(date(2025, 1, 1)), warehouse.fact)
+    backfill(warehouse.fact, weather_of(MONDAY))
+    warehouse.fact.compact()
     serving.prepare(warehouse)
     stored = warehouse.serving.read().first().asDict()
-    assert [stored[name] for name in (*names[:-1], "temp_max_input")] == names
+    assert [stored[name] for name in KEPT_NAMES] == KEPT_NAMES
+    assert [stored[f"{name}_input"] for name in YIELDING_NAMES] == YIELDING_NAMES
     assert tuples(warehouse.mart.read().select("pasajeros", "lluvia", "temp_max")) == [(5, 0, 20)]
 
 
+def test_every_file_of_a_folder_is_accounted_for(warehouse, tmp_path):
+    folder = tmp_path / "deliveries"
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"{ONE_RECORD}\n7/1/2025;2.9;NA\nayer;100;sur")
+    (folder / "b.csv.gz").write_bytes(gzip.compress(AWKWARD_FILE.encode()))
+    (folder / "c.csv").write_text("DIA_TRANSPORTE;CANTIDAD\n6/1/2025;muchos")
+    (folder / "d.csv").touch()
+    folder_load.load_folder(str(folder), weather_of(MONDAY), warehouse)
+    assert tuples(folder_load.file_accounts(warehouse).orderBy("file_name").drop("file_name")) == [
+        ("utf-8", "ok", 3, 2, 7, 1),
+        ("utf-8", "ok", 1, 1, 5, len(KEPT_NAMES) + len(YIELDING_NAMES)),
+        ("utf-8", "bad_quantity", 0, 0, 0, 0),
+        ("utf-8", "empty", 0, 0, 0, 0),
+    ]
+
+
 def test_each_month_of_arrivals_is_appended_once(warehouse):
     arrivals = [(1, "6/1/2025"), (2, "ayer"), (3, "6/1/2025"), (3, "1/3/2025"), (4, "1/4/2025")]
     trips = table("trips", *[trip(day, received_at=datetime(2025, at, 9)) for at, day in arrivals])
 
-    def append(**limits):
-        months = fact_load.append_new_months(trips, weather_of(MONDAY), warehouse.fact, **limits)
+    def append(before=date(2025, 5, 1)):
+        months = fact_load.append_new_months(trips, weather_of(MONDAY), warehouse.fact, before)
         return [month.month for month in months]
 
     def stored_months():
@@ -128,7 +148,7 @@ def test_months_are_not_appended_to_a_full_load(warehouse):
     trips = table("trips", trip())
     fact_load.load_fact(trips, weather_of(MONDAY), warehouse.fact)
     with pytest.raises(LoadRefused, match="not loaded by month"):
-        fact_load.append_new_months(trips, weather_of(MONDAY), warehouse.fact)
+        fact_load.append_new_months(trips, weather_of(MONDAY), warehouse.fact, date.max)
 
 
 def test_a_backfill_fills_only_days_without_weather(warehouse):
@@ -158,6 +178,27 @@ def test_revisions_can_be_merged_in_any_order_and_again(warehouse):
         )
 
 
+def test_the_prepared_table_follows_each_change_by_preparing_only_that(warehouse):
+    fact, prepared, february = warehouse.fact, warehouse.serving, date(2025, 2, 7)
+
+    def load(*trips, mode="append"):
+        fact_load.load_fact(table("trips", *trips), weather_of(MONDAY), fact, LoadOptions(mode=mode))
+
+    load(trip(), trip(), trip("7/2/2025"), trip(tipo_transporte="LANCHA"))
+    assert serving.sync_serving(fact, prepared) == 3
+    load(trip())
+    with stopped(after_changes=0):
+        serving.sync_serving(fact, prepared)
+    assert prepared.read().count() == 3
+    assert [serving.sync_serving(fact, prepared) for _ in range(2)] == [1, 0]
+    backfill(fact, weather_of(february, degrees=9.0))
+    assert serving.sync_serving(fact, prepared) == 1
+    assert_same_rows(prepared.read().select(DAY, "temp_max"), [(MONDAY, 20.0)] * 3 + [(february, 9.0)])
+    load(trip("1/3/2025"), mode="replace")
+    serving.sync_serving(fact, prepared)
+    assert tuples(prepared.read().select(DAY)) == [(date(2025, 3, 1),)]
+
+
 def test_preparing_needs_a_fact_table(warehouse):
     with pytest.raises(MissingTable):
         serving.prepare(warehouse)
@@ -174,7 +215,7 @@ def test_the_stored_tables_give_the_same_dashboard_as_the_raw_trips(spark, odd_l
     inputs = Inputs(spark, odd_lake)
     fact_load.load_fact(inputs.trips(), inputs.central_days(), warehouse.fact)
     serving.prepare(warehouse)
-    panels = serving.refresh_dashboard(warehouse, WINTER_IN_THE_CAPITAL)
+    panels = serving.refresh_dashboard(warehouse.serving, WINTER_IN_THE_CAPITAL)
     assert_agrees_with_sql(panels.as_one_table(), odd_lake, catalog.sql("dashboard_refresh"))
-    records = serving.selected_records(warehouse, WINTER_IN_THE_CAPITAL).drop("received_at")
+    records = serving.selected_records(warehouse.serving, WINTER_IN_THE_CAPITAL).drop("received_at")
     assert_agrees_with_sql(records, odd_lake, catalog.sql("dashboard_slice"))

@@ -1,16 +1,18 @@
 """The models, against dense least squares and on data that they have not seen."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from molinete.columns import DAY, LINE_KEY, PASSENGERS
 from molinete.models import day_effects, line_profiles, ridership, weather_regression
+from molinete.operators.weather import expected_conditions
 from molinete.plans import catalog, lines
 from tests.support import plain
-from tests.support.lakes import read_rows, run_sql
+from tests.support.lakes import read_rows, run_sql, table, write_lake
 from tests.support.rows import assert_same_rows, frame, tuples
 
 LINE = list(LINE_KEY)
@@ -209,3 +211,26 @@ def test_a_mistyped_year_does_not_move_the_outlook(spark, odd_lake):
     days = {day for (day,) in tuples(lines.demand_outlook(spark, odd_lake).select(DAY))}
     assert mistyped.year == 9999
     assert days == {last_real_day + timedelta(offset) for offset in range(1, 29)}
+
+
+@pytest.mark.parametrize("received_at", [datetime(2025, 2, 6), datetime(2026, 2, 6)])
+def test_a_stray_record_changes_nothing_in_the_outlook(spark, data_dir, tmp_path, received_at):
+    small = data_dir / "sf0.001"
+    tables = {it: read_rows(small, it) for it in ("trips", "weather_docs", "weather_forecasts")}
+    tables["trips"].append({**tables["trips"][0], DAY: "05/02/2026", "received_at": received_at})
+    outlook = tuples(lines.demand_outlook(spark, write_lake(tmp_path, **tables)))
+    assert len(outlook) > 10 * 28
+    assert_same_rows(outlook, lines.demand_outlook(spark, str(small)))
+
+
+def test_the_outlook_uses_the_last_forecast_issued_by_its_start():
+    day, noon = date(2025, 1, 8), datetime(2025, 1, 6, 12)
+    issued = [
+        (9, datetime(2025, 1, 5), day, 10.0, 1.0),
+        (1, noon, day, 20.0, 2.0),
+        (2, noon, day, 30.0, float("nan")),
+        (3, datetime(2025, 1, 7), day, 40.0, 4.0),
+        (4, datetime(2025, 1, 5), noon.date(), 50.0, 5.0),
+    ]
+    expected = expected_conditions(table("weather_forecasts", *issued), F.lit(noon.date()))
+    assert tuples(expected) == [(day, 2.0, 30.0)]

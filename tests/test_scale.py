@@ -1,6 +1,7 @@
 """What lets the jobs grow: small shuffles, narrow scans, checked broadcasts, shared storage."""
 
 import re
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from molinete import scratch
 from molinete.errors import NoSharedFolder
-from molinete.jobs.fact_load import fact_rows
+from molinete.jobs.fact_load import append_new_months, fact_rows
 from molinete.lookups import BROADCAST_LIMIT_SETTING, Lookup, split_by_keys
 from molinete.operators.enrichment import with_local_weather
 from molinete.operators.serving import serve_raw
@@ -26,7 +27,7 @@ from tests.support.lakes import (
     trip,
     write_lake,
 )
-from tests.support.rows import frame, plan_of, tuples
+from tests.support.rows import frame, plan_of, plans_run, tuples
 
 REPORTS = catalog.reports()
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -98,6 +99,36 @@ def test_totals_for_shares_come_from_the_same_shuffle(spark, hot_lake, name):
     assert "ReusedExchange" in plan_of(result)
 
 
+def test_a_selection_reaches_the_scan_of_the_prepared_table(spark, hot_lake):
+    plan = plan_of(REPORTS["dashboard_slice"](spark, hot_lake))
+    assert re.search(r"PartitionFilters: .*>= 2025-06-01.*<= 2025-08-31", plan)
+    assert "EqualTo(provincia,Buenos Aires), EqualTo(jurisdiccion,CABA)" in plan
+    assert "trips.parquet" not in plan
+
+
+def test_a_province_reaches_the_scan_in_its_raw_spellings(spark, hot_lake):
+    plan = plan_of(REPORTS["etl_province_load"](spark, hot_lake))
+    assert re.search(r"PushedFilters: .*Not\(EqualTo\(provincia,SALTA\)\)", plan)
+
+
+@pytest.mark.parametrize("name", ["trips_clean", "etl_province_load", "sampled_rain_by_mode"])
+def test_building_a_report_scans_the_trips_only_once(spark, hot_lake, name):
+    with plans_run() as plans:
+        REPORTS[name](spark, hot_lake)
+    assert sum("trips.parquet" in plan for plan in plans) == 1
+
+
+def test_a_monthly_append_skips_the_months_that_are_loaded(spark, odd_lake, warehouse):
+    inputs = Inputs(spark, odd_lake)
+    arguments = (inputs.trips(), inputs.central_days(), warehouse.fact)
+    append_new_months(*arguments, before=date(2025, 3, 1))
+    with plans_run() as plans:
+        assert append_new_months(*arguments, before=date(2025, 4, 1)) == [date(2025, 3, 1)]
+    scans = [plan for plan in plans if "trips.parquet" in plan]
+    assert scans and all("GreaterThanOrEqual(received_at,2025-03-01T00:00)" in it for it in scans)
+    assert all("LessThan(received_at,2025-04-01T00:00)" in plan for plan in scans)
+
+
 def test_fact_rows_are_made_without_a_shuffle(spark, hot_lake):
     inputs = Inputs(spark, hot_lake)
     with overridden(spark, NO_AUTOMATIC_BROADCAST):

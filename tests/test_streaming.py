@@ -12,7 +12,7 @@ from molinete.plans.inputs import Inputs
 from molinete.plans.live import LIVE_TABLES
 from molinete.sources.lake import Lake
 from molinete.streaming.demand import LiveDailyMart, LiveDemandTrend
-from molinete.streaming.records import DistinctRecords
+from molinete.streaming.records import DistinctRecords, FileIngest
 from tests.support import plain
 from tests.support.lakes import (
     assert_agrees_with_sql,
@@ -23,7 +23,9 @@ from tests.support.lakes import (
     run_sql,
     table,
     trip,
+    trip_file,
 )
+from tests.support.oddities import AWKWARD_FILE, KEPT_NAMES
 from tests.support.rows import assert_same_rows, tuples
 from tests.support.stops import stopped
 
@@ -105,6 +107,17 @@ def test_each_content_is_ingested_once(replay, odd_lake):
     assert_same_rows(job.rejected().select("status"), reasons)
 
 
+def test_no_header_stops_the_stream_or_loses_a_value(warehouse, landing):
+    job = FileIngest(warehouse, central_days(table("weather_docs")))
+    for number, content in enumerate([AWKWARD_FILE, "dia_transporte;temp_max_input\n7/1/2025;x"]):
+        land(Path(landing.path), "trip_files", [trip_file(number, content)])
+        job.catch_up(landing)
+    first, second = job.read().orderBy("dia_transporte").collect()
+    assert [first[name] for name in KEPT_NAMES] == KEPT_NAMES
+    assert (first.temp_max_input, first.temp_max_input_input) == ("temp_max", "temp_max_input")
+    assert (second.temp_max_input, second.temp_max_input_input) == (None, "x")
+
+
 @pytest.mark.parametrize("after_changes", [0, 1])
 def test_records_of_a_replayed_batch_are_remembered(warehouse, landing, after_changes):
     job = DistinctRecords(warehouse)

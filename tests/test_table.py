@@ -1,25 +1,28 @@
 """Stored tables change all at once or not at all."""
 
+import re
 from datetime import date
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from molinete.errors import LoadRefused, MissingTable, NothingToLoad
 from molinete.period import Period
-from molinete.warehouse import Batch, LoadMode
-from tests.support.rows import assert_same_rows, frame
+from molinete.warehouse import Batch, Fold, LoadMode
+from molinete.warehouse.folder import Folder
+from molinete.warehouse.versions import Versions
+from tests.support.rows import assert_same_rows, frame, plan_of
 from tests.support.stops import stopped
 
 OLD = [(date(2025, 1, 31), 1), (date(2025, 2, 1), 2)]
 NEW = [(date(2025, 2, 1), 10)]
 
 counts = partial(frame, "day date, n bigint")
-
-
-def add_up(rows):
-    return rows.groupBy("day").agg(F.sum("n").alias("n"))
+ADD_UP = Fold(["day"], sums=["n"])
 
 
 @pytest.fixture
@@ -82,17 +85,57 @@ def test_appending_may_add_columns(table):
 def test_a_batch_is_applied_once(table):
     for _ in range(2):
         table.append(counts(NEW), Batch("files", 0))
-        table.merge(counts(NEW), ["day"], add_up, Batch("stream", 0))
-    table.merge(counts(NEW), ["day"], add_up, Batch("stream", 1))
+        table.merge(counts(NEW), ADD_UP, Batch("stream", 0))
+    table.merge(counts(NEW), ADD_UP, Batch("stream", 1))
     assert_same_rows(table.read(), [OLD[0], (date(2025, 2, 1), 32)])
 
 
-def test_merges_and_reads_touch_only_their_months(table):
-    january = Period(date(2025, 1, 15), date(2025, 1, 31))
-    files = table.read(january).inputFiles()
-    table.merge(counts(NEW), ["day"], add_up)
-    assert len(files) == 1
-    assert table.read(january).inputFiles() == files
+def rows_on_disk(table):
+    files = Path(urlparse(table.path).path).rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def test_a_merge_writes_only_its_changes(spark, warehouse):
+    table = warehouse.table("many", "day")
+    keyed = spark.range(5000).select(F.lit(NEW[0][0]).alias("day"), "id", F.col("id").alias("n"))
+    table.load(keyed)
+    table.merge(keyed.where("id = 7"), Fold(["day", "id"], sums=["n"]))
+    assert rows_on_disk(table) == 5001
+    reopened = warehouse.stored_tables()["many"]
+    assert_same_rows(reopened.read().where("n != id").select("id", "n"), [(7, 14)])
+    reopened.compact()
+    assert table.version().pending == []
+    assert_same_rows(table.read().where("n != id").select("id", "n"), [(7, 14)])
+
+
+def test_many_merges_leave_few_folders(table, monkeypatch):
+    monkeypatch.setattr("molinete.warehouse.table._PENDING_WRITES", 2)
+    for _ in range(5):
+        table.merge(counts(NEW), ADD_UP)
+    assert len(table.version().pending) == 1
+    assert_same_rows(table.read(), [OLD[0], (date(2025, 2, 1), 52)])
+    with pytest.raises(LoadRefused, match="compact it first"):
+        table.update([date(2025, 2, 1)], lambda rows: rows)
+
+
+def test_the_newest_version_is_found_without_listing_them(warehouse, table, monkeypatch):
+    versions = Versions(Folder(warehouse.spark, table.path))
+    for _ in range(76):
+        versions.publish(versions.newest(), None)
+    probed, exists = [], Folder.exists
+    monkeypatch.delattr(Folder, "paths")
+    monkeypatch.setattr(Folder, "exists", lambda *call: probed.append(call) or exists(*call))
+    assert warehouse.table("counts", "day").version().number == 77
+    assert len(probed) < 16
+
+
+def test_spark_sees_the_months_and_skips_the_others(warehouse, table):
+    warehouse.create_views()
+    january = table.read(Period(date(2025, 1, 15), date(2025, 1, 31)))
+    one_day = warehouse.spark.sql("SELECT * FROM counts WHERE day = DATE '2025-01-31'")
+    for rows in (january, one_day):
+        assert re.search(r"PartitionFilters: .*_month#\d+ >?= 2025-01-01", plan_of(rows))
+        assert_same_rows(rows, OLD[:1])
 
 
 def test_compacting_keeps_rows_and_months_and_frees_the_old_folders(warehouse, table):

@@ -1,5 +1,7 @@
 """Reading CSV deliveries. All files are made up, and many are corrupted on purpose."""
 
+import bz2
+import gzip
 import random
 
 import pytest
@@ -8,7 +10,6 @@ from pyspark.sql import functions as F
 from molinete.columns import RAW_TRIP_COLUMNS
 from molinete.errors import BadInput
 from molinete.plans import extraction
-from molinete.session import overridden
 from molinete.sources import trip_files
 from molinete.sources.trip_folder import read_folder
 from tests.support import plain
@@ -17,8 +18,11 @@ from tests.support.rows import assert_same_rows
 
 MARK = b"\xef\xbb\xbf"
 SHORT = "DIA_TRANSPORTE;Provincia;cantidad"
+PACKINGS = {"csv": bytes, "csv.gz": gzip.compress, "csv.bz2": bz2.compress}
 
 FILES = {
+    "zero_bytes": (b"", "utf-8", "empty", 0),
+    "lone_return": (f"{SHORT}\n1/1/2025;Río;5\r".encode(), "utf-8", "bad_quantity", 0),
     "utf8": (f"{SHORT}\n1/1/2025;Río;1\n".encode(), "utf-8", "ok", 1),
     "marked": (MARK + f"{SHORT}\r\n\r\n1/1/2025;Río;-3.9".encode(), "utf-8", "ok", 1),
     "latin1": (f"\n{SHORT}\n1/1/2025;Río;1e3".encode("latin1"), "latin1", "ok", 1),
@@ -46,13 +50,6 @@ RECORDS = [
 ]
 
 
-def in_splits_of(n_bytes):
-    return {
-        "spark.sql.files.maxPartitionBytes": str(n_bytes),
-        "spark.sql.files.maxPartitionNum": "8",
-    }
-
-
 def with_short_names(verdicts):
     return verdicts.withColumn("file_name", F.substring_index("file_name", "/", -1))
 
@@ -93,18 +90,17 @@ def random_contents(n_files, max_pieces):
     return [text.encode(chance.choice(["utf-8", "utf-8-sig", "latin1"])) for text in texts]
 
 
-def test_random_files_are_read_alike_in_splits_of_a_few_bytes(spark, tmp_path):
-    contents = [content for content in random_contents(300, max_pieces=50) if content]
+def test_random_files_are_read_alike_in_pieces_of_a_few_characters(spark, tmp_path):
+    contents = random_contents(300, max_pieces=50)
     for number, content in enumerate(contents):
         (tmp_path / str(number)).write_bytes(content)
-    with overridden(spark, in_splits_of(12)):
-        delivery = read_folder(spark, str(tmp_path), whole_file_bytes=0)
+    delivery = read_folder(spark, str(tmp_path), piece_size=12)
     read = [plain.read_trip_file(content) for content in contents]
     assert_same_rows(
         with_short_names(delivery.verdicts),
         [(str(key), it.encoding, it.status, len(it.records)) for key, it in enumerate(read)],
     )
-    assert delivery.records.columns == [*RAW_TRIP_COLUMNS, "li\nnea"]
+    assert delivery.records.columns == [*RAW_TRIP_COLUMNS, "li\nnea", "source_file"]
     assert_same_rows(
         delivery.records.select(*RAW_TRIP_COLUMNS),
         [record.values() for file in read for record in file.records],
@@ -123,17 +119,35 @@ def test_a_very_long_quoted_field_is_read_whole():
     assert trip_files.read_records(files).first().provincia == note
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10_000, 50, 0], ids=["whole", "mixed", "by_line"])
-def test_files_on_disk_get_the_same_verdicts_however_they_are_split(
-    spark, tmp_path, whole_file_bytes
-):
+@pytest.mark.parametrize("piece_size", [10_000, 7], ids=["whole", "in_pieces"])
+def test_files_on_disk_get_the_same_verdicts_however_they_are_packed(spark, tmp_path, piece_size):
     for name, (content, *_) in FILES.items():
+        for extension, pack in PACKINGS.items():
+            (tmp_path / f"{name}.{extension}").write_bytes(content and pack(content))
+    delivery = read_folder(spark, str(tmp_path), piece_size)
+    assert_same_rows(
+        with_short_names(delivery.verdicts),
+        [(f"{name}.{it}", *verdict) for name, (_, *verdict) in FILES.items() for it in PACKINGS],
+    )
+    records = delivery.records.select("dia_transporte", "provincia", "cantidad")
+    assert_same_rows(records, RECORDS * len(PACKINGS))
+
+
+def test_broken_archives_and_hidden_files_are_reported_and_stop_nothing(spark, tmp_path):
+    good = FILES["latin1"][0]
+    contents = {
+        "a b%20ñ.csv": (good, "latin1", "ok", 1),
+        "cut.csv.gz": (gzip.compress(good)[:-5], None, "bad_archive", 0),
+        "cut.csv.bz2": (bz2.compress(good)[:-5], None, "bad_archive", 0),
+        "plain.csv.gz": (good, None, "bad_archive", 0),
+        "_upload.csv": (good, None, "hidden", 0),
+    }
+    for name, (content, *_) in contents.items():
         (tmp_path / name).write_bytes(content)
-    with overridden(spark, in_splits_of(40)):
-        delivery = read_folder(spark, str(tmp_path), whole_file_bytes)
+    delivery = read_folder(spark, str(tmp_path))
     verdicts = with_short_names(delivery.verdicts)
-    assert_same_rows(verdicts, [(name, *verdict) for name, (_, *verdict) in FILES.items()])
-    assert_same_rows(delivery.records.select("dia_transporte", "provincia", "cantidad"), RECORDS)
+    assert_same_rows(verdicts, [(name, *verdict) for name, (_, *verdict) in contents.items()])
+    assert delivery.records.count() == 1
 
 
 def test_an_absent_path_is_bad_input(spark, tmp_path):
@@ -161,5 +175,4 @@ def test_a_file_with_very_many_columns_loses_none():
     names = [f"c{number:04d}" for number in range(1500)]
     content = f"dia_transporte;{';'.join(names)}\n1/1/2025;{';'.join(names)}"
     record = trip_files.read_delivery(table("trip_files", trip_file(1, content))).records.first()
-    assert list(record[9:-1]) == names[: trip_files.MAX_EXTRA_COLUMNS]
-    assert record.further_columns == {name: name for name in names[trip_files.MAX_EXTRA_COLUMNS :]}
+    assert {name: record[name] for name in record.__fields__[9:]} == dict(zip(names, names))

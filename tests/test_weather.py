@@ -69,14 +69,15 @@ def test_days_agree_with_decimal_arithmetic():
 
 def test_unusable_documents_give_no_hours_and_are_reported():
     skipped_hour = {**hourly("2025-09-07", [1, 2]), "time": [None, "2025-09-07T00:30"]}
-    unusable = [None, hourly("2025-01-01", []), {**GOOD, "precipitation": [0]}, hourly("x", [1])]
-    documents = [document(*numbered) for numbered in enumerate([skipped_hour, *unusable])]
+    usable = [skipped_hour, hourly("2025-01-01", [])]
+    unusable = [None, {**GOOD, "precipitation": [0]}, hourly("x", [1])]
+    documents = [document(*numbered) for numbered in enumerate([*usable, *unusable])]
     validated = weather_documents.validate(table("weather_docs", *documents))
     assert tuples(weather_documents.hours(validated)) == [
         (1, datetime(2025, 9, 7, 0, 30), date(2025, 9, 7), 2.0, 0.0)
     ]
     reasons = log_rejections("documents", validated)
-    assert reasons == {"no_hourly": 2, "unequal_lists": 1, "bad_value": 1}
+    assert reasons == {"no_hourly": 1, "unequal_lists": 1, "bad_value": 1}
 
 
 def test_a_body_gets_the_first_fault_that_applies():
