@@ -24,9 +24,9 @@ def mart():
         [
             (january(6), "Buenos Aires", "CABA", "Subte", "Sur", 3000, 2, 0.0, 20.0),
             (january(6), "Salta", "Municipal", None, "Norte", 1000, 1, 0.0, 20.0),
-            (january(7), "Buenos Aires", "CABA", "Subte", "Norte", 3000, 3, 2.5, 31.0),
+            (january(7), "Buenos Aires", "CABA", "Subte", "Norte", 1500, 3, 2.5, 31.0),
             (january(11), "Buenos Aires", "Nacional", "Tren", "Sur", 2000, 1, 0.0, 30.0),
-            (january(20), "Buenos Aires", "CABA", "Subte", "Norte", 1000, 2, None, None),
+            (january(20), "Buenos Aires", "CABA", "Subte", "Norte", 2000, 2, None, None),
         ],
     )
 
@@ -39,36 +39,36 @@ def panels(mart):
 def test_headline_numbers(panels):
     assert panels.kpi.first().asDict() == pytest.approx(
         {
-            "d_lluvia": 3000,
+            "d_lluvia": 1500,
             "d_seco": 3000,
-            "imp_lluvia": 0,
+            "imp_lluvia": -50,
             "umbral": 30,
-            "d_calor": 2500,
+            "d_calor": 1750,
             "d_fresco": 4000,
-            "imp_calor": -37.5,
+            "imp_calor": -56.25,
             "p_fin": 2000,
-            "p_lab": 8000 / 3,
-            "imp_finde": -25,
-            "top_empresa": "Norte",
+            "p_lab": 2500,
+            "imp_finde": -20,
+            "top_empresa": "Sur",
             "pasajeros_top": 5000,
-            "cuota": 50,
+            "cuota": 5000 / 95,
         }
     )
 
 
 def test_cards(panels):
     assert tuples(panels.cards) == [
-        (1, "Impacto lluvias", "3.000 pas/día", "+0.0% vs secos", "pos"),
-        (2, "Impacto calor (≥30°C)", "2.500 pas/día", "-37.5% vs templados", "neg"),
-        (3, "Fin de semana", "2.000 pas/día", "-25.0% vs laborales", "neg"),
-        (4, "Empresa líder", "Norte", "50.0% cuota de mercado", "neutral"),
+        (1, "Impacto lluvias", "1.500 pas/día", "-50.0% vs secos", "neg"),
+        (2, "Impacto calor (≥30°C)", "1.750 pas/día", "-56.2% vs templados", "neg"),
+        (3, "Fin de semana", "2.000 pas/día", "-20.0% vs laborales", "neg"),
+        (4, "Empresa líder", "Sur", "52.6% cuota de mercado", "neutral"),
     ]
 
 
 def test_the_heat_threshold_is_a_quantile_unless_a_day_exceeds_the_limit(mart):
     conditions = mart.select("dia_transporte", "lluvia", "temp_max").distinct()
     numbers = kpis.headline(demand.margins(mart), conditions, heat=HeatRule(degrees=31)).first()
-    assert (numbers.umbral, numbers.d_calor, numbers.d_fresco) == pytest.approx((30.6, 3000, 3000))
+    assert (numbers.umbral, numbers.d_calor, numbers.d_fresco) == pytest.approx((30.6, 1500, 3000))
 
 
 def test_the_trend_counts_rows_and_not_calendar_days(panels):
@@ -76,9 +76,9 @@ def test_the_trend_counts_rows_and_not_calendar_days(panels):
         panels.trend,
         [
             (january(6), "Subte", 3000, 3000.0),
-            (january(7), "Subte", 3000, 3000.0),
+            (january(7), "Subte", 1500, 2250.0),
             (january(11), "Tren", 2000, 2000.0),
-            (january(20), "Subte", 1000, 7000 / 3),
+            (january(20), "Subte", 2000, 6500 / 3),
         ],
     )
 
@@ -86,20 +86,20 @@ def test_the_trend_counts_rows_and_not_calendar_days(panels):
 def test_the_rain_chart_is_per_record_and_calls_unknown_weather_dry(panels):
     assert_same_rows(
         panels.rain,
-        [("Subte", "Seco", 4, 1000.0), ("Subte", "Lluvia", 3, 1000.0), ("Tren", "Seco", 1, 2000.0)],
+        [("Subte", "Seco", 4, 1250.0), ("Subte", "Lluvia", 3, 500.0), ("Tren", "Seco", 1, 2000.0)],
     )
 
 
 def test_the_heatmap_has_all_weekdays(panels):
     assert tuples(panels.week) == [
-        ("Subte", 2000, 3000, 0, 0, 0, 0, 0),
+        ("Subte", 2500, 1500, 0, 0, 0, 0, 0),
         ("Tren", 0, 0, 0, 0, 0, 2000, 0),
     ]
 
 
 def test_top_operators_come_smallest_first_with_shares_of_everything(mart, panels):
-    assert tuples(panels.top) == [(2, "Sur", 5000, 50.0), (1, "Norte", 5000, 50.0)]
-    assert tuples(market.top_operators(mart, k=1)) == [(1, "Norte", 5000, 50.0)]
+    assert tuples(panels.top.drop("cuota")) == [(2, "Norte", 4500), (1, "Sur", 5000)]
+    assert_same_rows(market.top_operators(mart, k=1), [(1, "Sur", 5000, 5000 / 95)])
 
 
 def test_an_empty_selection_has_only_a_headline(mart):
