@@ -33,12 +33,15 @@ def file_accounts(warehouse: Warehouse) -> DataFrame:
 
     That is `n_rows`, `pasajeros`, and `n_further`: the values in columns that are not ours.
     """
-    nothing = no_rows(warehouse.spark, f"{schemas.FACT}, {SOURCE_FILE} string")
-    fact = warehouse.fact.read() if SOURCE_FILE in warehouse.fact.version().schema.names else nothing
+    if SOURCE_FILE in warehouse.fact.version().schema.names:
+        fact = warehouse.fact.read()
+    else:
+        fact = no_rows(warehouse.spark, f"{schemas.FACT}, {SOURCE_FILE} string")
     ours = (*FACT_COLUMNS, SOURCE_FILE)
     names = [name if name in ours else f"further_{at}" for at, name in enumerate(fact.columns)]
     further = F.array(*[F.col(name).cast("string") for name in names if name not in ours])
-    measures = {N_ROWS: F.lit(1), PASSENGERS: QUANTITY, "n_further": F.size(F.array_compact(further))}
+    n_further = F.size(F.array_compact(further))
+    measures = {N_ROWS: F.lit(1), PASSENGERS: QUANTITY, "n_further": n_further}
     stored = (
         fact.toDF(*names)
         .groupBy(F.col(SOURCE_FILE).alias("file_name"))

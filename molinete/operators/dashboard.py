@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,13 +72,16 @@ class Dashboard:
         conditions = by_day.groupBy(DAY).agg(
             F.max(RAIN).alias(RAIN), F.max(TEMP_MAX).alias(TEMP_MAX)
         )
-        leaders = partial(market.top_operators_within, groups=keys) if keys else market.top_operators
+        if keys:
+            top = market.top_operators_within(by_operator, keys)
+        else:
+            top = market.top_operators(by_operator)
         return cls(
             kpi=kpis.headline(both, conditions, keys, heat),
             trend=charts.demand_trend(by_day, keys).orderBy(*keys, DAY, MODE),
             rain=charts.rain_by_mode(by_day, conditions, keys).orderBy(*keys, MODE, RAIN_LABEL),
             week=charts.weekday_heatmap(by_day, keys),
-            top=leaders(by_operator),
+            top=top,
             keys=keys,
         )
 

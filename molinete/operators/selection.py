@@ -134,10 +134,10 @@ def view_options(demand: DataFrame, selections: DataFrame, keys: Sequence[str])
     chosen, every = F.col("selection"), F.lit(None).cast("string")
     in_province = chosen.withField(JURISDICTION, every)
     local = selections.where(chosen[PROVINCE] == BUENOS_AIRES).withColumn("selection", in_province)
-    widened = selections.withColumn("selection", in_province.withField(PROVINCE, every)).union(local)
+    nationwide = selections.withColumn("selection", in_province.withField(PROVINCE, every))
     places = demand.select(DAY, *AREA, F.struct(*AREA).alias("place")).distinct()
     national, place = chosen[PROVINCE].isNull(), F.col("place")
-    choices = in_each_selection(places, widened).select(
+    choices = in_each_selection(places, nationwide.union(local)).select(
         *keys,
         F.when(national, PROVINCE).otherwise(JURISDICTION).alias("selector"),
         F.when(national, place[PROVINCE]).otherwise(place[JURISDICTION]).alias("choice"),

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,11 +28,11 @@ _SQL_FOLDER = files(__package__) / "sql"
 _USES = "-- uses:"
 
 
-def reports() -> dict[str, Report]:
+def reports(topics: Iterable[ModuleType] = TOPICS) -> dict[str, Report]:
     """The public functions of the topic modules."""
     return {
         name: function
-        for topic in TOPICS
+        for topic in topics
         for name, function in vars(topic).items()
         if inspect.isfunction(function)
         and function.__module__ == topic.__name__

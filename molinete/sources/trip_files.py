@@ -78,9 +78,8 @@ def with_extras(lines: DataFrame, heads: DataFrame, source: str | None = None) -
     names = sorted(name for (name,) in found)
     ours = [F.col(source).alias(SOURCE_FILE)] if source else []
     values = with_computed(lines, by_name=F.map_from_entries(EXTRAS)) if names else lines
-    extras = [
-        F.col("by_name")[name].alias(yielded(name, *RAW_TRIP_COLUMNS, SOURCE_FILE)) for name in names
-    ]
+    taken = (*RAW_TRIP_COLUMNS, SOURCE_FILE)
+    extras = [F.col("by_name")[name].alias(yielded(name, *taken)) for name in names]
     return values.select(*RAW_TRIP_COLUMNS, *extras, *ours)
 
 

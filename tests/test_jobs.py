@@ -182,7 +182,8 @@ def test_the_prepared_table_follows_each_change_by_preparing_only_that(warehouse
     fact, prepared, february = warehouse.fact, warehouse.serving, date(2025, 2, 7)
 
     def load(*trips, mode="append"):
-        fact_load.load_fact(table("trips", *trips), weather_of(MONDAY), fact, LoadOptions(mode=mode))
+        options = LoadOptions(mode=mode)
+        fact_load.load_fact(table("trips", *trips), weather_of(MONDAY), fact, options)
 
     load(trip(), trip(), trip("7/2/2025"), trip(tipo_transporte="LANCHA"))
     assert serving.sync_serving(fact, prepared) == 3
@@ -193,7 +194,8 @@ def test_the_prepared_table_follows_each_change_by_preparing_only_that(warehouse
     assert [serving.sync_serving(fact, prepared) for _ in range(2)] == [1, 0]
     backfill(fact, weather_of(february, degrees=9.0))
     assert serving.sync_serving(fact, prepared) == 1
-    assert_same_rows(prepared.read().select(DAY, "temp_max"), [(MONDAY, 20.0)] * 3 + [(february, 9.0)])
+    expected = [(MONDAY, 20.0)] * 3 + [(february, 9.0)]
+    assert_same_rows(prepared.read().select(DAY, "temp_max"), expected)
     load(trip("1/3/2025"), mode="replace")
     serving.sync_serving(fact, prepared)
     assert tuples(prepared.read().select(DAY)) == [(date(2025, 3, 1),)]

@@ -24,7 +24,8 @@ def test_every_gap_is_filled_from_the_nearest_site_on_the_globe():
     ties = [(0.0, 0.0), (0.0, 0.0), (0.0, 0.01), (0.0, -0.01)]
     edges = [(90.0, 0.0), (-90.0, 50.0), (10.0, 179.99), (10.0, -179.99), (0.0, 180.0)]
     places = ties + edges + [(chance.gauss(-34, 2), chance.gauss(-58, 2)) for _ in range(60)]
-    sites = [site(n, latitude=it[0], longitude=it[1]) for n, it in enumerate([*places, (91.0, 0.0)])]
+    listed = enumerate([*places, (91.0, 0.0)])
+    sites = [site(number, latitude=north, longitude=east) for number, (north, east) in listed]
     ids = range(len(places))
     holders = dict(zip(DAYS, [[1, 6, *chance.sample(ids[9:], 40)], [2, 3, 20], [8], [], ids]))
     readings = [(n, day, 0, float(n)) for day in DAYS for n in (*holders[day], len(places))]

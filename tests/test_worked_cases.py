@@ -42,7 +42,7 @@ def reports_on(spark, tmp_path):
 
 
 def test_stages_account_for_every_record(reports_on):
-    trips = [on(6, 7.9), on(6, -2.9, tipo_transporte="la LANCHA"), on(7, None), trip("31/2/2025", 4)]
+    trips = [on(6, 7.9), on(6, -2.9, tipo_transporte="LANCHAS"), on(7, None), trip("31/2/2025", 4)]
     assert_same_rows(
         reports_on(trips, weather_docs=weather({6: (None, None)}))("etl_run_metrics"),
         [
