@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import random
 import re
-from bisect import bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -78,7 +78,7 @@ class PiiFinder:
         docs: DataFrame,
         labelled: Sequence[Labelled] = (),
         max_excerpts: int = 1000,
-        n_invented: int = 3000,
+        n_invented: int = 6000,
         seed: int = 0,
     ) -> PiiFinder:
         """Train on `labelled` lines, invented entities and a bounded sample of the documents.
@@ -110,7 +110,7 @@ class PiiFinder:
         return spans.redact(docs, self._shipped(docs))
 
     def find(self, texts: pa.Array) -> list[list[tuple[int, int, str, bool]]]:
-        """The spans of each text. One of the model is left out if it lies within one of a rule."""
+        """The spans of each text. One of the model is left out if it overlaps one of a rule."""
         by_rule, by_model = spans.find_all(RULES, texts), self._decode(texts)
         found: list[list] = [[] for _ in range(len(texts))]
         for row in by_rule.keys() | by_model.keys():
@@ -120,7 +120,7 @@ class PiiFinder:
             added = [
                 (*span, False)
                 for span in by_model.get(row, [])
-                if reached[bisect_right(starts, span.start)] < span.end
+                if reached[bisect_left(starts, span.end)] <= span.start
             ]
             found[row] = spans.by_start([*((*span, True) for span in certain), *added])
         return found

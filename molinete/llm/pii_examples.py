@@ -15,7 +15,7 @@ from molinete.llm import lexicon
 from molinete.llm.semi_crf import Labelled
 from molinete.llm.spans import Span
 
-# In a form, <...> is the entity, # a digit, ? a capital, % a hexadecimal digit, {name} a drawn word.
+# In a form, <...> is the entity, # a digit, ? a capital, % a hex digit and {name} a drawn word.
 FORMS = {
     "email": (
         "<{word}@{word}.{tld}>",

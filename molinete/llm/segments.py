@@ -17,8 +17,8 @@ FEATURE_BITS = 17
 # A segment is a candidate if one of these ends in it: a digit, an at sign, a spelt-out dot, or a
 # capitalized word that does not open a sentence. The pattern suits both `re` and RE2.
 ANCHOR = (
-    r"[0-9]+|@|[ (\[]dot[ )\]]"
-    rf"|(?:[a-zß-ÿ:,]|(?:{'|'.join(lexicon.HONORIFICS)})\.) [A-ZÀ-Þ][a-zß-ÿ]"
+    r"[0-9]|@|[ (\[]dot[ )\]]"
+    rf"|(?:[a-zß-ÿ:,]|(?: [A-Z]|{'|'.join(lexicon.HONORIFICS)})\.) [A-ZÀ-Þ][a-zß-ÿ]"
 )
 
 _SPACE, _MARK, _DIGIT, _UPPER, _LOWER = range(5)
@@ -38,7 +38,7 @@ class Tokens:
         goes_on = np.append(False, (classes[1:] >= _DIGIT) & (classes[:-1] >= _DIGIT))
         self.starts = np.flatnonzero((classes != _SPACE) & ~goes_on)
         self.ends = np.flatnonzero((classes != _SPACE) & ~np.append(goes_on[1:], False)) + 1
-        anchors = [match.end() - 1 for match in re.finditer(ANCHOR, text)]
+        anchors = [match.end(1) - 1 for match in re.finditer(f"(?=({ANCHOR}))", text)]
         self._anchors = np.searchsorted(self.starts, anchors, "right") - 1
         self._describe(points, classes)
 
@@ -73,11 +73,12 @@ class Tokens:
             [self._fine_shapes[firsts], fine_pattern],
             [shape[firsts], pattern, count["large_numbers"] > 0],
             [shape[firsts], pattern, self._cues[firsts]],
-            [self._cues[firsts]],
+            [self._cues[firsts], shape[firsts], shape[lasts]],
+            [self._cues[firsts], shape[firsts], lengths, shape[stops] // 64],
             [word[firsts]],
             [word[lasts]],
-            [word[firsts - 1]],
-            [shape[firsts - 1], spaced[firsts], shape[firsts]],
+            [word[firsts - 1], self._cues[firsts]],
+            [shape[firsts - 1], spaced[firsts], shape[firsts], self._cues[firsts]],
             [shape[lasts], spaced[stops], shape[stops], spaced[stops + 1]],
             [shape[firsts], shape[np.minimum(firsts + 1, lasts)]],
             [shape[np.maximum(lasts - 1, firsts)], spaced[lasts], shape[lasts]],

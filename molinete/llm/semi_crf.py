@@ -20,6 +20,8 @@ from molinete.llm.spans import Span
 
 # Keeps the products of a line's potentials within the range of a float.
 _LARGEST_SCORE = 30.0
+# What a segment scores before anything is learned. Few candidates are entities.
+_PRIOR_SCORE = -7.0
 
 
 class Labelled(NamedTuple):
@@ -43,7 +45,7 @@ class SemiCrf:
 
     @classmethod
     def fit(
-        cls, examples: Sequence[Labelled], epochs: int = 2, batch_size: int = 24, rate: float = 0.5
+        cls, examples: Sequence[Labelled], epochs: int = 2, batch_size: int = 24, rate: float = 0.7
     ) -> SemiCrf:
         """Maximize the conditional likelihood of short labelled lines with AdaGrad.
 
@@ -60,16 +62,15 @@ class SemiCrf:
         transition_squares = np.ones_like(model.transitions)
         for lattice in lattices * epochs if kinds else []:
             gradient, transition_gradient = lattice.gradients(model)
-            squares[lattice.used] += np.minimum(gradient**2, 1)
-            step = np.clip(gradient, -1, 1) / np.sqrt(squares[lattice.used])
-            weights[lattice.used] -= rate * step
+            squares[lattice.used] += gradient**2
+            weights[lattice.used] -= rate * gradient / np.sqrt(squares[lattice.used])
             transition_squares += transition_gradient**2
             model.transitions[:] -= rate * transition_gradient / np.sqrt(transition_squares)
         return model
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """The score of each segment as each kind."""
-        return sum(self.weights.take(template, axis=0) for template in features)
+        return _PRIOR_SCORE + sum(self.weights.take(template, axis=0) for template in features)
 
     def decode(self, lines: Sequence[str], penalty: float = 0.0) -> list[list[Span]]:
         """The entities of each line's best segmentation, if every entity costs `penalty`.
@@ -128,10 +129,10 @@ class _Lattice:
         self.shape = (int((self.firsts + lengths).max(initial=0)), len(examples), len(kinds))
         starts, ends = tokens.starts[firsts], tokens.ends[firsts + lengths - 1]
         self.gold = [
-            (segment, kinds.index(span.kind))
+            (segment, kinds.index(kind))
             for offset, example in zip(tokens.line_starts, examples)
-            for span in sorted(example.spans)
-            for segment in np.flatnonzero((starts == offset + span.start) & (ends == offset + span.end))
+            for start, end, kind in sorted(example.spans)
+            for segment in np.flatnonzero((starts == offset + start) & (ends == offset + end))
         ]
         self.gold_transitions = np.zeros((len(kinds), len(kinds)))
         for (one, kind), (other, next_kind) in zip(self.gold, self.gold[1:]):

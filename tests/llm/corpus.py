@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +45,23 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 def with_columns_named(rows: DataFrame, *names: str) -> DataFrame:
     """Further columns whose names an operator might use itself."""
     return rows.withColumns({name: F.lit(f"own {name}") for name in names})
+
+
+def shouted(text: str) -> str:
+    return "!! ".join(text.upper().split())
+
+
+def listing(spans: Iterable[tuple[int, int, str]]) -> str:
+    return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def run_sql(folder: str, query: str) -> pa.Table:
+    """A DuckDB query over the corpus tables of a folder."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark", "embeddings"):
+            connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+        return connection.sql(query).to_arrow_table()
