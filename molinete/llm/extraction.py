@@ -29,10 +29,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from molinete.llm import arrays, tasks
-from molinete.llm.layout import Zone, blocks_of
+from molinete.llm.layout import blocks_of
 from molinete.llm.suffix_array import Stream, SuffixArray
 from molinete.llm.tasks import TEXT, Batches, Columns
 from molinete.llm.words import split_words
+from molinete.llm.zones import Zone
 from molinete.lookups import Lookup
 
 _PART = ["host", "part"]
@@ -113,9 +114,9 @@ class MainTextExtractor:
             return F.col(count) >= F.greatest(F.lit(self.min_pages), share * F.col("n_host"))
 
         anywhere = reaches("n_pages", self.article_share)
-        outside = reaches("n_pages", self.unmarked_share) | reaches("n_rotating", self.rotating_share)
+        unmarked = reaches("n_pages", self.unmarked_share)
         return (
-            compared.where(anywhere | outside)
+            compared.where(anywhere | unmarked | reaches("n_rotating", self.rotating_share))
             .groupBy("host")
             .agg(
                 F.collect_list(F.when(anywhere, F.col("substring"))).alias("anywhere"),

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from dataclasses import dataclass
-from enum import IntEnum
 from functools import lru_cache
-from itertools import accumulate
 from typing import NamedTuple
 from zlib import crc32
 
 from molinete.llm import markup
+from molinete.llm.zones import UNSEEN_TAGS, Element, Nature, Passage, Zone, zones_of
 
 # Elements without content, and elements that an opening tag closes when it stands right inside.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -25,29 +22,8 @@ _CLOSED_BY = {
     "option": {"option"},
     "a": {"a"},
 }
-# Elements, landmark roles and words in class names that mark something other than the article.
-_UNSEEN_TAGS = frozenset("audio button canvas noscript object select svg template video".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
-)
-# Class names that describe a state or a topic, such as "has-sidebar" or "tag-cookies".
-_INCIDENTAL = re.compile(r"(?:category|tag)-|(?:.*[-_])?(?:has|no|with|without)[-_]")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_ARTICLE_CLASS = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|text)\b")
 _LONGEST_REMEMBERED_TAG = 200
-
-
-class Zone(IntEnum):
-    FURNITURE = 0
-    UNMARKED = 1
-    ARTICLE = 2
+_remembered_nature = lru_cache(maxsize=2**14)(Nature.of)
 
 
 class Block(NamedTuple):
@@ -56,23 +32,6 @@ class Block(NamedTuple):
     zone: Zone
 
 
-class _Nature(NamedTuple):
-    label: bytes
-    unseen: bool
-    furniture: bool
-    heads: bool
-    main_rank: int
-
-
-@dataclass(slots=True)
-class _Element:
-    name: str
-    nature: _Nature
-    slot: int
-    first: int
-    last: int = 0
-
-
 def blocks_of(html: str) -> list[Block]:
     """The visible blocks in page order. Equal paths of tags and classes give the same `slot`."""
     page = _Page()
@@ -90,37 +49,39 @@ class _Page:
     """Follows the open elements and cuts the text at every tag that is not inline."""
 
     def __init__(self) -> None:
-        self._stack = [_Element("", _nature("", ""), 0, 0)]
+        self._stack = [Element("", _remembered_nature("", ""), 0, 0)]
         self._n_open: Counter[str] = Counter()
         self._n_unseen = self._n_linked = 0
+        self._last_title = -1
         self._pending: list[str] = []
-        self._marked: list[_Element] = []
-        self._blocks: list[tuple[str, int, bool, bool]] = []
+        self._telling: list[Element] = []
+        self._passages: list[Passage] = []
 
     def open(self, name: str, attributes: str) -> None:
         inline = name in markup.INLINE
         if not inline:
             self._flush()
-            if self._n_open["p"] and name not in _VOID and name not in _UNSEEN_TAGS:
+            if self._n_open["p"] and name not in _VOID and not self._is_unseen(name):
                 self.close("p")
         while name in _CLOSED_BY.get(self._stack[-1].name, ()):
             self._pop()
-        if name in _VOID or attributes.endswith("/") and name != "a":
+        if name in _VOID or name in ("html", "body") or attributes.endswith("/") and name != "a":
             return
         short = len(attributes) <= _LONGEST_REMEMBERED_TAG
-        nature, slot = (_remembered if short else _nature)(name, attributes), self._stack[-1].slot
-        self._stack.append(
-            _Element(name, nature, slot if inline else crc32(nature.label, slot), len(self._blocks))
-        )
+        nature = (_remembered_nature if short else Nature.of)(name, attributes)
+        slot = self._stack[-1].slot if inline else crc32(nature.label, self._stack[-1].slot)
+        self._stack.append(Element(name, nature, slot, len(self._passages)))
         self._n_open[name] += 1
         self._n_unseen += nature.unseen
 
     def close(self, name: str) -> None:
+        """Close an element and those left open in it. The end of a style closes no block."""
+        is_style = name in markup.INLINE and name != "a"
         if name not in markup.INLINE:
             self._flush()
-        if self._n_open[name]:
-            while self._pop() != name:
-                pass
+        while self._n_open[name] and not (is_style and self._stack[-1].name not in markup.INLINE):
+            if self._pop() == name:
+                break
 
     def write(self, text: str) -> None:
         if not self._n_unseen:
@@ -129,92 +90,32 @@ class _Page:
                 self._n_linked += len(text.strip())
 
     def finish(self) -> list[Block]:
-        while self._stack:
+        while len(self._stack) > 1:
             self._pop()
-        if not self._blocks:
-            return []
-        texts, slots, titles, link_lists = zip(*self._blocks)
-        zones = _zones(self._marked, list(map(len, texts)), titles, link_lists)
-        return list(map(Block, texts, slots, zones))
+        self._flush()
+        zones = zones_of(self._passages, self._telling)
+        return [Block(it.text, it.slot, zone) for it, zone in zip(self._passages, zones)]
+
+    def _is_unseen(self, name: str) -> bool:
+        return self._n_unseen > 0 or name in UNSEEN_TAGS
 
     def _pop(self) -> str:
         if self._stack[-1].name not in markup.INLINE:
             self._flush()
         element = self._stack.pop()
-        element.last = len(self._blocks)
+        element.last, nature = len(self._passages), element.nature
         self._n_open[element.name] -= 1
-        self._n_unseen -= element.nature.unseen
-        if element.nature.furniture or element.nature.main_rank:
-            self._marked.append(element)
+        self._n_unseen -= nature.unseen
+        holds_title = element.first <= self._last_title
+        if nature.furniture or nature.header or nature.main_rank or holds_title:
+            self._telling.append(element)
         return element.name
 
     def _flush(self) -> None:
         if self._pending:
             if text := markup.collapsed("".join(self._pending)):
-                is_title, is_link_list = self._n_open["h1"] > 0, 2 * self._n_linked > len(text)
-                self._blocks.append((text, self._stack[-1].slot, is_title, is_link_list))
+                if is_title := self._n_open["h1"] > 0:
+                    self._last_title = len(self._passages)
+                is_link_list = 2 * self._n_linked > len(text)
+                self._passages.append(Passage(text, self._stack[-1].slot, is_title, is_link_list))
             self._pending, self._n_linked = [], 0
-
-
-def _zones(
-    marked: list[_Element], sizes: list[int], titles: tuple[bool, ...], link_lists: tuple[bool, ...]
-) -> list[Zone]:
-    """What the markup alone says of each block."""
-    furniture = [element for element in marked if element.nature.furniture]
-    sizes_before, titles_before = [0, *accumulate(sizes)], [0, *accumulate(titles)]
-
-    def has_title(element: _Element) -> bool:
-        return titles_before[element.last] > titles_before[element.first]
-
-    def wraps_page(element: _Element) -> bool:
-        size = sizes_before[element.last] - sizes_before[element.first]
-        return has_title(element) and 2 * size > sizes_before[-1] and not element.nature.heads
-
-    in_header = _inside([element for element in furniture if element.nature.heads], len(sizes))
-    aside = _inside([e for e in furniture if not e.nature.heads and not wraps_page(e)], len(sizes))
-    free_before = [0, *accumulate(not (a or b) for a, b in zip(aside, in_header))]
-    mains = [e for e in marked if e.nature.main_rank and free_before[e.last] > free_before[e.first]]
-    best = max(((e.nature.main_rank, has_title(e)) for e in mains), default=None)
-    in_main = _inside([e for e in mains if (e.nature.main_rank, has_title(e)) == best], len(sizes))
-
-    def zone(at: int) -> Zone:
-        if aside[at] or in_header[at] and not (titles[at] and in_main[at]):
-            return Zone.FURNITURE
-        if in_main[at] or titles[at] and not (best and best[1]):
-            return Zone.ARTICLE
-        return Zone.FURNITURE if mains or link_lists[at] else Zone.UNMARKED
-
-    return [zone(at) for at in range(len(sizes))]
-
-
-def _inside(elements: list[_Element], n_blocks: int) -> list[int]:
-    """For each block, how many of the elements hold it."""
-    opened = [0] * (n_blocks + 1)
-    for element in elements:
-        opened[element.first] += 1
-        opened[element.last] -= 1
-    return list(accumulate(opened[:-1]))
-
-
-def _nature(name: str, written: str) -> _Nature:
-    """What an element is, by its name, role, classes and style."""
-    attributes = markup.attributes_of(written.lower())
-    classes, role = attributes.get("class", ""), attributes.get("role")
-    names = f"{classes} {attributes.get('id', '')} {attributes.get('itemprop', '')}".split()
-    telling = " ".join(word for word in names if not _INCIDENTAL.match(word))
-    hints = _FURNITURE_WORDS.intersection(re.findall("[a-z]+", telling))
-    if name in ("html", "body", "main") or name in markup.INLINE:
-        hints = frozenset()
-    hints |= _FURNITURE_TAGS & {name} | _FURNITURE_ROLES & {role}
-    hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-    ranks = (name == "main" or role == "main", _ARTICLE_CLASS.search(telling), name == "article")
-    return _Nature(
-        label=f"{name}.{re.sub('[0-9]', '', classes.partition(' ')[0])}/".encode(),
-        unseen=name in _UNSEEN_TAGS or bool(hidden) and name not in ("html", "body"),
-        furniture=bool(hints),
-        heads=hints == {"header"},
-        main_rank=max((rank for rank, holds in enumerate(ranks, 1) if holds), default=0),
-    )
-
-
-_remembered = lru_cache(maxsize=2**14)(_nature)
