@@ -38,7 +38,7 @@ def k_means(sample: np.ndarray, k: int) -> np.ndarray:
     centres = sample[:k]
     for _ in range(_K_MEANS_PASSES):
         nearest = distances(sample, centres).argmin(axis=1)
-        centres = np.array([sample[nearest == centre].mean(axis=0) for centre in np.unique(nearest)])
+        centres = np.array([sample[nearest == it].mean(axis=0) for it in np.unique(nearest)])
     return centres
 
 

@@ -169,7 +169,7 @@ class _Shard:
         tests, size = self.tests, len(self.stream)
         docs = self.stream.run_at(self.index.order[self.places])
         by_document = np.lexsort([docs, self.windows])
-        windows, docs, places = (column[by_document] for column in (self.windows, docs, self.places))
+        windows, docs, places = (it[by_document] for it in (self.windows, docs, self.places))
         leads = arrays.changes(windows, docs)
         keys = (np.cumsum(leads) - 1) * (size + 1) + places
         group_bounds = np.append(np.flatnonzero(leads), len(leads))

@@ -100,7 +100,8 @@ def derive_record(data: bytes | None) -> Derived:
         warc.digest_holds(named.get("warc-block-digest"), source.body),
     } - {None}
     checked = (int(status_line[2]), stated, all(verdicts) if verdicts else None)
-    return Derived(status, source_id, uri, *checked, metadata_id, metadata, conversion_id, conversion)
+    records = (metadata_id, metadata, conversion_id, conversion)
+    return Derived(status, source_id, uri, *checked, *records)
 
 
 def _new_id(source_id: str, kind: str) -> str:

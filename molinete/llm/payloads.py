@@ -51,7 +51,7 @@ def _read_html(html: str) -> Content:
             content.title = markup.collapsed(markup.decoded(written))
         elif name == "meta" and not closes:
             content.metas.append(markup.attributes_of(written))
-        elif name in _LINKS and written and (url := markup.attributes_of(written).get(_LINKS[name])):
+        elif name in _LINKS and (url := markup.attributes_of(written).get(_LINKS[name])):
             content.links.append({"path": f"{name.upper()}@/{_LINKS[name]}", "url": url})
         if pending and name and name[0] != "#" and name not in markup.INLINE:
             lines.append("".join(pending))

@@ -22,6 +22,47 @@ QUANTIZATION = 256
 N_NEIGHBOURS = 5
 QUERY_EVERY = 50
 
+# DuckDB statements of two results by brute force, which the tests compare the operators with.
+BENCHMARK_OVERLAP_SQL = r"""
+WITH split AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false, doc_id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark) texts(is_item, id, text)
+), widths AS (
+    SELECT DISTINCT least(len(words), 10) AS width FROM split WHERE is_item AND len(words) > 0
+), windows AS (
+    SELECT is_item, id, width, unnest(range(1, len(words) - width + 2)) AS place,
+        unnest(list_transform(range(1, len(words) - width + 2),
+            lambda i: array_to_string(words[i:i + width - 1], ' '))) AS phrase
+    FROM split JOIN widths ON NOT is_item OR width = least(len(words), 10)
+), hits AS (
+    SELECT d.id, i.id::VARCHAR AS item, unnest(range(d.place, d.place + d.width)) AS word
+    FROM windows d JOIN windows i USING (phrase) WHERE i.is_item AND NOT d.is_item
+), summed AS (
+    SELECT id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+        string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM hits GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+    coalesce(n_items, 0) AS n_items, sha256(coalesce(items, '')) AS items_sha256,
+    items IS NOT NULL AS contaminated
+FROM split LEFT JOIN summed USING (id) WHERE NOT is_item
+"""
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank,
+    vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of five-word shingles and its group of near copies."""
@@ -55,7 +96,7 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document are benchmark text, of which items, and its longest run."""
+    """How many words of each document are benchmark text, and of which items."""
     corpus = Corpus(spark, folder)
     item_ids = F.sort_array(F.array_distinct(F.col("matches.item_id").cast("array<string>")))
     return (
@@ -68,7 +109,6 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
             F.size(item_ids).cast("bigint").alias("n_items"),
             F.sha2(F.array_join(item_ids, ","), 256).alias("items_sha256"),
             (F.col("n_hit") > 0).alias("contaminated"),
-            F.coalesce(F.array_max("matches.length"), F.lit(0)).alias("longest_match"),
         )
     )
 

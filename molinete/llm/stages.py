@@ -52,7 +52,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def quality_model(corpus: Corpus) -> QualityModel:
     """The classifier, trained without the fifth of the labels that is held out to judge it."""
-    return QualityTrainer().fit(corpus.documents(), corpus.labels().where(~is_held_out()), "quality")
+    labels = corpus.labels().where(~is_held_out())
+    return QualityTrainer().fit(corpus.documents(), labels, "quality")
 
 
 def is_held_out() -> Column:

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
-from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from molinete.session import let_local_workers_import
+
 DOC_ID = "doc_id"
 TEXT = "text"
 ROW = "row"
@@ -59,7 +58,7 @@ def map_batches(
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
-    _let_local_workers_import(rows.sparkSession.sparkContext)
+    let_local_workers_import(rows.sparkSession)
     return rows.mapInArrow(run, struct)
 
 
@@ -106,11 +105,3 @@ def groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, Batch
 def lists(bounds: np.ndarray, values: Any) -> pa.Array:
     """A list column whose row `i` is `values[bounds[i]:bounds[i + 1]]`."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
-
-
-def _let_local_workers_import(context: SparkContext) -> None:
-    """Show this package to the workers of a one-machine session. Clusters use `--py-files`."""
-    home = str(Path(__file__).parents[2])
-    known = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if context.master.startswith("local") and home not in known:
-        context.environment["PYTHONPATH"] = os.pathsep.join([*known, home])
