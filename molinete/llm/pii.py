@@ -89,7 +89,7 @@ class PiiFinder:
         ticket = F.xxhash64(DOC_ID, F.lit(seed))
         room = F.greatest(F.octet_length(TEXT) - _EXCERPT_CHARS, F.lit(1))
         excerpt = F.substring(TEXT, (F.pmod(ticket, room) + 1).cast("int"), _EXCERPT_CHARS)
-        drawn = docs.select(DOC_ID).distinct().orderBy(ticket).limit(max_excerpts)
+        drawn = docs.select(DOC_ID).orderBy(ticket).limit(max_excerpts)
         sample = tasks.texts_of(docs.join(F.broadcast(drawn), DOC_ID, "left_semi"))
         excerpts = sample.select(excerpt.alias(TEXT)).orderBy(TEXT).limit(max_excerpts)
         found = [line for row in excerpts.collect() for line in _marked_by_rules(row.text)]
