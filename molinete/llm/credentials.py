@@ -6,8 +6,9 @@ host or a string that merely looks random, are weak: they are reported only besi
 completes them. Parts are linked by an interval join within a scope, which is a paragraph or a
 section of a configuration file. Scopes end with their document, so nothing is shuffled.
 
-A null text is empty and has no spans. Rows are scanned one by one, so repeated rows and null ids
-are answered like any other. Spans with one start come in the order of the rules.
+A null text is empty and has no spans, and a long one is scanned to its end. Rows are scanned one by
+one, so repeated rows and null ids are answered like any other, and an empty table has no answer.
+Spans with one start come in the order of the rules. Other columns, of any name, play no part.
 """
 
 from __future__ import annotations

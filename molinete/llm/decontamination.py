@@ -6,8 +6,10 @@ of each item in each document and where it lies. No document is shuffled.
 
 Words are runs of anything but ASCII punctuation, controls and spaces, with A-Z in lower case, and
 are compared by 64-bit hashes. A null text has no words, and an item without words matches nothing.
-Documents are searched row by row, so repeated rows and null ids are answered like any other. Of
-equally long matches, the one that begins first in the item is given.
+A long text is searched whole, in a larger shard. Documents are searched row by row, so repeated
+rows and null ids are answered like any other. Repeated items count once, and without items there is
+no hit. Of equally long matches, the one that begins first in the item is given. Other columns, of
+any name, play no part.
 """
 
 from __future__ import annotations

@@ -53,7 +53,8 @@ class Derived(NamedTuple):
 def derive(records: DataFrame) -> DataFrame:
     """A row with the fields of `Derived` for each value of `record`. Other columns are ignored.
 
-    `digests_hold` is null if the source states no digest. Repeated records give repeated rows.
+    `digests_hold` is null if the source states no digest. Repeated records give repeated rows, and
+    an empty table none. An empty page has an empty conversion, and a long one is converted whole.
     """
 
     def convert(batches: Batches) -> Iterator[Columns]:

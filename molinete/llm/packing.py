@@ -5,7 +5,7 @@ every piece, so the n-th piece in the order of length takes the n-th slot in tha
 numbered slice by slice, and a length that most pieces share is spread like any other.
 
 Pieces of equal length take their slots in the order of `doc_id` and `piece`, nulls first. Repeated
-rows get a slot each.
+rows get a slot each, and no pieces make no sequences.
 """
 
 from __future__ import annotations

@@ -6,8 +6,9 @@ birth dates, identity and account numbers, local phone numbers and disguised e-m
 is weakly supervised by the rules and by invented entities, in lines of the corpus itself.
 Applying it is one pass over whole texts, without a shuffle.
 
-A null text is empty and has no spans. Rows are scanned one by one, so repeated rows and null ids
-are answered like any other. Spans with one start come in the order of the rules, then the model's.
+A null text is empty and has no spans, and a long one is scanned to its end. Rows are scanned one by
+one, so repeated rows and null ids are answered like any other, and an empty table has no answer.
+Spans with one start come in the order of the rules. Other columns, of any name, play no part.
 """
 
 from __future__ import annotations

@@ -12,7 +12,8 @@ evenly, the bounds exclude little and the search tends to a blocked scan.
 
 Vectors are arrays of integers, and scores are exact. A shorter vector counts as padded with zeros.
 Rows without an id, null vectors, vectors that hold a null and vectors whose squared length does
-not fit 63 bits take no part. Repeated rows count once. Ties go to the smaller `vec_id`.
+not fit 63 bits take no part. Repeated rows count once. Ties go to the smaller `vec_id`. A query
+with fewer than k candidates gets them all, and none from an empty table. Other columns are ignored.
 """
 
 from __future__ import annotations

@@ -5,8 +5,9 @@ turns that mean into the odds of each label (Joulin et al., "Bag of Tricks for E
 Classification", 2017). Vectors and layer are learned together by stochastic gradient descent on a
 bounded sample. Scoring is one pass over whole texts, without a shuffle.
 
-A null text is empty, and an empty text scores by the bias alone. Rows are scored one by one, so
-repeated rows and null ids get a score like any other. Only the text enters a score.
+A null text is empty, and an empty text scores by the bias alone. A long text counts to its end, and
+a score that ties with the threshold passes. Rows are scored one by one, so repeated rows and null
+ids get a score like any other, and an empty table gets none. No other column enters a score.
 """
 
 from __future__ import annotations

@@ -5,7 +5,9 @@ claims the first slot of that order which is still free (Eisenbud et al., "Magle
 end with equal shares, to within one slot, and adding or removing one moves few other rows. A row
 is placed by one hash and one look into the broadcast table, without a shuffle.
 
-Rows with equal keys, and so repeated rows, share a shard. Null is a key like any other.
+Rows with equal keys, and so repeated rows, share a shard. Null, and a text of any length, is a key
+like any other. Shards whose turns tie claim in the order of their numbers. Other columns pass
+through under any name, and an empty table stays empty.
 """
 
 from __future__ import annotations

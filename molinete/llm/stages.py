@@ -1,7 +1,11 @@
 """The steps from raw documents to training sequences, with their production parameters.
 
 Each takes a session, the documents that the step before kept, and the folder of input tables. All
-but the last return documents, with the columns that they were given.
+but the last return documents, with the columns that they were given, whatever their names.
+
+A null text counts as empty, and a long one is processed whole. Rows without an id pass through like
+others, except that they are nobody's copies. Repeated rows become one where near duplicates are
+dropped. An empty table stays empty. Each operator says how it breaks ties.
 """
 
 from __future__ import annotations
