@@ -1,19 +1,20 @@
 """An exact Jaccard self-join of documents, filtered under several global token orders.
 
-Two similar sets share a token among the first quarter of each, whatever the order of tokens. The
-first order proposes pairs through an inverted index. A pair must then share a prefix token under
-every further order too, and only then are its sets compared (Rong et al., "Efficient and Scalable
-Processing of String Similarity Join", 2013).
+Two similar sets share tokens among the first quarter of each, whatever the order of tokens. An
+inverted index on the first order brings sets together in tiles. There a pair must share enough
+prefix tokens under every order, and only the pairs that pass all filters have their sets compared
+(Rong et al., "Efficient and Scalable Processing of String Similarity Join", 2013).
 
-The corpus is read three times and its texts are never shuffled as a whole:
+The corpus is read three times:
 
 1. A census takes each set's size and fingerprint, and finds the frequent shingles.
 2. The prefixes under the first order show which documents can have a partner at all.
 3. The sets of only those documents are stored, one for each group of exact copies.
 
-A null text has no words. Rows without `doc_id` link with nothing. Rows that repeat a `doc_id` are
-versions of one document, which has the links of them all. Other columns are ignored. Shingles are
-compared by 64-bit hashes.
+A null text has no words and links with nothing, nor does a row without `doc_id`. A long text is
+compared whole, and an overlap that ties with the threshold links. Rows that repeat a `doc_id` are
+versions of one document, which has the links of them all. An empty table has no components. Other
+columns, of any name, play no part. Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -29,11 +30,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from molinete.llm import arrays, candidates, tasks
-from molinete.llm.candidates import LEFT, RIGHT, SIZE
+from molinete.llm import arrays, tasks, tiles
 from molinete.llm.components import roots_of
-from molinete.llm.shingles import FIRST_FREQUENT_TOKEN, Orders, ShingleSets
+from molinete.llm.shingles import FIRST_FREQUENT_TOKEN, Orders, ShingleSets, prefix_lengths
 from molinete.llm.tasks import DOC_ID, ROW, TEXT, Batches, Columns
+from molinete.llm.tiles import IS_PROBE, SIZE, TILE
+from molinete.llm.verification import Verifier
 from molinete.lookups import Lookup
 from molinete.operators.graph import NODE, ROOT
 from molinete.scratch import stage
@@ -42,11 +44,16 @@ from molinete.scratch import stage
 _CENSUS_WINDOW = 2**22
 # The most frequent shingles, which the orders put last. It bounds what is collected, not results.
 _N_FREQUENT = 2**19
-# A prefix longer by this many tokens must share as many more, which chance rarely does.
+# Prefixes that are longer by some tokens must share as many more, which chance or one common
+# passage rarely brings about. They are longer by a few, and by one in so many of the set.
 _EXTRA_TOKENS = 7
+_EXTRA_EVERY = 24
+# Hubs are sought through the prefix tokens among about this many shingles of each set.
+_HUB_SAMPLE = 48
 # Hubs are tried again while the open pairs exceed this many for each token of a prefix.
 _PAIRS_PER_POSTING = 16
 
+LEFT, RIGHT = "left_id", "right_id"
 _FINGERPRINT = ["digest_1", "digest_2", SIZE]
 
 
@@ -80,9 +87,9 @@ class JaccardJoin:
         id. Unlike `components`, this grows with the square of a group of near copies.
         """
         index = _Index(self, tasks.texts_of(docs))
-        apart = index.postings(index.sets.withColumn(ROOT, F.col(DOC_ID)))
-        pairs = candidates.pairs_across_classes(candidates.open_postings(apart).rows)
-        return index.verified(pairs).unionByName(index.copies)
+        apart = index.sets.withColumn(ROOT, F.col(DOC_ID))
+        visits = tiles.across_classes(tiles.open_postings(index.postings(apart)).rows)
+        return index.verified(visits, apart, spanning=False).union(index.copies).distinct()
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Keep the smallest id of each component, with all its columns.
@@ -94,17 +101,13 @@ class JaccardJoin:
         kept = rows.join(Lookup.of(roots.select(NODE)).for_join(), NODE, "left_anti")
         return tasks.unboxed(_one_row_per_node(kept))
 
-    def prefix_lengths(self, sizes: np.ndarray, extra: int = 0) -> np.ndarray:
-        least_overlap = -(-sizes * self.percent // 100)
-        return np.minimum(sizes, sizes - least_overlap + 1 + extra)
-
 
 class _Index:
     """The stored state of one join: census, links between copies, and the sets worth comparing."""
 
     def __init__(self, join: JaccardJoin, texts: DataFrame) -> None:
         self.join = join
-        self.census, orders = _take_census(texts, join.width)
+        self.census, self.orders = _take_census(texts, join.width)
         known = self.census.where(F.col(DOC_ID).isNotNull() & (F.col(SIZE) > 0))
         originals = stage(
             known.groupBy(*_FINGERPRINT).agg(F.min(DOC_ID).alias(LEFT), F.count("*").alias("n"))
@@ -116,34 +119,38 @@ class _Index:
             .select(LEFT, DOC_ID, SIZE, SIZE)
             .toDF(LEFT, RIGHT, "n_common", "n_union")
         )
-        suspects = Lookup.of(_suspects(texts, originals, orders, join)).for_join()
-        self.sets = stage(_sets(texts.join(suspects, DOC_ID, "left_semi").distinct(), orders, join))
+        suspects = Lookup.of(_suspects(texts, originals, self.orders, join)).for_join()
+        self.sets = stage(_sets(texts.join(suspects, DOC_ID, "left_semi"), self.orders, join))
 
     def roots(self) -> DataFrame:
         """Each `node` that is not the smallest of its component, with that smallest as `root`.
 
-        Members of a token's list are first compared with one hub, which joins a group of near
-        copies with as many comparisons as it has members. Only pairs that still lie in different
-        classes after that can change a component, and all of those are compared.
+        Every document is first compared with one hub, found through a few of its tokens. That
+        joins a group of near copies with as many comparisons as it has members. Only pairs that
+        still lie in different classes can then change a component, and all of those are compared.
         """
-        n_postings = self.sets.agg(F.sum(F.size("prefix"))).first()[0] or 0
+        n_postings = self.sets.agg(F.sum(SIZE) * (100 - self.join.percent) / 100).first()[0] or 0
         roots = self.copies.select(RIGHT, LEFT).toDF(NODE, ROOT)
-        pairs = candidates.pairs_with_leading_hubs(self.postings(self.sets))
+        sets = self.sets.withColumn(ROOT, F.col(DOC_ID))
+        is_sampled = F.col("token") % 2**20 * F.col(SIZE) < 2**20 * _HUB_SAMPLE
+        visits = tiles.around_hubs(self.postings(sets).where(is_sampled), F.col("ticket"))
         n_pairs_before = math.inf
         for attempt in itertools.count():
-            roots = self._joined(roots, pairs)
-            unsettled = candidates.open_postings(self.postings(self._classified(roots)))
-            few = unsettled.n_pairs <= _PAIRS_PER_POSTING * n_postings
-            if few or unsettled.n_pairs > n_pairs_before / 2:
+            roots = self._joined(roots, visits, sets)
+            known = Lookup.of(roots.withColumnRenamed(NODE, DOC_ID)).for_join()
+            sets = self.sets.join(known, DOC_ID, "left").withColumn(ROOT, F.coalesce(ROOT, DOC_ID))
+            unsettled = tiles.open_postings(self.postings(sets))
+            if not _PAIRS_PER_POSTING * n_postings < unsettled.n_pairs <= n_pairs_before / 2:
                 break
             n_pairs_before = unsettled.n_pairs
-            pairs = candidates.pairs_with_random_hubs(unsettled.rows, attempt)
+            ticket = F.when(F.col("outside"), F.xxhash64(DOC_ID, F.lit(attempt)))
+            visits = tiles.around_hubs(unsettled.rows, ticket)
         if not unsettled.n_pairs:
             return roots
-        return self._joined(roots, candidates.pairs_across_classes(unsettled.rows))
+        return self._joined(roots, tiles.across_classes(unsettled.rows), sets)
 
     def postings(self, sets: DataFrame) -> DataFrame:
-        """A row per prefix token, with its `position` and `reach`.
+        """A row per prefix token, with its `reach`.
 
         If this is the first token that two sets share, they overlap by no more than the rest of
         this set, which suffices for partners of up to `reach` shingles.
@@ -151,30 +158,20 @@ class _Index:
         tokens = sets.select("*", F.posexplode("prefix").alias("position", "token"))
         rest, percent = F.col(SIZE) - F.col("position"), self.join.percent
         reach = F.floor(rest * (100 + percent) / percent) - F.col(SIZE)
-        return tokens.withColumn("reach", reach).drop("shingles", "prefix", "other_prefixes")
-
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that pass the filters of all further orders, and then the exact comparison."""
-        with_prefixes = candidates.with_both_sides(pairs, self.sets, "other_prefixes")
-        overlaps = F.zip_with("left", "right", F.arrays_overlap)
-        agreed = with_prefixes.where(~F.array_contains(overlaps, False)).select(LEFT, RIGHT)
-        compared = candidates.with_both_sides(agreed, self.sets, "shingles").select(
-            LEFT,
-            RIGHT,
-            F.explode(F.array(F.size(F.array_intersect("left", "right")))).alias("n_common"),
-            (F.size("left").cast("bigint") + F.size("right")).alias("n_both"),
+        return tokens.withColumn("reach", reach).drop("shingles", "prefix", "position")
+
+    def verified(self, visits: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
+        """The links between the probes and the members of each tile."""
+        orders, join = self.orders, self.join
+        needed = sets.select(DOC_ID, ROOT, "shingles").join(Lookup.of(visits).for_join(), DOC_ID)
+        return tasks.map_batches(
+            needed.repartition(TILE).sortWithinPartitions(TILE, IS_PROBE, DOC_ID),
+            lambda rows: Verifier(orders.value, join.n_orders, join.percent, spanning).links(rows),
+            f"{LEFT} bigint, {RIGHT} bigint, n_common bigint, n_union bigint",
         )
-        n_common = F.col("n_common").cast("bigint")
-        n_union = F.col("n_both") - n_common
-        linked = compared.where(100 * n_common >= self.join.percent * n_union)
-        return linked.select(LEFT, RIGHT, n_common.alias("n_common"), n_union.alias("n_union"))
-
-    def _joined(self, roots: DataFrame, pairs: DataFrame) -> DataFrame:
-        return roots_of(roots.union(self.verified(pairs).select(RIGHT, LEFT)))
 
-    def _classified(self, roots: DataFrame) -> DataFrame:
-        known = Lookup.of(roots.withColumnRenamed(NODE, DOC_ID)).for_join()
-        return self.sets.join(known, DOC_ID, "left").withColumn(ROOT, F.coalesce(ROOT, DOC_ID))
+    def _joined(self, roots: DataFrame, visits: DataFrame, sets: DataFrame) -> DataFrame:
+        return roots_of(roots.union(self.verified(visits, sets, spanning=True).select(RIGHT, LEFT)))
 
 
 def _take_census(texts: DataFrame, width: int) -> tuple[DataFrame, Broadcast[Orders]]:
@@ -228,7 +225,8 @@ def _suspects(
 
     def prefixes(chunk: pa.Array) -> Columns:
         sets = ShingleSets.of(chunk, join.width)
-        lengths = join.prefix_lengths(sets.sizes, _EXTRA_TOKENS)
+        extra = _EXTRA_TOKENS + sets.sizes // _EXTRA_EVERY
+        lengths = prefix_lengths(sets.sizes, join.percent, extra)
         return [tasks.lists(arrays.bounds_of(lengths), orders.value.prefixes(sets, lengths, 0))]
 
     described = tasks.describe_texts(texts.dropna(), prefixes, "prefix array<bigint>")
@@ -238,29 +236,33 @@ def _suspects(
     holders = F.count("*").over(Window.partitionBy("token", F.when(frequent, F.col(DOC_ID))))
     shared = tokens.withColumn("shared", frequent | (holders > 1)).where("shared")
     counted = shared.groupBy(F.col(DOC_ID).alias(LEFT)).count().join(originals, LEFT)
-    needed = F.least(F.ceil(F.col(SIZE) * join.percent / 100), F.lit(_EXTRA_TOKENS + 1))
+    smallest_partner = F.ceil(F.col(SIZE) * join.percent / 100)
+    needed = F.least(smallest_partner, 1 + _EXTRA_TOKENS + F.floor(smallest_partner / _EXTRA_EVERY))
     return counted.where(F.col("count") >= needed).select(F.col(LEFT).alias(DOC_ID))
 
 
 def _sets(texts: DataFrame, orders: Broadcast[Orders], join: JaccardJoin) -> DataFrame:
-    """Each text's shingles, its prefix under the first order, and 32-bit prefixes of the others."""
+    """Each text's `shingles`, its `prefix` under the first order, and its `ticket` to be a hub.
+
+    In a group of near copies the least edited has the fewest rare tokens, and the lowest ticket.
+    """
+
+    def describe(batches: Batches) -> Iterator[Columns]:
+        distinct = (pa.table(batch).group_by([DOC_ID, TEXT]).aggregate([]) for batch in batches)
+        for chunk in tasks.chunks((rows for it in distinct for rows in it.to_batches()), TEXT):
+            sets = ShingleSets.of(chunk[TEXT], join.width)
+            lengths = prefix_lengths(sets.sizes, join.percent)
+            tokens, bounds = orders.value.prefixes(sets, lengths, 0), arrays.bounds_of(lengths)
+            n_rare = arrays.run_sums((tokens < FIRST_FREQUENT_TOKEN).astype(np.int64), bounds)
+            rarity = 1024 * n_rare // np.maximum(lengths, 1)
+            tickets = rarity * 2**32 + sets.fingerprints()[0] % 2**32
+            shingles = tasks.lists(sets.bounds, sets.hashes.view(np.int64))
+            yield [chunk[DOC_ID], sets.sizes, tickets, shingles, tasks.lists(bounds, tokens)]
 
-    def describe(chunk: pa.Array) -> Columns:
-        sets = ShingleSets.of(chunk, join.width)
-        lengths = join.prefix_lengths(sets.sizes)
-        first, *others = (orders.value.prefixes(sets, lengths, k) for k in range(join.n_orders))
-        prefixes = [first, *(tokens.astype(np.int32) for tokens in others)]
-        return [
-            sets.sizes,
-            tasks.lists(sets.bounds, sets.hashes.view(np.int64)),
-            *(tasks.lists(arrays.bounds_of(lengths), tokens) for tokens in prefixes),
-        ]
-
-    names = [f"prefix_{order}" for order in range(1, join.n_orders)]
-    fields = ["size bigint", "shingles array<bigint>", "prefix array<bigint>"]
-    schema = ", ".join([*fields, *(f"{name} array<int>" for name in names)])
-    described = tasks.describe_texts(texts, describe, schema)
-    return described.withColumn("other_prefixes", F.array(*names)).drop(*names)
+    schema = (
+        "doc_id bigint, size bigint, ticket bigint, shingles array<bigint>, prefix array<bigint>"
+    )
+    return tasks.map_batches(texts, describe, schema)
 
 
 def _one_row_per_node(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ _SLOT_SHIFT = np.uint64(64 - _SLOT_BITS)
 
 @dataclass(frozen=True)
 class ShingleSets:
-    """The distinct shingles of text `i` are `hashes[bounds[i]:bounds[i + 1]]`."""
+    """The sorted distinct shingles of text `i` are `hashes[bounds[i]:bounds[i + 1]]`."""
 
     hashes: np.ndarray
     bounds: np.ndarray
@@ -51,6 +51,12 @@ class ShingleSets:
         return first, second
 
 
+def prefix_lengths(sizes: np.ndarray, percent: int, extra: np.ndarray | int = 0) -> np.ndarray:
+    """How many tokens of a set hold one, and `extra` more, of any set that is similar enough."""
+    least_overlap = -(-sizes * percent // 100)
+    return np.minimum(sizes, sizes - least_overlap + 1 + extra)
+
+
 class Orders:
     """Global orders of all shingles: rare before frequent, and otherwise by a hash per order.
 

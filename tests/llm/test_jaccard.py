@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from molinete.llm import candidates
+from molinete.llm import tiles
 from molinete.llm.jaccard import JaccardJoin
 from molinete.llm.shingles import ShingleSets
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_columns_named
@@ -76,7 +76,7 @@ def test_components_are_those_of_all_pairs(spark, texts, join):
 
 
 def test_no_link_between_different_sets_is_lost(spark, texts, monkeypatch):
-    monkeypatch.setattr(candidates, "_TILE_SIDE", 16)
+    monkeypatch.setattr(tiles, "_BLOCK_SHINGLES", 6000)
     sets = [shingle_set(text) for text in texts]
     expected = {
         (one, other, *counts)
@@ -90,17 +90,17 @@ def test_no_link_between_different_sets_is_lost(spark, texts, monkeypatch):
 
 def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     rng = random.Random(2)
-    base, compared = prose(rng, 200), []
-    attach = candidates.with_both_sides
+    base, open_pairs, measure = prose(rng, 200), [], tiles.open_postings
 
-    def counting(pairs, sets, column):
-        compared.append(pairs.count())
-        return attach(pairs, sets, column)
+    def recording(postings):
+        unsettled = measure(postings)
+        open_pairs.append(unsettled.n_pairs)
+        return unsettled
 
-    monkeypatch.setattr(candidates, "with_both_sides", counting)
+    monkeypatch.setattr(tiles, "open_postings", recording)
     docs = documents(spark, ((number, edited(rng, base, 2)) for number in range(1500)))
     assert {row.component_id for row in JaccardJoin().components(docs).collect()} == {0}
-    assert max(compared) < 10 * 1500
+    assert open_pairs == [0]
 
 
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
