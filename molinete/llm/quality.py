@@ -149,10 +149,11 @@ class QualityTrainer:
         n_fitting = len(list(takewhile(lambda total: total <= self.max_entries, totals)))
         if n_fitting < len(sizes):
             bags = bags.where(F.col("ticket") < sizes[n_fitting].ticket)
-        table = bags.toArrow().sort_by([("ticket", "ascending"), ("n", "ascending")])
+        table = bags.toArrow()
+        lists = [table[name] for name in ("buckets", "shares")]
         return [
-            Example(label.as_py(), buckets.values.to_numpy(), shares.values.to_numpy())
-            for label, buckets, shares in zip(table["label"], table["buckets"], table["shares"])
+            Example(table["label"][row].as_py(), *(it[row].values.to_numpy() for it in lists))
+            for row in np.lexsort([table["n"].to_numpy(), table["ticket"].to_numpy()])
         ]
 
     def _bags(self, texts: pa.Array) -> Columns:
