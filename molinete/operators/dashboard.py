@@ -34,9 +34,11 @@ from molinete.operators.selection import (
     view_options,
     view_selections,
 )
-from molinete.scratch import checkpoint
+from molinete.scratch import checkpoint, checkpoint_measured
 
 _DAY_AND_MODE = (DAY, RAIN, TEMP_MAX, MODE)
+# So few sums are kept in one partition, which spares every panel its shuffles.
+_SUMS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -61,13 +63,16 @@ class Dashboard:
         from that copy, so they agree with each other whatever happens to the input meanwhile.
         """
         grouped = grouped_by_each(selection.apply(demand), [], _DAY_AND_MODE, [OPERATOR])
-        return cls.of_sums(checkpoint(grouped.agg(*sums())), heat=heat)
+        return cls.of_sums(grouped.agg(*sums()), heat=heat)
 
     @classmethod
     def of_sums(
         cls, both: DataFrame, keys: tuple[str, ...] = (), heat: HeatRule = HeatRule()
     ) -> Dashboard:
         """The panels of each key, from its sums by day and mode and its sums by operator."""
+        both, size = checkpoint_measured(both, n=F.count("*"))
+        if size["n"] <= _SUMS_PER_TASK:
+            both = both.coalesce(1)
         by_day, by_operator = both.where(F.col(DAY).isNotNull()), both.where(F.col(DAY).isNull())
         conditions = by_day.groupBy(DAY).agg(
             F.max(RAIN).alias(RAIN), F.max(TEMP_MAX).alias(TEMP_MAX)
@@ -120,8 +125,7 @@ def view_panels(demand: DataFrame, views: DataFrame) -> DataFrame:
     cells = checkpoint(totals(demand, *_DAY_AND_MODE, *AREA))
     by_day = totals(in_each_selection(cells, distinct.for_join()), *keys, *_DAY_AND_MODE)
     by_operator = totals(in_each_selection(demand, distinct.for_join()), *keys, OPERATOR)
-    both = checkpoint(by_day.unionByName(by_operator, allowMissingColumns=True))
-    board = Dashboard.of_sums(both, keys)
+    board = Dashboard.of_sums(by_day.unionByName(by_operator, allowMissingColumns=True), keys)
     kpi = distinct.rows.select(*keys).join(board.kpi, list(keys), "left").fillna(kpis.WITHOUT_ROWS)
     lists = _panel("options", view_options(cells, distinct.rows, keys), keys)
     numbers = replace(board, kpi=kpi).as_one_table().union(lists)
