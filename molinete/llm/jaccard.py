@@ -34,25 +34,31 @@ from molinete.llm import arrays, tasks, tiles
 from molinete.llm.components import roots_of
 from molinete.llm.shingles import FIRST_FREQUENT_TOKEN, Orders, ShingleSets, prefix_lengths
 from molinete.llm.tasks import DOC_ID, ROW, TEXT, Batches, Columns
-from molinete.llm.tiles import IS_PROBE, SIZE, TILE
+from molinete.llm.tiles import CIRCLE, SIZE, TILE
 from molinete.llm.verification import Verifier
 from molinete.lookups import Lookup
 from molinete.operators.graph import NODE, ROOT
 from molinete.scratch import stage
+from molinete.session import overridden
 
 # Repeats are counted within windows of this many shingles, and the counts of all windows added.
 _CENSUS_WINDOW = 2**22
 # The most frequent shingles, which the orders put last. It bounds what is collected, not results.
 _N_FREQUENT = 2**19
 # Prefixes that are longer by some tokens must share as many more, which chance or one common
-# passage rarely brings about. They are longer by a few, and by one in so many of the set.
+# passage rarely brings about. They are longer by a few, and by one in so many of the set: more
+# where suspects are sought among all documents, and less in the index of the suspects.
 _EXTRA_TOKENS = 7
-_EXTRA_EVERY = 24
+_SUSPECT_EXTRA_EVERY = 24
+_INDEX_EXTRA_EVERY = 96
 # Hubs are sought through the prefix tokens among about this many shingles of each set.
 _HUB_SAMPLE = 48
 # Hubs are tried again while the open pairs exceed this many for each token of a prefix.
 _PAIRS_PER_POSTING = 16
 
+# The prefixes of all documents are by far the largest shuffle, and are needed only once.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 LEFT, RIGHT = "left_id", "right_id"
 _FINGERPRINT = ["digest_1", "digest_2", SIZE]
 
@@ -75,10 +81,8 @@ class JaccardJoin:
         The component is the smallest `doc_id` that links reach, the document's own included.
         """
         index = _Index(self, tasks.texts_of(docs))
-        roots = Lookup.of(index.roots().withColumnRenamed(NODE, DOC_ID))
-        return index.census.join(roots.for_join(), DOC_ID, "left").select(
-            DOC_ID, F.col(SIZE).alias("n_shingles"), F.coalesce(ROOT, DOC_ID).alias("component_id")
-        )
+        sizes = index.census.select(DOC_ID, F.col(SIZE).alias("n_shingles"))
+        return _labelled(sizes, index.roots(), "component_id")
 
     def links(self, docs: DataFrame) -> DataFrame:
         """Every link between different sets: `left_id` < `right_id`, `n_common` and `n_union`.
@@ -87,7 +91,7 @@ class JaccardJoin:
         id. Unlike `components`, this grows with the square of a group of near copies.
         """
         index = _Index(self, tasks.texts_of(docs))
-        apart = index.sets.withColumn(ROOT, F.col(DOC_ID))
+        apart = index.apart()
         visits = tiles.across_classes(tiles.open_postings(index.postings(apart)).rows)
         return index.verified(visits, apart, spanning=False).union(index.copies).distinct()
 
@@ -119,53 +123,65 @@ class _Index:
             .select(LEFT, DOC_ID, SIZE, SIZE)
             .toDF(LEFT, RIGHT, "n_common", "n_union")
         )
-        suspects = Lookup.of(_suspects(texts, originals, self.orders, join)).for_join()
+        with overridden(texts.sparkSession, _RELEASE_SHUFFLES):
+            suspects = Lookup.of(_suspects(texts, originals, self.orders, join)).for_join()
         self.sets = stage(_sets(texts.join(suspects, DOC_ID, "left_semi"), self.orders, join))
 
     def roots(self) -> DataFrame:
         """Each `node` that is not the smallest of its component, with that smallest as `root`.
 
-        Every document is first compared with one hub, found through a few of its tokens. That
-        joins a group of near copies with as many comparisons as it has members. Only pairs that
-        still lie in different classes can then change a component, and all of those are compared.
+        Every document first meets one hub, found through a few of its tokens, and a bounded circle
+        of that hub's followers. That settles small families, and joins a large group of near copies
+        with as many comparisons as it has members. Only pairs that differ in class and circle can
+        then change a component, and all of those are compared.
         """
         n_postings = self.sets.agg(F.sum(SIZE) * (100 - self.join.percent) / 100).first()[0] or 0
         roots = self.copies.select(RIGHT, LEFT).toDF(NODE, ROOT)
-        sets = self.sets.withColumn(ROOT, F.col(DOC_ID))
+        sets = self.apart()
         is_sampled = F.col("token") % 2**20 * F.col(SIZE) < 2**20 * _HUB_SAMPLE
-        visits = tiles.around_hubs(self.postings(sets).where(is_sampled), F.col("ticket"))
+        visits, circles = tiles.around_hubs(self.postings(sets).where(is_sampled), F.col("ticket"))
+        in_circles = _labelled(self.sets, circles, CIRCLE)
         n_pairs_before = math.inf
         for attempt in itertools.count():
             roots = self._joined(roots, visits, sets)
-            known = Lookup.of(roots.withColumnRenamed(NODE, DOC_ID)).for_join()
-            sets = self.sets.join(known, DOC_ID, "left").withColumn(ROOT, F.coalesce(ROOT, DOC_ID))
+            sets = _labelled(in_circles, roots, ROOT)
             unsettled = tiles.open_postings(self.postings(sets))
             if not _PAIRS_PER_POSTING * n_postings < unsettled.n_pairs <= n_pairs_before / 2:
                 break
             n_pairs_before = unsettled.n_pairs
             ticket = F.when(F.col("outside"), F.xxhash64(DOC_ID, F.lit(attempt)))
-            visits = tiles.around_hubs(unsettled.rows, ticket)
+            visits, _ = tiles.around_hubs(unsettled.rows, ticket)
         if not unsettled.n_pairs:
             return roots
         return self._joined(roots, tiles.across_classes(unsettled.rows), sets)
 
+    def apart(self) -> DataFrame:
+        """The sets before any comparison: each is its own class and circle."""
+        return self.sets.withColumns({ROOT: F.col(DOC_ID), CIRCLE: F.col(DOC_ID)})
+
     def postings(self, sets: DataFrame) -> DataFrame:
-        """A row per prefix token, with its `reach`.
+        """A row per prefix token, with its `reach` and the number of shared tokens `needed`.
 
-        If this is the first token that two sets share, they overlap by no more than the rest of
-        this set, which suffices for partners of up to `reach` shingles.
+        If this is one of the first few tokens that two sets share, they overlap by no more than
+        those and the rest of this set, which suffices for partners of up to `reach` shingles.
         """
+        size, percent = F.col(SIZE), self.join.percent
         tokens = sets.select("*", F.posexplode("prefix").alias("position", "token"))
-        rest, percent = F.col(SIZE) - F.col("position"), self.join.percent
-        reach = F.floor(rest * (100 + percent) / percent) - F.col(SIZE)
-        return tokens.withColumn("reach", reach).drop("shingles", "prefix", "position")
+        missed = F.col("position") - _EXTRA_TOKENS - F.floor(size / _INDEX_EXTRA_EVERY)
+        overlap = size - F.greatest(missed, F.lit(0))
+        bounds = {
+            "reach": F.floor(overlap * (100 + percent) / percent) - size,
+            "needed": _n_needed(percent, _INDEX_EXTRA_EVERY),
+        }
+        return tokens.withColumns(bounds).drop("shingles", "prefix", "position")
 
     def verified(self, visits: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
         """The links between the probes and the members of each tile."""
         orders, join = self.orders, self.join
-        needed = sets.select(DOC_ID, ROOT, "shingles").join(Lookup.of(visits).for_join(), DOC_ID)
+        needed = sets.select(DOC_ID, ROOT, "ticket", "shingles")
+        placed = needed.join(Lookup.of(visits).for_join(), DOC_ID)
         return tasks.map_batches(
-            needed.repartition(TILE).sortWithinPartitions(TILE, IS_PROBE, DOC_ID),
+            placed.repartition(TILE).sortWithinPartitions(TILE, "ticket"),
             lambda rows: Verifier(orders.value, join.n_orders, join.percent, spanning).links(rows),
             f"{LEFT} bigint, {RIGHT} bigint, n_common bigint, n_union bigint",
         )
@@ -174,6 +190,12 @@ class _Index:
         return roots_of(roots.union(self.verified(visits, sets, spanning=True).select(RIGHT, LEFT)))
 
 
+def _labelled(rows: DataFrame, labels: DataFrame, name: str) -> DataFrame:
+    """Add each document's label from pairs of id and label. One without has its own id."""
+    known = Lookup.of(labels.toDF(DOC_ID, name)).for_join()
+    return rows.join(known, DOC_ID, "left").withColumn(name, F.coalesce(name, DOC_ID))
+
+
 def _take_census(texts: DataFrame, width: int) -> tuple[DataFrame, Broadcast[Orders]]:
     """Every row's size and fingerprint, and the orders that follow from the repeats seen."""
 
@@ -218,6 +240,16 @@ def _orders(repeats: DataFrame) -> Orders:
     return Orders(frequent["shingle"].to_numpy(), frequent["n"].to_numpy())
 
 
+def _longer_prefixes(sets: ShingleSets, percent: int, every: int) -> np.ndarray:
+    return prefix_lengths(sets.sizes, percent, _EXTRA_TOKENS + sets.sizes // every)
+
+
+def _n_needed(percent: int, every: int) -> Column:
+    """How many tokens a longer prefix shares at least with that of any set it links with."""
+    smallest_partner = F.ceil(F.col(SIZE) * percent / 100)
+    return F.least(smallest_partner, 1 + _EXTRA_TOKENS + F.floor(smallest_partner / every))
+
+
 def _suspects(
     texts: DataFrame, originals: DataFrame, orders: Broadcast[Orders], join: JaccardJoin
 ) -> DataFrame:
@@ -225,8 +257,7 @@ def _suspects(
 
     def prefixes(chunk: pa.Array) -> Columns:
         sets = ShingleSets.of(chunk, join.width)
-        extra = _EXTRA_TOKENS + sets.sizes // _EXTRA_EVERY
-        lengths = prefix_lengths(sets.sizes, join.percent, extra)
+        lengths = _longer_prefixes(sets, join.percent, _SUSPECT_EXTRA_EVERY)
         return [tasks.lists(arrays.bounds_of(lengths), orders.value.prefixes(sets, lengths, 0))]
 
     described = tasks.describe_texts(texts.dropna(), prefixes, "prefix array<bigint>")
@@ -236,8 +267,7 @@ def _suspects(
     holders = F.count("*").over(Window.partitionBy("token", F.when(frequent, F.col(DOC_ID))))
     shared = tokens.withColumn("shared", frequent | (holders > 1)).where("shared")
     counted = shared.groupBy(F.col(DOC_ID).alias(LEFT)).count().join(originals, LEFT)
-    smallest_partner = F.ceil(F.col(SIZE) * join.percent / 100)
-    needed = F.least(smallest_partner, 1 + _EXTRA_TOKENS + F.floor(smallest_partner / _EXTRA_EVERY))
+    needed = _n_needed(join.percent, _SUSPECT_EXTRA_EVERY)
     return counted.where(F.col("count") >= needed).select(F.col(LEFT).alias(DOC_ID))
 
 
@@ -251,7 +281,7 @@ def _sets(texts: DataFrame, orders: Broadcast[Orders], join: JaccardJoin) -> Dat
         distinct = (pa.table(batch).group_by([DOC_ID, TEXT]).aggregate([]) for batch in batches)
         for chunk in tasks.chunks((rows for it in distinct for rows in it.to_batches()), TEXT):
             sets = ShingleSets.of(chunk[TEXT], join.width)
-            lengths = prefix_lengths(sets.sizes, join.percent)
+            lengths = _longer_prefixes(sets, join.percent, _INDEX_EXTRA_EVERY)
             tokens, bounds = orders.value.prefixes(sets, lengths, 0), arrays.bounds_of(lengths)
             n_rare = arrays.run_sums((tokens < FIRST_FREQUENT_TOKEN).astype(np.int64), bounds)
             rarity = 1024 * n_rare // np.maximum(lengths, 1)

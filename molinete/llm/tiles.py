@@ -1,12 +1,12 @@
 """Which sets must meet in a task, worked out from an inverted index without listing any pairs.
 
-A posting is a `token` of a document's prefix, with the `doc_id` and `size` of its set, its `reach`
-(the largest set that could link through it) and its `root`: the class of documents that its own is
-known to be linked with.
+A posting is a `token` of a document's prefix, with the `doc_id` and `size` of its set. A link takes
+`needed` shared postings, each with a `reach` of the partner's size at least. A posting's `root`
+names the class of documents that its own is known to be linked with, and its `circle` those that
+it has been compared with.
 
-A tile is a bounded number of probes and of members. Each probe is compared with each member, so a
-set travels once per tile and not once per partner. A visit sends a `doc_id` to a `tile`, where it
-`is_probe` or not.
+A tile is a bounded number of sets that are compared in one task, so a set travels once per tile
+and not once per partner. A visit sends a `doc_id` to a `tile`, to meet those of any other `side`.
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ from molinete.scratch import checkpoint, checkpoint_measured
 
 SIZE = "size"
 TILE = "tile"
-IS_PROBE = "is_probe"
+SIDE = "side"
+CIRCLE = "circle"
 
-# Each side of a tile holds about this many shingles, counting a few more for every document.
-_BLOCK_SHINGLES = 2**17
-_SHINGLES_PER_DOCUMENT = 256
+# A block holds about this many shingles, counting some more for every document. A tile is one
+# block or parts of two.
+_BLOCK_SHINGLES = 2**20
+_SHINGLES_PER_DOCUMENT = 2**12
 
 
 class OpenPostings(NamedTuple):
@@ -35,16 +37,17 @@ class OpenPostings(NamedTuple):
     n_pairs: float
 
 
-def around_hubs(postings: DataFrame, ticket: Column) -> DataFrame:
-    """Visits that compare each document with one hub: the lowest ticket among its tokens' lists."""
-    hubs = postings.groupBy("token").agg(
-        F.min_by(DOC_ID, ticket).alias("hub"), F.min(ticket).alias("best"), F.count("*").alias("n")
-    )
-    shared = Lookup.of(hubs.where(F.col("n") > 1).drop("n")).for_join()
-    led = postings.join(shared, "token").where(F.col(DOC_ID) != F.col("hub"))
-    blocks = _blocks(led, F.min_by("hub", "best"))
-    members, probes = _visits(blocks, "block", False), _visits(blocks, "block", True, "leader")
-    return members.union(probes.distinct())
+def around_hubs(postings: DataFrame, ticket: Column) -> tuple[DataFrame, DataFrame]:
+    """Visits that bring each document to one hub, and the `circle` that it meets there.
+
+    A token votes for the lowest ticket in its list, and a document follows most of its tokens.
+    """
+    hubs = postings.groupBy("token").agg(F.min_by(DOC_ID, ticket), F.count("*") > 1)
+    shared = Lookup.of(hubs.toDF("token", "hub", "shared").where("shared").drop("shared").dropna())
+    blocks = _blocks(postings.join(shared.for_join(), "token"), F.mode("hub"))
+    guests = blocks.select("block", F.explode(F.array(DOC_ID, "leader")).alias(DOC_ID)).distinct()
+    visits = guests.select("block", DOC_ID, DOC_ID).toDF(TILE, SIDE, DOC_ID)
+    return visits, blocks.select(DOC_ID, F.col("block").alias(CIRCLE))
 
 
 def open_postings(postings: DataFrame) -> OpenPostings:
@@ -52,9 +55,10 @@ def open_postings(postings: DataFrame) -> OpenPostings:
 
     Those that lie `outside` the largest class of their token are marked.
     """
-    extremes = postings.groupBy("token").agg((F.min(ROOT) < F.max(ROOT)).alias("mixed"))
-    tokens = Lookup.of(extremes.where("mixed").select("token")).for_join()
-    mixed = checkpoint(postings.join(tokens, "token").select("token", DOC_ID, SIZE, "reach", ROOT))
+    varies = (F.min(ROOT) < F.max(ROOT)) & (F.min(CIRCLE) < F.max(CIRCLE))
+    varied = postings.groupBy("token").agg(varies.alias("varies")).where("varies")
+    tokens = Lookup.of(varied.select("token")).for_join()
+    mixed = checkpoint(postings.join(tokens, "token"))
     classes = mixed.groupBy("token", ROOT).agg(F.count("*").alias("n"), F.min(SIZE).alias(SIZE))
     lists = classes.groupBy("token").agg(
         F.sum("n").alias("n"),
@@ -74,24 +78,30 @@ def across_classes(postings: DataFrame) -> DataFrame:
     """Visits by which any two open postings of a token meet, if their classes differ.
 
     One of the two lies outside the largest class, so that class is never compared with itself.
-    Related documents form blocks, and a document visits the blocks that hold a fitting posting.
+    Related documents form blocks, and a document visits those with enough fitting postings.
     """
     blocks = Lookup.of(_blocks(postings, F.min("largest_class")).drop("leader")).for_join()
-    members = postings.join(blocks, DOC_ID)
-    probes = members.where("outside")
+    everyone = checkpoint(postings.join(blocks, DOC_ID))
+    outsiders, insiders = everyone.where("outside"), everyone.where("NOT outside")
 
     def meetings(own: DataFrame, others: DataFrame) -> DataFrame:
         summary = others.groupBy("token", F.col("block").alias("other")).agg(
             F.min(SIZE).alias("smallest"),
             F.max("reach").alias("furthest"),
-            F.when(F.min(ROOT) == F.max(ROOT), F.min(ROOT)).alias("only_class"),
+            F.when(F.min(ROOT) == F.max(ROOT), F.min(ROOT)).alias("only_root"),
+            F.when(F.min(CIRCLE) == F.max(CIRCLE), F.min(CIRCLE)).alias("only_circle"),
+        )
+        return (
+            own.join(Lookup.of(summary).for_join(), "token")
+            .where("size <= furthest AND smallest <= reach")
+            .where("NOT (root <=> only_root OR circle <=> only_circle)")
         )
-        met = own.join(Lookup.of(summary).for_join(), "token")
-        return met.where("size <= furthest AND smallest <= reach AND NOT root <=> only_class")
 
-    probing = _visits(meetings(probes, members), F.xxhash64("block", "other"), True)
-    probed = _visits(meetings(members, probes), F.xxhash64("other", "block"), False)
-    return probing.union(probed).distinct()
+    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
+    side = F.when(F.col("block") == F.col("other"), F.col(DOC_ID)).otherwise(F.col("block"))
+    both_ways = meetings(outsiders, everyone).union(meetings(insiders, outsiders))
+    counted = both_ways.groupBy(tile.alias(TILE), side.alias(SIDE), DOC_ID, "needed").count()
+    return counted.where("count >= needed").select(TILE, SIDE, DOC_ID)
 
 
 def _blocks(postings: DataFrame, leader: Column) -> DataFrame:
@@ -102,7 +112,3 @@ def _blocks(postings: DataFrame, leader: Column) -> DataFrame:
     large = Lookup.of(totals.where(F.col("n") > 1)).for_join()
     block = F.xxhash64("leader", F.pmod(F.xxhash64(DOC_ID), F.col("n"))).alias("block")
     return led.join(large, "leader", "left").select(DOC_ID, "leader", block)
-
-
-def _visits(rows: DataFrame, tile: Column | str, is_probe: bool, doc: str = DOC_ID) -> DataFrame:
-    return rows.select(tile, F.lit(int(is_probe)), doc).toDF(TILE, IS_PROBE, DOC_ID)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from molinete.llm import arrays, tasks
 from molinete.llm.shingles import Orders, ShingleSets, prefix_lengths
 from molinete.llm.tasks import DOC_ID, Batches, Columns
-from molinete.llm.tiles import IS_PROBE, TILE
+from molinete.llm.tiles import SIDE, TILE
 from molinete.operators.graph import ROOT
 
 _LINKS_PER_BATCH = 2**14
@@ -38,15 +38,16 @@ class Verifier:
             yield list(zip(*found))
 
     def _links_within(self, tile: pa.RecordBatch) -> Iterator[tuple[int, ...]]:
-        ids, is_probe = tile[DOC_ID].to_numpy(), tile[IS_PROBE].to_numpy() > 0
+        ids, sides = tile[DOC_ID].to_numpy(), tile[SIDE].to_numpy()
         classes, lists = tile[ROOT].to_numpy().copy(), tile["shingles"]
         sizes = lists.value_lengths().to_numpy().astype(np.int64)
         sets = ShingleSets(lists.flatten().to_numpy().view(np.uint64), arrays.bounds_of(sizes))
         lengths = prefix_lengths(sizes, self.percent)
         prefixes = [self.orders.prefixes(sets, lengths, order) for order in range(self.n_orders)]
         prefix_bounds, suffixes = arrays.bounds_of(lengths), sizes - lengths
-        for probe in np.flatnonzero(is_probe):
-            others = np.flatnonzero(~is_probe & (classes != classes[probe]))
+        for probe in range(len(ids) - 1):
+            apart = (sides != sides[probe]) & (classes != classes[probe])
+            others = probe + np.flatnonzero(apart[probe:])
             needed = -(-self.percent * (sizes + sizes[probe]) // (100 + self.percent))
             # Common tokens that are not in both prefixes all lie in the suffix of one of the sets.
             needed_early = np.maximum(needed - np.maximum(suffixes, suffixes[probe]), 1)

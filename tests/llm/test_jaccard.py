@@ -70,13 +70,14 @@ def test_sets_overlap_as_those_of_the_words_do(chunk, width):
 
 
 @pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(width=2, percent=90, n_orders=2)])
-def test_components_are_those_of_all_pairs(spark, texts, join):
+def test_components_are_those_of_all_pairs(spark, texts, join, monkeypatch):
+    monkeypatch.setattr(tiles, "_BLOCK_SHINGLES", 2**16)
     found = join.components(documents(spark, enumerate(texts)))
     assert sorted(map(tuple, found.collect())) == components_by_hand(texts, join)
 
 
 def test_no_link_between_different_sets_is_lost(spark, texts, monkeypatch):
-    monkeypatch.setattr(tiles, "_BLOCK_SHINGLES", 6000)
+    monkeypatch.setattr(tiles, "_BLOCK_SHINGLES", 2**16)
     sets = [shingle_set(text) for text in texts]
     expected = {
         (one, other, *counts)
