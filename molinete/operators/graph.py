@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from molinete.lookups import Lookup
 from molinete.scratch import checkpoint, checkpoint_measured
 
 NODE = "node"
@@ -48,8 +49,11 @@ def _lowest_roots(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Point each link past its root, to that root's own lowest root."""
-    onward = _lowest_roots(links).withColumnRenamed(NODE, ROOT)
+    """Point each link past its root, to that root's own lowest root.
+
+    One root may have most links. A stored side is broadcast, or else lets Spark split that root.
+    """
+    onward = Lookup.of(_lowest_roots(links).withColumnRenamed(NODE, ROOT)).for_join()
     return links.join(onward, ROOT, "left").select(
         NODE, F.coalesce("lowest", ROOT).alias(ROOT), F.col("lowest").isNotNull().alias("moved")
     )
