@@ -27,10 +27,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from molinete.llm import arrays, tasks, tiles
+from molinete.llm.census import FINGERPRINT, take_census
 from molinete.llm.components import roots_of
 from molinete.llm.shingles import FIRST_FREQUENT_TOKEN, Orders, ShingleSets, prefix_lengths
 from molinete.llm.tasks import DOC_ID, ROW, TEXT, Batches, Columns
@@ -41,10 +42,6 @@ from molinete.operators.graph import NODE, ROOT
 from molinete.scratch import stage
 from molinete.session import overridden
 
-# Repeats are counted within windows of this many shingles, and the counts of all windows added.
-_CENSUS_WINDOW = 2**22
-# The most frequent shingles, which the orders put last. It bounds what is collected, not results.
-_N_FREQUENT = 2**19
 # Prefixes that are longer by some tokens must share as many more, which chance or one common
 # passage rarely brings about. They are longer by a few, and by one in so many of the set: more
 # where suspects are sought among all documents, and less in the index of the suspects.
@@ -60,7 +57,6 @@ _PAIRS_PER_POSTING = 16
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 LEFT, RIGHT = "left_id", "right_id"
-_FINGERPRINT = ["digest_1", "digest_2", SIZE]
 
 
 @dataclass(frozen=True)
@@ -111,14 +107,14 @@ class _Index:
 
     def __init__(self, join: JaccardJoin, texts: DataFrame) -> None:
         self.join = join
-        self.census, self.orders = _take_census(texts, join.width)
+        self.census, self.orders = take_census(texts, join.width)
         known = self.census.where(F.col(DOC_ID).isNotNull() & (F.col(SIZE) > 0))
         originals = stage(
-            known.groupBy(*_FINGERPRINT).agg(F.min(DOC_ID).alias(LEFT), F.count("*").alias("n"))
+            known.groupBy(*FINGERPRINT).agg(F.min(DOC_ID).alias(LEFT), F.count("*").alias("n"))
         )
         copied = Lookup.of(originals.where(F.col("n") > 1)).for_join()
         self.copies = (
-            known.join(copied, _FINGERPRINT)
+            known.join(copied, FINGERPRINT)
             .where(F.col(DOC_ID) != F.col(LEFT))
             .select(LEFT, DOC_ID, SIZE, SIZE)
             .toDF(LEFT, RIGHT, "n_common", "n_union")
@@ -176,7 +172,7 @@ class _Index:
         return tokens.withColumns(bounds).drop("shingles", "prefix", "position")
 
     def verified(self, visits: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
-        """The links between the probes and the members of each tile."""
+        """The links between the sides of each tile."""
         orders, join = self.orders, self.join
         needed = sets.select(DOC_ID, ROOT, "ticket", "shingles")
         placed = needed.join(Lookup.of(visits).for_join(), DOC_ID)
@@ -196,50 +192,6 @@ def _labelled(rows: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     return rows.join(known, DOC_ID, "left").withColumn(name, F.coalesce(name, DOC_ID))
 
 
-def _take_census(texts: DataFrame, width: int) -> tuple[DataFrame, Broadcast[Orders]]:
-    """Every row's size and fingerprint, and the orders that follow from the repeats seen."""
-
-    def summary(documents: list[pa.Array], hashes: list[np.ndarray]) -> Columns:
-        window = np.concatenate(hashes).view(np.int64)
-        window.sort()
-        repeated, further = np.unique(window[~arrays.changes(window)], return_counts=True)
-        repeats = pa.StructArray.from_arrays([repeated, further + 1], ["shingle", "n"])
-        return [tasks.lists([0, len(row)], row) for row in (pa.concat_arrays(documents), repeats)]
-
-    def summarize(batches: Batches) -> Iterator[Columns]:
-        documents, hashes, n_held = [], [], 0
-        for chunk in tasks.chunks(batches, TEXT):
-            sets = ShingleSets.of(chunk[TEXT], width)
-            fields = [chunk[DOC_ID], *sets.fingerprints(), sets.sizes]
-            documents.append(pa.StructArray.from_arrays(fields, [DOC_ID, *_FINGERPRINT]))
-            hashes.append(sets.hashes)
-            n_held += len(sets.hashes) + len(fields) * chunk.num_rows
-            if n_held >= _CENSUS_WINDOW:
-                yield summary(documents, hashes)
-                documents, hashes, n_held = [], [], 0
-        if documents:
-            yield summary(documents, hashes)
-
-    schema = (
-        "documents array<struct<doc_id bigint, digest_1 bigint, digest_2 bigint, size bigint>>, "
-        "repeats array<struct<shingle bigint, n bigint>>"
-    )
-    windows = stage(tasks.map_batches(texts, summarize, schema))
-    repeats = windows.select(F.inline("repeats")).groupBy("shingle").agg(F.sum("n").alias("n"))
-    orders = texts.sparkSession.sparkContext.broadcast(_orders(stage(repeats)))
-    return windows.select(F.inline("documents")), orders
-
-
-def _orders(repeats: DataFrame) -> Orders:
-    """Orders from the most frequent shingles. A histogram finds the cut, so nothing is sorted."""
-    level = F.floor(4 * F.log2("n"))
-    histogram = sorted(repeats.groupBy(level).count().collect(), reverse=True)
-    totals = itertools.accumulate(count for _, count in histogram)
-    overflowing = [at for (at, _), total in zip(histogram, totals) if total > _N_FREQUENT]
-    frequent = repeats.where(level > max(overflowing, default=0)).toArrow()
-    return Orders(frequent["shingle"].to_numpy(), frequent["n"].to_numpy())
-
-
 def _longer_prefixes(sets: ShingleSets, percent: int, every: int) -> np.ndarray:
     return prefix_lengths(sets.sizes, percent, _EXTRA_TOKENS + sets.sizes // every)
 
@@ -292,7 +244,7 @@ def _sets(texts: DataFrame, orders: Broadcast[Orders], join: JaccardJoin) -> Dat
     schema = (
         "doc_id bigint, size bigint, ticket bigint, shingles array<bigint>, prefix array<bigint>"
     )
-    return tasks.map_batches(texts, describe, schema)
+    return tasks.map_batches(texts, describe, schema).where(F.col(SIZE) > 0)
 
 
 def _one_row_per_node(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from molinete.llm import tiles
+from molinete.llm import jaccard, tiles
 from molinete.llm.jaccard import JaccardJoin
 from molinete.llm.shingles import ShingleSets
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_columns_named
@@ -72,6 +72,8 @@ def test_sets_overlap_as_those_of_the_words_do(chunk, width):
 @pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(width=2, percent=90, n_orders=2)])
 def test_components_are_those_of_all_pairs(spark, texts, join, monkeypatch):
     monkeypatch.setattr(tiles, "_BLOCK_SHINGLES", 2**16)
+    if join != JaccardJoin():
+        monkeypatch.setattr(jaccard, "_PAIRS_PER_POSTING", 0)
     found = join.components(documents(spark, enumerate(texts)))
     assert sorted(map(tuple, found.collect())) == components_by_hand(texts, join)
 
@@ -108,7 +110,8 @@ def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     rng = random.Random(3)
     one, other = prose(rng, 100), prose(rng, 100)
     rows = [(1, one), (1, one), (2, edited(rng, one, 1)), (None, one), (3, None), (4, None)]
-    docs = with_columns_named(documents(spark, [*rows, (5, other)]), "node", "root", "row", "n")
+    rows += [(5, other), (2, None)]
+    docs = with_columns_named(documents(spark, rows), "node", "root", "row", "n")
     kept = JaccardJoin().deduplicate(docs)
     assert kept.columns == docs.columns
     found = kept.collect()
