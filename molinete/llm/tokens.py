@@ -14,14 +14,14 @@ from tokenizers import Tokenizer
 
 from molinete.llm import arrays, tasks
 from molinete.llm.tasks import DOC_ID, TEXT, Batches, Columns
+from molinete.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # A worker forgets its words when they take this much memory.
-_CACHE_BYTES = 160 * 2**20
-_BYTES_PER_ENTRY = 130
-_WORDS_PER_CALL = 256
+_CACHE_BYTES = 40 * 2**20
+_TEXTS_PER_CALL = 256
 _PROBE = " It's  a\ttest,\r\n of 12 3 É\u0301 \u0301e <b> words .\n"
 
 
@@ -63,38 +63,51 @@ class Encoder:
         tokenizer.no_padding()
         tokenizer.no_truncation()
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        self._by_word = b"".join(self._whole(_PROBE.split())) == self._whole([_PROBE])[0]
+        self._forget()
+        of_words, whole = (self._whole(pa.array(texts)) for texts in (_PROBE.split(), [_PROBE]))
+        self._by_word = b"".join(of_words.to_pylist()) == whole[0].as_py()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text."""
         if not self._by_word:
-            return _flattened(pa.array(self._whole(texts.to_pylist()), pa.large_binary()))
+            return _flattened(self._whole(texts))
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        vocabulary = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        distinct = pa.array(self._remembered(vocabulary), pa.large_binary())
-        ids, word_bounds = _flattened(distinct.take(words.indices))
+        ids, word_bounds = _flattened(self._remembered(words.dictionary).take(words.indices))
         return ids, word_bounds[split.offsets.to_numpy()]
 
-    def _remembered(self, words: list[str]) -> list[bytes]:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        encoded = self._whole(new)
-        self._known.update(zip(new, encoded))
-        self._known_bytes += sum(map(len, [*new, *encoded])) + _BYTES_PER_ENTRY * len(new)
-        return list(map(self._known.__getitem__, words))
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Known ones lie in flat arrays, sorted by a 64-bit hash."""
+        if self._encoded.nbytes + self._keys.nbytes + self._rows.nbytes > _CACHE_BYTES:
+            self._forget()
+        hashed = split_words(words, lower=False)
+        keys = arrays.run_sums(hashed.hashes, hashed.bounds)
+        places = np.searchsorted(self._keys, keys)
+        new = np.flatnonzero(self._keys.take(places, mode="clip") != keys)
+        new = new[np.argsort(keys[new])]
+        rows = self._rows.take(places, mode="clip")
+        rows[new] = len(self._encoded) + np.arange(len(new))
+        self._keys, self._rows, self._encoded = (
+            np.insert(self._keys, places[new], keys[new]),
+            np.insert(self._rows, places[new], rows[new]),
+            pa.concat_arrays([self._encoded, self._whole(words.take(new))]),
+        )
+        return self._encoded.take(rows)
+
+    def _forget(self) -> None:
+        """Know only the empty word."""
+        self._keys, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+        self._encoded = pa.array([b""], pa.large_binary())
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        encoded = [
             np.array(encoding.ids, ID_TYPE).tobytes()
-            for start in range(0, len(texts), _WORDS_PER_CALL)
+            for start in range(0, len(texts), _TEXTS_PER_CALL)
             for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _WORDS_PER_CALL], add_special_tokens=False
+                texts[start : start + _TEXTS_PER_CALL].to_pylist(), add_special_tokens=False
             )
         ]
+        return pa.array(encoded, pa.large_binary())
 
 
 @lru_cache(maxsize=1)
