@@ -1,7 +1,7 @@
 """The main text of web pages, found by what their host repeats.
 
-The pages of a host are joined into one stream of tokens, in which a word stands for itself in its
-place of the layout. A suffix array of the stream shows the long substrings that recur on distinct
+The pages of a host are joined into one stream of tokens, in which a word stands for itself within
+its element. A suffix array of the stream shows the long substrings that recur on distinct
 pages. Those are the host's template: the text that they cover goes, and the unique runs stay.
 Markup helps where repetition cannot, with adverts and comments that differ on every page and with
 hosts of a single page.
@@ -40,6 +40,7 @@ _PART = ["host", "part"]
 _HOST_IN_URL = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _BYTES_PER_PAGE = 256
 _NEARLY_ALL = 0.8
+_USUAL = 0.2
 # The repeats of a host are compared with its number of pages in this many tasks.
 _LANES = 64
 
@@ -79,7 +80,7 @@ class MainTextExtractor:
         n_bytes = F.sum(F.octet_length(TEXT) + _BYTES_PER_PAGE)
         sizes = rows.groupBy(host.alias("host")).agg(F.ceil(n_bytes / self.part_bytes).alias("n"))
         large = Lookup.of(sizes.where(F.col("n") > 1)).for_join()
-        fields = "blocks array<struct<text string, slot bigint, zone tinyint>>"
+        fields = "blocks array<struct<text string, tag bigint, slot bigint, zone tinyint>>"
         parsed = tasks.describe_texts(rows.withColumn("host", host), _parsed, fields)
         ticket = F.xxhash64("page_id", "url", F.when(F.isnull("page_id"), F.col("blocks")))
         place = {
@@ -146,20 +147,22 @@ class MainTextExtractor:
 
 
 class _Pages:
-    """Pages as one stream of tokens: each block's words, then one or more marks of its slot.
+    """Pages as one stream of tokens: each block's words, then one or more marks of its tag.
 
     The marks make up `width` tokens at least, so that a short block can be a repeat as a whole.
+    Tokens inside a marked article differ from those outside, so an article may quote a footer.
     """
 
     def __init__(self, pages: pa.Array, width: int) -> None:
         blocks = pages.flatten()
         self.width, self.n_pages, self.texts = width, len(pages), blocks.field(TEXT)
         self.page_of_block = arrays.owners(pages.value_lengths().to_numpy())
-        self.zones, self.slots = (blocks.field(name).to_numpy() for name in ("zone", "slot"))
+        tags, self.slots, self.zones = (column.to_numpy() for column in blocks.flatten()[1:])
         self.words = split_words(self.texts, b" ", lower=False)
         lengths = np.maximum(self.words.counts + 1, width)
         starts = arrays.bounds_of(lengths)
-        tokens = np.repeat(arrays.mix(self.slots.view(np.uint64) + arrays.GOLDEN), lengths)
+        marks = arrays.mix((2 * tags + (self.zones == Zone.ARTICLE) + 1).view(np.uint64))
+        tokens = np.repeat(marks, lengths)
         tokens[arrays.ranges(starts[:-1], self.words.counts)] ^= self.words.hashes
         page_starts = starts[np.searchsorted(self.page_of_block, np.arange(len(pages) + 1))]
         self.stream = Stream(tokens, page_starts)
@@ -175,7 +178,7 @@ class _Pages:
 
     def repeats(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The substrings on several distinct pages: their hashes, on how many pages each is, and
-        on how many it is in a slot whose words are nearly all repeated."""
+        on how many it is in a usual slot whose words are nearly all repeated."""
         positions, numbers = SuffixArray(self.stream).repeats(self.width)
         counted = self.is_first_copy[self.stream.run_at(positions)]
         positions, numbers = positions[counted], numbers[counted]
@@ -191,6 +194,7 @@ class _Pages:
         slots = np.unique(self.slots, return_inverse=True)[1]
         n_words = self.words.counts * self.is_first_copy[self.page_of_block]
         rotating = np.bincount(slots, n_repeated) >= _NEARLY_ALL * np.bincount(slots, n_words)
+        rotating &= np.bincount(slots) >= _USUAL * self.is_first_copy.sum()
         blocks = np.searchsorted(self.block_starts, positions, "right") - 1
         in_rotation = n_pages(rotating[slots[blocks]])
         firsts = np.flatnonzero(shared & arrays.changes(numbers))

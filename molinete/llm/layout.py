@@ -28,12 +28,17 @@ _remembered_nature = lru_cache(maxsize=2**14)(Nature.of)
 
 class Block(NamedTuple):
     text: str
+    tag: int
     slot: int
     zone: Zone
 
 
 def blocks_of(html: str) -> list[Block]:
-    """The visible blocks in page order. Equal paths of tags and classes give the same `slot`."""
+    """The visible blocks in page order.
+
+    `tag` stands for the element around a block, and `slot` for its whole path of tags, classes and
+    table columns.
+    """
     page = _Page()
     for name, closes, attributes, text in markup.events(html):
         if closes:
@@ -49,7 +54,7 @@ class _Page:
     """Follows the open elements and cuts the text at every tag that is not inline."""
 
     def __init__(self) -> None:
-        self._stack = [Element("", _remembered_nature("", ""), 0, 0)]
+        self._stack = [Element("", _remembered_nature("", ""), tag=0, slot=0, first=0)]
         self._n_open: Counter[str] = Counter()
         self._n_unseen = self._n_linked = 0
         self._last_title = -1
@@ -61,7 +66,7 @@ class _Page:
         inline = name in markup.INLINE
         if not inline:
             self._flush()
-            if self._n_open["p"] and name not in _VOID and not self._is_unseen(name):
+            if self._n_open["p"] and self._ends_paragraph(name):
                 self.close("p")
         while name in _CLOSED_BY.get(self._stack[-1].name, ()):
             self._pop()
@@ -69,8 +74,12 @@ class _Page:
             return
         short = len(attributes) <= _LONGEST_REMEMBERED_TAG
         nature = (_remembered_nature if short else Nature.of)(name, attributes)
-        slot = self._stack[-1].slot if inline else crc32(nature.label, self._stack[-1].slot)
-        self._stack.append(Element(name, nature, slot, len(self._passages)))
+        parent = self._stack[-1]
+        tag, slot = parent.tag, parent.slot
+        if not inline:
+            parent.n_cells += name == "td"
+            tag, slot = crc32(name.encode()), crc32(nature.label, slot + parent.n_cells)
+        self._stack.append(Element(name, nature, tag, slot, len(self._passages)))
         self._n_open[name] += 1
         self._n_unseen += nature.unseen
 
@@ -94,10 +103,12 @@ class _Page:
             self._pop()
         self._flush()
         zones = zones_of(self._passages, self._telling)
-        return [Block(it.text, it.slot, zone) for it, zone in zip(self._passages, zones)]
+        return [Block(it.text, it.tag, it.slot, zone) for it, zone in zip(self._passages, zones)]
 
-    def _is_unseen(self, name: str) -> bool:
-        return self._n_unseen > 0 or name in UNSEEN_TAGS
+    def _ends_paragraph(self, name: str) -> bool:
+        """A line break does not, nor does an embedded thing such as a button or its parts."""
+        embedded = self._n_unseen and any(self._n_open[tag] for tag in UNSEEN_TAGS)
+        return not (name in _VOID or name in UNSEEN_TAGS or embedded)
 
     def _pop(self) -> str:
         if self._stack[-1].name not in markup.INLINE:
@@ -116,6 +127,6 @@ class _Page:
             if text := markup.collapsed("".join(self._pending)):
                 if is_title := self._n_open["h1"] > 0:
                     self._last_title = len(self._passages)
-                is_link_list = 2 * self._n_linked > len(text)
-                self._passages.append(Passage(text, self._stack[-1].slot, is_title, is_link_list))
+                held, is_link_list = self._stack[-1], 2 * self._n_linked > len(text)
+                self._passages.append(Passage(text, held.tag, held.slot, is_title, is_link_list))
             self._pending, self._n_linked = [], 0

@@ -75,13 +75,16 @@ class Element:
 
     name: str
     nature: Nature
+    tag: int
     slot: int
     first: int
     last: int = 0
+    n_cells: int = 0
 
 
 class Passage(NamedTuple):
     text: str
+    tag: int
     slot: int
     is_title: bool
     is_link_list: bool

@@ -25,7 +25,7 @@ def unmarked_site(rng, host, n_pages):
         title, first, last = prose(rng, 4), prose(rng, 40), prose(rng, 30)
         quoted = slogan if number % 10 == 0 else prose(rng, 12)
         page = (
-            f'<div class="a">Welcome to {host}</div><div class="b">{adverts[number % 5]}</div>'
+            f'<div class="a{number}">This is {host}</div><div class="b">{adverts[number % 5]}</div>'
             f'<div class="c"><h2>{title}</h2><p>{first}<p>Advertisement<p>{quoted}</p>'
             f"<p>{last} {NOTICE}</p></div><div>{NOTICE}, page {number}</div>"
         )
