@@ -26,6 +26,7 @@ _FURNITURE_WORDS = frozenset(
 # Class names that describe a state or a topic, such as "has-sidebar" or "tag-cookies".
 _INCIDENTAL = re.compile(r"(?:category|tag)-|(?:.*[-_])?(?:has|no|with|without)[-_]")
 _HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
+_WORD_IN_CLASS = re.compile("(?<![a-z0-9])([a-z]+)[0-9]?(?![a-z0-9])")
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 _ARTICLE_CLASS = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|text)\b")
 
@@ -57,7 +58,7 @@ class Nature(NamedTuple):
         telling = " ".join(word for word in words if not _INCIDENTAL.match(word))
         hints = _FURNITURE_TAGS & {name} | _FURNITURE_ROLES & {role}
         if name != "main" and name not in markup.INLINE:
-            hints |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", telling))
+            hints |= _FURNITURE_WORDS.intersection(_WORD_IN_CLASS.findall(telling))
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         claims = ("main" in (name, role), _ARTICLE_CLASS.search(telling), name == "article")
         return cls(
