@@ -38,6 +38,8 @@ VEC_ID = "vec_id"
 VECTOR = "vector"
 
 _QUERIES_PER_BLOCK = 1024
+_SMALLEST_CELL_ROWS = 2048
+_LARGEST_CELL_VALUES = 2**22
 _CELL = ["pivot", "cell"]
 
 
@@ -61,11 +63,12 @@ class PivotIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, n_pivots: int = 32, sample_rows: int = 4096, cell_rows: int = 2048
+        cls, vectors: DataFrame, n_pivots: int = 32, sample_rows: int = 4096, cell_rows: int = 0
     ) -> PivotIndex:
         """Index every `vec_id` and `vector`. Pivots are k-means of at most `sample_rows` rows.
 
-        A cell holds about `cell_rows` vectors. None of the three parameters changes a result.
+        A cell holds about `cell_rows` vectors. By default that is a task's share of them, up to
+        32 MB, since a query travels once per cell. None of the three parameters changes a result.
         """
         usable = _usable(vectors)
         sample = usable.orderBy(F.xxhash64(VEC_ID, VECTOR)).limit(sample_rows).toArrow()
@@ -73,13 +76,18 @@ class PivotIndex:
         pivots = vectors.sparkSession.sparkContext.broadcast(centres)
         entries = stage(_keyed(usable, pivots))
         extents = entries.groupBy("pivot").agg(
-            F.ceil(F.count("*") / cell_rows).alias("n_cells"),
+            F.count("*").alias("n_rows"),
             F.min("distance").alias("inner"),
             F.max("distance").alias("outer"),
             F.max("norm").alias("longest"),
         )
         table = extents.toArrow()
-        return cls(entries, pivots, {name: table[name].to_numpy() for name in table.column_names})
+        directory = {name: table[name].to_numpy() for name in table.column_names}
+        n_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = max(directory["n_rows"].sum() / n_tasks, _SMALLEST_CELL_ROWS)
+        per_cell = cell_rows or min(share, _LARGEST_CELL_VALUES / max(centres.shape[1], 1))
+        directory["n_cells"] = np.ceil(directory["n_rows"] / per_cell).astype(np.int64)
+        return cls(entries, pivots, directory)
 
     def search(self, queries: DataFrame, k: int, exclude_own: bool = True) -> DataFrame:
         """The `k` best entries of each query: `query_id`, `rank` (from 1), `vec_id` and `score`.
