@@ -11,7 +11,7 @@ array; their counts are added up, so one template serves all pages of the host.
 
 A null page is empty, and so is the text of a page that has only boilerplate. A page without a host
 in its URL shares a template with none. Copies of a page count once per part, and every row is
-answered, whatever its id. Other columns are ignored.
+answered, whatever its id or length. An empty table has no texts. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -38,7 +38,6 @@ from molinete.lookups import Lookup
 
 _PART = ["host", "part"]
 _HOST_IN_URL = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
-_BYTES_PER_PAGE = 256
 _NEARLY_ALL = 0.8
 _USUAL = 0.2
 # The repeats of a host are compared with its number of pages in this many tasks.
@@ -54,7 +53,7 @@ class MainTextExtractor:
     - `rotating_share` of them, outside a marked article, in a place of the layout whose text is
       nearly all repeated, as that of rotating adverts is.
 
-    One suffix array holds about `part_bytes` of HTML.
+    One suffix array holds about `part_pages` pages, or fewer if they exceed `part_bytes` of HTML.
     """
 
     min_tokens: int = 6
@@ -62,7 +61,8 @@ class MainTextExtractor:
     article_share: float = 0.8
     unmarked_share: float = 0.4
     rotating_share: float = 0.005
-    part_bytes: int = 2**21
+    part_pages: int = 128
+    part_bytes: int = 2**23
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """A row per input row: `page_id`, `url` and `text`, the kept blocks joined by a space."""
@@ -77,8 +77,8 @@ class MainTextExtractor:
         rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), html)
         name = F.regexp_extract(F.lower("url"), _HOST_IN_URL, 1)
         host = F.when(name != "", F.xxhash64(name))
-        n_bytes = F.sum(F.octet_length(TEXT) + _BYTES_PER_PAGE)
-        sizes = rows.groupBy(host.alias("host")).agg(F.ceil(n_bytes / self.part_bytes).alias("n"))
+        load = F.greatest(F.octet_length(TEXT) / self.part_bytes, F.lit(1 / self.part_pages))
+        sizes = rows.groupBy(host.alias("host")).agg(F.ceil(F.sum(load)).alias("n"))
         large = Lookup.of(sizes.where(F.col("n") > 1)).for_join()
         fields = "blocks array<struct<text string, tag bigint, slot bigint, zone tinyint>>"
         parsed = tasks.describe_texts(rows.withColumn("host", host), _parsed, fields)

@@ -40,7 +40,7 @@ def unmarked_site(rng, host, n_pages):
         ("<title>t</title><script>'</p>'</SCRIPT ><style>p{}</style>x<script>y", "x"),
         ("<nav>m</nav>out<article><header><h1>T</h1>by</header>x<aside>s</aside></article>", "T x"),
         ("<main>x<div class='post-comments'><article>no</article></div></main><footer>f", "x"),
-        ("<form><h1>T</h1>wrapped<form>field</form></form><p hidden>h<p>z", "T wrapped z"),
+        ("<form><h1>T</h1>wrapped<form>field</form><p hidden>h<p>z</form>", "T wrapped z"),
         ("<div class='has-sidebar'>x</div><ul><li><a>one</a><li><a>two</a></ul>", "x"),
         ("<div><h1>T</h1><p>story</div><div><div><p>Nice!</div></div><div><p>end", "T story end"),
         ("<div id=siteFooter>f</div><h1>T</h1><p>a story<article>x</article>", "T a story x"),
@@ -53,12 +53,12 @@ def test_what_the_markup_alone_keeps(page, text):
     assert " ".join(it.text for it in blocks_of(page) if it.zone != Zone.FURNITURE) == text
 
 
-@pytest.mark.parametrize("part_bytes", [2**21, 2**16], ids=["whole_hosts", "hosts_in_parts"])
-def test_what_a_host_repeats_goes_and_unique_runs_stay(part_bytes):
+@pytest.mark.parametrize("part_pages", [1000, 50], ids=["whole_hosts", "hosts_in_parts"])
+def test_what_a_host_repeats_goes_and_unique_runs_stay(part_pages):
     rng = random.Random(1)
     pages = [*unmarked_site(rng, "big.example", 400), *unmarked_site(rng, "small.example", 20)]
     rows = frame(PAGES, [(number, url, page) for number, (url, page, _) in enumerate(pages)])
-    texts = MainTextExtractor(part_bytes=part_bytes).extract(rows)
+    texts = MainTextExtractor(part_pages=part_pages).extract(rows)
     expected = [(number, url, text) for number, (url, _, text) in enumerate(pages)]
     assert sorted(map(tuple, texts.collect())) == expected
     assert "ReusedExchange" in plan_of(texts)
