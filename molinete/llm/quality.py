@@ -99,7 +99,9 @@ class QualityTrainer:
 
         Of several labels of a document the lowest counts. Without any, every score is 0.5.
         """
-        return self.descend(self._examples(docs, labels, label))
+        model = self.descend(self._examples(docs, labels, label))
+        tasks.release_memory()
+        return model
 
     def descend(self, examples: list[Example]) -> QualityModel:
         """Stochastic gradient descent on the cross-entropy, with a rate that falls to zero.

@@ -57,11 +57,18 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        release_memory()
 
     let_local_workers_import(rows.sparkSession)
     return rows.mapInArrow(run, struct)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A reused process would otherwise keep the peaks of all its jobs."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def describe_texts(
     rows: DataFrame,
     function: Callable[[pa.Array], Columns],
