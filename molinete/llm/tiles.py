@@ -80,7 +80,8 @@ def across_classes(postings: DataFrame) -> DataFrame:
     One of the two lies outside the largest class, so that class is never compared with itself.
     Related documents form blocks, and a document visits those with enough fitting postings.
     """
-    blocks = Lookup.of(_blocks(postings, F.min("largest_class")).drop("leader")).for_join()
+    leader = F.when(F.count("*") >= F.min("needed"), F.min("largest_class"))
+    blocks = Lookup.of(_blocks(postings, leader).drop("leader")).for_join()
     everyone = checkpoint(postings.join(blocks, DOC_ID))
     outsiders, insiders = everyone.where("outside"), everyone.where("NOT outside")
 
@@ -105,9 +106,9 @@ def across_classes(postings: DataFrame) -> DataFrame:
 
 
 def _blocks(postings: DataFrame, leader: Column) -> DataFrame:
-    """Each document's `leader` and `block`. Those of one leader fill blocks of bounded size."""
+    """The `block` of each document that has a `leader`. A leader's blocks have a bounded size."""
     weight = (F.max(SIZE) + _SHINGLES_PER_DOCUMENT).alias("weight")
-    led = checkpoint(postings.groupBy(DOC_ID).agg(leader.alias("leader"), weight))
+    led = checkpoint(postings.groupBy(DOC_ID).agg(leader.alias("leader"), weight).dropna())
     totals = led.groupBy("leader").agg(F.ceil(F.sum("weight") / _BLOCK_SHINGLES).alias("n"))
     large = Lookup.of(totals.where(F.col("n") > 1)).for_join()
     block = F.xxhash64("leader", F.pmod(F.xxhash64(DOC_ID), F.col("n"))).alias("block")
