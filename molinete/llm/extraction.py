@@ -6,26 +6,27 @@ pages. Those are the host's template: the text that they cover goes, and the uni
 Markup helps where repetition cannot, with adverts and comments that differ on every page and with
 hosts of a single page.
 
-Pages are shuffled once. A large host is dealt to parts of bounded size, each with its own suffix
-array; their counts are added up, so one template serves all pages of the host.
+Pages are shuffled once. A large host is dealt to parts of bounded size, which are only units of
+work: copies, repeats and rotating slots are all judged by totals of the whole host, so the size of
+the parts changes no text.
 
 A null page is empty, and so is the text of a page that has only boilerplate. A page without a host
-in its URL shares a template with none. Copies of a page count once per part, and every row is
+in its URL shares a template with none. Copies of a page count once per host, and every row is
 answered, whatever its id or length. An empty table has no texts. Other columns are ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molinete.llm import arrays, tasks
@@ -40,8 +41,6 @@ _PART = ["host", "part"]
 _HOST_IN_URL = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _NEARLY_ALL = 0.8
 _USUAL = 0.2
-# The repeats of a host are compared with its number of pages in this many tasks.
-_LANES = 64
 
 
 @dataclass(frozen=True)
@@ -72,7 +71,7 @@ class MainTextExtractor:
         return both.applyInArrow(lambda rows, template: self._main_texts(rows, template), schema)
 
     def _dealt(self, pages: DataFrame) -> DataFrame:
-        """Each page's `blocks`, shuffled to a `part` of its `host`."""
+        """Each page's `blocks` and their hash `page`, shuffled to a `part` of its `host`."""
         html = tasks.text_of("html").alias(TEXT)
         rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), html)
         name = F.regexp_extract(F.lower("url"), _HOST_IN_URL, 1)
@@ -86,6 +85,7 @@ class MainTextExtractor:
         place = {
             "host": F.coalesce("host", ticket),
             "part": F.pmod(ticket, F.coalesce("n", F.lit(1))),
+            "page": F.xxhash64("blocks"),
         }
         return parsed.join(large, "host", "left").withColumns(place).drop("n").repartition(*_PART)
 
@@ -94,22 +94,16 @@ class MainTextExtractor:
 
         Each is on a fixed share of the host's pages, so their number does not grow with the host.
         """
-        counted = tasks.map_batches(
-            dealt.sortWithinPartitions(*_PART),
-            self._count_repeats,
-            "host bigint, part bigint, substring bigint, n_pages bigint, n_rotating bigint",
-        )
-        summed = counted.groupBy("host", "substring").agg(
-            F.sum("n_pages").alias("n_pages"),
-            F.sum("n_rotating").alias("n_rotating"),
-            F.max("part").alias("part"),
+        hosts, originals = self._distinct_pages(dealt)
+        candidates = self._candidates(dealt, hosts, originals)
+        slots = self._rotating_slots(dealt, hosts, [originals, candidates])
+        counted = self._per_part(
+            dealt,
+            [originals, candidates, slots],
+            lambda pages, told: pages.counts(_values(told, "substring"), _values(told, "slot")),
+            ["substring", "n_pages", "n_rotating"],
         )
-        is_total = F.isnull("substring")
-        lane = F.when(is_total, F.sequence(F.lit(0), F.lit(_LANES - 1))).otherwise(
-            F.array(F.pmod("substring", F.lit(_LANES)).cast("int"))
-        )
-        n_host_pages = F.max("n_pages").over(Window.partitionBy("host", "lane"))
-        compared = summed.withColumn("lane", F.explode(lane)).withColumn("n_host", n_host_pages)
+        summed = counted.groupBy("host", "substring").agg(*_sums("n_pages", "n_rotating"))
 
         def reaches(count: str, share: float) -> Column:
             return F.col(count) >= F.greatest(F.lit(self.min_pages), share * F.col("n_host"))
@@ -117,25 +111,108 @@ class MainTextExtractor:
         anywhere = reaches("n_pages", self.article_share)
         unmarked = reaches("n_pages", self.unmarked_share)
         return (
-            compared.where(anywhere | unmarked | reaches("n_rotating", self.rotating_share))
-            .groupBy("host")
+            summed.join(hosts, "host")
+            .where(anywhere | unmarked | reaches("n_rotating", self.rotating_share))
+            .groupBy("host", "last_part")
             .agg(
                 F.collect_list(F.when(anywhere, F.col("substring"))).alias("anywhere"),
                 F.collect_list("substring").alias("outside"),
-                F.max("part").alias("part"),
             )
-            .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), "part")))
+            .withColumn("part", F.explode(_all_parts()))
         )
 
-    def _count_repeats(self, batches: Batches) -> Iterator[Columns]:
-        """Per part, its number of distinct pages under a null substring, and then its repeats."""
-        for (host, part), slices in tasks.groups(batches, _PART):
-            blocks = pa.concat_arrays([rows["blocks"] for rows in slices])
-            pages = _Pages(blocks, self.min_tokens)
-            yield [[host], [part], [None], [int(pages.is_first_copy.sum())], [0]]
-            substrings, n_pages, n_rotating = pages.repeats()
-            keys = (np.full(len(substrings), key) for key in (host, part))
-            yield [*keys, substrings, n_pages, n_rotating]
+    def _distinct_pages(self, dealt: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The hosts with enough distinct pages for a template, and one copy of each such page."""
+        listed = tasks.map_batches(
+            dealt.sortWithinPartitions(*_PART),
+            self._list_pages,
+            "host bigint, part bigint, page bigint, digest bigint, has_unmarked boolean",
+        )
+        has_unmarked = F.max("has_unmarked").alias("has_unmarked")
+        distinct = listed.groupBy("host", "digest").agg(
+            F.min(F.struct("page", "part")).alias("copy"), F.max("part").alias("part"), has_unmarked
+        )
+        hosts = (
+            distinct.groupBy("host")
+            .agg(F.count("*").alias("n_host"), F.max("part").alias("last_part"), has_unmarked)
+            .where(F.col("n_host") >= max(self.min_pages, 2))
+        )
+        return hosts, distinct.select("host", "copy.*").join(hosts, "host")
+
+    def _list_pages(self, batches: Batches) -> Iterator[Columns]:
+        for _, slices in tasks.groups(batches, _PART):
+            for rows in slices:
+                pages = _Pages(rows["blocks"], self.min_tokens)
+                places = rows.select([*_PART, "page"]).columns
+                yield [*places, pages.digests(), pages.has_unmarked()]
+
+    def _candidates(self, dealt: DataFrame, hosts: DataFrame, originals: DataFrame) -> DataFrame:
+        """For each part, every `substring` that may belong to the template of its host.
+
+        Outside articles, all substrings are summed, also those that a part has once. A host whose
+        markup settles every block needs none of them. Inside articles, parts name what is on half
+        of `article_share` of their pages. What they leave unnamed adds up to less than that half of
+        the host's, so a substring that reaches the share has the other half among the named.
+        """
+        half = self.article_share / 2
+        named = self._per_part(
+            dealt,
+            [originals],
+            lambda pages, told: pages.candidates(half, _values(told, "has_unmarked").any()),
+            ["substring", "n_pages", "in_article"],
+        )
+        summed = named.groupBy("host", "substring", "in_article").agg(
+            *_sums("n_pages"), F.collect_list("part").alias("parts")
+        )
+        in_article = F.col("in_article") == 1
+        parts = F.when(in_article, _all_parts()).otherwise(F.col("parts"))
+        found = summed.where(in_article | (F.col("n_pages") > 1)).join(hosts, "host")
+        found = found.where(~in_article | (F.col("n_pages") >= half * F.col("n_host")))
+        return found.select("host", F.explode(parts).alias("part"), "substring")
+
+    def _rotating_slots(
+        self, dealt: DataFrame, hosts: DataFrame, facts: list[DataFrame]
+    ) -> DataFrame:
+        """For each part, every usual `slot` of its host whose words are nearly all repeated."""
+        counts = ["n_blocks", "n_words", "n_repeated"]
+        filled = self._per_part(
+            dealt,
+            facts,
+            lambda pages, told: pages.slot_counts(_values(told, "substring")),
+            ["slot", *counts],
+        )
+        return (
+            filled.groupBy("host", "slot")
+            .agg(*_sums(*counts), F.collect_list("part").alias("parts"))
+            .join(hosts, "host")
+            .where(F.col("n_repeated") >= _NEARLY_ALL * F.col("n_words"))
+            .where(F.col("n_blocks") >= _USUAL * F.col("n_host"))
+            .select("host", F.explode("parts").alias("part"), "slot")
+        )
+
+    def _per_part(
+        self,
+        dealt: DataFrame,
+        facts: list[DataFrame],
+        count: Callable[[_Pages, pa.Table], Columns],
+        names: list[str],
+    ) -> DataFrame:
+        """Integer columns from each part's rows of `facts` and the pages that those rows name."""
+        schema = pa.schema([(name, pa.int64()) for name in [*_PART, *names]])
+
+        def run(key: tuple, rows: pa.Table, told: pa.Table) -> pa.Table:
+            hashes, firsts = np.unique(_values(rows, "page"), return_index=True)
+            chosen = firsts[_is_in(hashes, _values(told, "page"))]
+            if not len(chosen):
+                return schema.empty_table()
+            pages = _Pages(rows["blocks"].take(chosen).combine_chunks(), self.min_tokens)
+            columns = [column.astype(np.int64) for column in count(pages, told)]
+            keys = [np.full(len(columns[0]), value.as_py()) for value in key]
+            return pa.table([*keys, *columns], schema=schema)
+
+        told = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), facts)
+        both = dealt.groupBy(*_PART).cogroup(told.groupBy(*_PART))
+        return both.applyInArrow(run, ", ".join(f"{name} bigint" for name in schema.names))
 
     def _main_texts(self, rows: pa.Table, template: pa.Table) -> pa.Table:
         pages = _Pages(rows["blocks"].combine_chunks(), self.min_tokens)
@@ -167,45 +244,53 @@ class _Pages:
         page_starts = starts[np.searchsorted(self.page_of_block, np.arange(len(pages) + 1))]
         self.stream = Stream(tokens, page_starts)
         self.block_starts = starts[:-1] + self.page_of_block
+        self.block_stops = self.block_starts + lengths
 
-    @cached_property
-    def is_first_copy(self) -> np.ndarray:
-        """Whether each page is the first that has its words, leaving marked furniture aside."""
+    def digests(self) -> np.ndarray:
+        """A number that the pages with the same words share, leaving marked furniture aside."""
         digests = np.zeros(self.n_pages, np.uint64)
         sums = arrays.run_sums(self.words.hashes, self.words.bounds)
         np.add.at(digests, self.page_of_block, sums * (self.zones != Zone.FURNITURE))
-        return np.isin(np.arange(self.n_pages), np.unique(digests, return_index=True)[1])
-
-    def repeats(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The substrings on several distinct pages: their hashes, on how many pages each is, and
-        on how many it is in a usual slot whose words are nearly all repeated."""
-        positions, numbers = SuffixArray(self.stream).repeats(self.width)
-        counted = self.is_first_copy[self.stream.run_at(positions)]
-        positions, numbers = positions[counted], numbers[counted]
-
-        def n_pages(chosen: np.ndarray | slice) -> np.ndarray:
-            pairs = np.sort((numbers * self.n_pages + self.stream.run_at(positions))[chosen])
-            distinct = pairs[arrays.changes(pairs)] // self.n_pages
-            return np.bincount(distinct, minlength=numbers.max(initial=0) + 1)
-
-        on_pages = n_pages(slice(None))
-        shared = on_pages[numbers] > 1
-        n_repeated = self._per_block(self._covered_words(positions[shared]))
-        slots = np.unique(self.slots, return_inverse=True)[1]
-        n_words = self.words.counts * self.is_first_copy[self.page_of_block]
-        rotating = np.bincount(slots, n_repeated) >= _NEARLY_ALL * np.bincount(slots, n_words)
-        rotating &= np.bincount(slots) >= _USUAL * self.is_first_copy.sum()
+        return digests.view(np.int64)
+
+    def has_unmarked(self) -> np.ndarray:
+        return np.isin(np.arange(self.n_pages), self.page_of_block[self.zones == Zone.UNMARKED])
+
+    def candidates(self, share: float, with_outside: bool) -> Columns:
+        """The substrings of articles on `share` of the pages, and all others if asked for: their
+        hashes, on how many pages each is, and whether it is of an article."""
+        chosen = self._in_article.copy()
+        if share * self.n_pages > 1 and chosen.any():
+            repeated, _ = SuffixArray(self.stream).repeats(self.width)
+            chosen &= np.bincount(repeated, minlength=len(chosen)) > 0
+        positions = np.flatnonzero(chosen | self._outside & with_outside)
+        found, firsts, n_pages = self._on_pages(positions)
+        in_article = self._in_article[firsts]
+        kept = ~in_article | (n_pages >= share * self.n_pages)
+        return found[kept], n_pages[kept], in_article[kept]
+
+    def slot_counts(self, repeated: np.ndarray) -> Columns:
+        """The slots outside articles, with their numbers of blocks, words and repeated words."""
+        positions, outside = self._positions(repeated), self.zones != Zone.ARTICLE
+        n_repeated = self._per_block(self._covered_words(positions[self._outside[positions]]))
+        slots, numbers = np.unique(self.slots[outside], return_inverse=True)
+        weights = (None, self.words.counts[outside], n_repeated[outside])
+        return slots, *(np.bincount(numbers, weight) for weight in weights)
+
+    def counts(self, substrings: np.ndarray, slots: np.ndarray) -> Columns:
+        """Those substrings that occur, on how many pages each is, and on how many in the slots."""
+        positions = self._positions(substrings)
+        found, _, n_pages = self._on_pages(positions)
         blocks = np.searchsorted(self.block_starts, positions, "right") - 1
-        in_rotation = n_pages(rotating[slots[blocks]])
-        firsts = np.flatnonzero(shared & arrays.changes(numbers))
-        found = numbers[firsts]
-        return self._substrings[positions[firsts]], on_pages[found], in_rotation[found]
+        slotted, _, n_slotted = self._on_pages(positions[_is_in(self.slots, slots)[blocks]])
+        n_in_slots = np.zeros_like(n_pages)
+        n_in_slots[np.searchsorted(found, slotted)] = n_slotted
+        return found, n_pages, n_in_slots
 
     def texts_without(self, anywhere: np.ndarray, outside: np.ndarray) -> list[str]:
         """Each page's unique runs. An article that would nearly vanish is a copy, and stays."""
         everywhere, elsewhere = (
-            self._covered_words(np.flatnonzero(_is_in(self._substrings, template)))
-            for template in (anywhere, outside)
+            self._covered_words(self._positions(template)) for template in (anywhere, outside)
         )
         in_article = self.zones == Zone.ARTICLE
         n_lost, n_words = (
@@ -236,6 +321,35 @@ class _Pages:
     def _substrings(self) -> np.ndarray:
         return arrays.window_hashes(self.stream.tokens, self.width).view(np.int64)
 
+    @cached_property
+    def _in_article(self) -> np.ndarray:
+        """Whether the substring at each position lies within a page and touches its article."""
+        marked = self.zones == Zone.ARTICLE
+        return self._in_page & self._touches(self.block_starts[marked], self.block_stops[marked])
+
+    @cached_property
+    def _outside(self) -> np.ndarray:
+        return self._in_page & ~self._in_article
+
+    @cached_property
+    def _in_page(self) -> np.ndarray:
+        return ~self._touches(self.stream.bounds[1:] - 1, self.stream.bounds[1:])
+
+    def _touches(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return arrays.covered(np.maximum(starts - self.width + 1, 0), stops, len(self.stream))
+
+    def _positions(self, substrings: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(_is_in(self._substrings, substrings) if len(substrings) else [])
+
+    def _on_pages(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The substrings at ascending positions: sorted hashes, first places and page counts."""
+        positions = positions[np.argsort(self._substrings[positions], kind="stable")]
+        hashes = self._substrings[positions]
+        firsts = np.flatnonzero(arrays.changes(hashes))
+        on_new_page = arrays.changes(hashes, self.stream.run_at(positions)).astype(np.int64)
+        n_pages = arrays.run_sums(on_new_page, np.append(firsts, len(hashes)))
+        return hashes[firsts], positions[firsts], n_pages
+
     def _covered_words(self, positions: np.ndarray) -> np.ndarray:
         covered = arrays.covered(positions, positions + self.width, len(self.stream))
         return covered[arrays.ranges(self.block_starts, self.words.counts)]
@@ -248,5 +362,17 @@ def _parsed(pages: pa.Array) -> Columns:
     return [[blocks_of(html) for html in pages.to_pylist()]]
 
 
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _all_parts() -> Column:
+    return F.sequence(F.lit(0).cast("bigint"), "last_part")
+
+
+def _values(rows: pa.Table, name: str) -> np.ndarray:
+    return rows[name].drop_null().to_numpy()
+
+
 def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return pc.is_in(values, pa.array(wanted, pa.int64())).to_numpy(zero_copy_only=False)

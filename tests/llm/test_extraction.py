@@ -64,6 +64,27 @@ def test_what_a_host_repeats_goes_and_unique_runs_stay(part_pages):
     assert "ReusedExchange" in plan_of(texts)
 
 
+@pytest.mark.parametrize("part_pages", [1000, 128, 3])
+def test_the_size_of_the_parts_changes_no_text(part_pages):
+    rng = random.Random(3)
+    adverts, quote, cases = [prose(rng, 9) for _ in range(150)], prose(rng, 12), []
+    for number in range(600):
+        story = f"a{number} {prose(rng, 40)} z{number}"
+        page = f'<div class="b">{adverts[number % 150]}</div><div class="c"><p>{story}</div>'
+        cases.append(("//adverts.example", page, story))
+    for number in range(40):
+        story = f"a{number} {prose(rng, 40)} z{number}"
+        at_share, below = (NOTICE * (number < n_pages) for n_pages in (32, 31))
+        cases.append(("//at.example", f"<article><p>{story}<p>{at_share}", story))
+        cases.append(("//below.example", f"<article><p>{story}<p>{below}", f"{story} {below}"))
+        text, n_copies = (story, 1) if number else (f"{quote} {story}", 200)
+        cases += [("//copies.example", f"<p>{text}<p>{NOTICE}", text)] * n_copies
+    rows = frame(PAGES, [(number, url, page) for number, (url, page, _) in enumerate(cases)])
+    texts = MainTextExtractor(part_pages=part_pages).extract(rows).collect()
+    assert len(texts) == len(cases)
+    assert sum(row.text != cases[row.page_id][2].strip() for row in texts) == 0
+
+
 def test_copies_other_hosts_and_odd_rows_lose_no_text():
     rng = random.Random(2)
     story, long = prose(rng, 60), prose(rng, 100_000)
