@@ -3,8 +3,9 @@
 A credential often has three parts: who (an identifier), the proof (a secret) and where (an
 endpoint). Some parts give themselves away and are always reported. Others, such as a user name, a
 host or a string that merely looks random, are weak: they are reported only beside a part that
-completes them. Parts are linked by an interval join within a scope, which is a paragraph or a
-section of a configuration file. Scopes end with their document, so nothing is shuffled.
+completes them. An interval join places each part in its scope, which is a paragraph or a section of
+a configuration file, and parts link over the whole of it. Scopes end with their document, so
+nothing is shuffled.
 
 A null text is empty and has no spans, and a long one is scanned to its end. Rows are scanned one by
 one, so repeated rows and null ids are answered like any other, and an empty table has no answer.
@@ -16,7 +17,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -105,9 +106,7 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """Links parts that lie in one scope with at most `reach` characters between them."""
-
-    reach: int = 300
+    """Links parts that lie in one scope, however far apart they are."""
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """A row per input row: `doc_id` and its `spans`.
@@ -138,15 +137,11 @@ class SecretScanner:
     def _link(self, text: str, candidates: Sequence[Span]) -> list[Part]:
         scope_starts = [match.end() for match in _SCOPE_START.finditer(text)]
         scopes = [bisect_right(scope_starts, span.start) for span in candidates]
-        grouped = defaultdict(list)
-        for scope, span in zip(scopes, candidates):
-            grouped[scope, ROLES[span.kind]].append(span)
-        sides = {key: _Intervals(members) for key, members in grouped.items()}
+        present = {(scope, ROLES[span.kind]) for scope, span in zip(scopes, candidates)}
         parts, credentials = [], {}
         for scope, span in zip(scopes, candidates):
             role = ROLES[span.kind]
-            others = [sides[key] for other in COMPLEMENTS[role] if (key := (scope, other)) in sides]
-            if any(side.meets(span.start - self.reach, span.end + self.reach) for side in others):
+            if any((scope, other) in present for other in COMPLEMENTS[role]):
                 parts.append(Part(*span, role, credentials.setdefault(scope, len(credentials))))
             elif span.kind in STRONG_KINDS:
                 parts.append(Part(*span, role, None))
