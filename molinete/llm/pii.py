@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from molinete.llm import arrays, spans, tasks
 from molinete.llm.pii_examples import invent_examples, passes_luhn
-from molinete.llm.segments import ANCHOR
 from molinete.llm.semi_crf import Labelled, SemiCrf
 from molinete.llm.spans import SPANS, Finder, Rule, Span
 from molinete.llm.tasks import DOC_ID, TEXT
@@ -95,8 +94,7 @@ class PiiFinder:
         excerpts = sample.select(excerpt.alias(TEXT)).orderBy(TEXT).limit(max_excerpts)
         found = [line for row in excerpts.collect() for line in _marked_by_rules(row.text)]
         carriers = [example.line for example in found if not example.spans]
-        telling = [example for example in found if re.search(ANCHOR, example.line)]
-        examples = [*labelled, *telling, *invent_examples(carriers, n_invented, seed)]
+        examples = [*labelled, *found, *invent_examples(carriers, n_invented, seed)]
         random.Random(seed).shuffle(examples)
         return cls(SemiCrf.fit(examples))
 
@@ -127,14 +125,13 @@ class PiiFinder:
         return found
 
     def _decode(self, texts: pa.Array) -> dict[int, list[Span]]:
-        """No entity crosses a line, so lines without a candidate need no decoding."""
+        """No entity crosses a line, so each line is decoded on its own."""
         split = pc.split_pattern(texts, "\n")
         lines, first_lines = split.flatten(), split.offsets.to_numpy()
-        anchored = pc.indices_nonzero(pc.match_substring_regex(lines, ANCHOR))
         starts = arrays.bounds_of(pc.utf8_length(lines).to_numpy() + 1)
-        decoded = self.model.decode(lines.take(anchored).to_pylist(), self.penalty)
+        decoded = self.model.decode(lines.to_pylist(), self.penalty)
         found: dict[int, list[Span]] = {}
-        for line, entities in zip(anchored.to_pylist(), decoded):
+        for line, entities in enumerate(decoded):
             for start, end, kind in entities:
                 row = int(np.searchsorted(first_lines, line, "right")) - 1
                 offset = int(starts[line] - starts[first_lines[row]])

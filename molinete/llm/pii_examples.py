@@ -56,6 +56,14 @@ FORMS = {
         "{honorific} <{given} {Word}>",
         "{name_cue} <{given} {Word}>",
         "{name_cue} <{Word} {Word}>",
+        "<{given} ?'{Word}>",
+        "{honorific} <?'{Word}>",
+        "{honorific} <{WORD}>",
+        "{honorific} <{caseless}>",
+        "{name_cue} <{GIVEN} {WORD}>",
+        "{name_cue} <{WORD} {WORD}>",
+        "{name_cue} <{caseless}>",
+        "{name_cue} <{caseless} {caseless}>",
     ),
     "address": (
         "<{house} {Word} {street}>",
@@ -111,6 +119,9 @@ LOOK_ALIKES = (
     "at {word}",
     "{word} dot {word}",
     "{name_cue} {word}",
+    "{WORD}",
+    "{WORD} {WORD}",
+    "{caseless} {caseless}",
 )
 
 _WORD_LISTS = {
@@ -128,6 +139,7 @@ _CUE_LISTS = {
     "passport_cue": lexicon.PASSPORT_CUES,
     "impersonal_cue": lexicon.IMPERSONAL_CUES,
 }
+_IDEOGRAPHS = range(0x4E00, 0x9FA6)
 _NUMBERS = {"octet": (0, 255), "day": (1, 28), "month_number": (1, 12), "year": (1930, 2030)}
 
 
@@ -165,6 +177,10 @@ def _filled(form: str, rng: random.Random) -> str:
 
 
 def _draw(name: str, rng: random.Random) -> str:
+    if name.isupper():
+        return _draw(name.lower(), rng).upper()
+    if name == "caseless":
+        return "".join(map(chr, rng.choices(_IDEOGRAPHS, k=rng.randint(2, 4))))
     if name in _WORD_LISTS:
         return rng.choice(_WORD_LISTS[name])
     if name in _CUE_LISTS:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from functools import cache
 
@@ -14,20 +13,21 @@ from molinete.llm.arrays import SubstringHashes
 MAX_TOKENS = 16
 FEATURE_BITS = 17
 
-# A segment is a candidate if one of these ends in it: a digit, an at sign, a spelt-out dot, or a
-# capitalized word that does not open a sentence. The pattern suits both `re` and RE2.
-ANCHOR = (
-    r"[0-9]|@|[ (\[]dot[ )\]]"
-    rf"|(?:[a-zß-ÿ:,]|(?: [A-Z]|{'|'.join(lexicon.HONORIFICS)})\.) [A-ZÀ-Þ][a-zß-ÿ]"
-)
-
-_SPACE, _MARK, _DIGIT, _UPPER, _LOWER = range(5)
+_SPACE, _MARK, _DIGIT, _UPPER, _LOWER, _CASELESS = range(6)
+_SENTENCE_ENDS = [ord(mark) for mark in "\n.!?"]
+_LISTS = [*lexicon.CUE_LISTS, *lexicon.PART_LISTS]
+_DOT, _IMPERSONAL = (_LISTS.index(words) + 1 for words in (["dot"], lexicon.IMPERSONAL_CUES))
 _CONTEXT = 3
 _STARTS_AT_ONCE = 4096
 
 
 class Tokens:
-    """The tokens of some lines: runs of letters and digits, single marks, and line ends."""
+    """The tokens of some lines: runs of letters and digits, single marks, and line ends.
+
+    A segment is a candidate if it starts with a capital or holds an anchor. Anchors are digits, at
+    signs, spelt-out dots, words shortly after a cue or an honorific, words of scripts without case,
+    and words with a capital, unless that only opens their sentence.
+    """
 
     def __init__(self, lines: Sequence[str]) -> None:
         margin = "\n" * _CONTEXT
@@ -38,8 +38,6 @@ class Tokens:
         goes_on = np.append(False, (classes[1:] >= _DIGIT) & (classes[:-1] >= _DIGIT))
         self.starts = np.flatnonzero((classes != _SPACE) & ~goes_on)
         self.ends = np.flatnonzero((classes != _SPACE) & ~np.append(goes_on[1:], False)) + 1
-        anchors = [match.end(1) - 1 for match in re.finditer(f"(?=({ANCHOR}))", text)]
-        self._anchors = np.searchsorted(self.starts, anchors, "right") - 1
         self._describe(points, classes)
 
     def __len__(self) -> int:
@@ -48,10 +46,12 @@ class Tokens:
     def candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Blocks of segments, as first token and number of tokens, that lie within one line."""
         reach = np.maximum(self._anchors - MAX_TOKENS + 1, 0)
-        near = np.flatnonzero(arrays.covered(reach, self._anchors + 1, len(self)) & self._opens)
+        anchored = arrays.covered(reach, self._anchors + 1, len(self)) & self._opens
+        near, anchors = np.flatnonzero(anchored | self._is_capital), np.append(self._anchors, 0)
         for done in range(0, len(near), _STARTS_AT_ONCE):
             firsts = near[done : done + _STARTS_AT_ONCE]
-            anchor = self._anchors[np.searchsorted(self._anchors, firsts)]
+            following = anchors[np.searchsorted(self._anchors, firsts)]
+            anchor = np.where(self._is_capital[firsts], firsts, following)
             line_end = self._line_ends[np.searchsorted(self._line_ends, firsts)]
             counts = np.maximum(np.minimum(firsts + MAX_TOKENS, line_end) - anchor, 0)
             firsts, lasts = np.repeat(firsts, counts), arrays.ranges(anchor, counts)
@@ -113,8 +113,9 @@ class Tokens:
 
         is_number, capitalized = n_digits == lengths, (first_class == _UPPER) & (n_digits == 0)
         forms = [~self._is_word, is_number, n_digits > 0, n_upper == lengths, capitalized]
+        forms.append(first_class == _CASELESS)
         listed = _word_lists(self._words)
-        self._shapes = np.select(forms, [first.astype(np.int64) + 8, 1, 2, 3, 4]) * 64 + listed
+        self._shapes = np.select(forms, [first.astype(np.int64) + 8, 1, 2, 3, 4, 5]) * 64 + listed
         self._fine_shapes = self._shapes * 64 + np.where(n_digits, np.minimum(lengths, 40), 0)
         self._patterns = [
             SubstringHashes(arrays.mix((2 * shapes + self._spaced + 1).view(np.uint64)))
@@ -124,14 +125,22 @@ class Tokens:
         before = [np.roll(cues, distance) for distance in range(1, _CONTEXT + 1)]
         self._cues = np.select([cue > 0 for cue in before], before)
 
-        digits = np.where(classes == _DIGIT, points.astype(np.int64) - ord("0"), 0)
-        doubled, is_odd = 2 * digits - 9 * (digits > 4), np.cumsum(classes == _DIGIT) % 2
-        places = np.minimum(np.repeat(bounds[1:], lengths) - np.arange(len(points)) - 1, 3)
+        self._is_capital = first_class == _UPPER
+        opens_sentence = self._is_capital & np.roll(np.isin(first, _SENTENCE_ENDS), 1)
+        cued = np.any([(cue > 0) & (cue != _IMPERSONAL) for cue in before], axis=0) & self._is_word
+        signs = (n_digits > 0) | (first == ord("@")) | (listed == _DOT)
+        name_like = (n_upper > opens_sentence) | (first_class == _CASELESS)
+        self._anchors = np.flatnonzero(signs | cued | name_like)
+
+        at = np.flatnonzero(classes == _DIGIT)
+        digits, owners = points[at].astype(np.int64) - ord("0"), arrays.owners(n_digits)
+        doubled, is_odd = 2 * digits - 9 * (digits > 4), np.arange(1, len(at) + 1) % 2
+        places, runs = np.minimum(bounds[owners + 1] - at - 1, 3), arrays.bounds_of(n_digits)
         counts = {
             "digits": n_digits,
-            "luhn_odd": per_token(np.where(is_odd, digits, doubled)),
-            "luhn_even": per_token(np.where(is_odd, doubled, digits)),
-            "large_numbers": is_number & (per_token(digits * 10**places) > 255),
+            "luhn_odd": arrays.run_sums(np.where(is_odd, digits, doubled), runs),
+            "luhn_even": arrays.run_sums(np.where(is_odd, doubled, digits), runs),
+            "large_numbers": is_number & (arrays.run_sums(digits * 10**places, runs) > 255),
             "at_signs": first == ord("@"),
             "spaces": self._spaced,
             "plain_words": self._shapes == 0,
@@ -144,7 +153,7 @@ class Tokens:
 def _character_classes() -> np.ndarray:
     def classify(character: str) -> int:
         if character.isalpha():
-            return _UPPER if character.isupper() else _LOWER
+            return _UPPER if character.istitle() else _LOWER if character.islower() else _CASELESS
         if character.isspace() and character != "\n":
             return _SPACE
         return _DIGIT if "0" <= character <= "9" else _MARK
@@ -167,8 +176,7 @@ def _word_lists(words: np.ndarray) -> np.ndarray:
 
 @cache
 def _listed_words() -> tuple[np.ndarray, np.ndarray]:
-    lists = [*lexicon.CUE_LISTS, *lexicon.PART_LISTS]
-    words = [word for listed in lists for word in listed]
+    words = [word for listed in _LISTS for word in listed]
     points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
     hashes, firsts = np.unique(_word_hashes(points, np.array(list(map(len, words)))), True)
-    return hashes, arrays.owners(list(map(len, lists)))[firsts] + 1
+    return hashes, arrays.owners(list(map(len, _LISTS)))[firsts] + 1

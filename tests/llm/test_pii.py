@@ -93,6 +93,13 @@ def test_unseen_invented_lines_are_segmented_exactly(finder):
     [
         ("We wrote to Dr. Quillon about it.", [("name", "Quillon")]),
         ("😀\nAsk Maria Ostrander first", [("name", "Maria Ostrander")]),
+        ("Name: JOHN SMITH", [("name", "JOHN SMITH")]),
+        ("ask Dr. O'Brien", [("name", "O'Brien")]),
+        ("Name: Иван Петров", [("name", "Иван Петров")]),
+        ("ask Dr. Łukasiewicz about it", [("name", "Łukasiewicz")]),
+        ("Name: 王小明", [("name", "王小明")]),
+        ("Name: سمير حداد", [("name", "سمير حداد")]),
+        ("THE SOFTWARE IS PROVIDED WITHOUT WARRANTY. Nobody reads that.", []),
         ("They live at 42 Larch Street, by the park", [("address", "42 Larch Street")]),
         ("Please call (212) 555-0147 tonight", [("phone", "(212) 555-0147")]),
         ("SSN: 987-65-4320 was on file", [("national_id", "987-65-4320")]),
@@ -108,6 +115,15 @@ def test_entities_are_found_and_look_alikes_are_not(finder, text, expected):
     assert [(kind, text[start:end]) for start, end, kind, _ in found] == expected
 
 
+@pytest.mark.parametrize(
+    "before, name", [("", "Quillon"), ("so ", "ΝΙΚΟΣ"), ("so ", "דנה"), ("dear ", "kim")]
+)
+def test_labelled_lines_teach_names_of_any_script_and_case(before, name):
+    span = spans.Span(len(before), len(before + name), "name")
+    example = Labelled(f"{before}{name} was here", [span])
+    assert SemiCrf.fit([example] * 100).decode([example.line]) == [[span]]
+
+
 def test_the_report_keeps_all_rule_spans_and_leaves_clean_documents_alone(spark, medium_lake):
     found = {row.doc_id: row for row in queries.personal_data(spark, medium_lake).collect()}
     n_flagged_clean = 0
