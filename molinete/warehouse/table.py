@@ -32,6 +32,7 @@ from molinete.period import Period
 from molinete.warehouse.fold import Fold
 from molinete.warehouse.folder import Folder
 from molinete.warehouse.versions import Batch, Version, Versions
+from molinete.warehouse.writing import write_folders
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -264,7 +265,7 @@ class Table:
             levels[_MONTH] = self._month()
         placed, written = rows.toDF(*map(_escaped, rows.columns)).withColumns(levels), Observation()
         counted = placed.observe(written, F.count("*").alias("n_rows"))
-        counted.write.partitionBy(*levels).parquet(f"{self.path}/{name}")
+        write_folders(counted, f"{self.path}/{name}", *levels)
         n_rows = written.get["n_rows"]
         leaves = name + "".join(f"/{level}=*" for level in levels)
         return (self._folder.matching(leaves) if n_rows else []), n_rows
