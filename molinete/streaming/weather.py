@@ -73,7 +73,8 @@ class LiveLocalDemand(LiveTable):
         fetches = weather.fetched_days(parsed).select(
             SITE, DAY, F.struct(*weather.FETCH_ORDER, PRECIPITATION, TEMP_MAX).alias("fetch")
         )
-        counts = passengers.select(SITE, DAY, PASSENGERS)
+        # The fold sorts its rows to find the newest fetch, so it gets sums instead of records.
+        counts = passengers.groupBy(SITE, DAY).agg(F.sum(PASSENGERS).alias(PASSENGERS))
         changes = counts.unionByName(fetches, allowMissingColumns=True)
         self.table.merge(changes, Fold((SITE, DAY), sums=[PASSENGERS]), batch)
 

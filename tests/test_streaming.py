@@ -13,6 +13,8 @@ from molinete.plans.live import LIVE_TABLES
 from molinete.sources.lake import Lake
 from molinete.streaming.demand import LiveDailyMart, LiveDemandTrend
 from molinete.streaming.records import DistinctRecords, FileIngest
+from molinete.streaming.weather import LiveLocalDemand
+from molinete.warehouse import Batch
 from tests.support import plain
 from tests.support.lakes import (
     assert_agrees_with_sql,
@@ -21,6 +23,7 @@ from tests.support.lakes import (
     land,
     read_rows,
     run_sql,
+    site,
     table,
     trip,
     trip_file,
@@ -155,3 +158,11 @@ def test_a_running_stream_corrects_later_means_when_a_record_comes_late(warehous
         assert means_after(trip("31/12/2024", 60)) == [60, 35, 30]
     finally:
         query.stop()
+
+
+def test_local_demand_sums_the_records_before_they_meet_the_weather(warehouse, monkeypatch):
+    job, merged = LiveLocalDemand(warehouse, table("weather_sites", site(1))), []
+    monkeypatch.setattr(job.table, "merge", lambda changes, *_: merged.append(changes))
+    rows = job.prepare(table("trips", *[trip()] * 50), table("weather_responses"))
+    job.absorb(rows, Batch(job.name))
+    assert_same_rows(merged[0].select("site_id", "pasajeros"), [(1, 500)])
