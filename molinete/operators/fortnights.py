@@ -7,6 +7,7 @@ few rows are respelt and shuffled, and become days again only where they are use
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,12 +17,16 @@ from molinete.columns import DAY, PASSENGERS
 from molinete.functions.days import parse_day
 from molinete.operators.demand import of_records
 from molinete.operators.serving import by_land, with_final_names
+from molinete.scratch import checkpoint
+
+RECORDS_PER_TASK_SETTING = "spark.molinete.seriesRecordsPerTask"
+DEFAULT_RECORDS_PER_TASK = 500_000
 
 _START = "fortnight_start"
 _DAYS = [f"day_{offset}" for offset in range(14)]
 
 
-def pack(trips: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+def pack(trips: DataFrame, dimensions: Sequence[str], n_tasks: int) -> DataFrame:
     """Raw trips as one row per fortnight and dimensions, in their final spellings.
 
     Undated records fall on none of the days, so no filter has to parse the day a second time.
@@ -37,10 +42,11 @@ def pack(trips: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         for offset, name in enumerate(_DAYS)
     ]
     respelt = with_final_names(dated.groupBy(*dimensions, _START).agg(*pivoted))
-    return respelt.groupBy(*dimensions, _START).agg(*[F.sum(name).alias(name) for name in _DAYS])
+    dealt = respelt.repartition(n_tasks, *dimensions)
+    return dealt.groupBy(*dimensions, _START).agg(*[F.sum(name).alias(name) for name in _DAYS])
 
 
-def unpack(packed: DataFrame, series: Sequence[str]) -> DataFrame:
+def unpack(packed: DataFrame, series: Sequence[str], n_tasks: int) -> DataFrame:
     """One row per dimensions and day with records, holding its `pasajeros`.
 
     Each series comes in one partition and in order. Windows and sums by series therefore need no
@@ -48,7 +54,7 @@ def unpack(packed: DataFrame, series: Sequence[str]) -> DataFrame:
     """
     dimensions = [name for name in packed.columns if name not in (_START, *_DAYS)]
     return (
-        packed.repartition(*series)
+        packed.repartition(n_tasks, *series)
         .sortWithinPartitions(*series, _START)
         .select(*dimensions, _START, F.posexplode(F.array(*_DAYS)).alias("offset", PASSENGERS))
         .where(F.col(PASSENGERS).isNotNull())
@@ -58,4 +64,21 @@ def unpack(packed: DataFrame, series: Sequence[str]) -> DataFrame:
 
 def daily(trips: DataFrame, series: Sequence[str]) -> DataFrame:
     """Raw trips as one row per series and day with records, holding its `pasajeros`."""
-    return unpack(pack(trips, series), series)
+    n_tasks = _tasks_for(trips)
+    return unpack(pack(trips, series, n_tasks), series, n_tasks)
+
+
+def kept_daily(trips: DataFrame, series: Sequence[str], *details: str) -> DataFrame:
+    """Like `daily`, split by `details`, for several passes. The rows are kept in packed form."""
+    n_tasks = _tasks_for(trips)
+    return unpack(checkpoint(pack(trips, [*series, *details], n_tasks)), series, n_tasks)
+
+
+def _tasks_for(trips: DataFrame) -> int:
+    """Tasks in proportion to the records, which Parquet counts without reading them.
+
+    Spark would size them by the packed bytes, and give each millions of days to sort.
+    """
+    spark = trips.sparkSession
+    per_task = int(spark.conf.get(RECORDS_PER_TASK_SETTING, str(DEFAULT_RECORDS_PER_TASK)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(trips.count() / per_task))

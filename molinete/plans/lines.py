@@ -12,7 +12,6 @@ from molinete.lookups import Lookup
 from molinete.models import day_effects, line_profiles, ridership, weather_regression
 from molinete.operators import fortnights, lines
 from molinete.plans.inputs import Inputs
-from molinete.scratch import checkpoint
 
 
 def line_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ def line_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's last four weeks as forecast from the time before, beside what happened."""
     inputs = Inputs(spark, data_dir)
-    return ridership.backtest(_kept_line_days(inputs.trips()), inputs.conditions())
+    return ridership.backtest(fortnights.kept_daily(inputs.trips(), LINE_KEY), inputs.conditions())
 
 
 def demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ def demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     # A record that arrived before its own day has a mistyped date.
     plausible = inputs.trips().where(parse_day(F.col(DAY)) <= F.to_date(RECEIVED_AT))
-    history = _kept_line_days(plausible)
+    history = fortnights.kept_daily(plausible, LINE_KEY)
     return ridership.forecast(history, inputs.conditions(), inputs.weather_forecasts())
 
 
@@ -72,9 +71,5 @@ def missing_passenger_estimates(spark: SparkSession, data_dir: str) -> DataFrame
     """Estimates for the line-days whose count was lost, and for withheld ones as a control."""
     inputs = Inputs(spark, data_dir)
     trips = inputs.trips().withColumn("counted", finite(F.col(QUANTITY)).isNotNull())
-    return ridership.estimate_lost_counts(_kept_line_days(trips, "counted"), inputs.conditions())
-
-
-def _kept_line_days(trips: DataFrame, *details: str) -> DataFrame:
-    """Line-days for a model that makes several passes. They are kept in their packed form."""
-    return fortnights.unpack(checkpoint(fortnights.pack(trips, [*LINE_KEY, *details])), LINE_KEY)
+    reports = fortnights.kept_daily(trips, LINE_KEY, "counted")
+    return ridership.estimate_lost_counts(reports, inputs.conditions())
