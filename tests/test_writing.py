@@ -5,12 +5,18 @@ from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from molinete.plans import catalog
 from molinete.warehouse.writing import write_folders
+from tests.support.lakes import document, hourly, trip, write_lake
 from tests.support.rows import assert_same_rows
-from tests.support.writes import OPEN_FILES_SETTING
+from tests.support.writes import OPEN_FILES_SETTING, written_without_sorting
 
 DAYS = [date(2025, 2, 1), date(2025, 1, 31)]
+STORING_REPORTS = [
+    "serving_table",
+]
 
 
 def test_every_month_is_being_written_before_the_last_row_is_read(spark, warehouse, tmp_path):
@@ -33,3 +39,11 @@ def test_files_are_compact_and_the_session_keeps_its_settings(spark, tmp_path):
     columns = [pq.read_metadata(it).row_group(0).column(0) for it in tmp_path.rglob("*.parquet")]
     assert {column.compression for column in columns} == {"ZSTD"}
     assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+
+
+@pytest.mark.parametrize("name", STORING_REPORTS)
+def test_a_report_stores_its_records_without_sorting_them(spark, tmp_path, name):
+    weather = [document(1, hourly("2025-01-06", [20.0]))]
+    lake = write_lake(tmp_path, trips=[trip("6/7/2025"), trip()], weather_docs=weather)
+    with written_without_sorting():
+        catalog.reports()[name](spark, lake)
