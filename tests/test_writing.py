@@ -17,6 +17,7 @@ DAYS = [date(2025, 2, 1), date(2025, 1, 31)]
 STORING_REPORTS = [
     "serving_table",
     "dashboard_refresh",
+    "dashboard_session",
 ]
 
 
