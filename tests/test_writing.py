@@ -18,6 +18,7 @@ STORING_REPORTS = [
     "serving_table",
     "dashboard_refresh",
     "dashboard_session",
+    "dashboard_slice",
 ]
 
 
