@@ -19,6 +19,7 @@ STORING_REPORTS = [
     "dashboard_refresh",
     "dashboard_session",
     "dashboard_slice",
+    "fact_table_load",
 ]
 
 
