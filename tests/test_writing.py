@@ -20,6 +20,7 @@ STORING_REPORTS = [
     "dashboard_session",
     "dashboard_slice",
     "fact_table_load",
+    "fact_weather_backfill",
 ]
 
 
