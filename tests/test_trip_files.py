@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from molinete.columns import RAW_TRIP_COLUMNS
 from molinete.errors import BadInput
 from molinete.plans import extraction
+from molinete.session import overridden
 from molinete.sources import trip_files
 from molinete.sources.trip_folder import read_folder
 from tests.support import plain
@@ -176,3 +177,16 @@ def test_a_file_with_very_many_columns_loses_none():
     content = f"dia_transporte;{';'.join(names)}\n1/1/2025;{';'.join(names)}"
     record = trip_files.read_delivery(table("trip_files", trip_file(1, content))).records.first()
     assert {name: record[name] for name in record.__fields__[9:]} == dict(zip(names, names))
+
+
+def test_many_small_files_share_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(96 * cores):
+        (tmp_path / f"{number}.csv").write_text(f"{SHORT}\n1/1/2025;Salta;{number}")
+    (tmp_path / "not yet + 5%.csv").touch()
+    with overridden(spark, {"spark.sql.files.openCostInBytes": "4m"}):
+        delivery = read_folder(spark, str(tmp_path))
+    assert len(delivery.records.inputFiles()) <= cores + 1
+    assert_same_rows(delivery.records.select("cantidad"), [(float(n),) for n in range(96 * cores)])
+    rejected = delivery.rejected().select("file_name", "status")
+    assert_same_rows(rejected, [(f"file:{tmp_path}/not yet + 5%.csv", "empty")])
