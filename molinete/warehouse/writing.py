@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from molinete.session import overridden
 
@@ -10,6 +15,10 @@ _OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "100"}
 # An open file keeps one compressed row group in memory.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 * 2**20}
 
+_lock = threading.Lock()
+_n_writes: Counter[SparkSession] = Counter()
+_overrides: dict[SparkSession, ExitStack] = {}
+
 
 def write_folders(rows: DataFrame, path: str, *levels: str) -> None:
     """Write rows to a new path, with a level of folders for each of the columns `levels`.
@@ -18,5 +27,23 @@ def write_folders(rows: DataFrame, path: str, *levels: str) -> None:
     size and spills. Here it keeps a file open per folder instead. Only a task that meets a
     hundred folders sorts the rows that it has left.
     """
-    with overridden(rows.sparkSession, _OPEN_FILES):
+    with _files_kept_open(rows.sparkSession):
         rows.write.options(**_PARQUET_OPTIONS).partitionBy(*levels).parquet(path)
+
+
+@contextmanager
+def _files_kept_open(spark: SparkSession) -> Iterator[None]:
+    """Hold the setting until the session's last write ends: one that loses it midway fails."""
+    with _lock:
+        if not _n_writes[spark]:
+            _overrides[spark] = ExitStack()
+            _overrides[spark].enter_context(overridden(spark, _OPEN_FILES))
+        _n_writes[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _n_writes[spark] -= 1
+            if not _n_writes[spark]:
+                del _n_writes[spark]
+                _overrides.pop(spark).close()

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from molinete.plans import catalog
-from molinete.warehouse.writing import write_folders
+from molinete.warehouse.writing import _files_kept_open, write_folders
 from tests.support.lakes import document, hourly, trip, write_lake
 from tests.support.rows import assert_same_rows
 from tests.support.writes import OPEN_FILES_SETTING, written_without_sorting
@@ -52,3 +52,12 @@ def test_a_report_stores_its_records_without_sorting_them(spark, tmp_path, name)
     lake = write_lake(tmp_path, trips=[trip("6/7/2025"), trip()], weather_docs=weather)
     with written_without_sorting():
         catalog.reports()[name](spark, lake)
+
+
+def test_a_write_that_ends_leaves_the_setting_to_one_that_still_runs(spark):
+    earlier = _files_kept_open(spark)
+    earlier.__enter__()
+    with _files_kept_open(spark):
+        earlier.__exit__(None, None, None)
+        assert spark.conf.get(OPEN_FILES_SETTING) == "100"
+    assert spark.conf.get(OPEN_FILES_SETTING) == "0"
