@@ -28,3 +28,11 @@ def test_estimates_take_tasks_in_proportion_to_the_records(spark, lake, n_lines)
     assert f", {n_lines}), REPARTITION_BY_NUM" in plan_of(estimates)
     hidden = estimates.selectExpr("day(dia_transporte)", "predicted")
     assert_same_rows(hidden, [(9, 10.0), (29, 10.0)] * n_lines)
+
+
+def test_trends_take_tasks_in_proportion_to_the_records(spark, lake, n_lines):
+    with overridden(spark, A_LINE_PER_TASK):
+        trends = lines.line_trend(spark, lake)
+    assert plan_of(trends).count("Arguments: hashpartitioning") == 2
+    assert trends.rdd.getNumPartitions() == n_lines
+    assert [row.tendencia for row in trends.collect()] == [10.0] * n_lines * len(DAYS)
