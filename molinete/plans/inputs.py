@@ -34,7 +34,7 @@ class Inputs(Lake):
         return demand.fine(self.trips(), *dimensions)
 
     def line_days(self) -> DataFrame:
-        return fortnights.daily(self.trips(), LINE_KEY)
+        return fortnights.daily(self.trips_in_small_splits(), LINE_KEY)
 
     def central_days(self) -> DataFrame:
         return weather.central_days(self.weather_docs())

@@ -55,21 +55,23 @@ def line_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's last four weeks as forecast from the time before, beside what happened."""
     inputs = Inputs(spark, data_dir)
-    return ridership.backtest(fortnights.kept_daily(inputs.trips(), LINE_KEY), inputs.conditions())
+    history = fortnights.kept_daily(inputs.trips_in_small_splits(), LINE_KEY)
+    return ridership.backtest(history, inputs.conditions())
 
 
 def demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each running line's expected passengers in the four weeks after the last reported day."""
     inputs = Inputs(spark, data_dir)
     # A record that arrived before its own day has a mistyped date.
-    plausible = inputs.trips().where(parse_day(F.col(DAY)) <= F.to_date(RECEIVED_AT))
-    history = fortnights.kept_daily(plausible, LINE_KEY)
+    plausible = parse_day(F.col(DAY)) <= F.to_date(RECEIVED_AT)
+    history = fortnights.kept_daily(inputs.trips_in_small_splits().where(plausible), LINE_KEY)
     return ridership.forecast(history, inputs.conditions(), inputs.weather_forecasts())
 
 
 def missing_passenger_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the line-days whose count was lost, and for withheld ones as a control."""
     inputs = Inputs(spark, data_dir)
-    trips = inputs.trips().withColumn("counted", finite(F.col(QUANTITY)).isNotNull())
+    counted = finite(F.col(QUANTITY)).isNotNull()
+    trips = inputs.trips_in_small_splits().withColumn("counted", counted)
     reports = fortnights.kept_daily(trips, LINE_KEY, "counted")
     return ridership.estimate_lost_counts(reports, inputs.conditions())

@@ -14,7 +14,7 @@ def operator_weather_resilience(spark: SparkSession, data_dir: str) -> DataFrame
     """How rain, heat and weekends change each operator's ridership, and what rain costs it."""
     inputs = Inputs(spark, data_dir)
     conditions = Lookup.of(inputs.conditions()).for_join()
-    operator_days = fortnights.daily(inputs.trips(), [OPERATOR])
+    operator_days = fortnights.daily(inputs.trips_in_small_splits(), [OPERATOR])
     return weather_effects.operator_resilience(operator_days, conditions)
 
 
@@ -43,7 +43,7 @@ def local_rain_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain impact in each municipality, measured with the rain that fell there."""
     inputs = Inputs(spark, data_dir)
     return weather_effects.local_rain_impact(
-        fortnights.daily(inputs.trips(), PLACE_KEY),
+        fortnights.daily(inputs.trips_in_small_splits(), PLACE_KEY),
         weather.place_sites(inputs.weather_sites()),
         inputs.site_days(),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -29,6 +30,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,6 +51,25 @@ def let_local_workers_import(spark: SparkSession) -> None:
         context.environment["PYTHONPATH"] = os.pathsep.join([*known, home])
 
 
+def with_splits_up_to(spark: SparkSession, n_bytes: int) -> SparkSession:
+    """A session with the same settings, whose scans give a task at most `n_bytes` of files.
+
+    A scan asks the session that opened it when it runs, so `overridden` would end too early.
+    """
+    if _as_bytes(spark.conf.get(_SPLIT_SETTING)) <= n_bytes:
+        return spark
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set(_SPLIT_SETTING, n_bytes)
+    return session
+
+
+def _as_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Give a session other settings for the length of a block."""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from molinete.errors import opening
-from molinete.frames import spread
+from molinete.frames import no_rows, spread
+from molinete.session import with_splits_up_to
 
 _RAW_TRIP = (
     "dia_transporte string, nombre_empresa string, linea string, tipo_transporte string, "
@@ -41,6 +42,8 @@ SCHEMAS = {
 
 # By default a stream skips files dated a week before its newest, as a copied archive would be.
 _ANY_AGE = "36500d"
+# About three million trips, as Parquet.
+_SMALL_SPLIT_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -75,6 +78,12 @@ class Lake:
     def trips(self) -> DataFrame:
         return self.read("trips")
 
+    def trips_in_small_splits(self) -> DataFrame:
+        """Trips for sums that may keep a row per record in memory, such as those of each line."""
+        scanning = replace(self, spark=with_splits_up_to(self.spark, _SMALL_SPLIT_BYTES))
+        # A union belongs to the session of its left side, so the caller keeps their own.
+        return no_rows(self.spark, SCHEMAS["trips"]).union(scanning.trips())
+
     def trips_as_stored(self) -> DataFrame:
         """Trips with whatever columns the files have, for loads that pass further ones on."""
         with opening(self.location("trips")):

@@ -1,14 +1,20 @@
 """More records mean more tasks for the daily series, not larger ones."""
 
+import re
+
 import pytest
 
 from molinete.plans import lines
 from molinete.session import overridden
-from tests.support.lakes import trip, write_lake
+from molinete.sources.lake import Lake
+from tests.support.lakes import land, trip, write_lake
 from tests.support.rows import assert_same_rows, plan_of
 
 DAYS = [f"{day}/1/2025" for day in range(1, 32)]
 A_LINE_PER_TASK = {"spark.molinete.seriesRecordsPerTask": str(len(DAYS))}
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# Each file counts as 16 MB, and none is split off merely to keep a core busy.
+LARGE_FILES = {"spark.sql.files.openCostInBytes": "16m", "spark.sql.files.minPartitionNum": "1"}
 
 
 @pytest.fixture
@@ -22,6 +28,13 @@ def lake(tmp_path, n_lines):
     return write_lake(tmp_path, trips=trips)
 
 
+@pytest.fixture
+def six_files(tmp_path):
+    for _ in range(6):
+        land(tmp_path, "trips", [trip()])
+    return str(tmp_path)
+
+
 def test_estimates_take_tasks_in_proportion_to_the_records(spark, lake, n_lines):
     with overridden(spark, A_LINE_PER_TASK):
         estimates = lines.missing_passenger_estimates(spark, lake)
@@ -36,3 +49,22 @@ def test_trends_take_tasks_in_proportion_to_the_records(spark, lake, n_lines):
     assert plan_of(trends).count("Arguments: hashpartitioning") == 2
     assert trends.rdd.getNumPartitions() == n_lines
     assert [row.tendencia for row in trends.collect()] == [10.0] * n_lines * len(DAYS)
+
+
+def test_a_task_of_the_trends_sums_a_bounded_share_of_the_files(spark, six_files):
+    with overridden(spark, LARGE_FILES):
+        trends = lines.line_trend(spark, six_files)
+        assert [row.cantidad for row in trends.collect()] == [60]
+    partial_sums = re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", plan_of(trends))
+    assert max(map(int, partial_sums)) == 3
+
+
+@pytest.mark.parametrize("split, n_tasks", [("1g", 3), ("134217728b", 3), ("16MB", 6)])
+def test_small_splits_keep_the_callers_session_and_its_lower_limit(
+    spark, six_files, split, n_tasks
+):
+    with overridden(spark, {**LARGE_FILES, SPLIT_SETTING: split}):
+        trips = Lake(spark, six_files).trips_in_small_splits()
+        assert trips.rdd.getNumPartitions() == n_tasks
+        assert trips.sparkSession is spark and spark.conf.get(SPLIT_SETTING) == split
+    assert_same_rows(trips, Lake(spark, six_files).trips())
