repeated_records: drop single records before summing

Symptom: Tasks kept nearly every record they read in a hash table, so their memory grew with the input until it had to spill.
Evidence: On 6.9 million trips the sums shrank nothing: 6.43 and 6.41 million rows went through two shuffles for 118,869 results, and the three stages held 152, 185 and 117 MB in a task.
Fix: Shuffle the records once by line and day, into a task per 500,000 records, and drop the single ones before summing. One more scan counts the records and finds hot keys, which are still summed before their shuffle.
Effect: at 1 GB of input CPU 1033 -> 1146 s, shuffle 4.88 -> 2.21 GB, spill 1.30 -> 0.00 GB, read 0.50 -> 0.74 GB, longest task 47 -> 31 s, peak JVM execution memory of a task 839 -> 220 MB; at 6 GB of input CPU 4974 -> 5511 s, shuffle 29.42 -> 13.95 GB, spill 8.66 -> 0.00 GB, read 3.03 -> 4.44 GB, longest task 48 -> 33 s, peak JVM execution memory of a task 839 -> 638 MB; with hot keys, at 1 GB of input CPU 766 -> 660 s, shuffle 4.53 -> 2.10 GB, spill 1.20 -> 0.00 GB, read 0.52 -> 0.76 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 923 -> 224 MB.

@@ -28,6 +28,7 @@ from molinete.operators import demand
 from molinete.operators.cleaning import CLEANING_RULES
 from molinete.operators.ranking import GROUP_TOTAL, commonest, with_group_total
 from molinete.operators.serving import final_rule, with_final_names
+from molinete.operators.skew import deal_out
 from molinete.scratch import checkpoint
 
 # What senders write when they do not know a place. Serving assigns these records by default.
@@ -143,8 +144,16 @@ def unreadable_days(trips: DataFrame) -> DataFrame:
 def repeated_reports(records: DataFrame) -> DataFrame:
     """Line-days with several records, and the `surplus` that equal counts add to their totals.
 
-    The input has a demand row per record.
+    The input has a demand row per record. Most are alone in their line and day. A sort finds
+    those and drops them, so the sums hold only the others.
     """
+    ordinary, hot = deal_out(records.select(*LINE_DAY_KEY, PASSENGERS), LINE_DAY_KEY)
+    n_records = F.count("*").over(Window.partitionBy(*LINE_DAY_KEY))
+    repeated = ordinary.withColumn(N_ROWS, n_records).where(F.col(N_ROWS) > 1)
+    return _sum_repeats(repeated).unionByName(_sum_repeats(hot))
+
+
+def _sum_repeats(records: DataFrame) -> DataFrame:
     passengers, copies = F.col(PASSENGERS), F.col("count")
     return (
         records.groupBy(*LINE_DAY_KEY, PASSENGERS)
