@@ -71,8 +71,11 @@ class Warehouse:
 
     @property
     def line_days(self) -> Table:
-        """Passengers per line and day, with the published corrections applied."""
-        return self.table("line_days", DAY)
+        """Passengers per line and day, with the published corrections applied.
+
+        These sums are nearly as many as the records, so the tasks that make them also write them.
+        """
+        return self.table("line_days", DAY, regroup=False)
 
     @property
     def site_weather(self) -> Table:
