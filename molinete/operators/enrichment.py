@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +54,12 @@ def with_local_weather(
 
 
 def fillable_days(fact: DataFrame, new_days: DataFrame) -> DataFrame:
-    """The rows of `new_days` for which the fact table has records without any weather."""
-    bare = fact.where(F.coalesce(*WEATHER_COLUMNS).isNull()).select(DAY).distinct()
+    """The rows of `new_days` for which the fact table has records without any weather.
+
+    Each column is tested on its own, so that a Parquet scan can skip whatever holds no null.
+    """
+    no_weather = reduce(and_, map(F.isnull, WEATHER_COLUMNS))
+    bare = fact.where(no_weather).select(DAY).distinct()
     return new_days.select(DAY, *WEATHER_COLUMNS).join(bare, DAY)
 
 
