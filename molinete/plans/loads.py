@@ -6,7 +6,7 @@ import logging
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molinete.columns import (
@@ -142,6 +142,7 @@ def serving_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared table by day and province, after each of four changes to the fact table.
 
     The changes are a first load, an append of late arrivals, a weather backfill and a replacement.
+    A month that is stored in the same files in several of these states is read and summed once.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     fact, prepared, weather_days = warehouse.fact, warehouse.serving, inputs.central_days()
@@ -153,16 +154,26 @@ def serving_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: backfill(fact, inputs.central_site_days()),
         lambda: fact.load(fact.read(Period(KEPT_FROM, date.max))),
     ]
-    states = []
+    states, touched = [], {}
     for number, change in enumerate(changes, start=1):
+        before = prepared.version()
         with empty_input_allowed():
             change()
             serving.sync_serving(fact, prepared)
+        touched[number] = prepared.changed_since(before)
         rows = demand.of_records(stored(prepared, schemas.SERVING))
-        states.append(rows.withColumn("change_no", F.lit(number)))
+        states.append(rows.where(touched[number]).withColumn("change_no", F.lit(number)))
     keys, conditions = ("change_no", DAY, PROVINCE), (PRECIPITATION, TEMP_MAX)
     summed = demand.totals(reduce(DataFrame.union, states), *keys, *conditions)
-    return summed.select(*keys, N_ROWS, PASSENGERS, *conditions)
+    return _until_touched_again(summed, touched).select(*keys, N_ROWS, PASSENGERS, *conditions)
+
+
+def _until_touched_again(sums: DataFrame, touched: dict[int, Column]) -> DataFrame:
+    """Repeat each row for the changes after its own, until one of them touches its month."""
+    own = F.col("change_no")
+    ends = [F.when((own < number) & in_months, number - 1) for number, in_months in touched.items()]
+    last = F.least(*ends, F.lit(max(touched)))
+    return sums.withColumn("change_no", F.explode(F.sequence(own, last)))
 
 
 def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,16 @@ class Table:
         months = F.col(_MONTH) == month_start(F.col(self._day_column)) if self._day_column else None
         return self._rows(self._existing_version(), months)
 
+    def changed_since(self, earlier: Version) -> Column:
+        """Whether a row's day is in a month that has gained or lost files since a version.
+
+        As a filter, it lets a scan skip the other months.
+        """
+        then, now = ({*it.folders, *it.pending} for it in (earlier, self.version()))
+        months = sorted({_month_of(name) for name in then ^ now})
+        spans = [f"`{self._day_column}` BETWEEN DATE '{it}' AND last_day('{it}')" for it in months]
+        return F.expr(" OR ".join(spans) or "false")
+
     def load(
         self,
         rows: DataFrame,
